@@ -1,11 +1,14 @@
 """Numeric codes for the four categorical model inputs.
 
-The codes live in a table that is ranked and joined on the cluster, so free-text categories may be arbitrarily many.
+The codes form a table that is joined to the shipments, so free-text categories may be arbitrarily many.
 They are plain numbers to the models, as if the values were ordered.
 """
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from shiprisk.operators.ordering import running_totals
 from shiprisk.operators.reshape import as_rows
 from shiprisk.schemas import struct
 from shiprisk.sources.scratch import stage
+from shiprisk.sources.tables import literal_table
 
 # Each coded feature, and the column of an enriched shipment that it stands for.
 CODED_FEATURES = {
@@ -28,14 +32,15 @@ CODED_FEATURES = {
 CODES = struct(feature=StringType(), value=StringType(), code=IntegerType())
 
 
-def _rank_values(enriched: DataFrame) -> DataFrame:
-    values = (
-        enriched.select(as_rows({"feature": name, "value": F.col(source)} for name, source in CODED_FEATURES.items()))
-        .groupBy("feature", "value")
-        .agg(F.count("*").alias("shipments"), F.lit(1).alias("values"))
-    )
-    ranked = running_totals(values, [F.col("value").isNull(), "value"], ["values"], by=["feature"])
-    return ranked.select("feature", "value", F.col("values_before").cast("int").alias("code"), "shipments")
+def _count_values(enriched: DataFrame) -> DataFrame:
+    values = as_rows({"feature": name, "value": F.col(source)} for name, source in CODED_FEATURES.items())
+    return enriched.select(values).groupBy("feature", "value").agg(F.count("*").alias("shipments"))
+
+
+def _with_codes(values: DataFrame) -> DataFrame:
+    nulls_last = [F.col("value").isNull(), "value"]
+    ranked = running_totals(values.withColumn("values", F.lit(1)), nulls_last, ["values"], by=["feature"])
+    return ranked.withColumn("code", F.col("values_before").cast("int"))
 
 
 def encode_categories(enriched: DataFrame) -> DataFrame:
@@ -43,7 +48,8 @@ def encode_categories(enriched: DataFrame) -> DataFrame:
 
     The k non-null values get 0 to k - 1 in Unicode code-point order, and null, if it occurs, gets k.
     """
-    return _rank_values(enriched.select("shipment_id", *CODED_FEATURES.values()).distinct())
+    values = _count_values(enriched.select("shipment_id", *CODED_FEATURES.values()).distinct())
+    return _with_codes(values).select(*CODES.names, "shipments")
 
 
 @dataclass(frozen=True)
@@ -54,10 +60,18 @@ class Codebook:
     sizes: Mapping[str, int]
 
     @classmethod
-    def learn(cls, enriched: DataFrame) -> "Codebook":
-        """Learn the codes from all shipments, labelled or not. Repeats do not affect them and need not be removed."""
-        codes = _rank_values(enriched).where(F.col("value").isNotNull()).select(*CODES.names)
-        return cls.from_codes(stage(codes, "category-codes"))
+    def learn(cls, enriched: DataFrame, local_limit: int = 1000) -> "Codebook":
+        """Learn the codes of :func:`encode_categories`. Repeats do not affect them and need not be removed.
+
+        Up to ``local_limit`` values are numbered on the spot, which saves several jobs; more are ranked by Spark.
+        """
+        values = _count_values(enriched).where(F.col("value").isNotNull()).select("feature", "value")
+        few_values = values.limit(local_limit + 1).collect()
+        if len(few_values) > local_limit:
+            return cls.from_codes(stage(_with_codes(values).select(*CODES.names), "category-codes"))
+        by_feature = groupby(sorted(few_values), key=attrgetter("feature"))
+        codes = [(*row, code) for _, rows in by_feature for code, row in enumerate(rows)]
+        return cls(literal_table(enriched.sparkSession, codes, CODES), Counter(row.feature for row in few_values))
 
     @classmethod
     def from_codes(cls, codes: DataFrame) -> "Codebook":
@@ -68,6 +82,5 @@ class Codebook:
         """Add the coded features. A null or unseen value gets the first unused code."""
         for feature, source in CODED_FEATURES.items():
             codes = self.codes.where(F.col("feature") == feature).select("value", "code").toDF(source, feature)
-            unused_code = F.lit(self.sizes.get(feature, 0))
-            enriched = lookup_join(enriched, codes, source, "left").withColumn(feature, F.coalesce(feature, unused_code))
-        return enriched
+            enriched = lookup_join(enriched, codes, source, "left")
+        return enriched.fillna({feature: self.sizes.get(feature, 0) for feature in CODED_FEATURES})

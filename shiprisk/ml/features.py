@@ -48,8 +48,8 @@ def derived_features(enriched: DataFrame, *names: str) -> DataFrame:
 
 
 def labelled_shipments(enriched: DataFrame) -> DataFrame:
-    """The shipments that a model can learn from, each once."""
-    return enriched.where(is_labelled()).drop("actual_days", "category").distinct()
+    """The shipments that a model can learn from, each once. Columns that nothing reads are spared the shuffle."""
+    return enriched.where(is_labelled()).drop("route_id", "actual_days", "category").distinct()
 
 
 def with_features(enriched: DataFrame, codebook: Codebook) -> DataFrame:
@@ -64,5 +64,5 @@ def feature_values() -> dict[str, Column]:
 
 def feature_matrix(enriched: DataFrame, codebook: Codebook) -> DataFrame:
     """The id, the numeric features and the label of every labelled shipment."""
-    examples = with_features(labelled_shipments(enriched), codebook)
+    examples = with_features(labelled_shipments(enriched.drop("supplier_id", "delay_days")), codebook)
     return examples.select("shipment_id", *feature_values().values(), "is_delayed")

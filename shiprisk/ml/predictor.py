@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from shiprisk.functions.bands import risk_level
 from shiprisk.ml.encoding import CODES, Codebook
-from shiprisk.ml.features import feature_matrix, with_features
+from shiprisk.ml.features import with_features
 from shiprisk.ml.models import TreeModel
 from shiprisk.ml.settings import DEFAULT_SETTINGS, RANDOM_FOREST, ModelSettings
-from shiprisk.ml.training import TrainingSet, fit_random_forest
+from shiprisk.ml.training import TrainingSet, fit_random_forest, prepare_examples
 from shiprisk.operators.joins import lookup_join
 from shiprisk.operators.network import LANE
 from shiprisk.sources.filesystem import exists
+from shiprisk.sources.tables import WITH_SUCCESS_MARKER
 
 
 @dataclass(frozen=True)
@@ -28,13 +29,12 @@ class Predictor:
     def fit(cls, enriched: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> "Predictor":
         """Learn the codes and fit the forest on every labelled shipment."""
         codebook = Codebook.learn(enriched)
-        return cls(codebook, fit_random_forest(TrainingSet(feature_matrix(enriched, codebook)), settings))
+        return cls(codebook, fit_random_forest(TrainingSet(prepare_examples(enriched, codebook)), settings))
 
     def save(self, path: str) -> None:
         """Store the predictor. The codes come last, so their success marker vouches for the whole folder."""
         self.model.ensemble.write().overwrite().save(f"{path}/forest")
-        codes = self.codebook.codes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        codes.parquet(f"{path}/codes", mode="overwrite")
+        self.codebook.codes.write.options(**WITH_SUCCESS_MARKER).parquet(f"{path}/codes", mode="overwrite")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Predictor":

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shiprisk.ml.encoding import Codebook
 from shiprisk.ml.features import feature_matrix, feature_values, with_features
-from shiprisk.sources.scratch import stage
+from shiprisk.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ def standardize(enriched: DataFrame, enriched_planned: DataFrame) -> DataFrame:
     Codes and scaling come from the past shipments alone. Without any there is nothing to scale by, and no result.
     """
     codebook = Codebook.learn(enriched)
-    past = stage(feature_matrix(enriched, codebook), "feature-matrix")
+    past = checkpoint(feature_matrix(enriched, codebook))
     booked = with_features(enriched_planned.distinct(), codebook)
     scaler = Scaler.fit(past)
     columns = ["shipment_id", *scaler.scaled_values()]

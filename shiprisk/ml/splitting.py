@@ -1,72 +1,117 @@
-"""An exact, repeatable stratified split into training folds and test rows, and balanced class weights."""
+"""An exact, repeatable stratified split into training folds and test rows, and balanced class weights.
 
-from pyspark.sql import Column, DataFrame
+Every shipment gets a *draw*: a seeded 64-bit hash of its id, which is one-to-one. Within each label the lowest draws
+are held out and the rest is cut into consecutive folds. So the split is fixed by a handful of cut-off draws, and it
+depends on neither row order nor file layout. Finding the cut-offs sorts only the few slices of draws that contain one.
+"""
+
+from bisect import bisect_right
+from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiprisk.functions.outcomes import is_labelled, is_late
 from shiprisk.ml.settings import DEFAULT_SETTINGS, ModelSettings
 from shiprisk.operators.forecasts import outcome_counts
-from shiprisk.operators.ordering import SLICE, running_totals_in_slices
-from shiprisk.operators.reshape import as_rows
+from shiprisk.sources.tables import literal_table
 
 TRAIN, TEST = "train", "test"
 
+# Draws are counted in at most 2 ** 16 slices per label, which bounds what is collected.
+_MAX_SLICE_BITS = 16
+
 
 def shipment_labels(enriched: DataFrame) -> DataFrame:
     """The id and label of each labelled shipment, once: all that the split depends on."""
     return enriched.where(is_labelled()).select("shipment_id", "is_delayed").distinct()
 
 
-def _test_quota(label: Column, label_rows: Column, all_rows: Column, test_percent: int) -> Column:
-    """How many of a label's rows are held out.
+def held_out_counts(on_time: int, late: int, test_percent: int) -> tuple[int, int]:
+    """How many rows of each label are test rows.
 
-    The test set has ``test_percent`` of all rows, rounded up. With two labels, sharing it by largest remainder is the
-    same as rounding each share to the nearest row, where a half goes up for label 0 and down for label 1.
+    Together they are ``test_percent`` of all rows, rounded up. Each label gives its share, rounded down, and a leftover
+    row comes from the label with the larger remainder, or from the on-time rows if the remainders are equal.
     """
-    test_rows = F.call_function("div", all_rows * test_percent + 99, F.lit(100))
-    doubled_share = test_rows.cast("decimal(18,0)") * (2 * label_rows)
-    return F.call_function("div", doubled_share + (all_rows - label), 2 * all_rows)
+    total = on_time + late
+    if total == 0:
+        return 0, 0
+    test_rows = (total * test_percent + 99) // 100
+    late_share, remainder = divmod(test_rows * late, total)
+    if 2 * remainder > total:
+        late_share += 1
+    return test_rows - late_share, late_share
+
+
+def balanced_weight(label_rows: int, all_rows: int) -> float:
+    """The weight of a label's rows that makes both labels count equally in total."""
+    return all_rows / (2 * label_rows)
+
+
+def class_weights(labelled: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per label that has training rows, their number and their weight. This needs two counts, not the split itself."""
+    late, on_time = labelled.agg(*outcome_counts()).first()
+    held_out = held_out_counts(on_time, late, settings.test_percent)
+    training = [on_time - held_out[0], late - held_out[1]]
+    weights = [(label, rows, balanced_weight(rows, sum(training))) for label, rows in enumerate(training) if rows]
+    return literal_table(labelled.sparkSession, weights, "is_delayed int, train_rows bigint, weight double")
 
 
 def stratified_split(labelled: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add ``split`` and, for training rows, ``fold`` to rows with a unique ``shipment_id`` and a label of 0 or 1.
 
-    Within each label the rows are ranked by a seeded hash of their id. The first are held out and the rest are dealt to
-    the folds in turn, so all sizes are exact and nothing depends on row order or file layout. The hash's leading bits
-    cut the ranking into even slices, so no task holds a whole label.
+    Within a label, the folds' sizes differ by at most one. The rows are read twice to find the cut-offs, so pass them
+    checkpointed if they are costly to compute.
     """
-    slice_bits = (16 * int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    draw, label = F.xxhash64(F.lit(settings.seed), "shipment_id"), F.col("is_delayed")
-    sliced = labelled.withColumns({SLICE: F.shiftright(draw, 64 - slice_bits), "_late": label, "_on_time": 1 - label})
-    ranked = running_totals_in_slices(sliced, [draw, "shipment_id"], ["_late", "_on_time"])
-
-    def of_own_label(statistic: str) -> Column:
-        return F.when(is_late(), F.col(f"_late_{statistic}")).otherwise(F.col(f"_on_time_{statistic}"))
-
-    all_rows = F.col("_late_total") + F.col("_on_time_total")
-    training_rank = of_own_label("before") - _test_quota(label, of_own_label("total"), all_rows, settings.test_percent)
-    is_training = F.col("_training_rank") >= 0
-    return ranked.withColumn("_training_rank", training_rank).select(
-        *labelled.columns,
-        F.when(is_training, TRAIN).otherwise(TEST).alias("split"),
-        F.when(is_training, F.col("_training_rank") % settings.folds).cast("int").alias("fold"),
+    draw = F.xxhash64(F.lit(settings.seed), "shipment_id")
+    on_time_fold, late_fold = (
+        sum(((draw >= cutoff).cast("int") for cutoff in cutoffs), F.lit(-1))
+        for cutoffs in _fold_cutoffs(labelled, draw, settings)
     )
+    fold = F.nullif(F.when(is_late(), late_fold).otherwise(on_time_fold), F.lit(-1))
+    split = F.when(F.col("fold").isNull(), TEST).otherwise(TRAIN)
+    return labelled.withColumn("fold", fold).select(*labelled.columns, split.alias("split"), "fold")
 
 
-def class_weights(labelled: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per label, its training rows and the weight that gives both labels the same total. Needs counts, not the split."""
-    label, rows, total = F.col("is_delayed"), F.col("rows"), F.col("on_time") + F.col("delayed")
-    labels = as_rows([{"is_delayed": 0, "rows": F.col("on_time")}, {"is_delayed": 1, "rows": F.col("delayed")}])
-    own_training = rows - _test_quota(label, rows, total, settings.test_percent)
-    other_training = total - rows - _test_quota(1 - label, total - rows, total, settings.test_percent)
-    return (
-        labelled.agg(*outcome_counts())
-        .where(total > 0)
-        .select("*", labels)
-        .where(own_training > 0)
-        .select(
-            label,
-            own_training.alias("train_rows"),
-            ((own_training + other_training) / (2 * own_training)).alias("weight"),
-        )
+def _fold_cutoffs(labelled: DataFrame, draw: Column, settings: ModelSettings) -> list[list[int]]:
+    """For labels 0 and 1, the first draw of each fold."""
+    tasks = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_bits = min((16 * tasks).bit_length(), _MAX_SLICE_BITS)
+    draws = labelled.select("is_delayed", F.shiftright(draw, 64 - slice_bits).alias("slice"), draw.alias("draw"))
+
+    counted = sorted(draws.groupBy("is_delayed", "slice").count().collect())
+    slices = [[(number, size) for own, number, size in counted if own == label] for label in (0, 1)]
+    totals = [sum(size for _, size in sizes) for sizes in slices]
+    places = [
+        [(label, *_locate(rank, slices[label])) for rank in _fold_starts(totals[label], held_out, settings.folds)]
+        for label, held_out in enumerate(held_out_counts(*totals, settings.test_percent))
+    ]
+    found = _draws_at(draws, places[0] + places[1])
+    return [[found[place] for place in of_label] for of_label in places]
+
+
+def _fold_starts(rows: int, held_out: int, folds: int) -> list[int]:
+    """The rank, counted from 0, at which each fold of one label begins. An empty fold begins with the next."""
+    return [held_out + fold * (rows - held_out) // folds for fold in range(folds)] if rows > held_out else []
+
+
+def _locate(rank: int, slices: Sequence[tuple[int, int]]) -> tuple[int, int]:
+    """The slice that holds a rank, given the ordered slices with their sizes, and the rank's position inside it."""
+    starts = list(accumulate((size for _, size in slices), initial=0))
+    index = bisect_right(starts, rank) - 1
+    return slices[index][0], rank - starts[index]
+
+
+def _draws_at(draws: DataFrame, places: Sequence[tuple[int, int, int]]) -> dict[tuple[int, int, int], int]:
+    """The draw at each (label, slice, position)."""
+    label, slice_number, position = F.col("is_delayed"), F.col("slice"), F.col("position")
+    is_wanted = reduce(or_, ((label == a) & (slice_number == b) & (position == c) for a, b, c in places), F.lit(False))
+    wanted = (
+        draws.where(slice_number.isin([number for _, number, _ in places]))
+        .withColumn("position", F.row_number().over(Window.partitionBy(label, slice_number).orderBy("draw")) - 1)
+        .where(is_wanted)
     )
+    return {(row.is_delayed, row.slice, row.position): row.draw for row in wanted.collect()}

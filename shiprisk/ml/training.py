@@ -8,33 +8,47 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiprisk.functions.outcomes import is_late
-from shiprisk.ml.features import FEATURES, feature_values
+from shiprisk.functions.outcomes import is_labelled
+from shiprisk.ml.encoding import Codebook
+from shiprisk.ml.features import FEATURES, feature_values, labelled_shipments, with_features
 from shiprisk.ml.models import DelayModel, LogisticModel, TreeModel, feature_vector
 from shiprisk.ml.scaling import Scaler
 from shiprisk.ml.settings import DEFAULT_SETTINGS, GRADIENT_BOOSTING, LOGISTIC_REGRESSION, RANDOM_FOREST, ModelSettings
+from shiprisk.ml.splitting import balanced_weight
+from shiprisk.schemas import SHIPMENT_DETAILS
 from shiprisk.sources.scratch import checkpoint
 
 # Every training task sends a full set of histograms or gradients per pass, so partitions should be few and large.
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 2_000, 500_000
 
+# Boosting and the logistic model make hundreds of light passes, in which a smaller task costs more than it computes.
+_MIN_ROWS_PER_LIGHT_TASK = 15_000
+
+# The forest's split histograms per task and pass. Larger ones save passes but no longer fit the processor's caches.
+_HISTOGRAM_MEGABYTES = 32
 
-class TrainingSet:
-    """Labelled rows with their features, laid out for training, and optionally divided into folds by ``fold``.
+
+def prepare_examples(enriched: DataFrame, codebook: Codebook) -> DataFrame:
+    """Each labelled shipment once, with its features, laid out for training and scoring.
 
     The rows are partitioned and sorted by id, so a seeded fit does not depend on how the input files were arranged.
-    They are checkpointed, so a lost executor costs one partition's re-read rather than the joins behind it.
+    They are checkpointed, so a lost executor costs the re-reading of a partition rather than the joins behind it.
     """
+    size = enriched.where(is_labelled()).count()
+    cores = enriched.sparkSession.sparkContext.defaultParallelism
+    partitions = max(1, math.ceil(size / _MAX_PARTITION_ROWS), min(cores, size // _MIN_PARTITION_ROWS))
+    columns = dict.fromkeys([*SHIPMENT_DETAILS, "order_date", "delay_days", "is_delayed", *FEATURES])
+    examples = with_features(labelled_shipments(enriched), codebook).select(*columns)
+    return checkpoint(examples.repartition(partitions, "shipment_id").sortWithinPartitions("shipment_id"))
+
+
+class TrainingSet:
+    """Some of the rows of :func:`prepare_examples`, divided into folds if they have a ``fold`` column."""
 
     def __init__(self, examples: DataFrame):
-        fold = F.col("fold") if "fold" in examples.columns else F.lit(0).alias("fold")
-        examples = examples.select("shipment_id", *feature_values().values(), "is_delayed", fold)
-        sizes = examples.groupBy("fold", "is_delayed").count().collect()
+        self.rows = examples if "fold" in examples.columns else examples.withColumn("fold", F.lit(0))
+        sizes = self.rows.groupBy("fold", "is_delayed").count().collect()
         self.counts = Counter({(fold, label): rows for fold, label, rows in sizes})
-        size, cores = self.counts.total(), examples.sparkSession.sparkContext.defaultParallelism
-        partitions = max(1, math.ceil(size / _MAX_PARTITION_ROWS), min(cores, size // _MIN_PARTITION_ROWS))
-        arranged = examples.repartition(partitions, "shipment_id").sortWithinPartitions("shipment_id")
-        self.rows = checkpoint(arranged.drop("shipment_id"))
         self._scaler: Scaler | None = None
         self._scaler_lock = threading.Lock()
 
@@ -55,17 +69,20 @@ class TrainingSet:
         """Whether there is anything to tell apart."""
         return all(self.label_counts())
 
-    def instances(self, without_fold: int | None = None, scaled: bool = False) -> DataFrame:
+    def instances(
+        self, without_fold: int | None, scaled: bool = False, rows_per_task: int = _MIN_PARTITION_ROWS
+    ) -> DataFrame:
         """MLlib's input: ``features``, ``label`` and a ``weight`` that gives both labels the same total."""
-        on_time, late = self.label_counts(without_fold)
-        if on_time + late == 0:
+        counts = self.label_counts(without_fold)
+        if not any(counts):
             raise ValueError("There are no labelled shipments with a known supplier and route to train on.")
-        rows = self.rows if without_fold is None else self.rows.where(F.col("fold") != without_fold)
+        weights = F.lit([balanced_weight(rows, sum(counts)) if rows else 0.0 for rows in counts])
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        return rows.select(
+        rows = self.rows if without_fold is None else self.rows.where(F.col("fold") != without_fold)
+        return rows.coalesce(math.ceil(sum(counts) / rows_per_task)).select(
             feature_vector(self.scaler.scaled_values() if scaled else feature_values().values()),
             F.col("is_delayed").cast("double").alias("label", metadata=two_classes),
-            ((on_time + late) / F.when(is_late(), 2.0 * late).otherwise(2.0 * on_time)).alias("weight"),
+            F.get(weights, "is_delayed").alias("weight"),
         )
 
 
@@ -80,6 +97,7 @@ def fit_random_forest(
         weightCol="weight",
         seed=settings.seed,
         cacheNodeIds=True,
+        maxMemoryInMB=_HISTOGRAM_MEGABYTES,
     ).fit(training.instances(without_fold))
     # The copy has no training summary, which would drag the whole session into every scoring task.
     return TreeModel(RANDOM_FOREST, forest.copy())
@@ -88,21 +106,21 @@ def fit_random_forest(
 def fit_gradient_boosting(
     training: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS, without_fold: int | None = None
 ) -> TreeModel:
-    """Fit boosted trees with logistic loss. The rows are unweighted, so the probabilities follow the real delay rate."""
+    """Fit boosted trees with logistic loss. Rows are unweighted, so probabilities follow the real delay rate."""
     boosting = GBTClassifier(
         maxIter=settings.boosting_stages,
         maxDepth=settings.boosting_depth,
         stepSize=settings.learning_rate,
         seed=settings.seed,
-    )
-    return TreeModel(GRADIENT_BOOSTING, boosting.fit(training.instances(without_fold)))
+    ).fit(training.instances(without_fold, rows_per_task=_MIN_ROWS_PER_LIGHT_TASK))
+    return TreeModel(GRADIENT_BOOSTING, boosting)
 
 
 def fit_logistic_regression(
     training: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS, without_fold: int | None = None
 ) -> LogisticModel:
     """Minimize the class-balanced sum of log losses plus half the squared coefficients of the standardized features."""
-    instances = training.instances(without_fold, scaled=True)
+    instances = training.instances(without_fold, scaled=True, rows_per_task=_MIN_ROWS_PER_LIGHT_TASK)
     # MLlib divides the loss by the total weight, which equals the number of rows, so the penalty is divided likewise.
     fitted = LogisticRegression(
         regParam=1 / sum(training.label_counts(without_fold)),

@@ -79,7 +79,8 @@ def factor_lift(enriched: DataFrame) -> DataFrame:
     per_factor = as_rows(
         {"factor": factor, **{side: F.col(f"{factor}_{side}") for side in sides}} for factor in RISK_FACTORS
     )
-    return enriched.agg(*percentages).select(per_factor).withColumn("delta_pp", F.col("with_pct") - F.col("without_pct"))
+    lift = enriched.agg(*percentages).select(per_factor)
+    return lift.withColumn("delta_pp", F.col("with_pct") - F.col("without_pct"))
 
 
 def _supplier_totals(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def factor_combinations(shipments: DataFrame, cost_per_day: int = COST_PER_DAY)
 
 
 def mode_factor_lift(shipments: DataFrame) -> DataFrame:
-    """Per transport mode and risk factor: how often the factor occurs, and how many points it adds to the delay rate."""
+    """Per transport mode and risk factor: how often the factor occurs, and what it adds to the delay rate."""
     measures = {
         factor: {
             "with_shipments": F.count_if(F.col(factor) == 1),

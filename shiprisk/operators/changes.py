@@ -95,7 +95,8 @@ def restate_months(report: DataFrame, shipments: DataFrame, changed: DataFrame)
     Current figures are the report's old ones, less the changed shipments as exported, plus the same shipments as they
     are now. Unchanged shipments are not counted again, and restating an already restated report yields nothing.
     """
-    replaced = lookup_join(shipments.select(*MONTHLY_COLUMNS), changed.select("shipment_id"), "shipment_id", "left_semi")
+    changed_ids = changed.select("shipment_id")
+    replaced = lookup_join(shipments.select(*MONTHLY_COLUMNS), changed_ids, "shipment_id", "left_semi")
     old = report.select("month", "old_shipments", "old_delayed")
     parts = (
         old.withColumns({"total_shipments": F.col("old_shipments"), "delayed": F.col("old_delayed")})

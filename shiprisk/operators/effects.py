@@ -1,10 +1,10 @@
 """Separate a supplier's own lateness from that of the routes it uses, and the reverse.
 
-The model is ``is_delayed = mean + supplier effect + route effect``, fitted by ridge regression. Given the route effects,
-each supplier's effect has a closed form; substituting it leaves a positive definite linear system in the route effects.
-That system is solved by preconditioned conjugate gradients, in the form of Chronopoulos and Gear (1989), which needs a
-single pass per iteration. Its matrix is never built, and all vectors are DataFrames: only three numbers per iteration
-leave the cluster.
+The model is ``is_delayed = mean + supplier effect + route effect``, fitted by ridge regression. Given the route
+effects, each supplier's effect has a closed form; substituting it leaves a positive definite linear system in the route
+effects. That system is solved by preconditioned conjugate gradients, in the form of Chronopoulos and Gear (1989), which
+needs a single pass per iteration. Its matrix is never built, and all vectors are DataFrames: only three numbers per
+iteration leave the cluster.
 """
 
 import logging
@@ -37,7 +37,11 @@ def adjusted_delay_rates(
     )
     (mean,) = cells.agg(or_zero(F.sum("delayed") / F.sum("shipments"))).first()
     cells = cells.withColumn("excess", F.col("delayed") - mean * F.col("shipments"))
-    route_effects = _solve_route_effects(cells, penalty, tolerance, max_iterations)
+    by_supplier = _grouped_by_supplier(cells, penalty).persist()
+    try:
+        route_effects = _solve_route_effects(by_supplier, penalty, tolerance, max_iterations)
+    finally:
+        by_supplier.unpersist()
     fitted = lookup_join(cells, route_effects, "route_id")
     left_over = F.sum(F.col("excess") - F.col("shipments") * F.col("effect"))
     return _rates(fitted, "supplier", mean + left_over / (F.sum("shipments") + penalty)).union(
@@ -53,20 +57,25 @@ def _rates(cells: DataFrame, kind: str, adjusted_rate: Column) -> DataFrame:
     )
 
 
-def _net_of_suppliers(cells: DataFrame, amount: Column, penalty: float) -> DataFrame:
-    """Add ``net``: what is left of a cell's ``amount`` once its supplier's effect has absorbed all that it can.
+def _grouped_by_supplier(cells: DataFrame, penalty: float) -> DataFrame:
+    """Add ``share``, a cell's weight in its supplier's effect.
 
-    ``share`` is the cell's weight in that effect. The window holds one row per route that the supplier uses.
+    The window holds one row per route that the supplier uses. Once cached in this layout, the cells need no further
+    shuffle in any iteration, as long as the routes can be broadcast.
     """
-    supplier = Window.partitionBy("supplier_id")
-    share = F.col("shipments") / (F.sum("shipments").over(supplier) + penalty)
-    return cells.withColumns({"share": share, "net": amount - share * F.sum(amount).over(supplier)})
+    weight = F.sum("shipments").over(Window.partitionBy("supplier_id")) + penalty
+    return cells.withColumn("share", F.col("shipments") / weight)
+
+
+def _net_of_suppliers(cells: DataFrame, amount: Column) -> DataFrame:
+    """Add ``net``: what is left of a cell's ``amount`` once its supplier's effect has absorbed all that it can."""
+    return cells.withColumn("net", amount - F.col("share") * F.sum(amount).over(Window.partitionBy("supplier_id")))
 
 
 def _solve_route_effects(cells: DataFrame, penalty: float, tolerance: float, max_iterations: int) -> DataFrame:
     """One row per route: ``route_id`` and its ``effect`` at the optimum."""
     state = stage(
-        _net_of_suppliers(cells, F.col("excess"), penalty)
+        _net_of_suppliers(cells, F.col("excess"))
         .groupBy("route_id")
         .agg(
             F.sum("net").alias("residual"),
@@ -81,7 +90,7 @@ def _solve_route_effects(cells: DataFrame, penalty: float, tolerance: float, max
     for iteration in range(max_iterations):
         probed_cells = lookup_join(cells, state.select("route_id", probe.alias("probe")), "route_id")
         images = (
-            _net_of_suppliers(probed_cells, F.col("shipments") * F.col("probe"), penalty)
+            _net_of_suppliers(probed_cells, F.col("shipments") * F.col("probe"))
             .groupBy("route_id")
             .agg((F.sum("net") + penalty * F.first("probe")).alias("probe_image"))
         )

@@ -28,14 +28,15 @@ def enrich_shipments(shipments: DataFrame, suppliers: DataFrame, routes: DataFra
 def prediction_input(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame) -> DataFrame:
     """The warehouse's hand-over to modelling: raw attributes and the label, in order of shipment id.
 
-    Unlike in :func:`enrich_shipments`, ``transport_mode`` is the route's.
+    Unlike in :func:`enrich_shipments`, ``transport_mode`` is the route's. The input partition breaks ties in the sort,
+    so that the copies of a much repeated shipment can be divided between tasks.
     """
     joined = _star_join(
         shipments.drop("transport_mode"),
         suppliers.select("supplier_id", "reliability_score", "tier", "country"),
         routes.select("route_id", "distance_km", "transport_mode"),
     )
-    return joined.select(
+    rows = joined.select(
         "shipment_id",
         "reliability_score",
         "tier",
@@ -48,4 +49,5 @@ def prediction_input(shipments: DataFrame, suppliers: DataFrame, routes: DataFra
         *RISK_FACTORS,
         "product_category",
         F.col("is_delayed").alias("label_to_predict"),
-    ).orderBy("shipment_id")
+    )
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy("shipment_id", "_origin").drop("_origin")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from shiprisk.functions.outcomes import is_labelled, is_late, late_count
 
 
-def judgeable(forecasts: DataFrame) -> DataFrame:
-    """The forecasts that can be judged: the outcome is known and the score is a probability."""
+def evaluable(forecasts: DataFrame) -> DataFrame:
+    """The forecasts that can be evaluated: the outcome is known and the score is a probability."""
     return forecasts.where(is_labelled() & F.col("score").between(0, 1))
 
 
 def outcome_counts() -> list[Column]:
-    """Aggregates over judgeable forecasts: the ``delayed`` and the ``on_time`` rows."""
+    """Aggregates over evaluable forecasts: the ``delayed`` and the ``on_time`` rows."""
     return [late_count().alias("delayed"), F.count_if(~is_late()).alias("on_time")]

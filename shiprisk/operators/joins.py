@@ -6,18 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiprisk.sources.tables import literal_table
+from shiprisk.sources.tables import fits_broadcast, literal_table
 
 # Keys are counted in this many hash buckets, which bounds what is collected and broadcast to plan the salting.
 _KEY_BUCKETS = 1 << 16
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def lookup_join(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """``facts.join(table, keys, how)`` for an inner, left, semi or anti join in which ``facts`` may be skewed.
 

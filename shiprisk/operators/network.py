@@ -65,9 +65,9 @@ def fastest_connections(shipments: DataFrame, routes: DataFrame, doubling_limit:
 
     Any part of a best chain is a best chain. So once all best chains of up to ``reach`` legs are known, extending those
     of exactly ``reach`` legs by those of up to ``stride`` legs finds all of up to ``reach + stride``, and the search is
-    over when none has exactly ``reach`` legs. While there are at most ``doubling_limit`` chains the stride keeps up with
-    the reach, so long chains take few passes. After that it stays fixed, which keeps each join's fan-out small. The
-    limit changes the cost only, never the result.
+    over when none has exactly ``reach`` legs. While there are at most ``doubling_limit`` chains the stride keeps up
+    with the reach, so long chains take few passes. After that it stays fixed, which keeps each join's fan-out small.
+    The limit changes the cost only, never the result.
     """
     direct = stage(direct_legs(shipments, routes), "legs")
     chains = steps = direct.select(*LANE, F.col("direct_days").alias("total_days"), F.lit(1).alias("legs"))

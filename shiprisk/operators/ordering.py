@@ -36,13 +36,7 @@ def running_totals(rows: DataFrame, order: SortKeys, measures: Sequence[str], by
     and ``m_next``, its value in the next row. The ones that go unused are pruned from the plan. The order must leave no
     ties, and neither measures nor ``by`` columns may be null.
     """
-    return running_totals_in_slices(checkpoint(range_slices(rows, [*by, *order])), order, measures, by)
-
-
-def running_totals_in_slices(
-    sliced: DataFrame, order: SortKeys, measures: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """:func:`running_totals` for rows that already carry a repeatable :data:`SLICE` number."""
+    sliced = checkpoint(range_slices(rows, [*by, *order]))
     slice_keys = [*by, SLICE]
     sort_key = order[0] if len(order) == 1 else F.struct(*order)
     group = Window.partitionBy(*by)
@@ -64,4 +58,4 @@ def running_totals_in_slices(
         ]
 
     slice_offsets = sliced.groupBy(*slice_keys).agg(*summaries).select(*slice_keys, *offsets)
-    return sliced.join(slice_offsets, slice_keys).select(*sliced.drop(SLICE).columns, *results)
+    return sliced.join(slice_offsets, slice_keys).select(*rows.columns, *results)

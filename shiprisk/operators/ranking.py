@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shiprisk.functions.dates import month_label, month_start
 from shiprisk.functions.outcomes import is_late, is_predicted_late, late_count
-from shiprisk.operators.forecasts import judgeable, outcome_counts
+from shiprisk.operators.forecasts import evaluable, outcome_counts
 from shiprisk.operators.joins import lookup_join
 from shiprisk.operators.ordering import SLICE, range_slices, running_totals, sum_before
 from shiprisk.sources.scratch import stage
@@ -26,8 +26,8 @@ def _pairs(late: Column | str, on_time: Column | str) -> Column:
 def _merge_runs(runs: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Merge the consecutive runs of scores in each ``by`` group into one run.
 
-    A run has ``delayed`` and ``on_time`` rows and holds ``half_wins``: two for each pair inside it whose late row scores
-    higher, one for each tie. On merging, its late rows also win against the punctual rows of all lower runs.
+    A run has ``delayed`` and ``on_time`` rows and holds ``half_wins``: two for each pair inside it whose late row
+    scores higher, one for each tie. On merging, its late rows also win against the punctual rows of all lower runs.
     """
     on_time_below = sum_before("on_time", Window.partitionBy(*by).orderBy(order))
     return (
@@ -46,7 +46,7 @@ def area_under_roc(forecasts: DataFrame, by: Sequence[str] = ("model",)) -> Data
 
     Returns the ``by`` columns, ``delayed``, ``on_time`` and ``auc``, which is null unless both outcomes occur.
     """
-    tied_rows = judgeable(forecasts).groupBy(*by, "score").agg(*outcome_counts())
+    tied_rows = evaluable(forecasts).groupBy(*by, "score").agg(*outcome_counts())
     sliced = range_slices(tied_rows, [*by, "score"]).withColumn("half_wins", _pairs("delayed", "on_time"))
     merged = _merge_runs(_merge_runs(sliced, [*by, SLICE], "score"), by, SLICE)
     return merged.select(*by, "delayed", "on_time", _share_of_pairs(F.col("half_wins")).alias("auc"))
@@ -78,7 +78,7 @@ def approx_roc_auc(forecasts: DataFrame, relative_error: float = 0.005, bins: in
     error. A model whose scores crowd so closely that the bound is too wide gets the exact computation instead.
     """
     binned = (
-        judgeable(forecasts)
+        evaluable(forecasts)
         .groupBy("model", F.floor(F.col("score") * bins).alias("bin"))
         .agg(*outcome_counts(), (F.min("score") < F.max("score")).alias("is_mixed"))
         .withColumn("half_wins", _pairs("delayed", "on_time"))
@@ -100,17 +100,17 @@ def roc_curve(forecasts: DataFrame) -> DataFrame:
     Each distinct score is a threshold. An inner point is left out when the steps before and after it are equal, since
     it lies on a straight line.
     """
-    steps = judgeable(forecasts).groupBy("model", "score").agg(*outcome_counts())
+    steps = evaluable(forecasts).groupBy("model", "score").agg(*outcome_counts())
     steps = running_totals(steps, [-F.col("score")], ["on_time", "delayed"], by=["model"])
     is_first = F.col("on_time_before") + F.col("delayed_before") == 0
-    is_straight = F.col("on_time").eqNullSafe(F.col("on_time_next")) & F.col("delayed").eqNullSafe(F.col("delayed_next"))
+    is_straight = (F.col("on_time") == F.col("on_time_next")) & (F.col("delayed") == F.col("delayed_next"))
     point = F.struct(
         F.col("score").alias("threshold"),
         (F.col("on_time_before") + F.col("on_time")).alias("false_positives"),
         (F.col("delayed_before") + F.col("delayed")).alias("true_positives"),
     )
-    origin = F.struct(F.lit(None).alias("threshold"), F.lit(0).alias("false_positives"), F.lit(0).alias("true_positives"))
-    points = F.when(is_first, F.array(origin, point)).when(~is_straight, F.array(point))
+    origin = F.expr("struct(NULL AS threshold, 0 AS false_positives, 0 AS true_positives)")
+    points = F.when(is_first, F.array(origin, point)).when(is_straight, None).otherwise(F.array(point))
     return steps.select("model", F.inline(points), "on_time_total", "delayed_total").select(
         "model",
         "threshold",
@@ -124,7 +124,7 @@ def roc_curve(forecasts: DataFrame) -> DataFrame:
 def monthly_model_quality(forecasts: DataFrame) -> DataFrame:
     """Each model's AUC, recall and bias (mean score against delay rate) per order month, to show drift."""
     by = ["model", "month"]
-    dated = judgeable(forecasts).where(F.col("order_date").isNotNull()).withColumn("month", month_start())
+    dated = evaluable(forecasts).where(F.col("order_date").isNotNull()).withColumn("month", month_start())
     totals = dated.groupBy(*by).agg(
         F.count("*").alias("shipments"),
         F.avg("is_delayed").alias("delay_rate"),
@@ -142,7 +142,7 @@ def score_deciles(forecasts: DataFrame) -> DataFrame:
     Rows are ordered by falling score and then by shipment id. Copies of a row travel as one weighted row, which is
     divided between deciles if it straddles a boundary.
     """
-    runs = judgeable(forecasts).groupBy("model", "score", "shipment_id", "is_delayed").agg(F.count("*").alias("rows"))
+    runs = evaluable(forecasts).groupBy("model", "score", "shipment_id", "is_delayed").agg(F.count("*").alias("rows"))
     runs = running_totals(runs, [-F.col("score"), "shipment_id", "is_delayed"], ["rows"], by=["model"])
     start, end, total = F.col("rows_before"), F.col("rows_before") + F.col("rows"), F.col("rows_total")
     decile, weight = F.col("decile"), F.col("weight")

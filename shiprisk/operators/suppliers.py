@@ -53,7 +53,7 @@ def supplier_scorecard(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 
 def supplier_monthly_watch(shipments: DataFrame) -> DataFrame:
-    """Each supplier's delay rate pooled over three calendar months, and whether its flag got worse since its last row."""
+    """Each supplier's delay rate pooled over three calendar months, and whether its flag has just got worse."""
     history = Window.partitionBy("supplier_id").orderBy("month_number")
     three_months = history.rangeBetween(-2, Window.currentRow)
     pooled = 100 * F.sum("delayed").over(three_months) / F.sum("total_shipments").over(three_months)

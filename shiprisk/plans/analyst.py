@@ -125,7 +125,7 @@ def _export_monthly_trend(tables: FreightTables, output_dir: str) -> DataFrame:
 
 
 def publish_descriptive_reports(spark: SparkSession, tables: FreightTables, output_dir: str) -> dict[str, DataFrame]:
-    """Export the supplier risk and monthly trend files, store the other reports in ``output_dir/reports``, return those."""
+    """Export the supplier risk and monthly trend files; store the rest in ``output_dir/reports`` and return it."""
     map_concurrently(spark, lambda export: export(tables, output_dir), [_export_supplier_risk, _export_monthly_trend])
     enriched = enrichment.enrich_shipments(*tables)
     reports = {
@@ -151,8 +151,10 @@ def csv_report_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 DELIVERY_OVERVIEW_SQL = f"""
-    WITH shipments AS ({good_rows("shipment_csv", "shipments")}), suppliers AS ({good_rows("supplier_csv", "suppliers")}),
-    routes AS ({good_rows("route_csv", "routes")}), enriched AS ({ENRICHED}),
+    WITH shipments AS ({good_rows("shipment_csv", "shipments")}),
+    suppliers AS ({good_rows("supplier_csv", "suppliers")}),
+    routes AS ({good_rows("route_csv", "routes")}),
+    enriched AS ({ENRICHED}),
     items AS (
         SELECT 'overall' AS section, 'all' AS item, is_delayed FROM enriched
         UNION ALL SELECT 'mode', transport_mode, is_delayed FROM enriched

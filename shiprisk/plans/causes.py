@@ -17,7 +17,8 @@ FACTOR_COMBINATIONS_SQL = f"""
         SELECT * FROM shipments WHERE is_delayed IN (0, 1) AND weather_risk IN (0, 1) AND port_congestion IN (0, 1)
             AND supplier_issue IN (0, 1) AND demand_spike IN (0, 1))
     SELECT weather_risk, port_congestion, supplier_issue, demand_spike, count(*) AS shipments, {LATE_COUNT} AS delayed,
-        avg(is_delayed) AS delay_rate, coalesce(50 * sum(delay_days) FILTER (is_delayed = 1), 0)::BIGINT AS holding_cost,
+        avg(is_delayed) AS delay_rate,
+        coalesce(50 * sum(delay_days) FILTER (is_delayed = 1), 0)::BIGINT AS holding_cost,
         avg(is_delayed) / (SELECT nullif(avg(is_delayed), 0) FROM clean
             WHERE weather_risk + port_congestion + supplier_issue + demand_spike = 0) AS relative_risk
     FROM clean GROUP BY 1, 2, 3, 4"""

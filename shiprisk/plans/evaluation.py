@@ -1,4 +1,4 @@
-"""Judge the models in the forecast log, ``past_forecasts``, and turn the best one's scores into a risk list."""
+"""Evaluate the models in the forecast log, ``past_forecasts``, and turn the best one's scores into a risk list."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from shiprisk.operators import decisions, ranking, risk
 from shiprisk.sources.csv_exports import RISK_SCORES, export_csv
 from shiprisk.sources.scratch import output_folder
 from shiprisk.sources.tables import read_table
-from shiprisk.sql_fragments import JUDGEABLE, LATE_COUNT, MONTH, RISK_LEVEL, auc_by, half_even
+from shiprisk.sql_fragments import EVALUABLE, LATE_COUNT, MONTH, RISK_LEVEL, auc_by, half_even
 
 
 def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.roc_auc(_forecasts(spark, data_dir))
 
 
-ROC_AUC_SQL = f"SELECT *, row_number() OVER (ORDER BY auc DESC NULLS LAST, model) = 1 AS is_best FROM ({auc_by('model')})"
+ROC_AUC_SQL = f"""
+    SELECT *, row_number() OVER (ORDER BY auc DESC NULLS LAST, model) = 1 AS is_best FROM ({auc_by("model")})"""
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +44,15 @@ ROC_CURVE_SQL = f"""
     WITH points AS (
         SELECT DISTINCT model, score AS threshold, count(*) FILTER (is_delayed = 0) OVER above AS fp,
             {LATE_COUNT} OVER above AS tp
-        FROM ({JUDGEABLE}) WINDOW above AS (PARTITION BY model ORDER BY score DESC)),
+        FROM ({EVALUABLE}) WINDOW above AS (PARTITION BY model ORDER BY score DESC)),
     kept AS (
         SELECT * FROM points WINDOW curve AS (PARTITION BY model ORDER BY threshold DESC)
         QUALIFY coalesce(lag(fp) OVER curve + lead(fp) OVER curve <> 2 * fp
             OR lag(tp) OVER curve + lead(tp) OVER curve <> 2 * tp, true)
         UNION ALL SELECT DISTINCT model, NULL, 0, 0 FROM points)
     SELECT model, threshold, fp AS false_positives, tp AS true_positives,
-        fp / nullif(max(fp) OVER (PARTITION BY model), 0) AS fpr, tp / nullif(max(tp) OVER (PARTITION BY model), 0) AS tpr
+        fp / nullif(max(fp) OVER (PARTITION BY model), 0) AS fpr,
+        tp / nullif(max(tp) OVER (PARTITION BY model), 0) AS tpr
     FROM kept"""
 
 
@@ -60,7 +62,7 @@ def monthly_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_MODEL_QUALITY_SQL = f"""
-    WITH dated AS (SELECT *, {MONTH} AS month FROM ({JUDGEABLE}) WHERE order_date IS NOT NULL)
+    WITH dated AS (SELECT *, {MONTH} AS month FROM ({EVALUABLE}) WHERE order_date IS NOT NULL)
     SELECT model, month, count(*) AS shipments, avg(is_delayed) AS delay_rate, avg(score) AS avg_prob,
         any_value(auc) AS auc, avg((score > 0.5)::INT) FILTER (is_delayed = 1) AS recall
     FROM dated JOIN ({auc_by("model, month", "FROM dated")}) USING (model, month) GROUP BY ALL"""
@@ -75,9 +77,10 @@ SCORE_DECILES_SQL = f"""
     WITH placed AS (
         SELECT *, (1 + 10 * (row_number() OVER (PARTITION BY model ORDER BY score DESC, shipment_id) - 1)
             // count(*) OVER (PARTITION BY model))::INT AS decile
-        FROM ({JUDGEABLE}))
-    SELECT model, decile, count(*) AS shipments, {LATE_COUNT} AS delayed, min(score) AS min_score, avg(score) AS avg_prob,
-        avg(is_delayed) AS delay_rate, sum(sum(is_delayed)) OVER (PARTITION BY model ORDER BY decile)
+        FROM ({EVALUABLE}))
+    SELECT model, decile, count(*) AS shipments, {LATE_COUNT} AS delayed, min(score) AS min_score,
+        avg(score) AS avg_prob, avg(is_delayed) AS delay_rate,
+        sum(sum(is_delayed)) OVER (PARTITION BY model ORDER BY decile)
             / nullif(sum(sum(is_delayed)) OVER (PARTITION BY model), 0) AS captured_share
     FROM placed GROUP BY model, decile"""
 
@@ -90,7 +93,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 CONFUSION_MATRIX_SQL = f"""
     SELECT model, if(cell >= 2, 'Delayed', 'On-Time') AS actual, if(cell % 2 = 1, 'Delayed', 'On-Time') AS predicted,
         count(*) FILTER (cell = 2 * is_delayed + (score > 0.5)::INT) AS shipments
-    FROM (SELECT *, unnest(range(4)) AS cell FROM ({JUDGEABLE})) GROUP BY model, cell"""
+    FROM (SELECT *, unnest(range(4)) AS cell FROM ({EVALUABLE})) GROUP BY model, cell"""
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +108,10 @@ CLASSIFICATION_REPORT_SQL = f"""
             coalesce(avg((called = class)::INT) FILTER (is_delayed = class), 0) AS recall,
             coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1,
             count(*) FILTER (is_delayed = class) AS support
-        FROM (SELECT *, (score > 0.5)::INT AS called, unnest([0, 1]) AS class FROM ({JUDGEABLE})) GROUP BY model, class)
+        FROM (SELECT *, (score > 0.5)::INT AS called, unnest([0, 1]) AS class FROM ({EVALUABLE})) GROUP BY model, class)
     FROM classes
     UNION ALL SELECT model, 'accuracy', NULL, NULL, avg(((score > 0.5)::INT = is_delayed)::INT), count(*)
-        FROM ({JUDGEABLE}) GROUP BY model
+        FROM ({EVALUABLE}) GROUP BY model
     UNION ALL SELECT model, 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT
         FROM classes GROUP BY model
     UNION ALL SELECT model, 'weighted avg', weighted_avg("precision", support), weighted_avg(recall, support),
@@ -128,7 +131,7 @@ def missed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 _LATE_FORECASTS_SQL = f"""
     SELECT model, shipment_id, order_date, supplier_id, transport_mode, order_value, delay_days,
         score AS delay_probability
-    FROM ({JUDGEABLE}) WHERE is_delayed = 1"""
+    FROM ({EVALUABLE}) WHERE is_delayed = 1"""
 CAUGHT_DELAYS_SQL = f"{_LATE_FORECASTS_SQL} AND score > 0.5"
 MISSED_DELAYS_SQL = f"{_LATE_FORECASTS_SQL} AND score <= 0.5"
 
@@ -144,7 +147,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 THRESHOLD_SWEEP_SQL = f"""
-    WITH tried AS (SELECT *, unnest(range(101))::INT AS threshold_pct FROM ({JUDGEABLE}))
+    WITH tried AS (SELECT *, unnest(range(101))::INT AS threshold_pct FROM ({EVALUABLE}))
     SELECT model, threshold_pct, count(*) FILTER (is_delayed = 1 AND alert) AS caught_early,
         count(*) FILTER (is_delayed = 1 AND NOT alert) AS missed_delays,
         count(*) FILTER (is_delayed = 0 AND alert) AS false_alarms,
@@ -165,7 +168,7 @@ RISK_DISTRIBUTION_SQL = f"""
         {half_even("avg(score) FILTER (inside)", 3)} AS avg_prob,
         {half_even("sum(is_delayed) FILTER (inside) / shipments", 3)} AS actual_delay
     FROM (SELECT *, {RISK_LEVEL} = ['Low', 'Medium', 'High'][place] AS inside
-          FROM (SELECT *, unnest([1, 2, 3]) AS place FROM ({JUDGEABLE})))
+          FROM (SELECT *, unnest([1, 2, 3]) AS place FROM ({EVALUABLE})))
     GROUP BY model, place ORDER BY model, place"""
 
 
@@ -175,7 +178,7 @@ def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROBABILITY_HISTOGRAM_SQL = f"""
-    WITH scores AS (SELECT model, if(is_delayed = 1, 'Delayed', 'On-Time') AS actual, score FROM ({JUDGEABLE})),
+    WITH scores AS (SELECT model, if(is_delayed = 1, 'Delayed', 'On-Time') AS actual, score FROM ({EVALUABLE})),
     ranges AS (
         SELECT model, actual, if(min(score) = max(score), 0.5, 0) AS margin, min(score) - margin AS low,
             max(score) + margin AS high, (high - low) / 30 AS width, unnest(range(30))::INT AS bin
@@ -198,6 +201,15 @@ RISK_LEVEL_MIGRATION_SQL = f"""
     FROM levels a JOIN levels b ON a.shipment_id = b.shipment_id AND a.model < b.model GROUP BY ALL"""
 
 
+def forecast_risk_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk level that each model gave each shipment."""
+    return risk.forecast_risk_levels(_forecasts(spark, data_dir))
+
+
+FORECAST_RISK_LEVELS_SQL = f"""
+    SELECT model, shipment_id, score AS delay_probability, {RISK_LEVEL} AS risk_level FROM past_forecasts"""
+
+
 def shipment_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shipment that the best model scored, with its delay probability and risk level."""
     return risk.shipment_risk_scores(risk.best_model_forecasts(_forecasts(spark, data_dir)))

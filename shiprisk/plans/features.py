@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiprisk.ml import encoding, features, scaling, splitting
 from shiprisk.operators import enrichment
 from shiprisk.plans.analyst import enrich_shipments
+from shiprisk.sources.scratch import checkpoint
 from shiprisk.sources.tables import read_tables
 from shiprisk.sql_fragments import ENRICHED
 
@@ -27,7 +28,31 @@ def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.derived_features(enrich_shipments(spark, data_dir))
 
 
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month, quarter and weekday on which each shipment was ordered."""
+    return features.derived_features(enrich_shipments(spark, data_dir), "month", "quarter", "day_of_week")
+
+
+def is_peak_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each shipment was ordered between October and December."""
+    return features.derived_features(enrich_shipments(spark, data_dir), "is_peak_season")
+
+
+def value_per_kg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shipment's order value per kilogram."""
+    return features.derived_features(enrich_shipments(spark, data_dir), "value_per_kg")
+
+
+def days_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shipment's schedule slack: its promised days minus its route's usual days."""
+    return features.derived_features(enrich_shipments(spark, data_dir), "days_buffer")
+
+
 DERIVED_FEATURES_SQL = f"SELECT shipment_id, {_DERIVED_COLUMNS_SQL} FROM ({_DISTINCT_SQL})"
+CALENDAR_FEATURES_SQL = f"SELECT shipment_id, month, quarter, day_of_week FROM ({DERIVED_FEATURES_SQL})"
+IS_PEAK_SEASON_SQL = f"SELECT shipment_id, is_peak_season FROM ({DERIVED_FEATURES_SQL})"
+VALUE_PER_KG_SQL = f"SELECT shipment_id, value_per_kg FROM ({DERIVED_FEATURES_SQL})"
+DAYS_BUFFER_SQL = f"SELECT shipment_id, days_buffer FROM ({DERIVED_FEATURES_SQL})"
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +91,7 @@ FEATURE_MATRIX_SQL = _features_sql(f"{_DISTINCT_SQL} WHERE is_delayed IN (0, 1)"
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 80/20 split that keeps the class ratio, with five stratified folds of the training rows."""
-    return splitting.stratified_split(splitting.shipment_labels(enrich_shipments(spark, data_dir)))
+    return splitting.stratified_split(checkpoint(splitting.shipment_labels(enrich_shipments(spark, data_dir))))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +104,14 @@ CLASS_WEIGHTS_SQL = f"""
         SELECT is_delayed, count(*) AS size, sum(count(*)) OVER () AS total
         FROM ({_DISTINCT_SQL}) WHERE is_delayed IN (0, 1) GROUP BY is_delayed),
     shares AS (
-        SELECT *, (total + 4) // 5 AS held, held * size // total AS share, held * size % total AS remainder FROM labels),
+        SELECT *, (total + 4) // 5 AS held, held * size // total AS share, held * size % total AS remainder
+        FROM labels),
     training AS (
         SELECT is_delayed, (size - share
             - (row_number() OVER (ORDER BY remainder DESC, is_delayed) <= held - sum(share) OVER ())::INT) AS kept
         FROM shares)
-    SELECT is_delayed, kept::BIGINT AS train_rows, sum(kept) OVER () / (2 * kept) AS weight FROM training WHERE kept > 0"""
+    SELECT is_delayed, kept::BIGINT AS train_rows, sum(kept) OVER () / (2 * kept) AS weight
+    FROM training WHERE kept > 0"""
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:

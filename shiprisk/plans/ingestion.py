@@ -71,8 +71,9 @@ def _validate(lines: DataFrame, table: str, parents: Mapping[str, DataFrame]) ->
 def _outcomes_sql(archive: str, table: str, too_long: str, orphan: str = "false") -> str:
     key = PRIMARY_KEYS[table]
     return f"""
-        SELECT '{table}' AS table_name, {key} AS id, coalesce(fault,
-            if(row_number() OVER (PARTITION BY {key}, fault ORDER BY line_id) = 1, 'loaded', 'duplicate_key')) AS outcome
+        SELECT '{table}' AS table_name, {key} AS id,
+            row_number() OVER (PARTITION BY {key}, fault ORDER BY line_id) = 1 AS is_first,
+            coalesce(fault, if(is_first, 'loaded', 'duplicate_key')) AS outcome
         FROM (SELECT *, CASE WHEN NOT good THEN 'malformed' WHEN {key} IS NULL THEN 'null_key'
                   WHEN {too_long} THEN 'too_long' WHEN {orphan} THEN 'orphan' END AS fault
               FROM ({parsed_lines(archive, table)}))"""
@@ -111,8 +112,8 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 CONSTRAINT_VIOLATIONS_SQL = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{rule}' AS rule, '{column}' AS column_name, {count} AS violations FROM {table}"
     for table, rule, column, count in [
-        *((table, "null_key", key, f"count(*) - count({key})") for table, key in PRIMARY_KEYS.items()),
-        *((table, "duplicate_key", key, f"count({key}) - count(DISTINCT {key})") for table, key in PRIMARY_KEYS.items()),
+        *((name, "null_key", key, f"count(*) - count({key})") for name, key in PRIMARY_KEYS.items()),
+        *((name, "duplicate_key", key, f"count({key}) - count(DISTINCT {key})") for name, key in PRIMARY_KEYS.items()),
         *(
             ("shipments", "orphan", key, f"count({key}) FILTER ({key} NOT IN (SELECT {key} FROM {parent}))")
             for key, parent in [("supplier_id", "suppliers"), ("route_id", "routes")]

@@ -20,8 +20,7 @@ from shiprisk.ml.splitting import TEST, TRAIN
 from shiprisk.operators import decisions, enrichment, risk
 from shiprisk.operators.loading import first_row_per_key
 from shiprisk.plans.analyst import enrich_shipments, publish_descriptive_reports
-from shiprisk.plans.features import feature_matrix
-from shiprisk.schemas import PRIMARY_KEYS
+from shiprisk.schemas import PRIMARY_KEYS, SHIPMENT_DETAILS
 from shiprisk.sources.csv_exports import RISK_SCORES, export_csv
 from shiprisk.sources.csv_feeds import quarantine, read_feed
 from shiprisk.sources.csv_parsing import require_key
@@ -83,7 +82,7 @@ def importance_highlights(spark: SparkSession, data_dir: str, settings: ModelSet
 
 def logistic_odds_ratios(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """How one standard deviation of each feature changes the odds of delay, by a logistic model of all history."""
-    return explanation.odds_ratios(feature_matrix(spark, data_dir), settings)
+    return explanation.odds_ratios(enrich_shipments(spark, data_dir), settings)
 
 
 def out_of_time_scores(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -92,7 +91,7 @@ def out_of_time_scores(spark: SparkSession, data_dir: str, settings: ModelSettin
 
 
 def executive_summary(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """One row for management: the best model, its top predictor, delays caught, savings and port congestion's effect."""
+    """One row for management: the best model, its top predictor, delays caught, savings and congestion's effect."""
     enriched = enrich_shipments(spark, data_dir)
     return reporting.executive_summary(enriched, Experiment(enriched, settings).compare())
 
@@ -157,7 +156,7 @@ def delay_prediction_job(
     scores = risk.shipment_risk_scores(comparison.best.forecasts)
     export_csv(scores, output_dir, RISK_SCORES)
 
-    details = [*risk.SHIPMENT_DETAILS, "is_delayed", "split"]
+    details = [*SHIPMENT_DETAILS, "is_delayed", "split"]
     return (
         experiment.examples.where(F.col("split") == TRAIN)
         .select(*details)

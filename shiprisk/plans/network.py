@@ -13,10 +13,12 @@ def lane_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LANE_ALTERNATIVES_SQL = """
     WITH rated AS (
-        SELECT route_id, origin_city, dest_city, toll_cost, count(*) AS shipments, sum(is_delayed) / count(*) AS delay_rate
+        SELECT route_id, origin_city, dest_city, toll_cost, count(*) AS shipments,
+            sum(is_delayed) / count(*) AS delay_rate
         FROM shipments JOIN routes USING (route_id) WHERE is_delayed IN (0, 1) GROUP BY ALL)
     SELECT DISTINCT ON (r.route_id) r.route_id, r.origin_city, r.dest_city, r.shipments, r.delay_rate,
-        b.route_id AS better_route_id, b.delay_rate AS better_delay_rate, b.toll_cost::BIGINT - r.toll_cost AS extra_toll
+        b.route_id AS better_route_id, b.delay_rate AS better_delay_rate,
+        b.toll_cost::BIGINT - r.toll_cost AS extra_toll
     FROM rated r LEFT JOIN rated b ON b.origin_city = r.origin_city AND b.dest_city = r.dest_city
         AND b.shipments >= 20 AND b.delay_rate < r.delay_rate
     ORDER BY b.delay_rate, b.route_id"""

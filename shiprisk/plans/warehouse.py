@@ -65,7 +65,8 @@ def root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROOT_CAUSES_SQL = f"""
-    SELECT risk_factor, coalesce(sum(is_delayed), 0)::BIGINT AS delayed_with_factor, count(flag) AS shipments_with_factor,
+    SELECT risk_factor, coalesce(sum(is_delayed), 0)::BIGINT AS delayed_with_factor,
+        count(flag) AS shipments_with_factor,
         {half_up("100 * delayed_with_factor", "shipments_with_factor")} AS delay_rate_pct
     FROM (VALUES (1, 'Weather Risk'), (2, 'Port Congestion'), (3, 'Supplier Issue'), (4, 'Demand Spike'))
         titles(place, risk_factor)
@@ -102,7 +103,8 @@ MONTHLY_ROLLING_DELAY_SQL = f"""
         FROM months),
     summed AS (
         SELECT *, list_reduce(fractions, lambda a, b: [a[1] * b[2] + b[1] * a[2], a[2] * b[2]]) AS total FROM recent)
-    SELECT * EXCLUDE (fractions, total), {half_up("100 * total[1]", "total[2] * len(fractions)")} AS rolling_3m_delay_rate
+    SELECT * EXCLUDE (fractions, total),
+        {half_up("100 * total[1]", "total[2] * len(fractions)")} AS rolling_3m_delay_rate
     FROM summed ORDER BY month"""
 
 

@@ -25,6 +25,9 @@ RISK_FACTORS = ("weather_risk", "port_congestion", "supplier_issue", "demand_spi
 # The columns that are known only after a shipment has arrived.
 OUTCOME_COLUMNS = ("actual_days", "delay_days", "is_delayed")
 
+# What a planner sees of a shipment next to its risk.
+SHIPMENT_DETAILS = ("shipment_id", "supplier_id", "transport_mode", "order_value", "expected_days")
+
 # The type of a sum of order values.
 MONEY_TOTAL = DecimalType(22, 2)
 
@@ -69,7 +72,12 @@ ROUTES = struct(
 
 PLANNED_SHIPMENTS = StructType([field for field in SHIPMENTS if field.name not in OUTCOME_COLUMNS])
 
-_CHANGE = struct(update_id=LongType(), change_type=StringType(), changed_at=TimestampType(), received_at=TimestampType())
+_CHANGE = struct(
+    update_id=LongType(),
+    change_type=StringType(),
+    changed_at=TimestampType(),
+    received_at=TimestampType(),
+)
 SHIPMENT_UPDATES = StructType([*_CHANGE, *SHIPMENTS])
 
 PAST_FORECASTS = struct(

@@ -1,6 +1,7 @@
 """Declare shipments, suppliers and routes in Spark's catalog, so that SQL users can query them by name."""
 
 import hashlib
+import json
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,7 @@ from shiprisk.sources.tables import FreightTables, table_path
 
 
 def database_for(spark: SparkSession, data_dir: str) -> str:
-    """The default database of a data folder. Each folder has its own, so a table name never points at another's data."""
+    """The default database of a data folder. Each has its own, so a table name never points at another's data."""
     return f"shiprisk_{hashlib.sha256(qualified(spark, data_dir).encode()).hexdigest()[:12]}"
 
 
@@ -19,7 +20,9 @@ def _location(spark: SparkSession, path: str) -> str:
     return f"LOCATION '{escaped}'"
 
 
-def declare_tables(spark: SparkSession, data_dir: str, database_dir: str, database: str | None = None) -> dict[str, str]:
+def declare_tables(
+    spark: SparkSession, data_dir: str, database_dir: str, database: str | None = None
+) -> dict[str, str]:
     """Declare the three typed tables over ``data_dir`` unless they exist, and return their qualified names.
 
     The tables are external, so declaring or dropping them touches no data. ``database_dir`` is the home of a new
@@ -29,7 +32,19 @@ def declare_tables(spark: SparkSession, data_dir: str, database_dir: str, databa
     spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) {_location(spark, database_dir)}", args=[database])
     names = {table: f"{database}.{table}" for table in FreightTables._fields}
     for table, name in names.items():
-        definition = f"({TABLES[table].toDDL()}) USING parquet {_location(spark, table_path(data_dir, table))}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) {definition}", args=[name])
-        spark.catalog.refreshTable(name)
+        path = table_path(data_dir, table)
+        if spark.catalog.tableExists(name):
+            _check_location(spark, name, path)
+            spark.catalog.refreshTable(name)
+        else:
+            definition = f"({TABLES[table].toDDL()}) USING parquet {_location(spark, path)}"
+            spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) {definition}", args=[name])
     return names
+
+
+def _check_location(spark: SparkSession, name: str, path: str) -> None:
+    """Refuse to go on with an existing table that lies elsewhere: a job would read or overwrite the wrong data."""
+    (description,) = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?) AS JSON", args=[name]).first()
+    location = json.loads(description).get("location")
+    if location != qualified(spark, path):
+        raise ValueError(f"The table {name} already exists at {location}, not at {path}. Choose another database.")

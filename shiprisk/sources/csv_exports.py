@@ -1,4 +1,4 @@
-"""The three CSV exports. Each is a folder below the output folder, with a header in every file, replaced on each run."""
+"""The three CSV exports. Each is a subfolder of the output, replaced on every run, with a header in each file."""
 
 from collections.abc import Sequence
 

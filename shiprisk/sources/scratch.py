@@ -32,7 +32,8 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _temporary_folder(context.master))
+            folder = spark.conf.get("spark.checkpoint.dir", None) or _temporary_folder(context.master)
+            context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

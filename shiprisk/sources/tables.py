@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from shiprisk import schemas
 from shiprisk.concurrency import map_concurrently
 
+# A write option for folders whose readers rely on Spark's _SUCCESS file, which a cluster may have switched off.
+WITH_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class FreightTables(NamedTuple):
     """The shipment facts and their two dimensions."""
@@ -52,6 +55,12 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
     return map_concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's estimated size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few Python values, such as a model's coefficients, as a DataFrame.
 

@@ -6,7 +6,7 @@ ENRICHED = """
     SELECT s.*, u.reliability_score, u.country, u.tier, u.category, r.distance_km, r.avg_days
     FROM shipments s JOIN suppliers u USING (supplier_id) JOIN routes r USING (route_id)"""
 
-JUDGEABLE = "SELECT * FROM past_forecasts WHERE is_delayed IN (0, 1) AND score BETWEEN 0 AND 1"
+EVALUABLE = "SELECT * FROM past_forecasts WHERE is_delayed IN (0, 1) AND score BETWEEN 0 AND 1"
 
 MONTH = "strftime(order_date, '%Y-%m')"
 
@@ -45,7 +45,7 @@ def risk_flag(delayed: str, total: str) -> str:
         WHEN 100 * {delayed} > 25 * {total} THEN '🟡 MEDIUM RISK' ELSE '🟢 LOW RISK' END"""
 
 
-def auc_by(keys: str, forecasts: str = JUDGEABLE) -> str:
+def auc_by(keys: str, forecasts: str = EVALUABLE) -> str:
     """The label counts and the AUC per group, by the rank-sum formula."""
     return f"""
     SELECT {keys}, {LATE_COUNT} AS delayed, count(*) FILTER (is_delayed = 0) AS on_time,

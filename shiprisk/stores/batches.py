@@ -11,7 +11,7 @@ from shiprisk.sources.tables import literal_table, write_table
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An ordinary Parquet table, partitioned by ``batch``. A replayed batch replaces its own folder, so no row doubles."""
+    """An ordinary Parquet table, partitioned by ``batch``. A replayed batch replaces its own earlier attempt."""
 
     spark: SparkSession
     path: str

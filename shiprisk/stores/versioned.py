@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiprisk.sources.filesystem import glob, remove_own_folder
-from shiprisk.sources.tables import literal_table
+from shiprisk.sources.tables import WITH_SUCCESS_MARKER, fits_broadcast, literal_table
 
 _IDS_PER_BLOCK = 1 << 24
 _ID_SEGMENTS = 1024
@@ -59,23 +59,30 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace every segment that ``rows`` fall into, as the given version or else as the next one."""
-        version = self.latest_version() + 1 if version is None else version
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.segment is None:
-            rows = rows.withColumn("segment", F.lit(0))
+        self._commit(self._clustered(rows), version)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert ``rows``, whose keys must not be null, in place of any stored rows with the same keys."""
+        kept = self.read_around(rows).join(rows, self.keys, "left_anti")
+        if fits_broadcast(rows.select(*self.keys)):
+            # The kept rows pass from their old files to new ones without a shuffle, still grouped by segment.
+            self._commit(kept.unionByName(self._clustered(rows)))
         else:
-            rows = rows.withColumn("segment", self.segment).repartitionByRange("segment", *self.keys)
-        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.options(**options).parquet(self._folder(version), mode="overwrite", partitionBy="segment")
+            self.write(kept.unionByName(rows))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Group rows by segment, so that a task writes few files. A large segment is divided between tasks."""
+        return rows if self.segment is None else rows.repartitionByRange(self.segment, *self.keys)
+
+    def _commit(self, rows: DataFrame, version: int | None = None) -> None:
+        version = self.latest_version() + 1 if version is None else version
+        segment = F.lit(0) if self.segment is None else self.segment
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema), segment.alias("segment"))
+        writer = rows.write.options(partitionOverwriteMode="static", **WITH_SUCCESS_MARKER)
+        writer.parquet(self._folder(version), mode="overwrite", partitionBy="segment")
         self._own_versions.add(version)
         self._remove_outdated_segments()
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, in place of any stored rows with the same keys."""
-        stored = self.read_around(rows)
-        same_keys = [stored[key].eqNullSafe(rows[key]) for key in self.keys]
-        self.write(stored.join(rows, same_keys, "left_anti").unionByName(rows))
-
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 

@@ -27,7 +27,11 @@ MAX_REPORT_LAG = timedelta(hours=48)
 _EXPOSURE_COLUMNS = ("shipment_id", "transport_mode", "order_value", "delay_days", "is_delayed")
 
 _EXPOSURE = struct(
-    transport_mode=StringType(), total=LongType(), delayed=LongType(), value_at_risk=MONEY_TOTAL, holding_cost=LongType()
+    transport_mode=StringType(),
+    total=LongType(),
+    delayed=LongType(),
+    value_at_risk=MONEY_TOTAL,
+    holding_cost=LongType(),
 )
 
 _ROUTE_WINDOWS = struct(route_id=LongType(), window_start=TimestampType(), reports=LongType(), delay_reports=LongType())
@@ -85,7 +89,7 @@ def stream_route_delay_windows(
     """Count each route's outcome reports, and those of a delay, over sliding 24-hour windows, and return the counts.
 
     A resent update counts once. Updates that arrived more than 48 hours after the change go to ``output_dir/too_late``.
-    Lateness is judged from each update's own two timestamps, not by a watermark, which would make the counts depend on
+    Lateness is read from each update's own two timestamps, not from a watermark, which would make the counts depend on
     the order of arrival.
     """
     output_dir = output_folder(spark, output_dir, "stream_route_delay_windows")

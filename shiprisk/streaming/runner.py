@@ -14,12 +14,14 @@ from shiprisk.sources.tables import table_path
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# State lives on disk rather than on the executors' heaps, and each micro-batch uploads only what it changed.
+# State lives on disk rather than on the executors' heaps. A micro-batch uploads only what it changed, and skips the
+# extra lookup per write that an exact count of the entries would take.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -44,7 +46,7 @@ def paced_reader(spark: SparkSession, pacing: Pacing) -> DataStreamReader:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pacing: Pacing) -> DataFrame:
-    """A Parquet table as a stream with its declared schema. The braces make a glob, which also matches a single file."""
+    """A Parquet table as a stream with its declared schema. The braces make a glob, so a single file works too."""
     return paced_reader(spark, pacing).schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
