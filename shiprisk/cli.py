@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from shiprisk import plans, streaming
@@ -46,6 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(parser: argparse.ArgumentParser, accepted: set[str]) -> None:
     parser.add_argument("data_dir", help="folder with the input tables or CSV files")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--conf", metavar="KEY=VALUE", type=_setting, action="append", help="a Spark setting")
     parser.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to this new folder")
     parser.add_argument("--show", metavar="N", type=int, default=20, help="rows of the result to print (default 20)")
     if "output_dir" in accepted:
@@ -64,6 +66,13 @@ def _add_options(parser: argparse.ArgumentParser, accepted: set[str]) -> None:
             group.add_argument(option, metavar="N", type=field.type, default=field.default, help="default %(default)s")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _keyword_arguments(options: argparse.Namespace) -> dict:
     accepted = inspect.signature(options.command).parameters
     arguments = {name: getattr(options, name) for name in ("output_dir", "model_dir", "database") if name in accepted}
@@ -73,15 +82,22 @@ def _keyword_arguments(options: argparse.Namespace) -> dict:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, then save its result if asked to and print the first rows."""
-    options = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("shiprisk").setLevel(logging.INFO)
-    spark = build_session(options.master)
+def _run(options: argparse.Namespace) -> None:
+    spark = build_session(options.master, dict(options.conf or []))
     with scratch_scope(spark):
         result = options.command(spark, options.data_dir, **_keyword_arguments(options))
         if options.save:
             result.write.parquet(options.save)
         if options.show:
             result.show(options.show, truncate=40)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, then save its result if asked to and print the first rows."""
+    options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shiprisk").setLevel(logging.INFO)
+    try:
+        _run(options)
+    except (AnalysisException, FileNotFoundError) as error:
+        raise SystemExit(f"shiprisk: {error}") from error

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -30,3 +30,8 @@ def map_concurrently(
         return {item: future.result() for item, future in futures.items()}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run different actions side by side, and return their results in the same order."""
+    return list(map_concurrently(spark, lambda action: action(), actions).values())

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
+from shiprisk.operators.enrichment import enriched_totals
 from shiprisk.operators.joins import lookup_join
 from shiprisk.operators.ordering import running_totals
 from shiprisk.operators.reshape import as_rows
 from shiprisk.schemas import struct
 from shiprisk.sources.scratch import stage
-from shiprisk.sources.tables import literal_table
+from shiprisk.sources.tables import FreightTables, literal_table
 
 # Each coded feature, and the column of an enriched shipment that it stands for.
 CODED_FEATURES = {
@@ -31,10 +32,15 @@ CODED_FEATURES = {
 
 CODES = struct(feature=StringType(), value=StringType(), code=IntegerType())
 
+# Up to this many category values may be collected or broadcast.
+_FEW_VALUES = 1000
 
-def _count_values(enriched: DataFrame) -> DataFrame:
+
+def _count_values(tables: FreightTables) -> DataFrame:
+    """Per coded feature and value, the number of shipment rows with a known supplier and route."""
+    combinations = enriched_totals(tables, list(CODED_FEATURES.values()), {"rows": F.count("*")})
     values = as_rows({"feature": name, "value": F.col(source)} for name, source in CODED_FEATURES.items())
-    return enriched.select(values).groupBy("feature", "value").agg(F.count("*").alias("shipments"))
+    return combinations.select(values, "rows").groupBy("feature", "value").agg(F.sum("rows").alias("shipments"))
 
 
 def _with_codes(values: DataFrame) -> DataFrame:
@@ -43,12 +49,13 @@ def _with_codes(values: DataFrame) -> DataFrame:
     return ranked.withColumn("code", F.col("values_before").cast("int"))
 
 
-def encode_categories(enriched: DataFrame) -> DataFrame:
+def encode_categories(tables: FreightTables) -> DataFrame:
     """Each coded feature's values with their ``code`` and their number of distinct ``shipments``.
 
     The k non-null values get 0 to k - 1 in Unicode code-point order, and null, if it occurs, gets k.
     """
-    values = _count_values(enriched.select("shipment_id", *CODED_FEATURES.values()).distinct())
+    needed = ("shipment_id", "supplier_id", "route_id", "transport_mode", "product_category")
+    values = _count_values(tables._replace(shipments=tables.shipments.select(*needed).distinct()))
     return _with_codes(values).select(*CODES.names, "shipments")
 
 
@@ -60,18 +67,18 @@ class Codebook:
     sizes: Mapping[str, int]
 
     @classmethod
-    def learn(cls, enriched: DataFrame, local_limit: int = 1000) -> "Codebook":
+    def learn(cls, tables: FreightTables, local_limit: int = _FEW_VALUES) -> "Codebook":
         """Learn the codes of :func:`encode_categories`. Repeats do not affect them and need not be removed.
 
         Up to ``local_limit`` values are numbered on the spot, which saves several jobs; more are ranked by Spark.
         """
-        values = _count_values(enriched).where(F.col("value").isNotNull()).select("feature", "value")
+        values = _count_values(tables).where(F.col("value").isNotNull()).select("feature", "value")
         few_values = values.limit(local_limit + 1).collect()
         if len(few_values) > local_limit:
             return cls.from_codes(stage(_with_codes(values).select(*CODES.names), "category-codes"))
         by_feature = groupby(sorted(few_values), key=attrgetter("feature"))
         codes = [(*row, code) for _, rows in by_feature for code, row in enumerate(rows)]
-        return cls(literal_table(enriched.sparkSession, codes, CODES), Counter(row.feature for row in few_values))
+        return cls(literal_table(tables.spark, codes, CODES), Counter(row.feature for row in few_values))
 
     @classmethod
     def from_codes(cls, codes: DataFrame) -> "Codebook":
@@ -82,5 +89,8 @@ class Codebook:
         """Add the coded features. A null or unseen value gets the first unused code."""
         for feature, source in CODED_FEATURES.items():
             codes = self.codes.where(F.col("feature") == feature).select("value", "code").toDF(source, feature)
-            enriched = lookup_join(enriched, codes, source, "left")
+            if self.sizes.get(feature, 0) <= _FEW_VALUES:
+                enriched = enriched.join(F.broadcast(codes), source, "left")
+            else:
+                enriched = lookup_join(enriched, codes, source, "left")
         return enriched.fillna({feature: self.sizes.get(feature, 0) for feature in CODED_FEATURES})

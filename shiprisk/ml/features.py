@@ -1,5 +1,8 @@
 """The 19 model features. All of them are known before dispatch; the days taken and the days of delay stay out."""
 
+from collections.abc import Sequence
+
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from shiprisk.functions.cargo import days_buffer, value_per_kg
 from shiprisk.functions.dates import calendar_features, is_peak_season
 from shiprisk.functions.outcomes import is_labelled, or_zero
 from shiprisk.ml.encoding import Codebook
+from shiprisk.operators.enrichment import enrich_shipments
+from shiprisk.sources.tables import FreightTables
 
 # The model inputs, in the order of the feature vector.
 FEATURES = (
@@ -47,11 +52,6 @@ def derived_features(enriched: DataFrame, *names: str) -> DataFrame:
     return enriched.select("shipment_id", *(derived[name].alias(name) for name in names or derived)).distinct()
 
 
-def labelled_shipments(enriched: DataFrame) -> DataFrame:
-    """The shipments that a model can learn from, each once. Columns that nothing reads are spared the shuffle."""
-    return enriched.where(is_labelled()).drop("route_id", "actual_days", "category").distinct()
-
-
 def with_features(enriched: DataFrame, codebook: Codebook) -> DataFrame:
     """Add the coded and derived features. All columns keep their types and their nulls."""
     return codebook.apply(enriched).withColumns(_derived_columns())
@@ -62,7 +62,23 @@ def feature_values() -> dict[str, Column]:
     return {name: or_zero(F.col(name).cast("double")).alias(name) for name in FEATURES}
 
 
-def feature_matrix(enriched: DataFrame, codebook: Codebook) -> DataFrame:
+def feature_vector(values: Sequence[Column] | None = None) -> Column:
+    """MLlib's ``features`` column, from :func:`feature_values` or from rescaled ``values``.
+
+    No attribute is marked as nominal, so the category codes count as numbers.
+    """
+    vector = array_to_vector(F.array(*(values or feature_values().values())))
+    return vector.alias("features", metadata={"ml_attr": {"num_attrs": len(FEATURES)}})
+
+
+def labelled_examples(tables: FreightTables, codebook: Codebook, details: Sequence[str] = ()) -> DataFrame:
+    """Each shipment that a model can learn from, once: its id, its label, its features and any further ``details``."""
+    unread = {"supplier_id", "route_id", "actual_days", "delay_days", "category"}.difference(details)
+    labelled = enrich_shipments(tables._replace(shipments=tables.shipments.where(is_labelled())))
+    examples = with_features(labelled.drop(*unread).distinct(), codebook)
+    return examples.select(*dict.fromkeys(["shipment_id", "is_delayed", *FEATURES, *details]))
+
+
+def feature_matrix(tables: FreightTables, codebook: Codebook) -> DataFrame:
     """The id, the numeric features and the label of every labelled shipment."""
-    examples = with_features(labelled_shipments(enriched.drop("supplier_id", "delay_days")), codebook)
-    return examples.select("shipment_id", *feature_values().values(), "is_delayed")
+    return labelled_examples(tables, codebook).select("shipment_id", *feature_values().values(), "is_delayed")

@@ -1,24 +1,19 @@
 """Fitted classifiers, and how they score shipments."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.functions.outcomes import is_predicted_late
-from shiprisk.ml.features import FEATURES, feature_values
+from shiprisk.ml.features import FEATURES, feature_vector
 from shiprisk.ml.scaling import Scaler
 
 
-def feature_vector(values: Iterable[Column]) -> Column:
-    """MLlib's ``features`` column. No attribute is marked as nominal, so the category codes count as numbers."""
-    return array_to_vector(F.array(*values)).alias("features", metadata={"ml_attr": {"num_attrs": len(FEATURES)}})
-
-
 @dataclass(frozen=True)
 class DelayModel(ABC):
     """A fitted model of the probability that a shipment is late."""
@@ -41,7 +36,7 @@ class DelayModel(ABC):
 
 @dataclass(frozen=True)
 class TreeModel(DelayModel):
-    """A forest or a boosted ensemble."""
+    """An ensemble of trees."""
 
     ensemble: RandomForestClassificationModel | GBTClassificationModel
 
@@ -49,10 +44,36 @@ class TreeModel(DelayModel):
         return dict(zip(FEATURES, self.ensemble.featureImportances.toArray().tolist(), strict=True))
 
     def _with_probability(self, rows: DataFrame) -> DataFrame:
-        scored = self.ensemble.transform(rows.select("*", feature_vector(feature_values().values())))
+        scored = self.ensemble.transform(rows.select("*", feature_vector()))
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias("delay_probability"))
 
 
+@dataclass(frozen=True)
+class BoostedModel(TreeModel):
+    """Boosted trees, of which the first has full weight and the others that of the learning rate."""
+
+    def importances(self) -> dict[str, float]:
+        """Each tree counts with its weight.
+
+        MLlib's own figures count all trees alike. That understates the main causes, which the first tree has already
+        explained, in favour of the noise that the late trees chase.
+        """
+        totals = [0.0] * len(FEATURES)
+        for tree, weight in zip(self.ensemble._java_obj.trees(), self.ensemble.treeWeights, strict=True):
+            for feature, decrease in _impurity_decreases(tree.rootNode()):
+                totals[feature] += weight * decrease
+        overall = sum(totals) or 1.0
+        return {name: total / overall for name, total in zip(FEATURES, totals, strict=True)}
+
+
+def _impurity_decreases(node) -> Iterator[tuple[int, float]]:
+    """The feature index and the impurity decrease of each split below a node. PySpark has no wrapper for nodes."""
+    if node.numDescendants():
+        yield node.split().featureIndex(), node.gain() * node.impurityStats().count()
+        yield from _impurity_decreases(node.leftChild())
+        yield from _impurity_decreases(node.rightChild())
+
+
 @dataclass(frozen=True)
 class LogisticModel(DelayModel):
     """A logistic regression on standardized features. It scores with a plain column expression."""

@@ -15,7 +15,7 @@ from shiprisk.ml.training import TrainingSet, fit_random_forest, prepare_example
 from shiprisk.operators.joins import lookup_join
 from shiprisk.operators.network import LANE
 from shiprisk.sources.filesystem import exists
-from shiprisk.sources.tables import WITH_SUCCESS_MARKER
+from shiprisk.sources.tables import WITH_SUCCESS_MARKER, FreightTables
 
 
 @dataclass(frozen=True)
@@ -26,10 +26,10 @@ class Predictor:
     model: TreeModel
 
     @classmethod
-    def fit(cls, enriched: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> "Predictor":
+    def fit(cls, tables: FreightTables, settings: ModelSettings = DEFAULT_SETTINGS) -> "Predictor":
         """Learn the codes and fit the forest on every labelled shipment."""
-        codebook = Codebook.learn(enriched)
-        return cls(codebook, fit_random_forest(TrainingSet(prepare_examples(enriched, codebook)), settings))
+        codebook = Codebook.learn(tables)
+        return cls(codebook, fit_random_forest(TrainingSet(prepare_examples(tables, codebook)), settings))
 
     def save(self, path: str) -> None:
         """Store the predictor. The codes come last, so their success marker vouches for the whole folder."""

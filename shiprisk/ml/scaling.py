@@ -1,14 +1,17 @@
 """Standardization by the population standard deviation. MLlib's own scaler uses the sample deviation instead."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.ml.encoding import Codebook
-from shiprisk.ml.features import feature_matrix, feature_values, with_features
+from shiprisk.ml.features import FEATURES, feature_matrix, feature_values, feature_vector, with_features
 from shiprisk.sources.scratch import checkpoint
+from shiprisk.sources.tables import FreightTables
 
 
 @dataclass(frozen=True)
@@ -20,18 +23,21 @@ class Scaler:
 
     @classmethod
     def fit(cls, training_rows: DataFrame) -> "Scaler":
-        """Learn each feature's mean and deviation in one pass."""
-        summaries = {
-            name: F.struct(
-                F.avg(value).alias("mean"),
-                F.stddev_pop(value).alias("deviation"),
-                F.min(value).alias("lowest"),
-                F.max(value).alias("highest"),
-            ).alias(name)
-            for name, value in feature_values().items()
-        }
-        found = training_rows.agg(F.count("*").alias("rows"), *summaries.values()).first()
-        return cls({name: _centre_and_divisor(found[name]) for name in summaries}, found.rows)
+        """Learn each feature's mean and deviation in one pass.
+
+        A constant feature is divided by 1. It is recognised by its range, since its deviation may be rounding noise.
+        """
+        summarize = Summarizer.metrics("count", "mean", "std", "min", "max").summary(feature_vector())
+        # Grouping by a constant gives no row for no input, where the summarizer alone would fail.
+        found = training_rows.groupBy(F.lit("all")).agg(summarize.alias("summary")).select("summary.*").first()
+        if found is None:
+            return cls(dict.fromkeys(FEATURES, (0.0, 1.0)), rows=0)
+        rows, *statistics = found
+        moments = [
+            (float(lowest), 1.0) if lowest == highest else (float(mean), float(std) * math.sqrt(1 - 1 / rows))
+            for mean, std, lowest, highest in zip(*statistics, strict=True)
+        ]
+        return cls(dict(zip(FEATURES, moments, strict=True)), rows)
 
     def scaled_values(self) -> list[Column]:
         """The standardized features, under their own names."""
@@ -39,21 +45,14 @@ class Scaler:
         return [((values[name] - centre) / divisor).alias(name) for name, (centre, divisor) in self.moments.items()]
 
 
-def _centre_and_divisor(summary: Row) -> tuple[float, float]:
-    """A constant feature is divided by 1. It is recognised by its range, as its deviation may be rounding noise."""
-    if summary.lowest == summary.highest:
-        return summary.lowest or 0.0, 1.0
-    return summary.mean, summary.deviation
-
-
-def standardize(enriched: DataFrame, enriched_planned: DataFrame) -> DataFrame:
+def standardize(tables: FreightTables, enriched_bookings: DataFrame) -> DataFrame:
     """The scaled features of past (``source`` 'train') and booked ('planned') shipments.
 
     Codes and scaling come from the past shipments alone. Without any there is nothing to scale by, and no result.
     """
-    codebook = Codebook.learn(enriched)
-    past = checkpoint(feature_matrix(enriched, codebook))
-    booked = with_features(enriched_planned.distinct(), codebook)
+    codebook = Codebook.learn(tables)
+    past = checkpoint(feature_matrix(tables, codebook))
+    booked = with_features(enriched_bookings.distinct(), codebook)
     scaler = Scaler.fit(past)
     columns = ["shipment_id", *scaler.scaled_values()]
     scaled = past.select(F.lit("train").alias("source"), *columns)

@@ -8,15 +8,15 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiprisk.functions.outcomes import is_labelled
 from shiprisk.ml.encoding import Codebook
-from shiprisk.ml.features import FEATURES, feature_values, labelled_shipments, with_features
-from shiprisk.ml.models import DelayModel, LogisticModel, TreeModel, feature_vector
+from shiprisk.ml.features import FEATURES, feature_vector, labelled_examples
+from shiprisk.ml.models import BoostedModel, DelayModel, LogisticModel, TreeModel
 from shiprisk.ml.scaling import Scaler
 from shiprisk.ml.settings import DEFAULT_SETTINGS, GRADIENT_BOOSTING, LOGISTIC_REGRESSION, RANDOM_FOREST, ModelSettings
 from shiprisk.ml.splitting import balanced_weight
 from shiprisk.schemas import SHIPMENT_DETAILS
 from shiprisk.sources.scratch import checkpoint
+from shiprisk.sources.tables import FreightTables
 
 # Every training task sends a full set of histograms or gradients per pass, so partitions should be few and large.
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 2_000, 500_000
@@ -28,17 +28,15 @@ _MIN_ROWS_PER_LIGHT_TASK = 15_000
 _HISTOGRAM_MEGABYTES = 32
 
 
-def prepare_examples(enriched: DataFrame, codebook: Codebook) -> DataFrame:
+def prepare_examples(tables: FreightTables, codebook: Codebook) -> DataFrame:
     """Each labelled shipment once, with its features, laid out for training and scoring.
 
     The rows are partitioned and sorted by id, so a seeded fit does not depend on how the input files were arranged.
     They are checkpointed, so a lost executor costs the re-reading of a partition rather than the joins behind it.
     """
-    size = enriched.where(is_labelled()).count()
-    cores = enriched.sparkSession.sparkContext.defaultParallelism
+    size, cores = tables.shipments.count(), tables.spark.sparkContext.defaultParallelism
     partitions = max(1, math.ceil(size / _MAX_PARTITION_ROWS), min(cores, size // _MIN_PARTITION_ROWS))
-    columns = dict.fromkeys([*SHIPMENT_DETAILS, "order_date", "delay_days", "is_delayed", *FEATURES])
-    examples = with_features(labelled_shipments(enriched), codebook).select(*columns)
+    examples = labelled_examples(tables, codebook, [*SHIPMENT_DETAILS, "order_date", "delay_days"])
     return checkpoint(examples.repartition(partitions, "shipment_id").sortWithinPartitions("shipment_id"))
 
 
@@ -80,7 +78,7 @@ class TrainingSet:
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         rows = self.rows if without_fold is None else self.rows.where(F.col("fold") != without_fold)
         return rows.coalesce(math.ceil(sum(counts) / rows_per_task)).select(
-            feature_vector(self.scaler.scaled_values() if scaled else feature_values().values()),
+            feature_vector(self.scaler.scaled_values() if scaled else None),
             F.col("is_delayed").cast("double").alias("label", metadata=two_classes),
             F.get(weights, "is_delayed").alias("weight"),
         )
@@ -105,7 +103,7 @@ def fit_random_forest(
 
 def fit_gradient_boosting(
     training: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS, without_fold: int | None = None
-) -> TreeModel:
+) -> BoostedModel:
     """Fit boosted trees with logistic loss. Rows are unweighted, so probabilities follow the real delay rate."""
     boosting = GBTClassifier(
         maxIter=settings.boosting_stages,
@@ -113,7 +111,7 @@ def fit_gradient_boosting(
         stepSize=settings.learning_rate,
         seed=settings.seed,
     ).fit(training.instances(without_fold, rows_per_task=_MIN_ROWS_PER_LIGHT_TASK))
-    return TreeModel(GRADIENT_BOOSTING, boosting)
+    return BoostedModel(GRADIENT_BOOSTING, boosting)
 
 
 def fit_logistic_regression(

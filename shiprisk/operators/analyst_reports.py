@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 
 from shiprisk.functions.bands import severity
 from shiprisk.functions.dates import month_label, month_start
-from shiprisk.functions.outcomes import late_percent_where, or_zero
+from shiprisk.functions.outcomes import or_zero
 from shiprisk.functions.rounding import round_half_even
-from shiprisk.operators.enrichment import enrich_shipments
+from shiprisk.operators.enrichment import enriched_totals
 from shiprisk.operators.joins import lookup_join
 from shiprisk.operators.reshape import as_rows
 from shiprisk.schemas import RISK_FACTORS
+from shiprisk.sources.tables import FreightTables
 
 
-def label_totals() -> list[Column]:
-    """Aggregates that add up across batches: ``shipments`` counts the non-null labels and ``delayed`` sums them."""
-    return [F.count("is_delayed").alias("shipments"), or_zero(F.sum("is_delayed")).alias("delayed")]
+def _label_totals() -> dict[str, Column]:
+    return {"shipments": F.count("is_delayed"), "delayed": F.sum("is_delayed")}
 
 
 def _summed_label_totals() -> list[Column]:
-    return [F.sum("shipments").alias("shipments"), F.sum("delayed").alias("delayed")]
+    return [or_zero(F.sum(name)).alias(name) for name in ("shipments", "delayed")]
 
 
 def _delay_rate() -> Column:
@@ -34,56 +34,50 @@ def _percent(rate: Column) -> Column:
     return round_half_even(rate * 100, 1)
 
 
-def load_summary(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame) -> DataFrame:
+def load_summary(tables: FreightTables) -> DataFrame:
     """One row to confirm a load: the three row counts before the join, the delay rate and order value after it."""
-    row_counts = [
-        table.agg(F.count("*")).scalar().alias(name)
-        for name, table in {"shipments": shipments, "suppliers": suppliers, "routes": routes}.items()
-    ]
-    return (
-        enrich_shipments(shipments, suppliers, routes)
-        .agg(F.avg("is_delayed").alias("delay_rate"), or_zero(F.sum("order_value")).alias("total_order_value"))
-        .select(*row_counts, "delay_rate", "total_order_value")
-    )
+    row_counts = [table.agg(F.count("*")).scalar().alias(name) for name, table in tables._asdict().items()]
+    totals = enriched_totals(tables, [], {**_label_totals(), "total_order_value": F.sum("order_value")})
+    return totals.select(_delay_rate().alias("delay_rate"), "total_order_value").select(*row_counts, "*")
 
 
-def mode_delay_rates(enriched: DataFrame) -> DataFrame:
+def mode_delay_rates(tables: FreightTables) -> DataFrame:
     """Each transport mode's delay rate and severity. The percentage derives from the rate as already rounded."""
     return (
-        enriched.where(F.col("transport_mode").isNotNull())
-        .groupBy("transport_mode")
-        .agg(round_half_even(F.avg("is_delayed"), 3).alias("delay_rate"), F.count("is_delayed").alias("shipments"))
+        enriched_totals(tables, ["transport_mode"], _label_totals())
+        .where(F.col("transport_mode").isNotNull())
+        .select("transport_mode", round_half_even(_delay_rate(), 3).alias("delay_rate"), "shipments")
         .withColumn("delay_rate_pct", _percent(F.col("delay_rate")))
         .withColumn("severity", severity(F.col("delay_rate_pct")))
         .orderBy("transport_mode")
     )
 
 
-def mode_severity(enriched: DataFrame) -> DataFrame:
+def mode_severity(tables: FreightTables) -> DataFrame:
     """The transport modes as the dashboard draws them: lowest delay rate first, each with its colour band."""
     return (
-        mode_delay_rates(enriched)
+        mode_delay_rates(tables)
         .select("transport_mode", "delay_rate_pct", "severity")
         .orderBy(F.asc_nulls_last("delay_rate_pct"), "transport_mode")
     )
 
 
-def factor_lift(enriched: DataFrame) -> DataFrame:
+def factor_lift(tables: FreightTables) -> DataFrame:
     """The delay percentage with (flag 1) and without (flag 0) each risk factor, and their difference, from one scan."""
-    sides = {"with_pct": 1, "without_pct": 0}
-    percentages = [
-        late_percent_where(F.col(factor) == flag).alias(f"{factor}_{side}")
-        for factor in RISK_FACTORS
-        for side, flag in sides.items()
-    ]
-    per_factor = as_rows(
-        {"factor": factor, **{side: F.col(f"{factor}_{side}") for side in sides}} for factor in RISK_FACTORS
-    )
-    lift = enriched.agg(*percentages).select(per_factor)
+    totals, per_factor = {}, []
+    for factor in RISK_FACTORS:
+        percentages = {}
+        for side, flag in (("with", 1), ("without", 0)):
+            label = F.when(F.col(factor) == flag, F.col("is_delayed"))
+            delayed, shipments = f"delayed_{side}_{factor}", f"shipments_{side}_{factor}"
+            totals |= {delayed: F.sum(label), shipments: F.count(label)}
+            percentages[f"{side}_pct"] = F.try_divide(delayed, shipments) * 100
+        per_factor.append({"factor": factor, **percentages})
+    lift = enriched_totals(tables, [], totals).select(as_rows(per_factor))
     return lift.withColumn("delta_pp", F.col("with_pct") - F.col("without_pct"))
 
 
-def _supplier_totals(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame) -> DataFrame:
+def _supplier_totals(tables: FreightTables) -> DataFrame:
     """Label totals per fully described supplier.
 
     Shipments are summed before they meet the supplier table. The second grouping only matters for unchecked feeds, in
@@ -91,19 +85,19 @@ def _supplier_totals(shipments: DataFrame, suppliers: DataFrame, routes: DataFra
     """
     profile = ["supplier_id", "country", "tier", "reliability_score"]
     return (
-        lookup_join(shipments, routes.select("route_id"), "route_id")
+        lookup_join(tables.shipments, tables.routes.select("route_id"), "route_id")
         .groupBy("supplier_id")
-        .agg(*label_totals())
-        .join(suppliers.select(*profile).dropna(), "supplier_id")
+        .agg(*(total.alias(name) for name, total in _label_totals().items()))
+        .join(tables.suppliers.select(*profile).dropna(), "supplier_id")
         .groupBy(*profile)
         .agg(*_summed_label_totals())
     )
 
 
-def supplier_risk(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame) -> DataFrame:
+def supplier_risk(tables: FreightTables) -> DataFrame:
     """The delay rate of every supplier that has a country, a tier and a rating, in :func:`supplier_risk_order`."""
     return (
-        _supplier_totals(shipments, suppliers, routes)
+        _supplier_totals(tables)
         .withColumn("delay_rate_pct", _percent(_delay_rate()))
         .withColumnRenamed("shipments", "total")
         .orderBy(*supplier_risk_order())
@@ -115,10 +109,10 @@ def supplier_risk_order() -> list[Column]:
     return [F.desc_nulls_last("delay_rate_pct"), F.asc("supplier_id")]
 
 
-def top_delayed_suppliers(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame, k: int = 5) -> DataFrame:
+def top_delayed_suppliers(tables: FreightTables, k: int = 5) -> DataFrame:
     """The ``k`` suppliers with the highest unrounded delay rate, which is shown as a percentage."""
     return (
-        _supplier_totals(shipments, suppliers, routes)
+        _supplier_totals(tables)
         .orderBy(_delay_rate().desc_nulls_last(), "supplier_id")
         .limit(k)
         .select(
@@ -132,24 +126,26 @@ def top_delayed_suppliers(shipments: DataFrame, suppliers: DataFrame, routes: Da
     )
 
 
-def monthly_label_totals(enriched: DataFrame) -> DataFrame:
-    """:func:`label_totals` per month, which ``order_date`` gives as ``yyyy-MM``. Undated shipments are left out."""
-    dated = enriched.where(F.col("order_date").isNotNull())
-    totals = dated.groupBy(month_start().alias("order_date")).agg(*label_totals())
-    return totals.withColumn("order_date", month_label("order_date"))
+def monthly_label_totals(tables: FreightTables) -> DataFrame:
+    """Per month, given as ``yyyy-MM`` in ``order_date``: ``shipments`` counts the labels and ``delayed`` sums them.
+
+    Both add up across batches. Undated shipments are left out.
+    """
+    totals = enriched_totals(tables, ["month"], _label_totals(), month=month_start()).where(F.col("month").isNotNull())
+    return totals.select(month_label("month").alias("order_date"), "shipments", "delayed")
 
 
 def with_delay_rates(totals: DataFrame) -> DataFrame:
-    """Add the unrounded ``delay_rate`` and the rounded ``delay_rate_pct`` to :func:`label_totals`."""
+    """Add the unrounded ``delay_rate`` and the rounded ``delay_rate_pct`` to :func:`monthly_label_totals`."""
     return totals.withColumns({"delay_rate": _delay_rate(), "delay_rate_pct": _percent(_delay_rate())})
 
 
-def monthly_trend(enriched: DataFrame) -> DataFrame:
+def monthly_trend(tables: FreightTables) -> DataFrame:
     """The delay rate of each month that has shipments, earliest first."""
-    return with_delay_rates(monthly_label_totals(enriched)).drop("delayed").orderBy("order_date")
+    return with_delay_rates(monthly_label_totals(tables)).drop("delayed").orderBy("order_date")
 
 
-def delay_rate_overview(enriched: DataFrame) -> DataFrame:
+def delay_rate_overview(tables: FreightTables) -> DataFrame:
     """The delay rate overall and by mode, month, supplier and risk factor, as one long table.
 
     One scan rolls the shipments up to the few combinations of mode, month and factors, which then feed their sections.
@@ -163,16 +159,14 @@ def delay_rate_overview(enriched: DataFrame) -> DataFrame:
         *({"section": "without_factor", "item": F.when(F.col(factor) == 0, factor)} for factor in RISK_FACTORS),
     ]
     coarse = (
-        enriched.groupBy("transport_mode", month_start().alias("month"), *RISK_FACTORS)
-        .agg(*label_totals())
+        enriched_totals(tables, ["transport_mode", "month", *RISK_FACTORS], _label_totals(), month=month_start())
         .select(as_rows(sections), "shipments", "delayed")
         .where(F.col("item").isNotNull())
         .groupBy("section", "item")
         .agg(*_summed_label_totals())
     )
     by_supplier = (
-        enriched.groupBy("supplier_id")
-        .agg(*label_totals())
+        enriched_totals(tables, ["supplier_id"], _label_totals())
         .withColumns({"section": F.lit("supplier"), "item": F.col("supplier_id").cast("string")})
         .select(*coarse.columns)
     )

@@ -15,7 +15,7 @@ from shiprisk.functions.outcomes import (
     late_sum,
     or_zero,
 )
-from shiprisk.operators.joins import lookup_join
+from shiprisk.operators.joins import sum_over_lookup
 from shiprisk.operators.reshape import as_rows
 from shiprisk.schemas import MONEY_TOTAL, RISK_FACTORS
 
@@ -87,26 +87,22 @@ def delay_cube(shipments: DataFrame, suppliers: DataFrame, cost_per_day: int = C
     ``rolled_up`` tells a summed-over dimension from a null value: it adds 8 for month, 4 for mode, 2 for country and 1
     for tier. The cube is built from the finest cells, so they are multiplied by 16 and the shipments are not.
     """
-    others = ("transport_mode", "country", "tier")
-    cells = (
-        lookup_join(shipments, suppliers.select("supplier_id", "country", "tier"), "supplier_id")
-        .groupBy(month_start().alias("month"), *others)
-        .agg(
-            F.count("*").alias("total_shipments"),
-            late_count().alias("delayed"),
-            late_sum("order_value").alias("value_at_risk"),
-            holding_cost(cost_per_day).alias("holding_cost"),
-        )
+    dimensions = ("month", "transport_mode", "country", "tier")
+    totals = {
+        "total_shipments": F.count("*"),
+        "delayed": late_count(),
+        "value_at_risk": late_sum("order_value"),
+        "holding_cost": holding_cost(cost_per_day),
+    }
+    cube = (
+        sum_over_lookup(shipments.withColumn("month", month_start()), suppliers, "supplier_id", dimensions, totals)
         .withColumn("month", month_label("month"))
-    )
-    cube = cells.cube("month", *others).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        *(or_zero(F.sum(name)).alias(name) for name in ("total_shipments", "delayed", "value_at_risk", "holding_cost")),
+        .cube(*dimensions)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *(F.sum(name).alias(name) for name in totals))
     )
     return cube.select(
         "rolled_up",
-        "month",
-        *others,
+        *dimensions,
         "total_shipments",
         "delayed",
         (100 * F.col("delayed") / F.col("total_shipments")).alias("delay_rate_pct"),

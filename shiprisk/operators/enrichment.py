@@ -1,10 +1,13 @@
 """The star join: shipments with the attributes of their supplier and route."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiprisk.operators.joins import lookup_join
+from shiprisk.operators.joins import lookup_join, sum_over_lookup
 from shiprisk.schemas import RISK_FACTORS
+from shiprisk.sources.tables import FreightTables
 
 SUPPLIER_ATTRIBUTES = ("reliability_score", "country", "tier", "category")
 ROUTE_ATTRIBUTES = ("distance_km", "avg_days")
@@ -14,27 +17,39 @@ def _star_join(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame) ->
     return lookup_join(lookup_join(shipments, routes, "route_id"), suppliers, "supplier_id")
 
 
-def enrich_shipments(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame) -> DataFrame:
+def enrich_shipments(tables: FreightTables) -> DataFrame:
     """Attach supplier and route attributes to past or planned shipments.
 
     Rows whose supplier or route is null or unknown drop out, and repeated rows stay. ``transport_mode`` remains the
     shipment's own, even where its route names another.
     """
+    shipments, suppliers, routes = tables
     return _star_join(
         shipments, suppliers.select("supplier_id", *SUPPLIER_ATTRIBUTES), routes.select("route_id", *ROUTE_ATTRIBUTES)
     ).select(*shipments.columns, *SUPPLIER_ATTRIBUTES, *ROUTE_ATTRIBUTES)
 
 
-def prediction_input(shipments: DataFrame, suppliers: DataFrame, routes: DataFrame) -> DataFrame:
+def enriched_totals(
+    tables: FreightTables, by: Sequence[str], totals: Mapping[str, Column], **derived: Column
+) -> DataFrame:
+    """Counts and sums over the rows of :func:`enrich_shipments`, without shuffling shipments to their suppliers.
+
+    ``by`` names shipment columns, supplier attributes, or columns ``derived`` from a shipment's own.
+    """
+    on_known_routes = lookup_join(tables.shipments.withColumns(derived), tables.routes.select("route_id"), "route_id")
+    return sum_over_lookup(on_known_routes, tables.suppliers, "supplier_id", by, totals)
+
+
+def prediction_input(tables: FreightTables) -> DataFrame:
     """The warehouse's hand-over to modelling: raw attributes and the label, in order of shipment id.
 
     Unlike in :func:`enrich_shipments`, ``transport_mode`` is the route's. The input partition breaks ties in the sort,
     so that the copies of a much repeated shipment can be divided between tasks.
     """
     joined = _star_join(
-        shipments.drop("transport_mode"),
-        suppliers.select("supplier_id", "reliability_score", "tier", "country"),
-        routes.select("route_id", "distance_km", "transport_mode"),
+        tables.shipments.drop("transport_mode"),
+        tables.suppliers.select("supplier_id", "reliability_score", "tier", "country"),
+        tables.routes.select("route_id", "distance_km", "transport_mode"),
     )
     rows = joined.select(
         "shipment_id",

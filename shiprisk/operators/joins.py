@@ -1,11 +1,12 @@
 """Join facts to a lookup table of any size without sending a hot key to a single task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiprisk.functions.outcomes import or_zero
 from shiprisk.sources.tables import fits_broadcast, literal_table
 
 # Keys are counted in this many hash buckets, which bounds what is collected and broadcast to plan the salting.
@@ -30,6 +31,22 @@ def lookup_join(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], h
     return salted_facts.join(copied_table, [*keys, "_salt"], how).drop("_salt")
 
 
+def sum_over_lookup(
+    facts: DataFrame, table: DataFrame, key: str, by: Sequence[str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """``facts.join(table, key).groupBy(by).agg(totals)``, where the totals are counts or sums over the facts' columns.
+
+    If the table is too large to broadcast, the facts are summed per key before the join. Only those sums are shuffled,
+    and a hot key has shrunk to a few rows by then. Either way, a total over no values is 0.
+    """
+    own = [name for name in by if name in facts.columns and name != key]
+    table = table.select(key, *(name for name in by if name not in facts.columns))
+    if not fits_broadcast(table):
+        facts = facts.groupBy(key, *own).agg(*(total.alias(name) for name, total in totals.items()))
+        totals = {name: F.sum(name).cast(facts.schema[name].dataType) for name in totals}
+    return facts.join(table, key).groupBy(*by).agg(*(or_zero(total).alias(name) for name, total in totals.items()))
+
+
 def _bucket(keys: list[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
 

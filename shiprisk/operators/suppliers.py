@@ -13,7 +13,7 @@ from shiprisk.functions.outcomes import COST_PER_DAY, holding_cost, is_labelled,
 from shiprisk.operators.joins import lookup_join
 from shiprisk.operators.ordering import running_totals
 from shiprisk.schemas import MONEY_TOTAL, RISK_FACTORS
-from shiprisk.sources.scratch import stage
+from shiprisk.sources.scratch import checkpoint, stage
 
 # Suppliers rated below this are considered unreliable.
 LOW_RELIABILITY = 0.65
@@ -164,7 +164,7 @@ def tier_reliability_share(
     """The share of all delays that comes from each supplier tier, split into low, normal and unknown reliability."""
     rating = F.col("reliability_score")
     band = F.when(rating.isNull(), "unknown").when(rating < low_reliability, "low").otherwise("normal")
-    groups = (
+    groups = checkpoint(
         shipments.where(is_labelled())
         .groupBy("supplier_id")
         .agg(F.count("*").alias("shipments"), late_count().alias("delayed"))
@@ -175,6 +175,6 @@ def tier_reliability_share(
     return groups.withColumns(
         {
             "delay_rate": F.col("delayed") / F.col("shipments"),
-            "share_of_delays": F.try_divide("delayed", F.sum("delayed").over(Window.partitionBy())),
+            "share_of_delays": F.try_divide("delayed", groups.agg(F.sum("delayed")).scalar()),
         }
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiprisk.concurrency import map_concurrently
+from shiprisk.concurrency import map_concurrently, run_concurrently
 from shiprisk.operators import analyst_reports, enrichment
 from shiprisk.sources.csv_exports import MONTHLY_TREND, SUPPLIER_RISK, export_sorted_csv
 from shiprisk.sources.csv_feeds import load_feed
@@ -13,7 +13,7 @@ from shiprisk.sql_fragments import ENRICHED, MONTH, PER_FACTOR, good_rows, half_
 
 def enrich_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shipment that has a known supplier and route, with their attributes."""
-    return enrichment.enrich_shipments(*read_freight_tables(spark, data_dir))
+    return enrichment.enrich_shipments(read_freight_tables(spark, data_dir))
 
 
 ENRICHED_SHIPMENTS_SQL = ENRICHED
@@ -21,7 +21,7 @@ ENRICHED_SHIPMENTS_SQL = ENRICHED
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three row counts, the overall delay rate and the total order value, to confirm a load."""
-    return analyst_reports.load_summary(*read_freight_tables(spark, data_dir))
+    return analyst_reports.load_summary(read_freight_tables(spark, data_dir))
 
 
 LOAD_SUMMARY_SQL = f"""
@@ -35,7 +35,7 @@ _LABELLED_RATE_SQL = "sum(is_delayed) / count(is_delayed)"
 
 def mode_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transport mode's delay rate among shipments with a known outcome, with its severity."""
-    return analyst_reports.mode_delay_rates(enrich_shipments(spark, data_dir))
+    return analyst_reports.mode_delay_rates(read_freight_tables(spark, data_dir))
 
 
 MODE_DELAY_RATES_SQL = f"""
@@ -47,7 +47,7 @@ MODE_DELAY_RATES_SQL = f"""
 
 def mode_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's transport mode panel: modes from the lowest delay rate up, with their colour band."""
-    return analyst_reports.mode_severity(enrich_shipments(spark, data_dir))
+    return analyst_reports.mode_severity(read_freight_tables(spark, data_dir))
 
 
 MODE_SEVERITY_SQL = f"SELECT transport_mode, delay_rate_pct, severity FROM ({MODE_DELAY_RATES_SQL}) ORDER BY 2, 1"
@@ -55,7 +55,7 @@ MODE_SEVERITY_SQL = f"SELECT transport_mode, delay_rate_pct, severity FROM ({MOD
 
 def factor_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many percentage points each risk factor adds to the delay rate."""
-    return analyst_reports.factor_lift(enrich_shipments(spark, data_dir))
+    return analyst_reports.factor_lift(read_freight_tables(spark, data_dir))
 
 
 FACTOR_LIFT_SQL = f"""
@@ -67,7 +67,7 @@ FACTOR_LIFT_SQL = f"""
 
 def top_delayed_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five suppliers that are most often late among shipments with a known outcome."""
-    return analyst_reports.top_delayed_suppliers(*read_freight_tables(spark, data_dir))
+    return analyst_reports.top_delayed_suppliers(read_freight_tables(spark, data_dir))
 
 
 _DESCRIBED_SQL = f"({ENRICHED} WHERE country IS NOT NULL AND tier IS NOT NULL AND reliability_score IS NOT NULL)"
@@ -80,7 +80,7 @@ TOP_DELAYED_SUPPLIERS_SQL = f"""
 
 def supplier_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fully described supplier's delay rate, highest first."""
-    return analyst_reports.supplier_risk(*read_freight_tables(spark, data_dir))
+    return analyst_reports.supplier_risk(read_freight_tables(spark, data_dir))
 
 
 SUPPLIER_RISK_SQL = f"""
@@ -91,7 +91,7 @@ SUPPLIER_RISK_SQL = f"""
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay rate of each month among shipments with a known outcome."""
-    return analyst_reports.monthly_trend(enrich_shipments(spark, data_dir))
+    return analyst_reports.monthly_trend(read_freight_tables(spark, data_dir))
 
 
 MONTHLY_TREND_SQL = f"""
@@ -113,29 +113,33 @@ def write_monthly_trend(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _export_supplier_risk(tables: FreightTables, output_dir: str) -> DataFrame:
-    report = checkpoint(analyst_reports.supplier_risk(*tables))
+    report = checkpoint(analyst_reports.supplier_risk(tables))
     export_sorted_csv(report, analyst_reports.supplier_risk_order(), output_dir, SUPPLIER_RISK)
     return report
 
 
 def _export_monthly_trend(tables: FreightTables, output_dir: str) -> DataFrame:
-    report = checkpoint(analyst_reports.monthly_trend(enrichment.enrich_shipments(*tables)))
+    report = checkpoint(analyst_reports.monthly_trend(tables))
     export_sorted_csv(report, ["order_date"], output_dir, MONTHLY_TREND)
     return report
 
 
-def publish_descriptive_reports(spark: SparkSession, tables: FreightTables, output_dir: str) -> dict[str, DataFrame]:
+def publish_descriptive_reports(tables: FreightTables, output_dir: str) -> dict[str, DataFrame]:
     """Export the supplier risk and monthly trend files; store the rest in ``output_dir/reports`` and return it."""
-    map_concurrently(spark, lambda export: export(tables, output_dir), [_export_supplier_risk, _export_monthly_trend])
-    enriched = enrichment.enrich_shipments(*tables)
     reports = {
-        "load_summary": analyst_reports.load_summary(*tables),
-        "mode_delay_rates": analyst_reports.mode_delay_rates(enriched),
-        "factor_lift": analyst_reports.factor_lift(enriched),
-        "top_delayed_suppliers": analyst_reports.top_delayed_suppliers(*tables),
-        "delay_rate_overview": analyst_reports.delay_rate_overview(enriched),
+        "load_summary": analyst_reports.load_summary(tables),
+        "mode_delay_rates": analyst_reports.mode_delay_rates(tables),
+        "factor_lift": analyst_reports.factor_lift(tables),
+        "top_delayed_suppliers": analyst_reports.top_delayed_suppliers(tables),
+        "delay_rate_overview": analyst_reports.delay_rate_overview(tables),
     }
-    return write_tables(spark, reports, f"{output_dir}/reports")
+    stored, *_ = run_concurrently(
+        tables.spark,
+        lambda: write_tables(tables.spark, reports, f"{output_dir}/reports"),
+        lambda: _export_supplier_risk(tables, output_dir),
+        lambda: _export_monthly_trend(tables, output_dir),
+    )
+    return stored
 
 
 def csv_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -147,7 +151,7 @@ def csv_report_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output_dir = output_folder(spark, output_dir, "csv_report_job")
     feeds = map_concurrently(spark, lambda table: load_feed(spark, data_dir, table, output_dir), FreightTables._fields)
-    return publish_descriptive_reports(spark, FreightTables(**feeds), output_dir)["delay_rate_overview"]
+    return publish_descriptive_reports(FreightTables(**feeds), output_dir)["delay_rate_overview"]
 
 
 DELIVERY_OVERVIEW_SQL = f"""

@@ -6,7 +6,7 @@ from shiprisk.ml import encoding, features, scaling, splitting
 from shiprisk.operators import enrichment
 from shiprisk.plans.analyst import enrich_shipments
 from shiprisk.sources.scratch import checkpoint
-from shiprisk.sources.tables import read_tables
+from shiprisk.sources.tables import read_freight_tables, read_table
 from shiprisk.sql_fragments import ENRICHED
 
 _DISTINCT_SQL = f"SELECT DISTINCT * FROM ({ENRICHED})"
@@ -20,7 +20,11 @@ _DERIVED_COLUMNS_SQL = """
 
 def enrich_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every planned shipment that has a known supplier and route, with their attributes."""
-    return enrichment.enrich_shipments(*read_tables(spark, data_dir, "planned_shipments", "suppliers", "routes"))
+    bookings = read_table(spark, data_dir, "planned_shipments")
+    return enrichment.enrich_shipments(read_freight_tables(spark, data_dir, bookings))
+
+
+ENRICHED_BOOKINGS_SQL = ENRICHED.replace("FROM shipments", "FROM planned_shipments")
 
 
 def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +61,7 @@ DAYS_BUFFER_SQL = f"SELECT shipment_id, days_buffer FROM ({DERIVED_FEATURES_SQL}
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric codes of the four categorical model inputs."""
-    return encoding.encode_categories(enrich_shipments(spark, data_dir))
+    return encoding.encode_categories(read_freight_tables(spark, data_dir))
 
 
 CATEGORY_CODES_SQL = f"""
@@ -70,8 +74,8 @@ CATEGORY_CODES_SQL = f"""
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 19 numeric model features and the label of every usable shipment."""
-    enriched = enrich_shipments(spark, data_dir)
-    return features.feature_matrix(enriched, encoding.Codebook.learn(enriched))
+    tables = read_freight_tables(spark, data_dir)
+    return features.feature_matrix(tables, encoding.Codebook.learn(tables))
 
 
 def _features_sql(enriched: str, extra_columns: str = "") -> str:
@@ -116,7 +120,7 @@ CLASS_WEIGHTS_SQL = f"""
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of past shipments scaled to mean 0 and variance 1, and booked shipments under the same scaling."""
-    return scaling.standardize(enrich_shipments(spark, data_dir), enrich_bookings(spark, data_dir))
+    return scaling.standardize(read_freight_tables(spark, data_dir), enrich_bookings(spark, data_dir))
 
 
 _SCALED_SQL = ", ".join(
@@ -126,7 +130,7 @@ _SCALED_SQL = ", ".join(
 )
 STANDARDIZED_FEATURES_SQL = f"""
     WITH past AS ({FEATURE_MATRIX_SQL}),
-    booked AS ({_features_sql(_DISTINCT_SQL.replace("FROM shipments", "FROM planned_shipments"))})
+    booked AS ({_features_sql(f"SELECT DISTINCT * FROM ({ENRICHED_BOOKINGS_SQL})")})
     SELECT source, shipment_id, {_SCALED_SQL}
     FROM (SELECT 'train' AS source, * FROM past UNION ALL BY NAME SELECT 'planned' AS source, * FROM booked)
     WHERE EXISTS (FROM past)"""

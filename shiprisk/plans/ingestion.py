@@ -11,8 +11,9 @@ from shiprisk.schemas import PRIMARY_KEYS, TABLES, TEXT_LIMITS
 from shiprisk.sources.catalog import declare_tables
 from shiprisk.sources.csv_feeds import load_feed, quarantine, read_feed
 from shiprisk.sources.csv_parsing import good_lines, require_key
+from shiprisk.sources.filesystem import make_folder
 from shiprisk.sources.scratch import output_folder, stage
-from shiprisk.sources.tables import read_freight_tables, read_table
+from shiprisk.sources.tables import FreightTables, read_freight_tables, read_table, table_path
 from shiprisk.sql_fragments import good_rows, parsed_lines
 
 
@@ -47,6 +48,8 @@ def create_tables(
     ``output_dir`` can then serve as the data folder of any report. Returns the number of lines per table and outcome.
     """
     output_dir = output_folder(spark, output_dir, "create_tables")
+    for table in FreightTables._fields:
+        make_folder(spark, table_path(output_dir, table))
     names = declare_tables(spark, output_dir, output_dir, database)
     feeds = map_concurrently(spark, lambda table: read_feed(spark, data_dir, table, keep_text=True), names)
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiprisk.concurrency import map_concurrently
+from shiprisk.concurrency import map_concurrently, run_concurrently
 from shiprisk.ml import backtest, explanation, reporting
 from shiprisk.ml.experiment import Comparison, Experiment
 from shiprisk.ml.settings import (
@@ -17,19 +17,19 @@ from shiprisk.ml.settings import (
     ModelSettings,
 )
 from shiprisk.ml.splitting import TEST, TRAIN
-from shiprisk.operators import decisions, enrichment, risk
+from shiprisk.operators import decisions, risk
 from shiprisk.operators.loading import first_row_per_key
-from shiprisk.plans.analyst import enrich_shipments, publish_descriptive_reports
+from shiprisk.plans.analyst import publish_descriptive_reports
 from shiprisk.schemas import PRIMARY_KEYS, SHIPMENT_DETAILS
 from shiprisk.sources.csv_exports import RISK_SCORES, export_csv
 from shiprisk.sources.csv_feeds import quarantine, read_feed
 from shiprisk.sources.csv_parsing import require_key
 from shiprisk.sources.scratch import output_folder, stage
-from shiprisk.sources.tables import FreightTables, write_tables
+from shiprisk.sources.tables import FreightTables, read_freight_tables, write_tables
 
 
 def _experiment(spark: SparkSession, data_dir: str, settings: ModelSettings) -> Experiment:
-    return Experiment(enrich_shipments(spark, data_dir), settings)
+    return Experiment(read_freight_tables(spark, data_dir), settings)
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -82,18 +82,18 @@ def importance_highlights(spark: SparkSession, data_dir: str, settings: ModelSet
 
 def logistic_odds_ratios(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """How one standard deviation of each feature changes the odds of delay, by a logistic model of all history."""
-    return explanation.odds_ratios(enrich_shipments(spark, data_dir), settings)
+    return explanation.odds_ratios(read_freight_tables(spark, data_dir), settings)
 
 
 def out_of_time_scores(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Backtest the forest: train it on earlier orders and score the latest three months."""
-    return backtest.out_of_time_scores(enrich_shipments(spark, data_dir), settings=settings)
+    return backtest.out_of_time_scores(read_freight_tables(spark, data_dir), settings=settings)
 
 
 def executive_summary(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row for management: the best model, its top predictor, delays caught, savings and congestion's effect."""
-    enriched = enrich_shipments(spark, data_dir)
-    return reporting.executive_summary(enriched, Experiment(enriched, settings).compare())
+    tables = read_freight_tables(spark, data_dir)
+    return reporting.executive_summary(tables, Experiment(tables, settings).compare())
 
 
 def dashboard_datasets(
@@ -101,25 +101,25 @@ def dashboard_datasets(
 ) -> DataFrame:
     """Replace the six tables in ``output_dir/dashboard`` from one training run, and return all their points."""
     output_dir = output_folder(spark, output_dir, "dashboard_datasets")
-    enriched = enrich_shipments(spark, data_dir)
-    panels = _publish_dashboard(enriched, Experiment(enriched, settings).compare(), output_dir)
+    tables = read_freight_tables(spark, data_dir)
+    panels = _publish_dashboard(tables, Experiment(tables, settings).compare(), output_dir)
     return reduce(DataFrame.union, panels.values())
 
 
-def _publish_dashboard(enriched: DataFrame, comparison: Comparison, output_dir: str) -> dict[str, DataFrame]:
-    panels = reporting.dashboard_panels(enriched, comparison)
-    return write_tables(enriched.sparkSession, panels, f"{output_dir}/dashboard")
+def _publish_dashboard(tables: FreightTables, comparison: Comparison, output_dir: str) -> dict[str, DataFrame]:
+    panels = reporting.dashboard_panels(tables, comparison)
+    return write_tables(tables.spark, panels, f"{output_dir}/dashboard")
 
 
-def _publish_model_reports(enriched: DataFrame, comparison: Comparison, output_dir: str) -> None:
-    spark, best = enriched.sparkSession, comparison.best
+def _publish_model_reports(tables: FreightTables, comparison: Comparison, output_dir: str) -> None:
+    spark, best = tables.spark, comparison.best
     reports = {
         "model_comparison": comparison.metrics,
         "classification_report": decisions.classification_report(comparison.forecasts),
         "top_predictors": explanation.top_predictors(explanation.feature_importances(spark, [best.model])),
         "risk_distribution": risk.risk_distribution(best.forecasts),
         "estimated_savings": decisions.estimated_savings(best.forecasts),
-        "executive_summary": reporting.executive_summary(enriched, comparison),
+        "executive_summary": reporting.executive_summary(tables, comparison),
     }
     write_tables(spark, reports, f"{output_dir}/reports")
 
@@ -146,15 +146,17 @@ def delay_prediction_job(
     """
     output_dir = output_folder(spark, output_dir, "delay_prediction_job")
     tables = _read_delivery(spark, data_dir, output_dir)
-    publish_descriptive_reports(spark, tables, output_dir)
-
-    enriched = enrichment.enrich_shipments(*tables)
-    experiment = Experiment(enriched, settings)
-    comparison = experiment.compare(cross_validate=True)
-    _publish_model_reports(enriched, comparison, output_dir)
-    _publish_dashboard(enriched, comparison, output_dir)
+    experiment = Experiment(tables, settings)
+    comparison, _ = run_concurrently(
+        spark, lambda: experiment.compare(cross_validate=True), lambda: publish_descriptive_reports(tables, output_dir)
+    )
     scores = risk.shipment_risk_scores(comparison.best.forecasts)
-    export_csv(scores, output_dir, RISK_SCORES)
+    run_concurrently(
+        spark,
+        lambda: _publish_model_reports(tables, comparison, output_dir),
+        lambda: _publish_dashboard(tables, comparison, output_dir),
+        lambda: export_csv(scores, output_dir, RISK_SCORES),
+    )
 
     details = [*SHIPMENT_DETAILS, "is_delayed", "split"]
     return (

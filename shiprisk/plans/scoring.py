@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiprisk.ml.predictor import Predictor, reroute
 from shiprisk.ml.settings import DEFAULT_SETTINGS, ModelSettings
-from shiprisk.plans.analyst import enrich_shipments
 from shiprisk.plans.features import enrich_bookings
 from shiprisk.schemas import SHIPMENT_DETAILS
 from shiprisk.sources.scratch import output_folder
-from shiprisk.sources.tables import read_table, write_table
+from shiprisk.sources.tables import read_freight_tables, read_table, write_table
 
 
 def stored_predictor(spark: SparkSession, data_dir: str, model_dir: str, settings: ModelSettings) -> Predictor:
     """Load the predictor in ``model_dir``, first fitting one if there is none. To retrain, name a new folder."""
     if not Predictor.is_stored(spark, model_dir):
-        Predictor.fit(enrich_shipments(spark, data_dir), settings).save(model_dir)
+        Predictor.fit(read_freight_tables(spark, data_dir), settings).save(model_dir)
     return Predictor.load(spark, model_dir)
 
 
@@ -46,5 +45,5 @@ def reroute_planned_shipments(
     if model_dir:
         predictor = stored_predictor(spark, data_dir, model_dir, settings)
     else:
-        predictor = Predictor.fit(enrich_shipments(spark, data_dir), settings)
+        predictor = Predictor.fit(read_freight_tables(spark, data_dir), settings)
     return reroute(predictor, enrich_bookings(spark, data_dir).distinct(), read_table(spark, data_dir, "routes"))

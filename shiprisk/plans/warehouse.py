@@ -9,7 +9,7 @@ from shiprisk.functions.outcomes import or_zero
 from shiprisk.operators import enrichment, warehouse_reports
 from shiprisk.sources.catalog import declare_tables
 from shiprisk.sources.scratch import output_folder
-from shiprisk.sources.tables import read_freight_tables, read_table, read_tables, write_tables
+from shiprisk.sources.tables import FreightTables, read_freight_tables, read_table, read_tables, write_tables
 from shiprisk.sql_fragments import LATE_COUNT, MONTH, PER_FACTOR, half_up, risk_flag
 
 _RATE_SQL = half_up("100 * sum(is_delayed)", "count(*)")
@@ -122,7 +122,7 @@ CATEGORY_FINANCIAL_IMPACT_SQL = f"""
 
 def prediction_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw shipment, supplier and route attributes with the label, as the warehouse hands them to modelling."""
-    return enrichment.prediction_input(*read_freight_tables(spark, data_dir))
+    return enrichment.prediction_input(read_freight_tables(spark, data_dir))
 
 
 PREDICTION_INPUT_SQL = """
@@ -161,7 +161,7 @@ def sql_report_job(
         "route_performance": warehouse_reports.route_performance(shipments, routes),
         "monthly_rolling_delay": warehouse_reports.monthly_rolling_delay(shipments),
         "category_financial_impact": warehouse_reports.category_financial_impact(shipments),
-        "prediction_input": enrichment.prediction_input(shipments, suppliers, routes),
+        "prediction_input": enrichment.prediction_input(FreightTables(shipments, suppliers, routes)),
     }
     stored = write_tables(spark, reports, output_dir)
     return reduce(DataFrame.union, (_control_totals(name, report) for name, report in stored.items()))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shiprisk.operators.ordering import running_totals
 from shiprisk.schemas import PRIMARY_KEYS, TABLES
 from shiprisk.sources.csv_parsing import UNEXPECTED_HEADER, good_lines, mark_defects, parse_lines, rejected_lines
-from shiprisk.sources.filesystem import exists
+from shiprisk.sources.filesystem import exists, glob
 from shiprisk.sources.scratch import stage
 from shiprisk.sources.tables import read_table, table_path, write_table
 
@@ -50,7 +50,10 @@ def read_feed(spark: SparkSession, data_dir: str, table: str, keep_text: bool =
 
 def _scan(spark: SparkSession, pattern: str) -> DataFrame:
     """The lines of plain files. Large files are split, and ``_sequence`` rises by one per line inside a split."""
-    return spark.read.text(pattern).select(
+    files = glob(spark, pattern)
+    if not files:
+        raise FileNotFoundError(f"No CSV files match {pattern}")
+    return spark.read.text(files).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_sequence"),

@@ -1,6 +1,6 @@
 """Strict parsing of CSV lines against a declared schema, in batches and streams alike.
 
-Spark's CSV parser splits the fields, but it is lenient: it accepts unclosed quotes, ``+5`` or ``1e3``, and it rounds
+Spark's CSV parser splits the fields, but it is lenient: it accepts unclosed quotes, ``+5``, ``1e3`` and
 surplus decimals. So each line must first match a pattern derived from the schema.
 """
 

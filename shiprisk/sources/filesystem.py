@@ -1,4 +1,4 @@
-"""Look into any file system that Spark can read (local, HDFS, object stores) through Hadoop's client."""
+"""Work with any file system that Spark can read (local, HDFS, object stores) through Hadoop's client."""
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +26,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder. Only for folders that the library itself created earlier in the same run."""
     file_system, location = _resolve(spark, path)

@@ -22,6 +22,11 @@ class FreightTables(NamedTuple):
     suppliers: DataFrame
     routes: DataFrame
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return self.shipments.sparkSession
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
@@ -38,9 +43,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_freight_tables(spark: SparkSession, data_dir: str) -> FreightTables:
-    """Scan shipments, suppliers and routes."""
-    return FreightTables(*read_tables(spark, data_dir, *FreightTables._fields))
+def read_freight_tables(spark: SparkSession, data_dir: str, shipments: DataFrame | None = None) -> FreightTables:
+    """Scan suppliers and routes, and with them the shipment table unless other ``shipments`` are given."""
+    if shipments is None:
+        shipments = read_table(spark, data_dir, "shipments")
+    return FreightTables(shipments, *read_tables(spark, data_dir, "suppliers", "routes"))
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

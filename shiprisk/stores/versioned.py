@@ -17,13 +17,46 @@ from pyspark.sql.types import StructType
 from shiprisk.sources.filesystem import glob, remove_own_folder
 from shiprisk.sources.tables import WITH_SUCCESS_MARKER, fits_broadcast, literal_table
 
-_IDS_PER_BLOCK = 1 << 24
-_ID_SEGMENTS = 1024
-
 
 def id_segment(key: str) -> Column:
-    """Deal blocks of consecutive ids onto a fixed number of segments, so that changes to recent ids touch few."""
-    return F.pmod(F.floor(F.col(key) / _IDS_PER_BLOCK), F.lit(_ID_SEGMENTS))
+    """Cut the ids into contiguous ranges, so that changes to recent ids touch few segments.
+
+    A range holds 17 million ids, or 1/256 of the id's magnitude once that is more. So the segments number a few
+    thousand at most, whatever the ids are, and the table needs no stored boundaries.
+    """
+    magnitude = F.abs(F.col(key).cast("double"))
+    return F.floor(F.signum(key) * 256 * F.log1p(magnitude / 2**32))
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the versioned table at ``path``, for a reader that knows nothing else about it."""
+    folders = _current_folders(spark, path)
+    if not folders:
+        raise FileNotFoundError(f"No rows have been stored in {path} yet.")
+    return spark.read.parquet(*folders)
+
+
+def _finished_versions(spark: SparkSession, path: str) -> set[int]:
+    markers = glob(spark, f"{path}/version=*/_SUCCESS")
+    return {int(re.search(r"version=(\d+)/_SUCCESS$", marker)[1]) for marker in markers}
+
+
+def _history(spark: SparkSession, path: str) -> dict[int, list[int]]:
+    """For each segment, the finished versions that hold it, oldest first."""
+    finished, history = _finished_versions(spark, path), defaultdict(list)
+    for folder in glob(spark, f"{path}/version=*/segment=*"):
+        version, segment = map(int, re.search(r"version=(\d+)/segment=(-?\d+)$", folder).groups())
+        if version in finished:
+            history[segment].append(version)
+    return {segment: sorted(versions) for segment, versions in history.items()}
+
+
+def _current_folders(spark: SparkSession, path: str, segments: Collection[int] | None = None) -> list[str]:
+    return [
+        f"{path}/version={versions[-1]}/segment={segment}"
+        for segment, versions in _history(spark, path).items()
+        if segments is None or segment in segments
+    ]
 
 
 class VersionedTable:
@@ -41,7 +74,7 @@ class VersionedTable:
 
     def latest_version(self) -> int:
         """The number of the last finished write, or -1 before the first."""
-        return max(self._finished_versions(), default=-1)
+        return max(_finished_versions(self.spark, self.path), default=-1)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -79,32 +112,12 @@ class VersionedTable:
         segment = F.lit(0) if self.segment is None else self.segment
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema), segment.alias("segment"))
         writer = rows.write.options(partitionOverwriteMode="static", **WITH_SUCCESS_MARKER)
-        writer.parquet(self._folder(version), mode="overwrite", partitionBy="segment")
+        writer.parquet(f"{self.path}/version={version}", mode="overwrite", partitionBy="segment")
         self._own_versions.add(version)
         self._remove_outdated_segments()
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
-
-    def _finished_versions(self) -> set[int]:
-        markers = glob(self.spark, f"{self.path}/version=*/_SUCCESS")
-        return {int(re.search(r"version=(\d+)/_SUCCESS$", marker)[1]) for marker in markers}
-
-    def _history(self) -> dict[int, list[int]]:
-        """For each segment, the finished versions that hold it, oldest first."""
-        finished, history = self._finished_versions(), defaultdict(list)
-        for folder in glob(self.spark, f"{self.path}/version=*/segment=*"):
-            version, segment = map(int, re.search(r"version=(\d+)/segment=(-?\d+)$", folder).groups())
-            if version in finished:
-                history[segment].append(version)
-        return {segment: sorted(versions) for segment, versions in history.items()}
-
     def _scan(self, segments: Collection[int] | None) -> DataFrame:
-        folders = [
-            f"{self._folder(versions[-1])}/segment={segment}"
-            for segment, versions in self._history().items()
-            if segments is None or segment in segments
-        ]
+        folders = _current_folders(self.spark, self.path, segments)
         if not folders:
             return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -116,10 +129,10 @@ class VersionedTable:
         removed, but only if this very object wrote it; what earlier runs left behind is not touched.
         """
         still_needed = {max(self._own_versions)}
-        for segment, versions in self._history().items():
+        for segment, versions in _history(self.spark, self.path).items():
             still_needed.update(versions[-2:])
             for version in self._own_versions.intersection(versions[:-2]):
-                remove_own_folder(self.spark, f"{self._folder(version)}/segment={segment}")
+                remove_own_folder(self.spark, f"{self.path}/version={version}/segment={segment}")
         for version in self._own_versions - still_needed:
-            remove_own_folder(self.spark, self._folder(version))
+            remove_own_folder(self.spark, f"{self.path}/version={version}")
         self._own_versions &= still_needed

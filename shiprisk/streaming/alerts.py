@@ -10,7 +10,7 @@ from shiprisk.operators.enrichment import enrich_shipments
 from shiprisk.plans.scoring import stored_predictor
 from shiprisk.schemas import PLANNED_SHIPMENTS, struct
 from shiprisk.sources.scratch import output_folder
-from shiprisk.sources.tables import read_tables
+from shiprisk.sources.tables import read_freight_tables
 from shiprisk.stores.batches import BatchTable
 from shiprisk.streaming.runner import DRAIN, Pacing, run_stream_without_repeats, stream_table
 
@@ -36,7 +36,7 @@ def stream_high_risk_alerts(
     scores, alerts = (BatchTable(spark, f"{output_dir}/{name}", _SCORED) for name in ("scores", "alerts"))
 
     def score(bookings: DataFrame, batch_id: int) -> None:
-        scored = predictor.score(enrich_shipments(bookings, *read_tables(spark, data_dir, "suppliers", "routes")))
+        scored = predictor.score(enrich_shipments(read_freight_tables(spark, data_dir, bookings)))
         stored = scores.append(scored.withColumn("alert", F.col("delay_probability") > HIGH_RISK_PROBABILITY), batch_id)
         alerts.append(stored.where("alert"), batch_id)
 

@@ -8,10 +8,9 @@ from shiprisk.functions.bands import supplier_risk_flag
 from shiprisk.functions.outcomes import late_count
 from shiprisk.functions.rounding import percent_half_up
 from shiprisk.operators.analyst_reports import monthly_label_totals, with_delay_rates
-from shiprisk.operators.enrichment import enrich_shipments
 from shiprisk.schemas import struct
 from shiprisk.sources.scratch import output_folder
-from shiprisk.sources.tables import read_table, read_tables
+from shiprisk.sources.tables import read_freight_tables, read_table
 from shiprisk.sql_fragments import LATE_COUNT, half_up, risk_flag
 from shiprisk.stores.totals import add_to_totals
 from shiprisk.stores.versioned import VersionedTable, id_segment
@@ -48,8 +47,8 @@ def stream_monthly_trend(
     trend = trend_table(spark, output_dir)
 
     def update(shipments: DataFrame, batch_id: int) -> None:
-        enriched = enrich_shipments(shipments, *read_tables(spark, data_dir, "suppliers", "routes"))
-        add_to_totals(trend, monthly_label_totals(enriched), batch_id, with_delay_rates)
+        increments = monthly_label_totals(read_freight_tables(spark, data_dir, shipments))
+        add_to_totals(trend, increments, batch_id, with_delay_rates)
 
     needed = ("supplier_id", "route_id", "order_date", "is_delayed")
     run_stream(stream_table(spark, data_dir, "shipments", pacing).select(*needed), update, output_dir, pacing)

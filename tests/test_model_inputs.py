@@ -8,14 +8,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shiprisk.ml.encoding import CODED_FEATURES, Codebook
+from shiprisk.ml.encoding import Codebook
 from shiprisk.ml.features import FEATURES
 from shiprisk.ml.scaling import Scaler
 from shiprisk.ml.settings import ModelSettings
 from shiprisk.ml.splitting import class_weights, held_out_counts, stratified_split
+from shiprisk.operators.enrichment import enrich_shipments
 from shiprisk.plans import features
-from shiprisk.sources.tables import literal_table, read_table
-from tests.support import rows, session_settings
+from shiprisk.sources.tables import FreightTables, read_table
+from tests.support import AS_IF_HUGE, rows, session_settings, table
 
 
 def labelled(spark, on_time, late):
@@ -23,20 +24,28 @@ def labelled(spark, on_time, late):
 
 
 def with_modes(spark, modes):
-    frame = literal_table(spark, [(mode,) for mode in modes], "transport_mode string")
-    others = set(CODED_FEATURES.values()) - {"transport_mode"}
-    return frame.withColumns({name: F.lit(None).cast("string") for name in others})
+    keys = {"supplier_id": 1, "route_id": 1}
+    shipments = table(spark, "shipments", [{**keys, "transport_mode": mode} for mode in modes])
+    return FreightTables(shipments, table(spark, "suppliers", [keys]), table(spark, "routes", [keys]))
 
 
 @pytest.mark.parametrize("local_limit", [1000, 2], ids=["numbered locally", "ranked by Spark"])
 def test_codes_follow_code_points_and_leave_one_for_the_unknown(spark, local_limit):
     codebook = Codebook.learn(with_modes(spark, ["Sea", "🧊", "air", "～", "Sea", "", None]), local_limit)
     expected = {"": 0, "Sea": 1, "air": 2, "～": 3, "🧊": 4, "Drone": 5, None: 5}
-    coded = codebook.apply(with_modes(spark, expected))
+    coded = codebook.apply(enrich_shipments(with_modes(spark, expected)))
     assert dict(rows(coded, "transport_mode", "transport_enc")) == expected
     assert set(rows(coded, "tier_enc")) == {(0,)}
 
 
+def test_thousands_of_values_are_coded_without_a_broadcast(spark):
+    modes = [f"mode {number:04}" for number in range(2500)]
+    tables = with_modes(spark, modes[::-1])
+    with session_settings(spark, AS_IF_HUGE):
+        coded = rows(Codebook.learn(tables).apply(enrich_shipments(tables)), "transport_enc", "transport_mode")
+    assert sorted(coded) == list(enumerate(modes))
+
+
 @settings(database=None)
 @given(st.integers(0, 10**13), st.integers(0, 10**13), st.integers(0, 100))
 def test_held_out_counts_are_proportional_and_add_up(on_time, late, percent):

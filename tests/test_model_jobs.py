@@ -10,15 +10,14 @@ from shiprisk.ml.backtest import out_of_time_scores
 from shiprisk.ml.predictor import Predictor
 from shiprisk.ml.settings import LOGISTIC_REGRESSION, MODELS, TREE_MODELS
 from shiprisk.plans import modelling, scoring
-from shiprisk.plans.analyst import enrich_shipments
 from shiprisk.plans.features import enrich_bookings
-from shiprisk.sources.tables import literal_table, read_table
+from shiprisk.sources.tables import literal_table, read_freight_tables, read_table
 from shiprisk.sql_fragments import ENRICHED, parsed_lines
 from tests.support import SMALL_ENSEMBLES, assert_matches_sql, assert_same_rows, auc_by_pairs, rows
 
 
 def test_a_stored_predictor_scores_like_the_fitted_one(spark, sample_data, tmp_path):
-    fitted = Predictor.fit(enrich_shipments(spark, sample_data), SMALL_ENSEMBLES)
+    fitted = Predictor.fit(read_freight_tables(spark, sample_data), SMALL_ENSEMBLES)
     assert not Predictor.is_stored(spark, str(tmp_path / "model"))
     fitted.save(str(tmp_path / "model"))
     predictions = scoring.predict_delays(spark, sample_data, str(tmp_path))
@@ -53,9 +52,10 @@ def test_rerouting_equals_scoring_every_option_by_hand(spark, awkward_data, tmp_
 
 
 def test_the_backtest_never_learns_from_its_test_period(spark, sample_data):
-    enriched = enrich_shipments(spark, sample_data)
-    flipped = enriched.withColumn("is_delayed", F.expr("if(order_date >= '2026-06-01', 1 - is_delayed, is_delayed)"))
-    honest, tampered = (out_of_time_scores(frame, settings=SMALL_ENSEMBLES) for frame in (enriched, flipped))
+    tables = read_freight_tables(spark, sample_data)
+    flipped = F.expr("if(order_date >= '2026-06-01', 1 - is_delayed, is_delayed)")
+    inputs = tables, tables._replace(shipments=tables.shipments.withColumn("is_delayed", flipped))
+    honest, tampered = (out_of_time_scores(given, settings=SMALL_ENSEMBLES) for given in inputs)
     period = f"""SELECT DISTINCT shipment_id, strftime(order_date, '%Y-%m') AS order_month, is_delayed
         FROM ({ENRICHED}) WHERE order_date >= '2026-06-01' AND is_delayed IN (0, 1)"""
     assert_matches_sql(honest.select(honest.columns[:3]), sample_data, period)

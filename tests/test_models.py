@@ -1,5 +1,6 @@
 """The classifiers at their default settings: held-out accuracy, calibration and agreement with an exact solver."""
 
+from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
@@ -11,15 +12,17 @@ from shiprisk.ml import explanation, reporting
 from shiprisk.ml.experiment import Experiment
 from shiprisk.ml.features import FEATURES, feature_values
 from shiprisk.ml.settings import GRADIENT_BOOSTING, LOGISTIC_REGRESSION, MODELS, RANDOM_FOREST, TREE_MODELS
+from shiprisk.ml.training import fit_gradient_boosting
 from shiprisk.plans import modelling
-from shiprisk.plans.analyst import enrich_shipments, factor_lift
+from shiprisk.plans.analyst import factor_lift
 from shiprisk.plans.features import FEATURE_MATRIX_SQL
+from shiprisk.sources.tables import read_freight_tables
 from tests.support import SMALL_ENSEMBLES, auc_by_pairs, rows, run_sql
 
 
 @pytest.fixture(scope="module")
 def experiment(spark, sample_data):
-    return Experiment(enrich_shipments(spark, sample_data))
+    return Experiment(read_freight_tables(spark, sample_data))
 
 
 @pytest.fixture(scope="module")
@@ -94,8 +97,13 @@ def test_importances_favour_the_real_causes(spark, comparison, name):
     assert set(causes) <= set(dict(ten))
 
 
+def test_boosted_importances_equal_mllibs_when_all_trees_weigh_the_same(experiment):
+    model = fit_gradient_boosting(experiment.training, replace(SMALL_ENSEMBLES, learning_rate=1.0))
+    assert list(model.importances().values()) == pytest.approx(model.ensemble.featureImportances.toArray())
+
+
 def test_the_executive_summary_describes_the_winner(spark, sample_data, comparison):
-    (summary,) = reporting.executive_summary(enrich_shipments(spark, sample_data), comparison).collect()
+    (summary,) = reporting.executive_summary(read_freight_tables(spark, sample_data), comparison).collect()
     test = rows(comparison.best.forecasts, "score", "is_delayed", "delay_days")
     caught = [days or 0 for score, label, days in test if label == 1 and score > 0.5]
     importances = comparison.best.model.importances()
@@ -131,7 +139,7 @@ def test_odds_ratios_match_the_exact_minimizer(spark, request, folder):
 
 
 def test_each_fold_is_scored_by_a_model_that_never_saw_it(spark, small_data):
-    experiment = Experiment(enrich_shipments(spark, small_data))
+    experiment = Experiment(read_freight_tables(spark, small_data))
     features, labels, folds = as_arrays(experiment.examples)
     design, expected = standardized(features, like=features[folds >= 0]), []
     for fold in range(5):
@@ -145,16 +153,17 @@ def test_each_fold_is_scored_by_a_model_that_never_saw_it(spark, small_data):
 
 
 def test_scores_ignore_outcome_days_and_file_layout(spark, small_data):
-    enriched = enrich_shipments(spark, small_data)
-    altered = enriched.withColumns({"actual_days": F.lit(1), "delay_days": F.lit(None).cast("int")}).repartition(7)
-    first, second = (Experiment(frame, SMALL_ENSEMBLES).fit_and_score(RANDOM_FOREST) for frame in (enriched, altered))
+    tables = read_freight_tables(spark, small_data)
+    blinded = tables.shipments.withColumns({"actual_days": F.lit(1), "delay_days": F.lit(None).cast("int")})
+    inputs = tables, tables._replace(shipments=blinded.repartition(7))
+    first, second = (Experiment(given, SMALL_ENSEMBLES).fit_and_score(RANDOM_FOREST) for given in inputs)
     assert sorted(rows(first)) == sorted(rows(second))
 
 
 def test_models_score_in_a_session_that_has_observed_a_query(spark, small_data):
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()
-    assert Experiment(enrich_shipments(session, small_data), SMALL_ENSEMBLES).compare().metrics.count() == 3
+    assert Experiment(read_freight_tables(session, small_data), SMALL_ENSEMBLES).compare().metrics.count() == 3
 
 
 def test_without_labels_there_is_nothing_to_fit(spark, empty_data):

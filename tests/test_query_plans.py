@@ -15,7 +15,7 @@ SINGLE_SCAN_QUERIES = [
     analyst.factor_lift,
     analyst.supplier_risk,
     suppliers.supplier_scorecard,
-    suppliers.tier_reliability_share,
+    analyst.monthly_trend,
     causes.mode_factor_lift,
     causes.delay_cube,
     causes.approx_active_suppliers,
@@ -62,10 +62,13 @@ def test_small_dimensions_are_joined_without_a_shuffle(plan_of):
     assert "hashpartitioning" not in plan
 
 
-def test_large_dimensions_meet_only_aggregated_shipments(spark, plan_of):
+@pytest.mark.parametrize("query", [warehouse.worst_suppliers, causes.delay_cube], ids=lambda query: query.__name__)
+def test_large_dimensions_meet_only_aggregated_shipments(spark, plan_of, query):
     with session_settings(spark, AS_IF_HUGE):
-        plan = plan_of(warehouse.worst_suppliers)
-    assert plan.index("TakeOrderedAndProject") < plan.index("SortMergeJoin") < plan.index("HashAggregate")
+        plan = plan_of(query)
+    shuffled_columns = re.findall(r"\) Exchange\nInput .*", plan)
+    assert "SortMergeJoin" in plan
+    assert shuffled_columns and not any("is_delayed" in columns for columns in shuffled_columns)
 
 
 def test_filters_reach_the_scan(plan_of):

@@ -9,6 +9,7 @@ from shiprisk.operators import analyst_reports, warehouse_reports
 from shiprisk.operators.enrichment import enrich_shipments, prediction_input
 from shiprisk.operators.quality import check_constraints
 from shiprisk.operators.suppliers import supplier_monthly_watch, supplier_scorecard, supplier_track_record
+from shiprisk.sources.tables import FreightTables
 from tests.support import rows, table
 
 
@@ -28,7 +29,7 @@ def test_unlabelled_rows_and_null_modes_count_only_in_the_warehouse(spark, dimen
     shipments = table(spark, "shipments", records)
     warehouse = rows(warehouse_reports.delay_by_mode(shipments), "transport_mode", "total", "delay_rate_pct")
     assert warehouse == [(None, 1, 100.0), ("Air", 3, 33.3)]
-    analyst = rows(analyst_reports.mode_delay_rates(enrich_shipments(shipments, *dimensions)))
+    analyst = rows(analyst_reports.mode_delay_rates(FreightTables(shipments, *dimensions)))
     assert analyst == [("Air", 0.5, 2, 50.0, "high")]
 
 
@@ -46,7 +47,7 @@ def test_an_unknown_route_drops_a_shipment_only_where_routes_are_joined(spark, d
     shipments = table(spark, "shipments", shipped(1, 1, route_id=404))
     assert warehouse_reports.worst_suppliers(shipments, suppliers).count() == 1
     assert warehouse_reports.route_performance(shipments, routes).isEmpty()
-    assert analyst_reports.supplier_risk(shipments, suppliers, routes).isEmpty()
+    assert analyst_reports.supplier_risk(FreightTables(shipments, suppliers, routes)).isEmpty()
 
 
 def test_constraint_violations_are_counted_per_rule(spark, dimensions):
@@ -64,13 +65,13 @@ def test_constraint_violations_are_counted_per_rule(spark, dimensions):
 
 def test_each_join_takes_the_transport_mode_from_its_own_side(spark, dimensions):
     shipments = table(spark, "shipments", shipped(0, 1, transport_mode="Air"))
-    assert rows(enrich_shipments(shipments, *dimensions), "transport_mode") == [("Air",)]
-    assert rows(prediction_input(shipments, *dimensions), "transport_mode") == [("Sea",)]
+    assert rows(enrich_shipments(FreightTables(shipments, *dimensions)), "transport_mode") == [("Air",)]
+    assert rows(prediction_input(FreightTables(shipments, *dimensions)), "transport_mode") == [("Sea",)]
 
 
 def test_ties_for_the_top_go_to_the_lowest_ids(spark, dimensions):
     shipments = table(spark, "shipments", [row for n in range(7, 0, -1) for row in shipped(1, 1, supplier_id=n)])
-    top = rows(analyst_reports.top_delayed_suppliers(shipments, *dimensions), "supplier_id")
+    top = rows(analyst_reports.top_delayed_suppliers(FreightTables(shipments, *dimensions)), "supplier_id")
     assert top == [(1,), (2,), (3,), (4,), (5,)]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiprisk.operators.enrichment import prediction_input
 from shiprisk.operators.joins import lookup_join
 from shiprisk.operators.ordering import SLICE, range_slices, running_totals
-from shiprisk.sources.tables import literal_table
+from shiprisk.sources.tables import FreightTables, literal_table
 from tests.support import AS_IF_HUGE, assert_same_rows, rows, session_settings, table
 
 
@@ -50,8 +50,8 @@ def test_copies_of_one_shipment_are_sorted_by_several_tasks(spark):
     shipments = table(spark, "shipments", [{"shipment_id": n, "supplier_id": 1, "route_id": 1} for n in ids])
     dimensions = table(spark, "suppliers", [{"supplier_id": 1}]), table(spark, "routes", [{"route_id": 1}])
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
-        result = prediction_input(shipments.repartition(16), *dimensions).select("shipment_id", F.spark_partition_id())
-        sorted_ids, tasks = zip(*rows(result), strict=True)
+        result = prediction_input(FreightTables(shipments.repartition(16), *dimensions))
+        sorted_ids, tasks = zip(*rows(result, "shipment_id", F.spark_partition_id()), strict=True)
     assert list(sorted_ids) == sorted(ids)
     assert max(map(tasks.count, set(tasks))) < len(ids) / 3
 

@@ -11,7 +11,7 @@ from shiprisk.plans import ingestion, maintenance, warehouse
 from shiprisk.schemas import SHIPMENTS, struct
 from shiprisk.sources.tables import literal_table, read_table
 from shiprisk.stores.shipments import ShipmentStore
-from shiprisk.stores.versioned import VersionedTable
+from shiprisk.stores.versioned import VersionedTable, read_current
 from tests.awkward_data import awkward_tables
 from tests.support import add_file, archive, assert_matches_sql, assert_same_rows, rows, table, write_data_folder
 
@@ -30,7 +30,7 @@ def test_an_upsert_rewrites_only_its_segments(spark, tmp_path):
     stored = pairs_table(spark, tmp_path)
     stored.write(literal_table(spark, [(-1, 0), (11, 0), (12, 0)], PAIRS))
     stored.upsert(literal_table(spark, [(12, 1), (25, 1)], PAIRS))
-    assert sorted(rows(stored.read())) == [(-1, 0), (11, 0), (12, 1), (25, 1)]
+    assert sorted(rows(read_current(spark, str(tmp_path)))) == [(-1, 0), (11, 0), (12, 1), (25, 1)]
     assert folders(tmp_path, "version=1/segment=*") == ["version=1/segment=1", "version=1/segment=2"]
 
 
