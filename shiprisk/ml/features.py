@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shiprisk.functions.cargo import days_buffer, value_per_kg
 from shiprisk.functions.dates import calendar_features, is_peak_season
 from shiprisk.functions.outcomes import is_labelled, or_zero
-from shiprisk.ml.encoding import Codebook
+from shiprisk.ml.encoding import CODED_FEATURES, Codebook
 from shiprisk.operators.enrichment import enrich_shipments
 from shiprisk.sources.tables import FreightTables
 
@@ -72,10 +72,13 @@ def feature_vector(values: Sequence[Column] | None = None) -> Column:
 
 
 def labelled_examples(tables: FreightTables, codebook: Codebook, details: Sequence[str] = ()) -> DataFrame:
-    """Each shipment that a model can learn from, once: its id, its label, its features and any further ``details``."""
-    unread = {"supplier_id", "route_id", "actual_days", "delay_days", "category"}.difference(details)
-    labelled = enrich_shipments(tables._replace(shipments=tables.shipments.where(is_labelled())))
-    examples = with_features(labelled.drop(*unread).distinct(), codebook)
+    """Each shipment that a model can learn from, once: its id, its label, its features and any further ``details``.
+
+    Text is replaced by its codes before repeats are removed, which keeps that shuffle narrow.
+    """
+    unread = {"supplier_id", "route_id", "actual_days", "delay_days", "category", *CODED_FEATURES.values()}
+    coded = codebook.apply(enrich_shipments(tables._replace(shipments=tables.shipments.where(is_labelled()))))
+    examples = coded.drop(*unread.difference(details)).distinct().withColumns(_derived_columns())
     return examples.select(*dict.fromkeys(["shipment_id", "is_delayed", *FEATURES, *details]))
 
 

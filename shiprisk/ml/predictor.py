@@ -14,6 +14,7 @@ from shiprisk.ml.settings import DEFAULT_SETTINGS, RANDOM_FOREST, ModelSettings
 from shiprisk.ml.training import TrainingSet, fit_random_forest, prepare_examples
 from shiprisk.operators.joins import lookup_join
 from shiprisk.operators.network import LANE
+from shiprisk.session import shuffle_partitions
 from shiprisk.sources.filesystem import exists
 from shiprisk.sources.tables import WITH_SUCCESS_MARKER, FreightTables
 
@@ -59,9 +60,12 @@ def reroute(predictor: Predictor, bookings: DataFrame, routes: DataFrame) -> Dat
     """For each enriched booking, given once, the route of its lane on which the model expects the least risk.
 
     An alternative brings its own distance, mode and timetable; everything else about the booking stays. Ties go to the
-    booked route, then to the lowest route id. The candidates are scored and reduced in the task that generates them,
-    so only one row per booking and task is shuffled.
+    booked route, then to the lowest route id.
+
+    A booking is small but costly to score on a busy lane, so the bookings are spread over all tasks by id first. The
+    candidates are scored and reduced in the task that generates them, and are never shuffled themselves.
     """
+    bookings = bookings.repartition(shuffle_partitions(bookings.sparkSession), "shipment_id")
     route_features = ("distance_km", "transport_mode", "avg_days")
     option, is_booked = F.col("option_id"), F.col("option_id") == F.col("route_id")
     on_lane = lookup_join(bookings.drop(*route_features), routes.select("route_id", *LANE), "route_id")

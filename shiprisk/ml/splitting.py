@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shiprisk.functions.outcomes import is_labelled, is_late
 from shiprisk.ml.settings import DEFAULT_SETTINGS, ModelSettings
 from shiprisk.operators.forecasts import outcome_counts
+from shiprisk.session import shuffle_partitions
 from shiprisk.sources.tables import literal_table
 
 TRAIN, TEST = "train", "test"
@@ -78,8 +79,7 @@ def stratified_split(labelled: DataFrame, settings: ModelSettings = DEFAULT_SETT
 
 def _fold_cutoffs(labelled: DataFrame, draw: Column, settings: ModelSettings) -> list[list[int]]:
     """For labels 0 and 1, the first draw of each fold."""
-    tasks = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_bits = min((16 * tasks).bit_length(), _MAX_SLICE_BITS)
+    slice_bits = min((16 * shuffle_partitions(labelled.sparkSession)).bit_length(), _MAX_SLICE_BITS)
     draws = labelled.select("is_delayed", F.shiftright(draw, 64 - slice_bits).alias("slice"), draw.alias("draw"))
 
     counted = sorted(draws.groupBy("is_delayed", "slice").count().collect())

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.functions.outcomes import or_zero
+from shiprisk.session import shuffle_partitions
 from shiprisk.sources.tables import fits_broadcast, literal_table
 
 # Keys are counted in this many hash buckets, which bounds what is collected and broadcast to plan the salting.
@@ -54,9 +55,8 @@ def _bucket(keys: list[str]) -> Column:
 def _hot_buckets(facts: DataFrame, keys: list[str]) -> DataFrame:
     """The key buckets that hold more than half of one task's fair share, with the number of tasks each needs."""
     spark = facts.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sizes = dict(facts.groupBy(_bucket(keys)).count().collect())
-    half_share = sum(sizes.values()) / tasks / 2
+    half_share = sum(sizes.values()) / shuffle_partitions(spark) / 2
     hot = [(bucket, math.ceil(size / half_share)) for bucket, size in sizes.items() if size > half_share]
     return literal_table(spark, hot, "_bucket bigint, _copies int")
 

@@ -25,3 +25,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session divides a shuffle between."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
