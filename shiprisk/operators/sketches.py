@@ -1,6 +1,6 @@
 """Reports from mergeable sketches. Each task summarises its rows in bounded memory, and only summaries are shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiprisk.functions.dates import month_label, month_start
@@ -63,16 +63,17 @@ def approx_delay_hotspots(shipments: DataFrame, one_in: int = 1000) -> DataFrame
     """The supplier and route pairs that account for at least one in ``one_in`` late shipments.
 
     A frequent-items sketch names at most ``2 * one_in`` candidates and cannot miss a qualifying pair. A second scan
-    counts only the candidates, so the long tail of pairs is never shuffled, and the reported counts are exact.
+    counts the candidates exactly and all other pairs as one, so the long tail of pairs is never shuffled.
     """
     pair = ["supplier_id", "route_id"]
     late = shipments.where(is_late() & F.col("supplier_id").isNotNull() & F.col("route_id").isNotNull()).select(*pair)
     (frequent,) = late.select(F.struct(*pair).alias("pair")).stat.freqItems(["pair"], support=0.5 / one_in).first()
-    candidates = literal_table(shipments.sparkSession, frequent, late.schema)
+    candidates = literal_table(shipments.sparkSession, frequent, late.schema).withColumn("candidate", F.struct(*pair))
     return (
-        late.join(F.broadcast(candidates), pair, "left_semi")
-        .groupBy(*pair)
+        late.join(F.broadcast(candidates), pair, "left")
+        .groupBy("candidate")
         .agg(F.count("*").alias("delayed"))
-        .withColumn("total_delayed", late.agg(F.count("*")).scalar())
-        .where(F.col("delayed") * one_in >= F.col("total_delayed"))
+        .withColumn("total_delayed", F.sum("delayed").over(Window.partitionBy()))
+        .where(F.col("candidate").isNotNull() & (F.col("delayed") * one_in >= F.col("total_delayed")))
+        .select("candidate.*", "delayed", "total_delayed")
     )

@@ -17,12 +17,15 @@ from pyspark.sql.types import StructType
 from shiprisk.sources.filesystem import glob, remove_own_folder
 from shiprisk.sources.tables import WITH_SUCCESS_MARKER, fits_broadcast, literal_table
 
+# A segment's previous copy is kept beside the current one, for readers that are still at work.
+_KEPT_COPIES = 2
+
 
 def id_segment(key: str) -> Column:
     """Cut the ids into contiguous ranges, so that changes to recent ids touch few segments.
 
-    A range holds 17 million ids, or 1/256 of the id's magnitude once that is more. So the segments number a few
-    thousand at most, whatever the ids are, and the table needs no stored boundaries.
+    A range holds 17 million ids, or 1/256 of the id's magnitude once that is more. So there are at most 11,000
+    segments whatever the ids are, and the table needs no stored boundaries.
     """
     magnitude = F.abs(F.col(key).cast("double"))
     return F.floor(F.signum(key) * 256 * F.log1p(magnitude / 2**32))
@@ -36,6 +39,19 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(*folders)
 
 
+def outdated_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the table at ``path`` that no reader needs any more, for a retention job to expire."""
+    return [
+        _segment_folder(path, version, segment)
+        for segment, versions in _history(spark, path).items()
+        for version in versions[:-_KEPT_COPIES]
+    ]
+
+
+def _segment_folder(path: str, version: int, segment: int) -> str:
+    return f"{path}/version={version}/segment={segment}"
+
+
 def _finished_versions(spark: SparkSession, path: str) -> set[int]:
     markers = glob(spark, f"{path}/version=*/_SUCCESS")
     return {int(re.search(r"version=(\d+)/_SUCCESS$", marker)[1]) for marker in markers}
@@ -53,7 +69,7 @@ def _history(spark: SparkSession, path: str) -> dict[int, list[int]]:
 
 def _current_folders(spark: SparkSession, path: str, segments: Collection[int] | None = None) -> list[str]:
     return [
-        f"{path}/version={versions[-1]}/segment={segment}"
+        _segment_folder(path, versions[-1], segment)
         for segment, versions in _history(spark, path).items()
         if segments is None or segment in segments
     ]
@@ -125,14 +141,13 @@ class VersionedTable:
     def _remove_outdated_segments(self) -> None:
         """Keep a long-running writer's footprint bounded.
 
-        Each segment keeps its two newest copies, the older one for readers that are still at work. Anything older is
-        removed, but only if this very object wrote it; what earlier runs left behind is not touched.
+        An outdated copy is removed only if this very object wrote it; what earlier runs left behind is not touched.
         """
         still_needed = {max(self._own_versions)}
         for segment, versions in _history(self.spark, self.path).items():
-            still_needed.update(versions[-2:])
-            for version in self._own_versions.intersection(versions[:-2]):
-                remove_own_folder(self.spark, f"{self.path}/version={version}/segment={segment}")
+            still_needed.update(versions[-_KEPT_COPIES:])
+            for version in self._own_versions.intersection(versions[:-_KEPT_COPIES]):
+                remove_own_folder(self.spark, _segment_folder(self.path, version, segment))
         for version in self._own_versions - still_needed:
             remove_own_folder(self.spark, f"{self.path}/version={version}")
         self._own_versions &= still_needed

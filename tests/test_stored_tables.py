@@ -11,7 +11,7 @@ from shiprisk.plans import ingestion, maintenance, warehouse
 from shiprisk.schemas import SHIPMENTS, struct
 from shiprisk.sources.tables import literal_table, read_table
 from shiprisk.stores.shipments import ShipmentStore
-from shiprisk.stores.versioned import VersionedTable, read_current
+from shiprisk.stores.versioned import VersionedTable, outdated_folders, read_current
 from tests.awkward_data import awkward_tables
 from tests.support import add_file, archive, assert_matches_sql, assert_same_rows, rows, table, write_data_folder
 
@@ -50,6 +50,7 @@ def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path):
     for value in (2, 3, 4):
         later_run.write(literal_table(spark, [(1, value)], PAIRS))
     assert folders(tmp_path) == [f"version={v}/segment={s}" for v, s in [(0, 0), (1, 1), (3, 0), (4, 0)]]
+    assert outdated_folders(spark, str(tmp_path)) == [f"{tmp_path}/version=0/segment=0"]
     assert sorted(rows(later_run.read())) == [(1, 4), (11, 1)]
 
 
