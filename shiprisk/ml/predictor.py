@@ -33,7 +33,12 @@ class Predictor:
         return cls(codebook, fit_random_forest(TrainingSet(prepare_examples(tables, codebook)), settings))
 
     def save(self, path: str) -> None:
-        """Store the predictor. The codes come last, so their success marker vouches for the whole folder."""
+        """Store the predictor. The codes come last, so their success marker vouches for the whole folder.
+
+        A complete predictor is never replaced: an interruption could pair the new forest with the old codes.
+        """
+        if self.is_stored(self.codebook.codes.sparkSession, path):
+            raise FileExistsError(f"{path} already holds a predictor. Store a retrained one in a new folder.")
         self.model.ensemble.write().overwrite().save(f"{path}/forest")
         self.codebook.codes.write.options(**WITH_SUCCESS_MARKER).parquet(f"{path}/codes", mode="overwrite")
 
@@ -68,10 +73,14 @@ def reroute(predictor: Predictor, bookings: DataFrame, routes: DataFrame) -> Dat
     bookings = bookings.repartition(shuffle_partitions(bookings.sparkSession), "shipment_id")
     route_features = ("distance_km", "transport_mode", "avg_days")
     option, is_booked = F.col("option_id"), F.col("option_id") == F.col("route_id")
-    on_lane = lookup_join(bookings.drop(*route_features), routes.select("route_id", *LANE), "route_id")
-    options = routes.select(*LANE, F.col("route_id").alias("option_id"), *route_features)
-    alternatives = lookup_join(on_lane, options, LANE).where(~is_booked).drop(*LANE)
-    candidates = bookings.withColumn("option_id", F.col("route_id")).unionByName(alternatives)
+    on_lane = lookup_join(bookings, routes.select("route_id", *LANE), "route_id")
+    lane_routes = routes.select(*LANE, F.struct("route_id", *route_features).alias("route"))
+    # A route with a missing city has no lane, so its bookings match nothing and keep only their own route.
+    candidates = (
+        lookup_join(on_lane, lane_routes, LANE, "left")
+        .withColumn("option_id", F.coalesce("route.route_id", "route_id"))
+        .withColumns({name: F.when(is_booked, F.col(name)).otherwise(F.col("route")[name]) for name in route_features})
+    )
     best = F.min(F.struct("delay_probability", (~is_booked).alias("is_move"), option))
     return (
         predictor.score(candidates)

@@ -42,9 +42,9 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROC_CURVE_SQL = f"""
     WITH points AS (
-        SELECT DISTINCT model, score AS threshold, count(*) FILTER (is_delayed = 0) OVER above AS fp,
-            {LATE_COUNT} OVER above AS tp
-        FROM ({EVALUABLE}) WINDOW above AS (PARTITION BY model ORDER BY score DESC)),
+        SELECT model, score AS threshold, (sum(sum(1 - is_delayed)) OVER above)::BIGINT AS fp,
+            (sum(sum(is_delayed)) OVER above)::BIGINT AS tp
+        FROM ({EVALUABLE}) GROUP BY model, score WINDOW above AS (PARTITION BY model ORDER BY score DESC)),
     kept AS (
         SELECT * FROM points WINDOW curve AS (PARTITION BY model ORDER BY threshold DESC)
         QUALIFY coalesce(lag(fp) OVER curve + lead(fp) OVER curve <> 2 * fp

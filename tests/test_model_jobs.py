@@ -20,6 +20,8 @@ def test_a_stored_predictor_scores_like_the_fitted_one(spark, sample_data, tmp_p
     fitted = Predictor.fit(read_freight_tables(spark, sample_data), SMALL_ENSEMBLES)
     assert not Predictor.is_stored(spark, str(tmp_path / "model"))
     fitted.save(str(tmp_path / "model"))
+    with pytest.raises(FileExistsError):
+        fitted.save(str(tmp_path / "model"))
     predictions = scoring.predict_delays(spark, sample_data, str(tmp_path))
     expected = fitted.score(enrich_bookings(spark, sample_data).distinct())
     assert_same_rows(rows(spark.read.parquet(str(tmp_path / "predictions"))), rows(expected, *predictions.columns))

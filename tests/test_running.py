@@ -31,6 +31,11 @@ def test_model_settings_come_from_the_command_line(spark, small_data, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3 * 2
 
 
+def test_missing_input_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="No CSV files match"):
+        cli.main(["read_routes", str(tmp_path), "--output-dir", str(tmp_path / "out")])
+
+
 def test_the_help_lists_queries_but_no_helpers():
     assert cli.commands()["delay_prediction_job"] is modelling.delay_prediction_job
     help_text = cli.build_parser().format_help()
