@@ -56,6 +56,9 @@ def _add_options(parser: argparse.ArgumentParser, accepted: set[str]) -> None:
         parser.add_argument("--model-dir", help="folder of the stored model, which is fitted if absent")
     if "database" in accepted:
         parser.add_argument("--database", help="catalog database for the tables (default: named after their folder)")
+    if "single_file" in accepted:
+        in_parts = "write the supplier export as ordered parts, in parallel, instead of as one file"
+        parser.add_argument("--in-parts", dest="single_file", action="store_false", help=in_parts)
     if "pacing" in accepted:
         parser.add_argument("--files-per-batch", type=int, default=Pacing.files_per_batch, help="micro-batch size")
         parser.add_argument("--interval", help="keep running and look for new files this often, such as '5 minutes'")
@@ -75,7 +78,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _keyword_arguments(options: argparse.Namespace) -> dict:
     accepted = inspect.signature(options.command).parameters
-    arguments = {name: getattr(options, name) for name in ("output_dir", "model_dir", "database") if name in accepted}
+    arguments = {name: value for name, value in vars(options).items() if name in accepted}
     for name, group in {"settings": ModelSettings, "pacing": Pacing}.items():
         if name in accepted:
             arguments[name] = group(**{field.name: getattr(options, field.name) for field in dataclasses.fields(group)})
@@ -85,7 +88,7 @@ def _keyword_arguments(options: argparse.Namespace) -> dict:
 def _run(options: argparse.Namespace) -> None:
     spark = build_session(options.master, dict(options.conf or []))
     with scratch_scope(spark):
-        result = options.command(spark, options.data_dir, **_keyword_arguments(options))
+        result = options.command(spark, **_keyword_arguments(options))
         if options.save:
             result.write.parquet(options.save)
         if options.show:

@@ -100,10 +100,15 @@ MONTHLY_TREND_SQL = f"""
     FROM ({ENRICHED} WHERE order_date IS NOT NULL) GROUP BY 1 ORDER BY 1"""
 
 
-def write_supplier_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the supplier risk table as one CSV file, highest delay rate first, and return its rows."""
+def write_supplier_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = True
+) -> DataFrame:
+    """Export the supplier risk table as one CSV file, highest delay rate first, and return its rows.
+
+    For more suppliers than one task should write, turn ``single_file`` off to get ordered parts written in parallel.
+    """
     output_dir = output_folder(spark, output_dir, "write_supplier_risk")
-    return _export_supplier_risk(read_freight_tables(spark, data_dir), output_dir)
+    return _export_supplier_risk(read_freight_tables(spark, data_dir), output_dir, single_file)
 
 
 def write_monthly_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,9 +117,9 @@ def write_monthly_trend(spark: SparkSession, data_dir: str, output_dir: str | No
     return _export_monthly_trend(read_freight_tables(spark, data_dir), output_dir)
 
 
-def _export_supplier_risk(tables: FreightTables, output_dir: str) -> DataFrame:
+def _export_supplier_risk(tables: FreightTables, output_dir: str, single_file: bool) -> DataFrame:
     report = checkpoint(analyst_reports.supplier_risk(tables))
-    export_sorted_csv(report, analyst_reports.supplier_risk_order(), output_dir, SUPPLIER_RISK)
+    export_sorted_csv(report, analyst_reports.supplier_risk_order(), output_dir, SUPPLIER_RISK, single_file)
     return report
 
 
@@ -124,7 +129,7 @@ def _export_monthly_trend(tables: FreightTables, output_dir: str) -> DataFrame:
     return report
 
 
-def publish_descriptive_reports(tables: FreightTables, output_dir: str) -> dict[str, DataFrame]:
+def publish_descriptive_reports(tables: FreightTables, output_dir: str, single_file: bool) -> dict[str, DataFrame]:
     """Export the supplier risk and monthly trend files; store the rest in ``output_dir/reports`` and return it."""
     reports = {
         "load_summary": analyst_reports.load_summary(tables),
@@ -136,22 +141,24 @@ def publish_descriptive_reports(tables: FreightTables, output_dir: str) -> dict[
     stored, *_ = run_concurrently(
         tables.spark,
         lambda: write_tables(tables.spark, reports, f"{output_dir}/reports"),
-        lambda: _export_supplier_risk(tables, output_dir),
+        lambda: _export_supplier_risk(tables, output_dir, single_file),
         lambda: _export_monthly_trend(tables, output_dir),
     )
     return stored
 
 
-def csv_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_report_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = True
+) -> DataFrame:
     """Describe a CSV delivery as it came: report its delay rates and export the supplier and monthly files.
 
     Malformed lines go to ``output_dir/quarantine``, but nothing else is cleaned: repeated shipments count again, and a
     supplier or route that is listed twice doubles its shipments. Every run replaces all outputs. Returns the delay rate
-    overall and by mode, month, supplier and risk factor.
+    overall and by mode, month, supplier and risk factor. ``single_file`` is as in :func:`write_supplier_risk`.
     """
     output_dir = output_folder(spark, output_dir, "csv_report_job")
     feeds = map_concurrently(spark, lambda table: load_feed(spark, data_dir, table, output_dir), FreightTables._fields)
-    return publish_descriptive_reports(FreightTables(**feeds), output_dir)["delay_rate_overview"]
+    return publish_descriptive_reports(FreightTables(**feeds), output_dir, single_file)["delay_rate_overview"]
 
 
 DELIVERY_OVERVIEW_SQL = f"""

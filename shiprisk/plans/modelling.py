@@ -136,7 +136,11 @@ def _read_delivery(spark: SparkSession, data_dir: str, output_dir: str) -> Freig
 
 
 def delay_prediction_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    single_file: bool = True,
 ) -> DataFrame:
     """The whole modelling run, from three CSV feeds through reports and model comparison to exported risk scores.
 
@@ -148,7 +152,9 @@ def delay_prediction_job(
     tables = _read_delivery(spark, data_dir, output_dir)
     experiment = Experiment(tables, settings)
     comparison, _ = run_concurrently(
-        spark, lambda: experiment.compare(cross_validate=True), lambda: publish_descriptive_reports(tables, output_dir)
+        spark,
+        lambda: experiment.compare(cross_validate=True),
+        lambda: publish_descriptive_reports(tables, output_dir, single_file),
     )
     scores = risk.shipment_risk_scores(comparison.best.forecasts)
     run_concurrently(

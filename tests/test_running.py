@@ -9,7 +9,7 @@ from shiprisk.concurrency import map_concurrently
 from shiprisk.plans import modelling, warehouse
 from shiprisk.sources.filesystem import exists
 from shiprisk.sources.scratch import output_folder, scratch_root, scratch_scope, stage
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql, session_settings
 
 
 def test_a_query_prints_and_saves_its_result(spark, small_data, tmp_path, capsys):
@@ -31,6 +31,12 @@ def test_model_settings_come_from_the_command_line(spark, small_data, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3 * 2
 
 
+def test_the_supplier_export_can_be_written_in_parts(spark, small_data, tmp_path):
+    with session_settings(spark, AS_IF_HUGE):
+        cli.main(["write_supplier_risk", small_data, "--output-dir", str(tmp_path), "--in-parts", "--show", "0"])
+    assert len(list((tmp_path / "supplier_risk").glob("*.csv"))) > 1
+
+
 def test_missing_input_is_reported_in_one_line(spark, tmp_path):
     with pytest.raises(SystemExit, match="No CSV files match"):
         cli.main(["read_routes", str(tmp_path), "--output-dir", str(tmp_path / "out")])
