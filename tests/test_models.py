@@ -62,7 +62,7 @@ def test_each_model_ranks_unseen_shipments_well(comparison, name):
 
 
 def test_the_highest_test_auc_wins(comparison):
-    metrics = comparison.metrics.orderBy("model_order").collect()
+    metrics = comparison.metrics.collect()
     assert [row.model for row in metrics] == list(MODELS)
     assert [row.model for row in metrics if row.is_best] == [comparison.winner]
     assert comparison.best.auc == max(row.auc for row in metrics)
