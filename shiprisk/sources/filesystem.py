@@ -1,5 +1,7 @@
 """Work with any file system that Spark can read (local, HDFS, object stores) through Hadoop's client."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +34,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder. Only for folders that the library itself created earlier in the same run."""
     file_system, location = _resolve(spark, path)

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ logger = logging.getLogger(__name__)
 
 _setup_lock = threading.Lock()
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -71,7 +73,16 @@ def stage(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> D
     folder = _new_folder(spark, purpose)
     _staged_in_scope.get([]).append(folder)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files behind results of :func:`stage` that nothing will read again. Other DataFrames are ignored."""
+    for frame in frames:
+        if folder := _staged_folders.pop(frame, None):
+            remove_own_folder(frame.sparkSession, folder)
 
 
 @contextmanager

@@ -62,10 +62,14 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
     return map_concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's estimate of the table's size, which for a plain scan is the size of its files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

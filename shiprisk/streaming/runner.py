@@ -1,7 +1,6 @@
 """What all streaming jobs share: file sources, pacing, removal of repeated rows and the micro-batch loop."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shiprisk.schemas import TABLES
+from shiprisk.session import default_settings
 from shiprisk.sources.scratch import scratch_scope, stage
 from shiprisk.sources.tables import table_path
 
@@ -63,7 +63,7 @@ def run_stream(stream: DataFrame, handle: BatchHandler, output_dir: str, pacing:
 
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_in_scope).trigger(**trigger)
-    with _default_settings(spark, _STATE_SETTINGS):
+    with default_settings(spark, _STATE_SETTINGS):
         query = writer.start(checkpointLocation=f"{output_dir}/checkpoint")
     try:
         query.awaitTermination()
@@ -91,16 +91,3 @@ def run_stream_without_repeats(stream: DataFrame, handle: BatchHandler, output_d
         handle(stage(batch, "micro-batch", spark), batch_id)
 
     run_stream(first_arrivals, handle_staged, output_dir, pacing)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has no value of its own for."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
