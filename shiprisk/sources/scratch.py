@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,25 @@ from shiprisk.sources.filesystem import remove_own_folder
 logger = logging.getLogger(__name__)
 
 _setup_lock = threading.Lock()
-_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+_scope: ContextVar["Scope"] = ContextVar("scratch_scope")
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
+@dataclass
+class Scope:
+    """The folders staged within one :func:`scratch_scope`."""
+
+    outer: "Scope | None"
+    folders: list[str] = field(default_factory=list)
+
+    def keep(self, staged: DataFrame) -> DataFrame:
+        """Let a result of :func:`stage` outlive this scope, by handing it to the one around it."""
+        self.folders.remove(_staged_folders[staged])
+        if self.outer:
+            self.outer.folders.append(_staged_folders[staged])
+        return staged
+
+
 def scratch_root(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
 
@@ -71,7 +87,8 @@ def stage(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> D
     """
     spark = spark or rows.sparkSession
     folder = _new_folder(spark, purpose)
-    _staged_in_scope.get([]).append(folder)
+    if scope := _scope.get(None):
+        scope.folders.append(folder)
     rows.write.parquet(folder)
     staged = spark.read.schema(rows.schema).parquet(folder)
     _staged_folders[staged] = folder
@@ -86,13 +103,13 @@ def release(*frames: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
     """On leaving the block, remove what :func:`stage` wrote inside it. DataFrames built there are then unusable."""
-    folders: list[str] = []
-    token = _staged_in_scope.set(folders)
+    scope = Scope(_scope.get(None))
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _staged_in_scope.reset(token)
-        for folder in folders:
+        _scope.reset(token)
+        for folder in scope.folders:
             remove_own_folder(spark, folder)
