@@ -1,11 +1,12 @@
 """Quality rules in plain Spark SQL: text statistics, and a likelihood ratio of hashed n-grams.
 
-The ratio compares two multinomials over hash buckets of word n-grams, one counted on trusted documents and one on the
-whole raw corpus. A document's score is the mean log ratio of its n-grams, so its length does not matter: about 0 or
-more for text like the trusted kind, and far below for text that the trusted documents lack.
+The ratio compares two multinomials over hash buckets of n-grams, one counted on trusted documents and one on the whole
+raw corpus. A document's score is the mean log ratio of its n-grams, so its length does not matter: about 0 or more for
+text like the trusted kind, and far below for text that the trusted documents lack.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,26 +18,28 @@ from shiprisk.llm.expressions import WORD, let, or_empty
 
 _SYMBOL = "[#*$%&|<>]"
 _REPEAT_WINDOW = 3
+# For the n-grams, a run of punctuation is a token of its own. Glued to words it would scatter over all buckets.
+_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """What a document must meet. The default ``min_log_ratio`` rejects n-grams that are on average a fifth rarer."""
+    """What a document must meet. The default ``min_log_ratio`` rejects text whose n-grams are 30% rarer if trusted."""
 
     min_words: int = 50
     max_repeat_pct: int = 50
-    min_log_ratio: float = -0.22
+    min_log_ratio: float = -0.35
 
 
 @dataclass(frozen=True)
 class RatioModel:
-    """For each hash bucket of n-grams of up to ``order`` words, the log of its trusted over its raw probability."""
+    """For each hash bucket of n-grams of up to ``order`` tokens, the log of its trusted over its raw probability."""
 
     log_ratios: tuple[float, ...]
     order: int
 
-    def score(self, words: Column) -> Column:
-        """The mean log ratio of the n-grams of ``words``; 0 if there are none."""
+    def score(self, text: Column) -> Column:
+        """The mean log ratio of the n-grams of ``text``; 0 if there are none."""
         # One string crosses to the JVM at once, where the optimizer folds it into an array literal.
         table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in self.log_ratios)), ",").cast("array<double>")
 
@@ -44,11 +47,11 @@ class RatioModel:
             total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
             return total / F.greatest(F.size(buckets), F.lit(1))
 
-        return let(ngram_buckets(words, self.order, len(self.log_ratios)), mean)
+        return let(ngram_buckets(text, self.order, len(self.log_ratios)), mean)
 
 
 def fit_ratio_model(
-    raw: DataFrame, trusted: DataFrame, order: int = 2, buckets: int = 1 << 15, smoothing: float = 2.0
+    raw: DataFrame, trusted: DataFrame, order: int = 2, buckets: int = 1 << 15, smoothing: float = 8.0
 ) -> RatioModel:
     """Count every n-gram of both corpora. Each task sends at most one count per bucket and corpus to the shuffle.
 
@@ -57,7 +60,7 @@ def fit_ratio_model(
     """
 
     def counts(docs: DataFrame) -> dict[int, int]:
-        ngrams = let(expressions.words("text"), lambda words: ngram_buckets(words, order, buckets))
+        ngrams = ngram_buckets(F.col("text"), order, buckets)
         return dict(docs.select(F.explode(ngrams).alias("bucket")).groupBy("bucket").count().collect())
 
     in_raw, in_trusted = counts(raw), counts(trusted)
@@ -93,7 +96,7 @@ def judge_quality(docs: DataFrame, model: RatioModel, limits: QualityLimits = Qu
             "n_repeat_words": _repeated_words(words),
         }
         counted = (value.cast("long").alias(name) for name, value in statistics.items())
-        return F.struct(*counted, model.score(words).alias("log_ratio"))
+        return F.struct(*counted, model.score(text).alias("log_ratio"))
 
     n_words = F.col("n_words")
     base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_pct * n_words)
@@ -102,15 +105,18 @@ def judge_quality(docs: DataFrame, model: RatioModel, limits: QualityLimits = Qu
     )
 
 
-def ngram_buckets(words: Column, order: int, buckets: int) -> Column:
-    """The hash bucket of each run of one to ``order`` words."""
+def ngram_buckets(text: Column, order: int, buckets: int) -> Column:
+    """The hash bucket of each run of one to ``order`` tokens of a text."""
 
-    def of_length(length: int) -> Column:
+    def of_length(tokens: Column, length: int) -> Column:
         return F.transform(
-            _window_heads(words, length), lambda head, at: F.pmod(F.hash(head, *_after(words, at, length)), buckets)
+            _window_heads(tokens, length), lambda head, at: F.pmod(F.hash(head, *_after(tokens, at, length)), buckets)
         )
 
-    return F.concat(*(of_length(length) for length in range(1, order + 1)))
+    return let(
+        F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0),
+        lambda tokens: F.concat(*(of_length(tokens, length) for length in range(1, order + 1))),
+    )
 
 
 def _window_heads(words: Column, length: int) -> Column:
@@ -141,7 +147,7 @@ def _repeated_words(words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _with_repeated_key(items: Column, key) -> Column:
+def _with_repeated_key(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items that share their key with another. Items must sort by their key first."""
 
     def beside_an_equal(ordered: Column) -> Column:
