@@ -18,26 +18,33 @@ from shiprisk.schemas import SHIPMENT_DETAILS
 from shiprisk.sources.scratch import checkpoint
 from shiprisk.sources.tables import FreightTables
 
-# Every training task sends a full set of histograms or gradients per pass, so partitions should be few and large.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 2_000, 500_000
-
-# Boosting and the logistic model make hundreds of light passes, in which a smaller task costs more than it computes.
-_MIN_ROWS_PER_LIGHT_TASK = 15_000
+# Merging one task's histograms or gradients costs about as much as a pass over this many rows.
+_MERGE_COST_ROWS = 2_000
+_MAX_PARTITION_ROWS = 500_000
 
 # The forest's split histograms per task and pass. Larger ones save passes but no longer fit the processor's caches.
-_HISTOGRAM_MEGABYTES = 32
+HISTOGRAM_MEGABYTES = 32
 
 
 def prepare_examples(tables: FreightTables, codebook: Codebook) -> DataFrame:
-    """Each labelled shipment once, with its features, laid out for training and scoring.
+    """Each labelled shipment once, with its features and the details that reports and backtests need.
 
-    The rows are partitioned and sorted by id, so a seeded fit does not depend on how the input files were arranged.
     They are checkpointed, so a lost executor costs the re-reading of a partition rather than the joins behind it.
     """
-    size, cores = tables.shipments.count(), tables.spark.sparkContext.defaultParallelism
-    partitions = max(1, math.ceil(size / _MAX_PARTITION_ROWS), min(cores, size // _MIN_PARTITION_ROWS))
-    examples = labelled_examples(tables, codebook, [*SHIPMENT_DETAILS, "order_date", "delay_days"])
-    return checkpoint(examples.repartition(partitions, "shipment_id").sortWithinPartitions("shipment_id"))
+    details = [*SHIPMENT_DETAILS, "order_date", "actual_days", "delay_days"]
+    return checkpoint(labelled_examples(tables, codebook, details))
+
+
+def training_layout(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows of one fit, hashed and sorted by id into partitions whose number follows from ``count`` alone.
+
+    MLlib draws its samples per partition. This layout makes a seeded fit depend only on its own rows and settings: not
+    on files, repeats, held-out rows or the size of the cluster. More tasks shorten a pass but lengthen the merge after
+    it, so their number is the power of two nearest to the square root that balances both, or more if memory needs it.
+    """
+    balanced = 2 ** round(math.log2(max(count / _MERGE_COST_ROWS, 1)) / 2)
+    partitions = max(balanced, math.ceil(count / _MAX_PARTITION_ROWS))
+    return rows.repartition(partitions, "shipment_id").sortWithinPartitions("shipment_id")
 
 
 class TrainingSet:
@@ -67,9 +74,7 @@ class TrainingSet:
         """Whether there is anything to tell apart."""
         return all(self.label_counts())
 
-    def instances(
-        self, without_fold: int | None, scaled: bool = False, rows_per_task: int = _MIN_PARTITION_ROWS
-    ) -> DataFrame:
+    def instances(self, without_fold: int | None, scaled: bool = False) -> DataFrame:
         """MLlib's input: ``features``, ``label`` and a ``weight`` that gives both labels the same total."""
         counts = self.label_counts(without_fold)
         if not any(counts):
@@ -77,7 +82,7 @@ class TrainingSet:
         weights = F.lit([balanced_weight(rows, sum(counts)) if rows else 0.0 for rows in counts])
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         rows = self.rows if without_fold is None else self.rows.where(F.col("fold") != without_fold)
-        return rows.coalesce(math.ceil(sum(counts) / rows_per_task)).select(
+        return training_layout(rows, sum(counts)).select(
             feature_vector(self.scaler.scaled_values() if scaled else None),
             F.col("is_delayed").cast("double").alias("label", metadata=two_classes),
             F.get(weights, "is_delayed").alias("weight"),
@@ -95,7 +100,7 @@ def fit_random_forest(
         weightCol="weight",
         seed=settings.seed,
         cacheNodeIds=True,
-        maxMemoryInMB=_HISTOGRAM_MEGABYTES,
+        maxMemoryInMB=HISTOGRAM_MEGABYTES,
     ).fit(training.instances(without_fold))
     # The copy has no training summary, which would drag the whole session into every scoring task.
     return TreeModel(RANDOM_FOREST, forest.copy())
@@ -110,7 +115,7 @@ def fit_gradient_boosting(
         maxDepth=settings.boosting_depth,
         stepSize=settings.learning_rate,
         seed=settings.seed,
-    ).fit(training.instances(without_fold, rows_per_task=_MIN_ROWS_PER_LIGHT_TASK))
+    ).fit(training.instances(without_fold))
     return BoostedModel(GRADIENT_BOOSTING, boosting)
 
 
@@ -118,7 +123,7 @@ def fit_logistic_regression(
     training: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS, without_fold: int | None = None
 ) -> LogisticModel:
     """Minimize the class-balanced sum of log losses plus half the squared coefficients of the standardized features."""
-    instances = training.instances(without_fold, scaled=True, rows_per_task=_MIN_ROWS_PER_LIGHT_TASK)
+    instances = training.instances(without_fold, scaled=True)
     # MLlib divides the loss by the total weight, which equals the number of rows, so the penalty is divided likewise.
     fitted = LogisticRegression(
         regParam=1 / sum(training.label_counts(without_fold)),

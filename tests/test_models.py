@@ -2,9 +2,11 @@
 
 from dataclasses import replace
 from statistics import fmean
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from shiprisk.plans import modelling
 from shiprisk.plans.analyst import factor_lift
 from shiprisk.plans.features import FEATURE_MATRIX_SQL
 from shiprisk.sources.tables import read_freight_tables
-from tests.support import SMALL_ENSEMBLES, auc_by_pairs, rows, run_sql
+from tests.support import SMALL_ENSEMBLES, auc_by_pairs, rows, run_sql, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -160,6 +162,17 @@ def test_scores_ignore_outcome_days_and_file_layout(spark, small_data):
     assert sorted(rows(first)) == sorted(rows(second))
 
 
+@pytest.mark.parametrize("name", TREE_MODELS)
+def test_seeded_fits_ignore_repeated_rows_and_the_size_of_the_cluster(spark, sample_data, name):
+    def scores(tables, cores):
+        parallelism = patch.object(SparkContext, "defaultParallelism", cores)
+        with parallelism, session_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            return sorted(rows(Experiment(tables, SMALL_ENSEMBLES).fit_and_score(name)))
+
+    tables = read_freight_tables(spark, sample_data)
+    assert scores(tables, 3) == scores(tables._replace(shipments=tables.shipments.union(tables.shipments)), 8)
+
+
 def test_models_score_in_a_session_that_has_observed_a_query(spark, small_data):
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()
