@@ -15,6 +15,7 @@ from shiprisk import plans, streaming
 from shiprisk.ml.settings import ModelSettings
 from shiprisk.session import build_session
 from shiprisk.sources.scratch import scratch_scope
+from shiprisk.stores.versioned import SEGMENT_ROWS
 from shiprisk.streaming.runner import Pacing
 
 Command = Callable[..., DataFrame]
@@ -59,6 +60,9 @@ def _add_options(parser: argparse.ArgumentParser, accepted: set[str]) -> None:
     if "single_file" in accepted:
         in_parts = "write the supplier export as ordered parts, in parallel, instead of as one file"
         parser.add_argument("--in-parts", dest="single_file", action="store_false", help=in_parts)
+    if "segment_rows" in accepted:
+        rewritten = "the most stored rows that one change rewrites (default %(default)s)"
+        parser.add_argument("--segment-rows", metavar="N", type=int, default=SEGMENT_ROWS, help=rewritten)
     if "pacing" in accepted:
         parser.add_argument("--files-per-batch", type=int, default=Pacing.files_per_batch, help="micro-batch size")
         parser.add_argument("--interval", help="keep running and look for new files this often, such as '5 minutes'")

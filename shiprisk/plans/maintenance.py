@@ -12,15 +12,19 @@ from shiprisk.sources.scratch import output_folder, stage
 from shiprisk.sources.tables import read_table
 from shiprisk.sql_fragments import MONTH, UPDATED_SHIPMENTS, half_up, parsed_lines
 from shiprisk.stores.shipments import ShipmentStore
-from shiprisk.stores.versioned import VersionedTable
+from shiprisk.stores.versioned import SEGMENT_ROWS, VersionedTable
 
 
-def upsert_shipments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_shipments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segment_rows: int = SEGMENT_ROWS
+) -> DataFrame:
     """Merge corrections, new shipments and cancellations into ``output_dir/shipments``, and return that table.
 
-    The first run fills the table from the shipment export. For each shipment the newest change decides.
+    The first run fills the table from the shipment export. For each shipment the newest change decides, and it causes at
+    most ``segment_rows`` stored rows to be rewritten.
     """
-    store = ShipmentStore(spark, f"{output_folder(spark, output_dir, 'upsert_shipments')}/shipments")
+    path = f"{output_folder(spark, output_dir, 'upsert_shipments')}/shipments"
+    store = ShipmentStore(spark, path, segment_rows=segment_rows)
     store.initialise(lambda: read_table(spark, data_dir, "shipments"))
     store.merge(read_table(spark, data_dir, "shipment_updates"))
     return store.shipments()

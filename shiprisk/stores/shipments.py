@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from shiprisk.operators.changes import STATE_FIELDS, exported_states, latest_states, live_shipments, newer_states
 from shiprisk.schemas import SHIPMENTS
 from shiprisk.sources.scratch import stage
-from shiprisk.stores.versioned import VersionedTable, id_segment
+from shiprisk.stores.versioned import SEGMENT_ROWS, RangedTable
 
 
 class ShipmentStore:
@@ -18,10 +18,16 @@ class ShipmentStore:
     then never undo a newer one, so the feed may be merged in any batches, in any order, and any number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = tuple(SHIPMENTS.names)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Sequence[str] = tuple(SHIPMENTS.names),
+        segment_rows: int = SEGMENT_ROWS,
+    ):
         self.columns = columns
         schema = StructType([*(SHIPMENTS[name] for name in columns), *STATE_FIELDS])
-        self.table = VersionedTable(spark, path, schema, ["shipment_id"], id_segment("shipment_id"))
+        self.table = RangedTable(spark, path, schema, ["shipment_id"], segment_rows)
 
     def initialise(self, read_export: Callable[[], DataFrame]) -> None:
         """Fill a new store from an export. A store that already exists stays as it is and does not need the export."""

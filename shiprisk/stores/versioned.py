@@ -14,21 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shiprisk.functions.search import range_start
+from shiprisk.operators.ordering import running_totals
 from shiprisk.sources.filesystem import glob, remove_own_folder
 from shiprisk.sources.tables import WITH_SUCCESS_MARKER, fits_broadcast, literal_table
 
 # A segment's previous copy is kept beside the current one, for readers that are still at work.
 _KEPT_COPIES = 2
 
-
-def id_segment(key: str) -> Column:
-    """Cut the ids into contiguous ranges, so that changes to recent ids touch few segments.
-
-    A range holds 17 million ids, or 1/256 of the id's magnitude once that is more. So there are at most 11,000
-    segments whatever the ids are, and the table needs no stored boundaries.
-    """
-    magnitude = F.abs(F.col(key).cast("double"))
-    return F.floor(F.signum(key) * 256 * F.log1p(magnitude / 2**32))
+# The most rows that one changed row causes to be rewritten. Every segment is a folder, so raise it for huge tables.
+SEGMENT_ROWS = 50_000
+_LOWEST_KEY = -(2**63)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
@@ -102,30 +98,43 @@ class VersionedTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The current rows of just those segments that the keys of ``rows`` fall into."""
-        if self.segment is None or not self.exists():
+        segment = self._stored_segment()
+        if segment is None or not self.exists():
             return self.read()
-        return self._scan({segment for (segment,) in rows.select(self.segment).distinct().collect()})
+        return self._scan({number for (number,) in rows.select(segment.alias("segment")).distinct().collect()})
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace every segment that ``rows`` fall into, as the given version or else as the next one."""
-        self._commit(self._clustered(rows), version)
+        segment = self._new_segment(rows)
+        self._commit(self._clustered(rows, segment), segment, version)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, whose keys must not be null, in place of any stored rows with the same keys."""
         kept = self.read_around(rows).join(rows, self.keys, "left_anti")
         if fits_broadcast(rows.select(*self.keys)):
             # The kept rows pass from their old files to new ones without a shuffle, still grouped by segment.
-            self._commit(kept.unionByName(self._clustered(rows)))
+            segment = self._new_segment(kept.unionByName(rows))
+            self._commit(kept.unionByName(self._clustered(rows, segment)), segment)
         else:
             self.write(kept.unionByName(rows))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _stored_segment(self) -> Column | None:
+        """The segment in which a row with given keys lies now."""
+        return self.segment
+
+    def _new_segment(self, rows: DataFrame) -> Column | None:
+        """The segment that each of ``rows`` is to be written to."""
+        return self.segment
+
+    def _clustered(self, rows: DataFrame, segment: Column | None) -> DataFrame:
         """Group rows by segment, so that a task writes few files. A large segment is divided between tasks."""
-        return rows if self.segment is None else rows.repartitionByRange(self.segment, *self.keys)
+        if segment is None:
+            return rows
+        return rows.withColumn("segment", segment).repartitionByRange("segment", *self.keys).drop("segment")
 
-    def _commit(self, rows: DataFrame, version: int | None = None) -> None:
+    def _commit(self, rows: DataFrame, segment: Column | None, version: int | None = None) -> None:
         version = self.latest_version() + 1 if version is None else version
-        segment = F.lit(0) if self.segment is None else self.segment
+        segment = F.lit(0) if segment is None else segment
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema), segment.alias("segment"))
         writer = rows.write.options(partitionOverwriteMode="static", **WITH_SUCCESS_MARKER)
         writer.parquet(f"{self.path}/version={version}", mode="overwrite", partitionBy="segment")
@@ -151,3 +160,39 @@ class VersionedTable:
         for version in self._own_versions - still_needed:
             remove_own_folder(self.spark, f"{self.path}/version={version}")
         self._own_versions &= still_needed
+
+
+class RangedTable(VersionedTable):
+    """A versioned table whose segments are ranges of its first key, a bigint, so that an update costs what it changes.
+
+    A segment is named after the lowest key that it may hold, so the folder names are all the boundaries there are. One
+    that outgrows ``segment_rows`` is cut, in the same write, into parts of half as many rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], segment_rows: int = SEGMENT_ROWS
+    ):
+        super().__init__(spark, path, schema, keys)
+        self.segment_rows = segment_rows
+
+    def _starts(self) -> list[int]:
+        starts = sorted(_history(self.spark, self.path)) or [_LOWEST_KEY]
+        if starts[0] != _LOWEST_KEY:
+            raise ValueError(f"The segments of {self.path} are not key ranges. Rebuild the table in a new folder.")
+        return starts
+
+    def _stored_segment(self) -> Column:
+        return range_start(F.col(self.keys[0]), self._starts())
+
+    def _new_segment(self, rows: DataFrame) -> Column:
+        key, starts = F.col(self.keys[0]), self._starts()
+        keys = rows.select(range_start(key, starts).alias("segment"), key)
+        sizes = keys.groupBy("segment").count()
+        overfull = [start for start, _ in sizes.where(F.col("count") > self.segment_rows).collect()]
+        if overfull:
+            counted = keys.where(F.col("segment") == range_start(key, sorted(overfull))).groupBy("segment", key).count()
+            before, part_rows = F.col("count_before"), max(self.segment_rows // 2, 1)
+            starts_part = (before > 0) & (F.pmod(-before, F.lit(part_rows)) < F.col("count"))
+            cuts = running_totals(counted, [key], ["count"], by=["segment"]).where(starts_part).select(key)
+            starts = sorted([*starts, *(cut for (cut,) in cuts.collect())])
+        return range_start(key, starts)

@@ -15,7 +15,7 @@ from shiprisk.sql_fragments import LATE_COUNT, UPDATED_SHIPMENTS
 from shiprisk.stores.batches import BatchTable
 from shiprisk.stores.shipments import ShipmentStore
 from shiprisk.stores.totals import add_to_totals
-from shiprisk.stores.versioned import VersionedTable
+from shiprisk.stores.versioned import SEGMENT_ROWS, VersionedTable
 from shiprisk.streaming.runner import DRAIN, Pacing, run_stream, run_stream_without_repeats, stream_table
 
 # Delay reports are counted in windows of this length, which start this often, counted from midnight UTC.
@@ -43,7 +43,11 @@ def value_at_risk_table(spark: SparkSession, output_dir: str) -> VersionedTable:
 
 
 def stream_value_at_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pacing: Pacing = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pacing: Pacing = DRAIN,
+    segment_rows: int = SEGMENT_ROWS,
 ) -> DataFrame:
     """Keep delay counts, value at risk and holding cost per transport mode current, and return them.
 
@@ -51,7 +55,7 @@ def stream_value_at_risk(
     correction or cancellation takes the old values out of the totals, and a change that was overtaken does nothing.
     """
     output_dir = output_folder(spark, output_dir, "stream_value_at_risk")
-    store = ShipmentStore(spark, f"{output_dir}/shipments", _EXPOSURE_COLUMNS)
+    store = ShipmentStore(spark, f"{output_dir}/shipments", _EXPOSURE_COLUMNS, segment_rows)
     totals = value_at_risk_table(spark, output_dir)
     store.initialise(lambda: read_table(spark, data_dir, "shipments"))
     add_to_totals(totals, exposure_by_mode(store.shipments()), version=0)

@@ -13,7 +13,7 @@ from shiprisk.sources.scratch import output_folder
 from shiprisk.sources.tables import read_freight_tables, read_table
 from shiprisk.sql_fragments import LATE_COUNT, half_up, risk_flag
 from shiprisk.stores.totals import add_to_totals
-from shiprisk.stores.versioned import VersionedTable, id_segment
+from shiprisk.stores.versioned import SEGMENT_ROWS, RangedTable, VersionedTable
 from shiprisk.streaming.runner import DRAIN, Pacing, run_stream, run_stream_without_repeats, stream_table
 
 _TREND = struct(
@@ -55,18 +55,21 @@ def stream_monthly_trend(
     return trend.read().drop("delayed").orderBy("order_date")
 
 
-def supplier_flags_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+def supplier_flags_table(spark: SparkSession, output_dir: str, segment_rows: int = SEGMENT_ROWS) -> VersionedTable:
     """The table that :func:`stream_supplier_flags` keeps. It can be read while the stream runs."""
-    path = f"{output_dir}/supplier_flags"
-    return VersionedTable(spark, path, _SUPPLIER_FLAGS, ["supplier_id"], id_segment("supplier_id"))
+    return RangedTable(spark, f"{output_dir}/supplier_flags", _SUPPLIER_FLAGS, ["supplier_id"], segment_rows)
 
 
 def stream_supplier_flags(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pacing: Pacing = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pacing: Pacing = DRAIN,
+    segment_rows: int = SEGMENT_ROWS,
 ) -> DataFrame:
     """Keep every known supplier's delay rate and risk flag current, and return them. A resent shipment counts once."""
     output_dir = output_folder(spark, output_dir, "stream_supplier_flags")
-    flags = supplier_flags_table(spark, output_dir)
+    flags = supplier_flags_table(spark, output_dir, segment_rows)
 
     def describe(totals: DataFrame) -> DataFrame:
         delayed, total = F.col("delayed"), F.col("total_shipments")

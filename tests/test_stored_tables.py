@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -11,7 +12,8 @@ from shiprisk.plans import ingestion, maintenance, warehouse
 from shiprisk.schemas import SHIPMENTS, struct
 from shiprisk.sources.tables import literal_table, read_table
 from shiprisk.stores.shipments import ShipmentStore
-from shiprisk.stores.versioned import VersionedTable, outdated_folders, read_current
+from shiprisk.stores.versioned import RangedTable, VersionedTable, outdated_folders, read_current
+from shiprisk.streaming import change_feed, rates
 from tests.awkward_data import awkward_tables
 from tests.support import add_file, archive, assert_matches_sql, assert_same_rows, rows, table, write_data_folder
 
@@ -34,6 +36,45 @@ def test_an_upsert_rewrites_only_its_segments(spark, tmp_path):
     assert folders(tmp_path, "version=1/segment=*") == ["version=1/segment=1", "version=1/segment=2"]
 
 
+def segment_sizes(path, version):
+    return [pq.read_table(folder).num_rows for folder in path.glob(f"version={version}/segment=*")]
+
+
+def test_a_segment_that_outgrows_its_bound_is_cut(spark, tmp_path):
+    stored, keys = RangedTable(spark, str(tmp_path), PAIRS, ["key"], segment_rows=10), [-(2**63), 0, 100, 2**63 - 1]
+    stored.write(literal_table(spark, [(key, 0) for key in keys], PAIRS))
+    stored.upsert(literal_table(spark, [(key, 1) for key in range(20)], PAIRS))
+    stored.upsert(literal_table(spark, [(100, 2)], PAIRS))
+    assert [sorted(segment_sizes(tmp_path, version)) for version in range(3)] == [[4], [3, 5, 5, 5, 5], [3]]
+    expected = dict.fromkeys(keys, 0) | dict.fromkeys(range(20), 1) | {100: 2}
+    assert sorted(rows(read_current(spark, str(tmp_path)))) == sorted(expected.items())
+
+
+def test_a_table_with_other_segments_is_not_mistaken_for_ranges(spark, tmp_path):
+    pairs_table(spark, tmp_path).write(literal_table(spark, [(25, 0)], PAIRS))
+    with pytest.raises(ValueError, match="not key ranges"):
+        RangedTable(spark, str(tmp_path), PAIRS, ["key"]).upsert(literal_table(spark, [(25, 1)], PAIRS))
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "name"),
+    [
+        (maintenance.upsert_shipments, "shipment_updates", "shipments"),
+        (change_feed.stream_value_at_risk, "shipment_updates", "shipments"),
+        (rates.stream_supplier_flags, "shipments", "supplier_flags"),
+    ],
+)
+def test_one_change_rewrites_a_bounded_number_of_rows(spark, tmp_path, job, feed, name):
+    export = [{"shipment_id": 6_000_000_000 + 3 * n, "supplier_id": n} for n in range(400)]
+    data_dir = write_data_folder(tmp_path / "in", shipments=export, suppliers=export)
+    job(spark, data_dir, str(tmp_path), segment_rows=100)
+    change = {"update_id": 1, "change_type": "upsert", "changed_at": datetime(2025, 1, 1, tzinfo=timezone.utc)}
+    add_file(data_dir, feed, [{**change, **export[222], "is_delayed": 1}])
+    job(spark, data_dir, str(tmp_path), segment_rows=100)
+    assert segment_sizes(tmp_path / name, 1) == [50]
+    assert read_current(spark, str(tmp_path / name)).count() == 400
+
+
 def test_an_unfinished_write_is_neither_read_nor_kept(spark, tmp_path):
     stored = pairs_table(spark, tmp_path)
     stored.write(literal_table(spark, [(1, 0)], PAIRS))
