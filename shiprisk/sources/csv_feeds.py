@@ -1,17 +1,30 @@
 """Read a CSV delivery of shipments, suppliers or routes, and quarantine what is wrong with it.
 
-A delivery is either plain files named after the table (``shipments.csv``, ``shipments_0001.csv.gz``, ...) or an archive
-of such files: a Parquet table with one row per line. The archive is used if the data folder has one.
+A delivery is either plain files named after the table (``shipments.csv``, ``shipments_0001.csv.gz``, or any CSV files
+in a folder ``shipments``) or an archive of such files: a Parquet table with one row per line. The archive is used if
+the data folder has one, and its fields follow the order of the schema. In plain files, columns are bound by the exact
+names in each file's header. Unknown ones are ignored, and a file that lacks one is quarantined whole.
 """
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shiprisk.operators.joins import lookup_join
 from shiprisk.operators.ordering import running_totals
 from shiprisk.schemas import PRIMARY_KEYS, TABLES
-from shiprisk.sources.csv_parsing import UNEXPECTED_HEADER, good_lines, mark_defects, parse_lines, rejected_lines
+from shiprisk.sources.csv_parsing import (
+    UNEXPECTED_HEADER,
+    good_lines,
+    header_layout,
+    in_schema_order,
+    mark_defects,
+    missing_columns,
+    parse_lines,
+    rejected_lines,
+)
 from shiprisk.sources.filesystem import exists, glob
 from shiprisk.sources.scratch import stage
 from shiprisk.sources.tables import read_table, table_path, write_table
@@ -21,6 +34,8 @@ logger = logging.getLogger(__name__)
 # The table of archived lines for each feed.
 ARCHIVES = {"shipments": "shipment_csv", "suppliers": "supplier_csv", "routes": "route_csv"}
 
+_CSV_SUFFIX = ".{csv,csv.gz,csv.bz2,csv.deflate,csv.lz4,csv.snappy,csv.zst}"
+
 
 def is_archived(spark: SparkSession, data_dir: str, table: str) -> bool:
     """Whether the table's delivery lies in the data folder as an archive of lines."""
@@ -28,8 +43,8 @@ def is_archived(spark: SparkSession, data_dir: str, table: str) -> bool:
 
 
 def file_pattern(data_dir: str, table: str) -> str:
-    """The glob that matches the table's plain CSV files."""
-    return f"{data_dir}/{table}*.csv*"
+    """The glob that matches the table's plain or compressed CSV files, but no leftovers such as ``.csv.bak``."""
+    return f"{data_dir}/{table}*{_CSV_SUFFIX}"
 
 
 def read_feed(spark: SparkSession, data_dir: str, table: str, keep_text: bool = False) -> DataFrame:
@@ -39,8 +54,10 @@ def read_feed(spark: SparkSession, data_dir: str, table: str, keep_text: bool =
     """
     schema = TABLES[table]
     archived = is_archived(spark, data_dir, table)
-    lines = read_table(spark, data_dir, ARCHIVES[table]) if archived else _scan(spark, file_pattern(data_dir, table))
-    parsed = parse_lines(lines, schema)
+    if archived:
+        parsed = parse_lines(read_table(spark, data_dir, ARCHIVES[table]), schema)
+    else:
+        parsed = _parse_by_header(_scan(spark, data_dir, table), schema)
     if not keep_text:
         is_suspect = ~F.col("well_formed") | F.col(PRIMARY_KEYS[table]).isNull()
         parsed = parsed.withColumn("line", F.when(is_suspect, F.col("line")))
@@ -48,19 +65,37 @@ def read_feed(spark: SparkSession, data_dir: str, table: str, keep_text: bool =
     return mark_defects(parsed if archived else _number_lines(parsed), schema)
 
 
-def _scan(spark: SparkSession, pattern: str) -> DataFrame:
-    """The lines of plain files. Large files are split, and ``_sequence`` rises by one per line inside a split."""
-    files = glob(spark, pattern)
+def _scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The lines of the table's plain files. Large files are split, and ``_split`` is the offset of a line's part."""
+    pattern = file_pattern(data_dir, table)
+    in_folders = f"{data_dir}/{{{table},{table}*.csv}}/*{_CSV_SUFFIX}"
+    files = [path for either in (pattern, in_folders) for path in glob(spark, either, files_only=True)]
     if not files:
         raise FileNotFoundError(f"No CSV files match {pattern}")
     return spark.read.text(files).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_sequence"),
         F.col("value").alias("line"),
     )
 
 
+def _with_sequence(lines: DataFrame) -> DataFrame:
+    """Add ``_sequence``, which rises by one per line inside a split."""
+    return lines.withColumn("_sequence", F.monotonically_increasing_id())
+
+
+def _parse_by_header(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Parse each line by the header of its own file, and add that file's ``missing_columns``."""
+    first_splits = _with_sequence(lines.where(F.col("_split") == 0))
+    headers = first_splits.groupBy("file_name").agg(F.min_by("line", "_sequence").alias("header"))
+    layouts = stage(headers.select("file_name", header_layout(F.col("header"), schema).alias("_layout")), "layouts")
+    layout = F.col("_layout")
+    bound = lookup_join(_with_sequence(lines), layouts, "file_name").withColumns(
+        {"_ordered": in_schema_order(F.col("line"), layout, schema), "missing_columns": missing_columns(layout, schema)}
+    )
+    return parse_lines(bound, schema, "_ordered").drop("_layout", "_ordered")
+
+
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Derive ``line_no`` and ``line_id`` from the number of lines in each split, without sorting the lines."""
     split = ["file_name", "_split"]

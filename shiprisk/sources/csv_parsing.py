@@ -1,13 +1,13 @@
 """Strict parsing of CSV lines against a declared schema, in batches and streams alike.
 
-Spark's CSV parser splits the fields, but it is lenient: it accepts unclosed quotes, ``+5``, ``1e3`` and
-surplus decimals. So each line must first match a pattern derived from the schema.
+Spark's CSV parser is too lenient: it accepts unclosed quotes, ``+5``, ``1e3`` and surplus decimals, and takes U+FFFF for
+the end of a line. So a line must match a pattern derived from the schema, and a second pattern splits its fields.
 """
 
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType, StructType
 
@@ -19,11 +19,16 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
 # Quotes and a byte order mark do not make a header a different one.
 _HEADER_DECORATION = '"\ufeff'
 
+# A text is quoted as a whole, or has no comma and only pairs of quotes. Possessive repeats keep matching linear.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_TEXT = f'(?:{_QUOTED}|[^",]++(?:"[^",]*+"[^",]*+)*+|)'
+_NEXT_FIELD = rf"\G({_QUOTED}|[^,]*+),"
+
 
 def _field_pattern(data_type: DataType) -> str:
-    """A field of this type: empty or a value, with or without quotes. Possessive repeats keep matching linear."""
+    """A field of this type: empty or a value, with or without quotes."""
     if isinstance(data_type, StringType):
-        return '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+        return _TEXT
     if isinstance(data_type, DateType):
         value = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     elif isinstance(data_type, DecimalType) and data_type.scale > 0:
@@ -33,33 +38,82 @@ def _field_pattern(data_type: DataType) -> str:
     return f'(?:{value}|"(?:{value})?"|)'
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Parse the column ``line``, adding one typed column per field of ``schema`` and the flag ``well_formed``.
+def _raw_fields(line: Column) -> Column:
+    """The fields of a line as they are written, with their quotes."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    """The text that a field stands for; null if it is empty."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
+def parse_lines(lines: DataFrame, schema: StructType, source: str = "line") -> DataFrame:
+    """Parse the column ``source``, adding one typed column per field of ``schema`` and the flag ``well_formed``.
 
     A line is well formed if its quotes close, it has exactly the schema's fields, and each is empty (null) or fits its
     type: a real ``yyyy-MM-dd`` date, or plain digits within the type's range and scale. Text is kept as it is.
     """
     pattern = r"\A" + ",".join(_field_pattern(field.dataType) for field in schema) + r"\z"
-    as_text = ", ".join(f"{name} string" for name in schema.names)
-    fields = F.col("_fields")
-    in_range = [fields[name].isNull() | F.col(name).isNotNull() for name in schema.names]
+    line, fields = F.col(source), F.col("_fields")
+    texts = {name: f"_{name}_text" for name in schema.names}
+    in_range = [F.col(text).isNull() | F.col(name).isNotNull() for name, text in texts.items()]
     return (
-        lines.withColumn("_fields", F.when(F.col("line").rlike(pattern), F.from_csv("line", as_text, CSV_DIALECT)))
-        .withColumns({field.name: fields[field.name].try_cast(field.dataType) for field in schema})
+        lines.withColumn("_fields", F.when(line.rlike(pattern), _raw_fields(line)))
+        .withColumns({text: _unquoted(fields[place]) for place, text in enumerate(texts.values())})
+        .withColumns({field.name: F.col(texts[field.name]).try_cast(field.dataType) for field in schema})
         .withColumn("well_formed", reduce(and_, in_range, fields.isNotNull()))
-        .drop("_fields")
+        .drop("_fields", *texts.values())
     )
 
 
+def header_layout(header: Column, schema: StructType) -> Column:
+    """What a header says of its file: its ``width``, and the ``places`` (from 1, or 0) of the schema's columns."""
+    names = F.transform(_raw_fields(F.ltrim(header, F.lit("\ufeff"))), _unquoted)
+    places = F.transform(F.lit(schema.names), lambda name: F.array_position(names, name).cast("int"))
+    return F.struct(F.size(names).alias("width"), places.alias("places"))
+
+
+def missing_columns(layout: Column, schema: StructType) -> Column:
+    """The schema's columns that a :func:`header_layout` lacks, joined by commas; null if there are none."""
+    absent = F.concat_ws(",", *(F.when(layout["places"][n] == 0, name) for n, name in enumerate(schema.names)))
+    return F.when(F.array_contains(layout["places"], 0), absent)
+
+
+def in_schema_order(line: Column, layout: Column, schema: StructType) -> Column:
+    """A line of a file with this layout, rewritten with just the schema's fields; null if it does not fit."""
+    width, places, fields = layout["width"], layout["places"], _raw_fields(line)
+    is_in_order = (width == len(schema)) & (places == F.sequence(F.lit(1), F.lit(len(schema))))
+
+    def reordered(found: Column) -> Column:
+        return F.when(F.size(found) == width, F.array_join(F.transform(places, lambda place: found[place - 1]), ","))
+
+    is_usable = ~F.array_contains(places, 0) & line.rlike(rf"\A{_TEXT}(?:,{_TEXT})*+\z")
+    return F.when(is_in_order, line).when(is_usable, F.transform(F.array(fields), reordered)[0])
+
+
 def header_line(schema: StructType) -> str:
     """The header that a file with this schema should start with."""
     return ",".join(schema.names)
 
 
+def is_header(line: Column, schema: StructType) -> Column:
+    """Whether a line names exactly the schema's columns, in their order."""
+    return F.translate(line, _HEADER_DECORATION, "").eqNullSafe(header_line(schema))
+
+
 def mark_defects(parsed: DataFrame, schema: StructType) -> DataFrame:
-    """Drop proper headers and empty lines, and give the rest a ``defect``, which is null for a good line."""
+    """Drop proper headers and empty lines, and give the rest a ``defect``, which is null for a good line.
+
+    Lines that were bound by header name come with ``missing_columns``, and their header is proper if there are none.
+    """
     line, is_first = F.col("line"), F.col("line_no").eqNullSafe(1)
-    is_proper_header = F.translate(line, _HEADER_DECORATION, "").eqNullSafe(header_line(schema))
+    if "missing_columns" in parsed.columns:
+        is_proper_header = F.col("missing_columns").isNull()
+    else:
+        is_proper_header = is_header(line, schema)
+        parsed = parsed.withColumn("missing_columns", F.lit(None).cast("string"))
     return (
         parsed.where(~F.when(is_first, is_proper_header).otherwise(line.eqNullSafe("")))
         .withColumn("defect", F.when(is_first, UNEXPECTED_HEADER).when(~F.col("well_formed"), MALFORMED))
@@ -78,5 +132,6 @@ def good_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """What the quarantine keeps of each defective line: where it stood, its text and its defect."""
-    return lines.where(F.col("defect").isNotNull()).select("line_id", "file_name", "line_no", "line", "defect")
+    """What the quarantine keeps of each defective line: where it stood, its text, and what is wrong with it."""
+    kept = ("line_id", "file_name", "line_no", "line", "defect", "missing_columns")
+    return lines.where(F.col("defect").isNotNull()).select(*kept)

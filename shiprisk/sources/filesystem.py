@@ -22,10 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
+def glob(spark: SparkSession, pattern: str, files_only: bool = False) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     file_system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    found = file_system.globStatus(location) or []
+    return [status.getPath().toString() for status in found if not files_only or status.isFile()]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -67,7 +67,7 @@ def parsed_lines(archive: str, table: str) -> str:
             checks.append(f"({text} IS NULL OR regexp_full_match({text}, '{pattern}') AND {field.name} IS NOT NULL)")
     return f"""
     SELECT line_id, {", ".join(columns)}, {" AND ".join(checks)} AS good
-    FROM (SELECT *, regexp_extract_all(line || ',', '("([^"]|"")*"|[^",]*),') AS pieces,
+    FROM (SELECT *, regexp_extract_all(line || ',', '("([^"]|"")*"|[^",]+("[^",]*"[^",]*)*|),') AS pieces,
               [nullif(if(p[1] = '"', replace(p[2:-3], '""', '"'), left(p, -1)), '') FOR p IN pieces] AS fields
           FROM {archive} WHERE line_no <> 1 AND line <> '')"""
 

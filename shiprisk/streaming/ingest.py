@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shiprisk.schemas import CSV_LINES, SHIPMENTS
 from shiprisk.sources.csv_feeds import ARCHIVES, file_pattern, is_archived
-from shiprisk.sources.csv_parsing import good_lines, header_line, mark_defects, parse_lines, rejected_lines, require_key
+from shiprisk.sources.csv_parsing import good_lines, is_header, mark_defects, parse_lines, rejected_lines, require_key
 from shiprisk.sources.scratch import output_folder
 from shiprisk.sql_fragments import good_rows
 from shiprisk.stores.batches import BatchTable
@@ -20,7 +20,7 @@ def _stream_lines(spark: SparkSession, data_dir: str, pacing: Pacing) -> DataFra
     return files.select(
         F.lit(None).cast("bigint").alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.when(F.col("value") == header_line(SHIPMENTS), 1).alias("line_no"),
+        F.when(is_header(F.col("value"), SHIPMENTS), 1).alias("line_no"),
         F.col("value").alias("line"),
     )
 
@@ -31,7 +31,7 @@ def stream_ingest_shipments(
     """Append newly delivered shipments to ``output_dir/shipments``, and return that table.
 
     A row that is sent again, equal in all its values, is stored once; rows that share only their id all stay. Malformed
-    and keyless lines go to ``output_dir/quarantine``.
+    and keyless lines go to ``output_dir/quarantine``. Unlike the batch readers, it needs the columns in table order.
     """
     output_dir = output_folder(spark, output_dir, "stream_ingest_shipments")
     parsed = parse_lines(_stream_lines(spark, data_dir, pacing), SHIPMENTS)

@@ -15,7 +15,7 @@ from shiprisk.sources.csv_feeds import read_feed
 from shiprisk.sources.csv_parsing import header_line, parse_lines
 from shiprisk.sources.tables import literal_table
 from tests.awkward_data import csv_line
-from tests.support import AS_IF_HUGE, rows, session_settings
+from tests.support import AS_IF_HUGE, archive, rows, session_settings, write_data_folder
 
 SCHEMA = SHIPMENTS[:2].add(SHIPMENTS["product_category"]).add(SHIPMENTS["order_value"]).add(SHIPMENTS["delay_days"])
 
@@ -25,6 +25,10 @@ GOOD_LINES = {
     ',"","",,""': (None,) * 5,
     ",, ,9999999999.99,2147483647": (None, None, " ", Decimal("9999999999.99"), 2**31 - 1),
     ',,"""",,': (None, None, '"', None, None),
+    ',,Port "X" East,,': (None, None, 'Port "X" East', None, None),
+    ',,a""b,,': (None, None, 'a""b', None, None),
+    "2,,A\uffffZ,1,2": (2, None, "A\uffffZ", Decimal("1.00"), 2),
+    "3,,the line after,,": (3, None, "the line after", None, None),
     ",,# back\\slash\\,,": (None, None, "# back\\slash\\", None, None),
     ',,"' + 'long ""text"", ' * 20_000 + '",,': (None, None, 'long "text", ' * 20_000, None, None),
 }
@@ -34,6 +38,7 @@ BAD_LINES = [
     "1,,,,,",
     '1,,"open,,',
     '1,,"closed"early,,',
+    '1,,3/4" hose,,',
     "1;;;;",
     "+1,,,,",
     " 1,,,,",
@@ -90,17 +95,42 @@ def test_lines_of_plain_files_are_numbered_across_splits(spark, tmp_path):
 
 def test_malformed_lines_and_odd_headers_are_quarantined_with_their_file(spark, tmp_path, caplog):
     (tmp_path / "routes_1.csv").write_text(f"{header_line(ROUTES)}\n1,A,B,,,,\n\n2,A,B,far,,,\n")
-    (tmp_path / "routes_2.csv").write_text("id,from,to\n3,B,A,,,,\n")
+    (tmp_path / "routes_2.csv").write_text("route_id,origin_city,dest_city,km,transport_mode,avg_days\n3,B,A,,,\n")
     routes = ingestion.read_routes(spark, str(tmp_path), str(tmp_path / "out"))
-    assert sorted(rows(routes, "route_id")) == [(1,), (3,)]
+    assert rows(routes, "route_id") == [(1,)]
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine/routes")).orderBy("line_id")
-    assert [(name.rsplit("/", 1)[1], *rest) for _, name, *rest in rows(quarantine)] == [
-        ("routes_1.csv", 4, "2,A,B,far,,,", "malformed"),
-        ("routes_2.csv", 1, "id,from,to", "unexpected_header"),
+    assert [(name.rsplit("/", 1)[1], number, line[:9], *rest) for _, name, number, line, *rest in rows(quarantine)] == [
+        ("routes_1.csv", 4, "2,A,B,far", "malformed", None),
+        ("routes_2.csv", 1, "route_id,", "unexpected_header", "distance_km,toll_cost"),
+        ("routes_2.csv", 2, "3,B,A,,,", "malformed", "distance_km,toll_cost"),
     ]
     assert "unexpected header" in caplog.text and "routes_2.csv" in caplog.text
 
 
+def test_archived_files_are_read_by_position_even_under_an_odd_header(spark, tmp_path):
+    header, line = archive("routes", ["3,B,A,,,,"])
+    data_dir = write_data_folder(tmp_path, route_csv=[{**header, "line": "id,from,to"}, line])
+    assert rows(ingestion.read_routes(spark, data_dir, str(tmp_path / "out")), "route_id", "dest_city") == [(3, "A")]
+    assert rows(spark.read.parquet(str(tmp_path / "out/quarantine/routes")), "defect") == [("unexpected_header",)]
+
+
+def test_plain_files_bind_their_columns_by_name_and_leftovers_are_not_read(spark, tmp_path):
+    (tmp_path / "routes").mkdir()
+    files = {
+        "routes.csv": f'{header_line(ROUTES)}\n1,"A, a",B,90,Sea,4,7',
+        "routes.csv.bak": f'{header_line(ROUTES)}\n1,"A, a",B,90,Sea,4,7',
+        "routes_2.csv": "route_id,dest_city,origin_city,toll_cost,transport_mode,avg_days,distance_km\n"
+        '2,B,"A, a",7,Sea,4,90\n9,B,A,7,Sea,4',
+        "routes/part.csv": f'"note",{header_line(ROUTES)},Route_ID\n"x,""y",3,"A, a",B,90,Sea,4,7,z\n"x,9,A,B,,,,,',
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    with session_settings(spark, AS_IF_HUGE):
+        routes = ingestion.read_routes(spark, str(tmp_path), str(tmp_path / "out"))
+        assert sorted(rows(routes)) == [(number, "A, a", "B", 90, "Sea", 4, 7) for number in (1, 2, 3)]
+    assert rows(spark.read.parquet(str(tmp_path / "out/quarantine/routes")), "line_no") == [(3,), (3,)]
+
+
 def exported_files(folder):
     """The header and the records of each file, in order of file name."""
     files = [list(csv.reader(path.read_text().splitlines())) for path in sorted(folder.glob("*.csv"))]

@@ -81,11 +81,13 @@ def test_ingestion_resumes_without_doubling_rows_or_rejects(spark, tmp_path):
 
 def test_plain_csv_files_are_ingested_as_they_land(spark, tmp_path):
     def deliver(name, *ids):
-        lines = [header_line(SHIPMENTS), *(csv_line("shipments", {"shipment_id": number}) for number in ids)]
+        header = header_line(SHIPMENTS) if 1 in ids else ",".join(f'"{column}"' for column in SHIPMENTS.names)
+        lines = [header, *(csv_line("shipments", {"shipment_id": number}) for number in ids)]
         (tmp_path / name).write_text("\n".join(lines))
         return sorted(rows(ingest.stream_ingest_shipments(spark, str(tmp_path), str(tmp_path / "out")), "shipment_id"))
 
     assert deliver("shipments_1.csv", 1, 2, 2) == [(1,), (2,)]
+    (tmp_path / "shipments_1.csv.bak").write_text("a leftover that must not be read")
     assert deliver("shipments_2.csv", 2, 3, None) == [(1,), (2,), (3,)]
     assert rows(spark.read.parquet(str(tmp_path / "out/quarantine")), "defect") == [("null_key",)]
 
