@@ -46,10 +46,10 @@ def _derived_columns() -> dict[str, Column]:
     }
 
 
-def derived_features(enriched: DataFrame, *names: str) -> DataFrame:
+def derived_features(shipments: DataFrame, *names: str) -> DataFrame:
     """Calendar, season, value-density and slack features, or the named ones, once per shipment and with nulls kept."""
     derived = _derived_columns()
-    return enriched.select("shipment_id", *(derived[name].alias(name) for name in names or derived)).distinct()
+    return shipments.select("shipment_id", *(derived[name].alias(name) for name in names or derived)).distinct()
 
 
 def with_features(enriched: DataFrame, codebook: Codebook) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiprisk.ml import encoding, features, scaling, splitting
 from shiprisk.operators import enrichment
+from shiprisk.operators.joins import lookup_join
 from shiprisk.plans.analyst import enrich_shipments
 from shiprisk.sources.scratch import checkpoint
-from shiprisk.sources.tables import read_freight_tables, read_table
+from shiprisk.sources.tables import read_freight_tables, read_table, read_tables
 from shiprisk.sql_fragments import ENRICHED
 
 _DISTINCT_SQL = f"SELECT DISTINCT * FROM ({ENRICHED})"
@@ -34,29 +35,33 @@ def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month, quarter and weekday on which each shipment was ordered."""
-    return features.derived_features(enrich_shipments(spark, data_dir), "month", "quarter", "day_of_week")
+    return features.derived_features(read_table(spark, data_dir, "shipments"), "month", "quarter", "day_of_week")
 
 
 def is_peak_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each shipment was ordered between October and December."""
-    return features.derived_features(enrich_shipments(spark, data_dir), "is_peak_season")
+    return features.derived_features(read_table(spark, data_dir, "shipments"), "is_peak_season")
 
 
 def value_per_kg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's order value per kilogram."""
-    return features.derived_features(enrich_shipments(spark, data_dir), "value_per_kg")
+    return features.derived_features(read_table(spark, data_dir, "shipments"), "value_per_kg")
 
 
 def days_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shipment's schedule slack: its promised days minus its route's usual days."""
-    return features.derived_features(enrich_shipments(spark, data_dir), "days_buffer")
+    """Each shipment's schedule slack: its promised days minus its route's usual days; null on an unknown route."""
+    shipments, routes = read_tables(spark, data_dir, "shipments", "routes")
+    routed = lookup_join(shipments, routes.select("route_id", "avg_days"), "route_id", "left")
+    return features.derived_features(routed, "days_buffer")
 
 
 DERIVED_FEATURES_SQL = f"SELECT shipment_id, {_DERIVED_COLUMNS_SQL} FROM ({_DISTINCT_SQL})"
-CALENDAR_FEATURES_SQL = f"SELECT shipment_id, month, quarter, day_of_week FROM ({DERIVED_FEATURES_SQL})"
-IS_PEAK_SEASON_SQL = f"SELECT shipment_id, is_peak_season FROM ({DERIVED_FEATURES_SQL})"
-VALUE_PER_KG_SQL = f"SELECT shipment_id, value_per_kg FROM ({DERIVED_FEATURES_SQL})"
-DAYS_BUFFER_SQL = f"SELECT shipment_id, days_buffer FROM ({DERIVED_FEATURES_SQL})"
+_OF_EVERY_SHIPMENT_SQL = f"""
+    SELECT DISTINCT shipment_id, {_DERIVED_COLUMNS_SQL} FROM shipments LEFT JOIN routes USING (route_id)"""
+CALENDAR_FEATURES_SQL = f"SELECT shipment_id, month, quarter, day_of_week FROM ({_OF_EVERY_SHIPMENT_SQL})"
+IS_PEAK_SEASON_SQL = f"SELECT shipment_id, is_peak_season FROM ({_OF_EVERY_SHIPMENT_SQL})"
+VALUE_PER_KG_SQL = f"SELECT shipment_id, value_per_kg FROM ({_OF_EVERY_SHIPMENT_SQL})"
+DAYS_BUFFER_SQL = f"SELECT shipment_id, days_buffer FROM ({_OF_EVERY_SHIPMENT_SQL})"
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
