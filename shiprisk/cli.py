@@ -9,12 +9,15 @@ from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shiprisk import plans, streaming
 from shiprisk.ml.settings import ModelSettings
 from shiprisk.session import build_session
+from shiprisk.sources.filesystem import glob
 from shiprisk.sources.scratch import scratch_scope
+from shiprisk.sources.tables import literal_table
 from shiprisk.stores.versioned import SEGMENT_ROWS
 from shiprisk.streaming.runner import Pacing
 
@@ -89,12 +92,23 @@ def _keyword_arguments(options: argparse.Namespace) -> dict:
     return arguments
 
 
+def _saved_rows(spark: SparkSession, folder: str, schema: StructType, wanted: int) -> DataFrame:
+    """The first rows of a saved result, which then need not be computed again. File names follow the result's order."""
+    first_rows = []
+    for path in sorted(glob(spark, f"{folder}/part-*")):
+        if len(first_rows) > wanted:
+            break
+        first_rows += spark.read.schema(schema).parquet(path).limit(wanted + 1).toArrow().to_pylist()
+    return literal_table(spark, (row.values() for row in first_rows), schema)
+
+
 def _run(options: argparse.Namespace) -> None:
     spark = build_session(options.master, dict(options.conf or []))
     with scratch_scope(spark):
         result = options.command(spark, **_keyword_arguments(options))
         if options.save:
             result.write.parquet(options.save)
+            result = _saved_rows(spark, options.save, result.schema, options.show)
         if options.show:
             result.show(options.show, truncate=40)
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shiprisk.functions.cargo import days_buffer, value_per_kg
 from shiprisk.functions.dates import calendar_features, is_peak_season
-from shiprisk.functions.outcomes import is_labelled, or_zero
+from shiprisk.functions.outcomes import or_zero
 from shiprisk.ml.encoding import CODED_FEATURES, Codebook
-from shiprisk.operators.enrichment import enrich_shipments
+from shiprisk.operators.enrichment import enrich_labelled
 from shiprisk.sources.tables import FreightTables
 
 # The model inputs, in the order of the feature vector.
@@ -77,7 +77,7 @@ def labelled_examples(tables: FreightTables, codebook: Codebook, details: Sequen
     Text is replaced by its codes before repeats are removed, which keeps that shuffle narrow.
     """
     unread = {"supplier_id", "route_id", "actual_days", "delay_days", "category", *CODED_FEATURES.values()}
-    coded = codebook.apply(enrich_shipments(tables._replace(shipments=tables.shipments.where(is_labelled()))))
+    coded = codebook.apply(enrich_labelled(tables))
     examples = coded.drop(*unread.difference(details)).distinct().withColumns(_derived_columns())
     return examples.select(*dict.fromkeys(["shipment_id", "is_delayed", *FEATURES, *details]))
 

@@ -4,9 +4,12 @@ They follow dataframe conventions, which differ from the warehouse's on purpose.
 only; null keys are left out; a sum over nothing is 0; descending orders put nulls last; and halves round to even.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiprisk.concurrency import run_concurrently
 from shiprisk.functions.bands import severity
 from shiprisk.functions.dates import month_label, month_start
 from shiprisk.functions.outcomes import or_zero
@@ -15,8 +18,12 @@ from shiprisk.operators.enrichment import enriched_totals
 from shiprisk.operators.joins import lookup_join
 from shiprisk.operators.reshape import as_rows
 from shiprisk.schemas import RISK_FACTORS
+from shiprisk.sources.scratch import stage
 from shiprisk.sources.tables import FreightTables
 
+_COARSE_KEYS = ("transport_mode", "month", *RISK_FACTORS)
+_PROFILE = ["supplier_id", "country", "tier", "reliability_score"]
+
 
 def _label_totals() -> dict[str, Column]:
     return {"shipments": F.count("is_delayed"), "delayed": F.sum("is_delayed")}
@@ -34,17 +41,69 @@ def _percent(rate: Column) -> Column:
     return round_half_even(rate * 100, 1)
 
 
-def load_summary(tables: FreightTables) -> DataFrame:
+def _totals(tables: "Source", *by: str) -> DataFrame:
+    """Label totals and ``total_order_value`` by some of mode, ``month`` and the risk factors."""
+    totals = {**_label_totals(), "total_order_value": F.sum("order_value")}
+    if isinstance(tables, Rollups):
+        sums = (or_zero(F.sum(name)).cast(tables.coarse.schema[name].dataType).alias(name) for name in totals)
+        return tables.coarse.groupBy(*by).agg(*sums)
+    return enriched_totals(tables, by, totals, **({"month": month_start()} if "month" in by else {}))
+
+
+def _totals_by_supplier(tables: "Source") -> DataFrame:
+    """Label totals per supplier and profile.
+
+    Shipments are summed before they meet the supplier table. The second grouping only matters for unchecked feeds, in
+    which a supplier may be listed twice.
+    """
+    if isinstance(tables, Rollups):
+        return tables.by_supplier
+    return (
+        lookup_join(tables.shipments, tables.routes.select("route_id"), "route_id")
+        .groupBy("supplier_id")
+        .agg(*(total.alias(name) for name, total in _label_totals().items()))
+        .join(tables.suppliers.select(*_PROFILE), "supplier_id")
+        .groupBy(*_PROFILE)
+        .agg(*_summed_label_totals())
+    )
+
+
+@dataclass(frozen=True)
+class Rollups:
+    """Two small, stored aggregates that every report here can be made from, so that a job joins the shipments twice.
+
+    Mode, month and factors have few combinations. Suppliers are many and would undo that reduction, so they go apart.
+    """
+
+    tables: FreightTables
+    coarse: DataFrame
+    by_supplier: DataFrame
+
+    @classmethod
+    def of(cls, tables: FreightTables) -> "Rollups":
+        """Compute both aggregates."""
+        coarse, by_supplier = run_concurrently(
+            tables.spark,
+            lambda: stage(_totals(tables, *_COARSE_KEYS), "coarse-totals"),
+            lambda: stage(_totals_by_supplier(tables), "supplier-totals"),
+        )
+        return cls(tables, coarse, by_supplier)
+
+
+Source = FreightTables | Rollups
+
+
+def load_summary(tables: Source) -> DataFrame:
     """One row to confirm a load: the three row counts before the join, the delay rate and order value after it."""
-    row_counts = [table.agg(F.count("*")).scalar().alias(name) for name, table in tables._asdict().items()]
-    totals = enriched_totals(tables, [], {**_label_totals(), "total_order_value": F.sum("order_value")})
-    return totals.select(_delay_rate().alias("delay_rate"), "total_order_value").select(*row_counts, "*")
+    loaded = tables.tables if isinstance(tables, Rollups) else tables
+    row_counts = [table.agg(F.count("*")).scalar().alias(name) for name, table in loaded._asdict().items()]
+    return _totals(tables).select(_delay_rate().alias("delay_rate"), "total_order_value").select(*row_counts, "*")
 
 
-def mode_delay_rates(tables: FreightTables) -> DataFrame:
+def mode_delay_rates(tables: Source) -> DataFrame:
     """Each transport mode's delay rate and severity. The percentage derives from the rate as already rounded."""
     return (
-        enriched_totals(tables, ["transport_mode"], _label_totals())
+        _totals(tables, "transport_mode")
         .where(F.col("transport_mode").isNotNull())
         .select("transport_mode", round_half_even(_delay_rate(), 3).alias("delay_rate"), "shipments")
         .withColumn("delay_rate_pct", _percent(F.col("delay_rate")))
@@ -53,7 +112,7 @@ def mode_delay_rates(tables: FreightTables) -> DataFrame:
     )
 
 
-def mode_severity(tables: FreightTables) -> DataFrame:
+def mode_severity(tables: Source) -> DataFrame:
     """The transport modes as the dashboard draws them: lowest delay rate first, each with its colour band."""
     return (
         mode_delay_rates(tables)
@@ -62,42 +121,26 @@ def mode_severity(tables: FreightTables) -> DataFrame:
     )
 
 
-def factor_lift(tables: FreightTables) -> DataFrame:
+def factor_lift(tables: Source) -> DataFrame:
     """The delay percentage with (flag 1) and without (flag 0) each risk factor, and their difference, from one scan."""
-    totals, per_factor = {}, []
-    for factor in RISK_FACTORS:
-        percentages = {}
-        for side, flag in (("with", 1), ("without", 0)):
-            label = F.when(F.col(factor) == flag, F.col("is_delayed"))
-            delayed, shipments = f"delayed_{side}_{factor}", f"shipments_{side}_{factor}"
-            totals |= {delayed: F.sum(label), shipments: F.count(label)}
-            percentages[f"{side}_pct"] = F.try_divide(delayed, shipments) * 100
-        per_factor.append({"factor": factor, **percentages})
-    lift = enriched_totals(tables, [], totals).select(as_rows(per_factor))
-    return lift.withColumn("delta_pp", F.col("with_pct") - F.col("without_pct"))
-
-
-def _supplier_totals(tables: FreightTables) -> DataFrame:
-    """Label totals per fully described supplier.
 
-    Shipments are summed before they meet the supplier table. The second grouping only matters for unchecked feeds, in
-    which a supplier may be listed twice.
-    """
-    profile = ["supplier_id", "country", "tier", "reliability_score"]
-    return (
-        lookup_join(tables.shipments, tables.routes.select("route_id"), "route_id")
-        .groupBy("supplier_id")
-        .agg(*(total.alias(name) for name, total in _label_totals().items()))
-        .join(tables.suppliers.select(*profile).dropna(), "supplier_id")
-        .groupBy(*profile)
-        .agg(*_summed_label_totals())
-    )
+    def percentage(factor: str, flag: int) -> Column:
+        delayed, shipments = (F.sum(F.when(F.col(factor) == flag, F.col(name))) for name in ("delayed", "shipments"))
+        return (F.try_divide(delayed, shipments) * 100).alias(f"{factor}_{flag}")
+
+    wide = _totals(tables, *RISK_FACTORS).agg(*(percentage(factor, flag) for factor in RISK_FACTORS for flag in (0, 1)))
+    per_factor = ({"factor": f, "with_pct": F.col(f"{f}_1"), "without_pct": F.col(f"{f}_0")} for f in RISK_FACTORS)
+    return wide.select(as_rows(per_factor)).withColumn("delta_pp", F.col("with_pct") - F.col("without_pct"))
+
 
+def _described_suppliers(tables: Source) -> DataFrame:
+    return _totals_by_supplier(tables).dropna(subset=_PROFILE)
 
-def supplier_risk(tables: FreightTables) -> DataFrame:
+
+def supplier_risk(tables: Source) -> DataFrame:
     """The delay rate of every supplier that has a country, a tier and a rating, in :func:`supplier_risk_order`."""
     return (
-        _supplier_totals(tables)
+        _described_suppliers(tables)
         .withColumn("delay_rate_pct", _percent(_delay_rate()))
         .withColumnRenamed("shipments", "total")
         .orderBy(*supplier_risk_order())
@@ -109,10 +152,10 @@ def supplier_risk_order() -> list[Column]:
     return [F.desc_nulls_last("delay_rate_pct"), F.asc("supplier_id")]
 
 
-def top_delayed_suppliers(tables: FreightTables, k: int = 5) -> DataFrame:
+def top_delayed_suppliers(tables: Source, k: int = 5) -> DataFrame:
     """The ``k`` suppliers with the highest unrounded delay rate, which is shown as a percentage."""
     return (
-        _supplier_totals(tables)
+        _described_suppliers(tables)
         .orderBy(_delay_rate().desc_nulls_last(), "supplier_id")
         .limit(k)
         .select(
@@ -126,12 +169,12 @@ def top_delayed_suppliers(tables: FreightTables, k: int = 5) -> DataFrame:
     )
 
 
-def monthly_label_totals(tables: FreightTables) -> DataFrame:
+def monthly_label_totals(tables: Source) -> DataFrame:
     """Per month, given as ``yyyy-MM`` in ``order_date``: ``shipments`` counts the labels and ``delayed`` sums them.
 
     Both add up across batches. Undated shipments are left out.
     """
-    totals = enriched_totals(tables, ["month"], _label_totals(), month=month_start()).where(F.col("month").isNotNull())
+    totals = _totals(tables, "month").where(F.col("month").isNotNull())
     return totals.select(month_label("month").alias("order_date"), "shipments", "delayed")
 
 
@@ -140,17 +183,13 @@ def with_delay_rates(totals: DataFrame) -> DataFrame:
     return totals.withColumns({"delay_rate": _delay_rate(), "delay_rate_pct": _percent(_delay_rate())})
 
 
-def monthly_trend(tables: FreightTables) -> DataFrame:
+def monthly_trend(tables: Source) -> DataFrame:
     """The delay rate of each month that has shipments, earliest first."""
     return with_delay_rates(monthly_label_totals(tables)).drop("delayed").orderBy("order_date")
 
 
-def delay_rate_overview(tables: FreightTables) -> DataFrame:
-    """The delay rate overall and by mode, month, supplier and risk factor, as one long table.
-
-    One scan rolls the shipments up to the few combinations of mode, month and factors, which then feed their sections.
-    Suppliers are many and would undo that reduction, so they get a narrow scan of their own.
-    """
+def delay_rate_overview(tables: Source) -> DataFrame:
+    """The delay rate overall and by mode, month, supplier and risk factor, as one long table."""
     sections = [
         {"section": "overall", "item": "all"},
         {"section": "mode", "item": F.col("transport_mode")},
@@ -159,15 +198,15 @@ def delay_rate_overview(tables: FreightTables) -> DataFrame:
         *({"section": "without_factor", "item": F.when(F.col(factor) == 0, factor)} for factor in RISK_FACTORS),
     ]
     coarse = (
-        enriched_totals(tables, ["transport_mode", "month", *RISK_FACTORS], _label_totals(), month=month_start())
+        _totals(tables, *_COARSE_KEYS)
         .select(as_rows(sections), "shipments", "delayed")
         .where(F.col("item").isNotNull())
         .groupBy("section", "item")
         .agg(*_summed_label_totals())
     )
     by_supplier = (
-        enriched_totals(tables, ["supplier_id"], _label_totals())
-        .withColumns({"section": F.lit("supplier"), "item": F.col("supplier_id").cast("string")})
-        .select(*coarse.columns)
+        _totals_by_supplier(tables)
+        .groupBy(F.lit("supplier").alias("section"), F.col("supplier_id").cast("string").alias("item"))
+        .agg(*_summed_label_totals())
     )
     return coarse.union(by_supplier).select("section", "item", "shipments", _delay_rate().alias("delay_rate"))

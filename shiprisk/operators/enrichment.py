@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiprisk.functions.outcomes import is_labelled
 from shiprisk.operators.joins import lookup_join, sum_over_lookup
 from shiprisk.schemas import RISK_FACTORS
 from shiprisk.sources.tables import FreightTables
@@ -29,6 +30,11 @@ def enrich_shipments(tables: FreightTables) -> DataFrame:
     ).select(*shipments.columns, *SUPPLIER_ATTRIBUTES, *ROUTE_ATTRIBUTES)
 
 
+def enrich_labelled(tables: FreightTables) -> DataFrame:
+    """:func:`enrich_shipments` of those with a known outcome. A filter after a salted join would not reach the scan."""
+    return enrich_shipments(tables._replace(shipments=tables.shipments.where(is_labelled())))
+
+
 def enriched_totals(
     tables: FreightTables, by: Sequence[str], totals: Mapping[str, Column], **derived: Column
 ) -> DataFrame:

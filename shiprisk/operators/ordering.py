@@ -9,19 +9,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shiprisk.functions.search import count_up_to
+from shiprisk.session import shuffle_partitions
 from shiprisk.sources.scratch import checkpoint
 
 SLICE = "_slice"
+_SAMPLED_PER_SLICE = 100
 
 SortKeys = Sequence[Column | str]
 
 
-def range_slices(rows: DataFrame, order: SortKeys) -> DataFrame:
-    """Add a slice number that rises with ``order``. The slices are about equally large, however the values cluster.
+def slice_number(rows: DataFrame, order: SortKeys) -> Column:
+    """An expression that rises with ``order`` and cuts ``rows`` into about equal slices, however the values cluster.
 
-    Their bounds are sampled anew whenever the plan runs, so checkpoint the result before using it twice.
+    The bounds are sampled once, here. A row's slice then follows from its own values, so that no shuffle is needed to
+    assign it, and a recomputed task assigns the same.
     """
-    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    key = F.struct(*(F.col(part) if isinstance(part, str) else part for part in order))
+    slices = shuffle_partitions(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_PER_SLICE * slices / max(rows.count(), 1))
+    keys = rows.select(key.alias("key")).sample(fraction, seed=0)
+    sample = keys.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    spacing = F.ceil(F.size("keys") / slices)
+    (bounds,) = sample.select(F.to_json(F.filter("keys", lambda _, place: place % spacing == 0))).first()
+    return count_up_to(key, F.from_json(F.lit(bounds), sample.schema["keys"].dataType), slices)
+
+
+def range_slices(rows: DataFrame, order: SortKeys) -> DataFrame:
+    """Add the :func:`slice_number`. The rows are read twice for that, so pass them checkpointed if they are costly."""
+    return rows.withColumn(SLICE, slice_number(rows, order))
 
 
 def sum_before(column: str, window: WindowSpec) -> Column:
@@ -36,7 +52,7 @@ def running_totals(rows: DataFrame, order: SortKeys, measures: Sequence[str], by
     and ``m_next``, its value in the next row. The ones that go unused are pruned from the plan. The order must leave no
     ties, and neither measures nor ``by`` columns may be null.
     """
-    sliced = checkpoint(range_slices(rows, [*by, *order]))
+    sliced = range_slices(checkpoint(rows), [*by, *order])
     slice_keys = [*by, SLICE]
     sort_key = order[0] if len(order) == 1 else F.struct(*order)
     group = Window.partitionBy(*by)

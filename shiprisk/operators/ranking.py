@@ -13,7 +13,7 @@ from shiprisk.functions.dates import month_label, month_start
 from shiprisk.functions.outcomes import is_late, is_predicted_late, late_count
 from shiprisk.operators.forecasts import evaluable, outcome_counts
 from shiprisk.operators.joins import lookup_join
-from shiprisk.operators.ordering import SLICE, range_slices, running_totals, sum_before
+from shiprisk.operators.ordering import SLICE, running_totals, slice_number, sum_before
 from shiprisk.sources.scratch import stage
 
 
@@ -47,7 +47,9 @@ def area_under_roc(forecasts: DataFrame, by: Sequence[str] = ("model",)) -> Data
     Returns the ``by`` columns, ``delayed``, ``on_time`` and ``auc``, which is null unless both outcomes occur.
     """
     tied_rows = evaluable(forecasts).groupBy(*by, "score").agg(*outcome_counts())
-    sliced = range_slices(tied_rows, [*by, "score"]).withColumn("half_wins", _pairs("delayed", "on_time"))
+    sliced = tied_rows.withColumns(
+        {SLICE: slice_number(forecasts, [*by, "score"]), "half_wins": _pairs("delayed", "on_time")}
+    )
     merged = _merge_runs(_merge_runs(sliced, [*by, SLICE], "score"), by, SLICE)
     return merged.select(*by, "delayed", "on_time", _share_of_pairs(F.col("half_wins")).alias("auc"))
 

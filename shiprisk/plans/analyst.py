@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiprisk.concurrency import map_concurrently, run_concurrently
 from shiprisk.operators import analyst_reports, enrichment
+from shiprisk.operators.analyst_reports import Rollups, Source
 from shiprisk.sources.csv_exports import MONTHLY_TREND, SUPPLIER_RISK, export_sorted_csv
 from shiprisk.sources.csv_feeds import load_feed
 from shiprisk.sources.scratch import checkpoint, output_folder
@@ -117,32 +118,33 @@ def write_monthly_trend(spark: SparkSession, data_dir: str, output_dir: str | No
     return _export_monthly_trend(read_freight_tables(spark, data_dir), output_dir)
 
 
-def _export_supplier_risk(tables: FreightTables, output_dir: str, single_file: bool) -> DataFrame:
+def _export_supplier_risk(tables: Source, output_dir: str, single_file: bool) -> DataFrame:
     report = checkpoint(analyst_reports.supplier_risk(tables))
     export_sorted_csv(report, analyst_reports.supplier_risk_order(), output_dir, SUPPLIER_RISK, single_file)
     return report
 
 
-def _export_monthly_trend(tables: FreightTables, output_dir: str) -> DataFrame:
+def _export_monthly_trend(tables: Source, output_dir: str) -> DataFrame:
     report = checkpoint(analyst_reports.monthly_trend(tables))
     export_sorted_csv(report, ["order_date"], output_dir, MONTHLY_TREND)
     return report
 
 
-def publish_descriptive_reports(tables: FreightTables, output_dir: str, single_file: bool) -> dict[str, DataFrame]:
+def publish_descriptive_reports(rollups: Rollups, output_dir: str, single_file: bool) -> dict[str, DataFrame]:
     """Export the supplier risk and monthly trend files; store the rest in ``output_dir/reports`` and return it."""
+    spark = rollups.tables.spark
     reports = {
-        "load_summary": analyst_reports.load_summary(tables),
-        "mode_delay_rates": analyst_reports.mode_delay_rates(tables),
-        "factor_lift": analyst_reports.factor_lift(tables),
-        "top_delayed_suppliers": analyst_reports.top_delayed_suppliers(tables),
-        "delay_rate_overview": analyst_reports.delay_rate_overview(tables),
+        "load_summary": analyst_reports.load_summary(rollups),
+        "mode_delay_rates": analyst_reports.mode_delay_rates(rollups),
+        "factor_lift": analyst_reports.factor_lift(rollups),
+        "top_delayed_suppliers": analyst_reports.top_delayed_suppliers(rollups),
+        "delay_rate_overview": analyst_reports.delay_rate_overview(rollups),
     }
     stored, *_ = run_concurrently(
-        tables.spark,
-        lambda: write_tables(tables.spark, reports, f"{output_dir}/reports"),
-        lambda: _export_supplier_risk(tables, output_dir, single_file),
-        lambda: _export_monthly_trend(tables, output_dir),
+        spark,
+        lambda: write_tables(spark, reports, f"{output_dir}/reports"),
+        lambda: _export_supplier_risk(rollups, output_dir, single_file),
+        lambda: _export_monthly_trend(rollups, output_dir),
     )
     return stored
 
@@ -158,7 +160,8 @@ def csv_report_job(
     """
     output_dir = output_folder(spark, output_dir, "csv_report_job")
     feeds = map_concurrently(spark, lambda table: load_feed(spark, data_dir, table, output_dir), FreightTables._fields)
-    return publish_descriptive_reports(FreightTables(**feeds), output_dir, single_file)["delay_rate_overview"]
+    rollups = Rollups.of(FreightTables(**feeds))
+    return publish_descriptive_reports(rollups, output_dir, single_file)["delay_rate_overview"]
 
 
 DELIVERY_OVERVIEW_SQL = f"""

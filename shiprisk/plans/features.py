@@ -98,14 +98,18 @@ def _features_sql(enriched: str, extra_columns: str = "") -> str:
 FEATURE_MATRIX_SQL = _features_sql(f"{_DISTINCT_SQL} WHERE is_delayed IN (0, 1)", ", is_delayed")
 
 
+def _shipment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splitting.shipment_labels(enrichment.enrich_labelled(read_freight_tables(spark, data_dir)))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 80/20 split that keeps the class ratio, with five stratified folds of the training rows."""
-    return splitting.stratified_split(checkpoint(splitting.shipment_labels(enrich_shipments(spark, data_dir))))
+    return splitting.stratified_split(checkpoint(_shipment_labels(spark, data_dir)))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that make late and on-time training rows count equally in total."""
-    return splitting.class_weights(splitting.shipment_labels(enrich_shipments(spark, data_dir)))
+    return splitting.class_weights(_shipment_labels(spark, data_dir))
 
 
 CLASS_WEIGHTS_SQL = f"""

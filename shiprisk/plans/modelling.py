@@ -18,6 +18,7 @@ from shiprisk.ml.settings import (
 )
 from shiprisk.ml.splitting import TEST, TRAIN
 from shiprisk.operators import decisions, risk
+from shiprisk.operators.analyst_reports import Rollups, Source
 from shiprisk.operators.loading import first_row_per_key
 from shiprisk.plans.analyst import publish_descriptive_reports
 from shiprisk.schemas import PRIMARY_KEYS, SHIPMENT_DETAILS
@@ -106,13 +107,13 @@ def dashboard_datasets(
     return reduce(DataFrame.union, panels.values())
 
 
-def _publish_dashboard(tables: FreightTables, comparison: Comparison, output_dir: str) -> dict[str, DataFrame]:
+def _publish_dashboard(tables: Source, comparison: Comparison, output_dir: str) -> dict[str, DataFrame]:
     panels = reporting.dashboard_panels(tables, comparison)
-    return write_tables(tables.spark, panels, f"{output_dir}/dashboard")
+    return write_tables(comparison.metrics.sparkSession, panels, f"{output_dir}/dashboard")
 
 
-def _publish_model_reports(tables: FreightTables, comparison: Comparison, output_dir: str) -> None:
-    spark, best = tables.spark, comparison.best
+def _publish_model_reports(tables: Source, comparison: Comparison, output_dir: str) -> None:
+    spark, best = comparison.metrics.sparkSession, comparison.best
     reports = {
         "model_comparison": comparison.metrics,
         "classification_report": decisions.classification_report(comparison.forecasts),
@@ -150,17 +151,17 @@ def delay_prediction_job(
     """
     output_dir = output_folder(spark, output_dir, "delay_prediction_job")
     tables = _read_delivery(spark, data_dir, output_dir)
-    experiment = Experiment(tables, settings)
+    experiment, rollups = Experiment(tables, settings), Rollups.of(tables)
     comparison, _ = run_concurrently(
         spark,
         lambda: experiment.compare(cross_validate=True),
-        lambda: publish_descriptive_reports(tables, output_dir, single_file),
+        lambda: publish_descriptive_reports(rollups, output_dir, single_file),
     )
     scores = risk.shipment_risk_scores(comparison.best.forecasts)
     run_concurrently(
         spark,
-        lambda: _publish_model_reports(tables, comparison, output_dir),
-        lambda: _publish_dashboard(tables, comparison, output_dir),
+        lambda: _publish_model_reports(rollups, comparison, output_dir),
+        lambda: _publish_dashboard(rollups, comparison, output_dir),
         lambda: export_csv(scores, output_dir, RISK_SCORES),
     )
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiprisk.operators import effects
 from shiprisk.operators import suppliers as reviews
-from shiprisk.plans.analyst import enrich_shipments
-from shiprisk.sources.tables import read_table, read_tables
+from shiprisk.operators.enrichment import enrich_labelled
+from shiprisk.sources.tables import read_freight_tables, read_table, read_tables
 from shiprisk.sql_fragments import LATE_COUNT, PER_FACTOR, risk_flag
 
 
@@ -107,4 +107,4 @@ TIER_RELIABILITY_SHARE_SQL = f"""
 
 def adjusted_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's delay rate with the influence of its routes removed, and the reverse, for a fair ranking."""
-    return effects.adjusted_delay_rates(enrich_shipments(spark, data_dir))
+    return effects.adjusted_delay_rates(enrich_labelled(read_freight_tables(spark, data_dir)))

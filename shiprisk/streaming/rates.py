@@ -50,7 +50,7 @@ def stream_monthly_trend(
         increments = monthly_label_totals(read_freight_tables(spark, data_dir, shipments))
         add_to_totals(trend, increments, batch_id, with_delay_rates)
 
-    needed = ("supplier_id", "route_id", "order_date", "is_delayed")
+    needed = ("supplier_id", "route_id", "order_date", "order_value", "is_delayed")
     run_stream(stream_table(spark, data_dir, "shipments", pacing).select(*needed), update, output_dir, pacing)
     return trend.read().drop("delayed").orderBy("order_date")
 

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from shiprisk.operators import analyst_reports
+from shiprisk.operators.enrichment import enrich_labelled
 from shiprisk.plans import analyst, causes, evaluation, features, ingestion, network, suppliers, warehouse
-from tests.support import AS_IF_HUGE, session_settings
+from shiprisk.sources.tables import read_freight_tables
+from tests.support import AS_IF_HUGE, rows, session_settings
 
 SINGLE_SCAN_QUERIES = [
     warehouse.delay_summary,
@@ -79,3 +82,27 @@ def test_filters_reach_the_scan(plan_of):
 
 def test_the_top_suppliers_of_a_category_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(suppliers.worst_suppliers_per_category))
+
+
+def test_labels_are_filtered_in_the_scan_even_below_salted_joins(spark, plan_of):
+    with session_settings(spark, AS_IF_HUGE):
+        plan = plan_of(lambda spark, data_dir: enrich_labelled(read_freight_tables(spark, data_dir)))
+    assert "_salt" in plan
+    assert re.search(r"PushedFilters: .*In\(is_delayed, \[0,1\]\)", plan)
+
+
+def test_scores_are_sliced_without_a_shuffle_of_their_own(plan_of):
+    shuffles = re.findall(r"\) Exchange\nInput .*", plan_of(evaluation.roc_auc))
+    assert sum("score#" in columns for columns in shuffles) == 2
+    assert "rangepartitioning" not in plan_of(evaluation.roc_auc) + plan_of(evaluation.roc_curve)
+
+
+def test_a_jobs_reports_come_from_two_aggregates_and_equal_the_single_ones(spark, awkward_data):
+    tables = read_freight_tables(spark, awkward_data)
+    rollups = analyst_reports.Rollups.of(tables)
+    for name in ("mode_delay_rates", "factor_lift", "top_delayed_suppliers", "supplier_risk", "monthly_trend"):
+        report = getattr(analyst_reports, name)
+        assert all("-totals-" in path for path in report(rollups).inputFiles())
+        assert rows(report(rollups)) == rows(report(tables))
+    from_rollups, direct = analyst_reports.load_summary(rollups), analyst_reports.load_summary(tables)
+    assert (from_rollups.dtypes, rows(from_rollups)) == (direct.dtypes, rows(direct))
