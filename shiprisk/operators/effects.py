@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shiprisk.functions.outcomes import is_labelled, late_count, or_zero
 from shiprisk.operators.joins import lookup_join
-from shiprisk.sources.scratch import stage
+from shiprisk.sources.scratch import release, stage
 
 logger = logging.getLogger(__name__)
 
@@ -74,7 +74,7 @@ def _net_of_suppliers(cells: DataFrame, amount: Column) -> DataFrame:
 
 def _solve_route_effects(cells: DataFrame, penalty: float, tolerance: float, max_iterations: int) -> DataFrame:
     """One row per route: ``route_id`` and its ``effect`` at the optimum."""
-    state = stage(
+    state = stored = stage(
         _net_of_suppliers(cells, F.col("excess"))
         .groupBy("route_id")
         .agg(
@@ -95,6 +95,8 @@ def _solve_route_effects(cells: DataFrame, penalty: float, tolerance: float, max
             .agg((F.sum("net") + penalty * F.first("probe")).alias("probe_image"))
         )
         state = stage(images.join(state, "route_id"), "route-effects")
+        release(stored)
+        stored = state
         norm, curvature, largest_residual = state.agg(
             F.sum(F.col("residual") * probe), F.sum(F.col("probe_image") * probe), or_zero(F.max(F.abs("residual")))
         ).first()

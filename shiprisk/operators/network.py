@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shiprisk.functions.outcomes import is_labelled, late_count
 from shiprisk.operators.joins import lookup_join
 from shiprisk.operators.suppliers import MIN_SHIPMENTS
-from shiprisk.sources.scratch import stage
+from shiprisk.sources.scratch import release, stage
 
 # A lane is an ordered pair of cities, which any number of routes may serve.
 LANE = ("origin_city", "dest_city")
@@ -77,11 +77,13 @@ def fastest_connections(shipments: DataFrame, routes: DataFrame, doubling_limit:
         known, extensible = chains.agg(F.count("*"), F.count_if(is_longest)).first()
         if not extensible:
             break
+        earlier = {chains, steps}
         if known <= doubling_limit:
             steps, stride = chains, reach
         candidates = chains.union(_extend(chains.where(is_longest), steps))
         best = candidates.groupBy(*LANE).agg(F.min(F.struct("total_days", "legs")).alias("best"))
         chains = stage(best.select(*LANE, "best.*"), "chains")
+        release(*earlier - {steps})
         reach += stride
     return chains.join(direct, list(LANE), "left")
 

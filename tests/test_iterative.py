@@ -8,8 +8,10 @@ import pytest
 
 from shiprisk.operators import effects, network
 from shiprisk.plans import suppliers
+from shiprisk.sources.filesystem import glob
+from shiprisk.sources.scratch import scratch_root
 from shiprisk.sql_fragments import ENRICHED
-from tests.support import rows, run_sql, table
+from tests.support import assert_matches_sql, rows, run_sql, table
 
 
 def all_pairs_by_relaxation(legs):
@@ -78,6 +80,24 @@ def test_adjusted_rates_converge_quickly_when_effects_are_confounded(spark, conf
     assert adjusted(rates) == pytest.approx(ridge_rates(confounded), abs=1e-5)
 
 
+def test_iterations_leave_only_their_last_results_in_scratch_space(spark, confounded):
+    def staged(purpose):
+        return len(glob(spark, f"{scratch_root(spark)}/{purpose}-*"))
+
+    before = staged("route-effects"), staged("chains")
+    effects.adjusted_delay_rates(as_shipments(spark, confounded))
+    routes = [{"route_id": n, "origin_city": a, "dest_city": b, "avg_days": d} for n, (a, b, d) in enumerate(LONG_RING)]
+    network.fastest_connections(table(spark, "shipments", []), table(spark, "routes", routes))
+    assert (staged("route-effects") - before[0], staged("chains") - before[1]) == (1, 2)
+
+
+def test_raw_counts_and_rates_stand_beside_the_adjusted_ones(spark, awkward_data):
+    raw = f"""SELECT kind, id, count(*) AS shipments, avg(is_delayed) AS delay_rate
+        FROM (SELECT DISTINCT * FROM ({ENRICHED}) WHERE is_delayed IN (0, 1)),
+            LATERAL (VALUES ('supplier', supplier_id), ('route', route_id)) sides(kind, id) GROUP BY ALL"""
+    assert_matches_sql(suppliers.adjusted_delay_rates(spark, awkward_data).drop("adjusted_rate"), awkward_data, raw)
+
+
 def test_unconverged_rates_are_never_returned(spark, confounded):
     with pytest.raises(RuntimeError, match="did not converge"):
         effects.adjusted_delay_rates(as_shipments(spark, confounded), max_iterations=1)
