@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from shiprisk import plans, streaming
 from shiprisk.ml.settings import ModelSettings
+from shiprisk.rules import BusinessRules
 from shiprisk.session import build_session
 from shiprisk.sources.filesystem import glob
 from shiprisk.sources.scratch import scratch_scope
@@ -70,10 +71,16 @@ def _add_options(parser: argparse.ArgumentParser, accepted: set[str]) -> None:
         parser.add_argument("--files-per-batch", type=int, default=Pacing.files_per_batch, help="micro-batch size")
         parser.add_argument("--interval", help="keep running and look for new files this often, such as '5 minutes'")
     if "settings" in accepted:
-        group = parser.add_argument_group("model settings")
-        for field in dataclasses.fields(ModelSettings):
-            option = f"--{field.name.replace('_', '-')}"
-            group.add_argument(option, metavar="N", type=field.type, default=field.default, help="default %(default)s")
+        _add_fields(parser, "model settings", ModelSettings)
+    if "rules" in accepted:
+        _add_fields(parser, "business rules", BusinessRules)
+
+
+def _add_fields(parser: argparse.ArgumentParser, title: str, settings: type) -> None:
+    group = parser.add_argument_group(title)
+    for field in dataclasses.fields(settings):
+        option = f"--{field.name.replace('_', '-')}"
+        group.add_argument(option, metavar="N", type=field.type, default=field.default, help="default %(default)s")
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -86,7 +93,7 @@ def _setting(text: str) -> tuple[str, str]:
 def _keyword_arguments(options: argparse.Namespace) -> dict:
     accepted = inspect.signature(options.command).parameters
     arguments = {name: value for name, value in vars(options).items() if name in accepted}
-    for name, group in {"settings": ModelSettings, "pacing": Pacing}.items():
+    for name, group in {"settings": ModelSettings, "pacing": Pacing, "rules": BusinessRules}.items():
         if name in accepted:
             arguments[name] = group(**{field.name: getattr(options, field.name) for field in dataclasses.fields(group)})
     return arguments

@@ -14,6 +14,7 @@ from shiprisk.ml.settings import DEFAULT_SETTINGS, RANDOM_FOREST, ModelSettings
 from shiprisk.ml.training import TrainingSet, fit_random_forest, prepare_examples
 from shiprisk.operators.joins import lookup_join
 from shiprisk.operators.network import LANE
+from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.session import shuffle_partitions
 from shiprisk.sources.filesystem import exists
 from shiprisk.sources.tables import WITH_SUCCESS_MARKER, FreightTables
@@ -54,10 +55,10 @@ class Predictor:
         """Whether a complete predictor lies at ``path``."""
         return exists(spark, f"{path}/codes/_SUCCESS")
 
-    def score(self, enriched: DataFrame) -> DataFrame:
+    def score(self, enriched: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
         """Add ``delay_probability``, ``predicted_delay`` and ``risk_level``. A row's score depends on no other row."""
         scored = self.model.predict(with_features(enriched, self.codebook))
-        level = risk_level(F.col("delay_probability")).alias("risk_level")
+        level = risk_level(F.col("delay_probability"), rules.risk_edges).alias("risk_level")
         return scored.select(*enriched.columns, "delay_probability", "predicted_delay", level)
 
 

@@ -17,6 +17,7 @@ from shiprisk.functions.rounding import round_half_even
 from shiprisk.operators.enrichment import enriched_totals
 from shiprisk.operators.joins import lookup_join
 from shiprisk.operators.reshape import as_rows
+from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.schemas import RISK_FACTORS
 from shiprisk.sources.scratch import stage
 from shiprisk.sources.tables import FreightTables
@@ -100,22 +101,22 @@ def load_summary(tables: Source) -> DataFrame:
     return _totals(tables).select(_delay_rate().alias("delay_rate"), "total_order_value").select(*row_counts, "*")
 
 
-def mode_delay_rates(tables: Source) -> DataFrame:
+def mode_delay_rates(tables: Source, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Each transport mode's delay rate and severity. The percentage derives from the rate as already rounded."""
     return (
         _totals(tables, "transport_mode")
         .where(F.col("transport_mode").isNotNull())
         .select("transport_mode", round_half_even(_delay_rate(), 3).alias("delay_rate"), "shipments")
         .withColumn("delay_rate_pct", _percent(F.col("delay_rate")))
-        .withColumn("severity", severity(F.col("delay_rate_pct")))
+        .withColumn("severity", severity(F.col("delay_rate_pct"), *rules.flag_limits))
         .orderBy("transport_mode")
     )
 
 
-def mode_severity(tables: Source) -> DataFrame:
+def mode_severity(tables: Source, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """The transport modes as the dashboard draws them: lowest delay rate first, each with its colour band."""
     return (
-        mode_delay_rates(tables)
+        mode_delay_rates(tables, rules)
         .select("transport_mode", "delay_rate_pct", "severity")
         .orderBy(F.asc_nulls_last("delay_rate_pct"), "transport_mode")
     )

@@ -12,6 +12,7 @@ from shiprisk.functions.dates import month_label, month_number, month_start
 from shiprisk.functions.outcomes import COST_PER_DAY, holding_cost, is_labelled, is_late, late_count, late_sum, or_zero
 from shiprisk.operators.joins import lookup_join
 from shiprisk.operators.ordering import running_totals
+from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.schemas import MONEY_TOTAL, RISK_FACTORS
 from shiprisk.sources.scratch import checkpoint, stage
 
@@ -22,7 +23,7 @@ LOW_RELIABILITY = 0.65
 MIN_SHIPMENTS = 20
 
 
-def supplier_scorecard(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
+def supplier_scorecard(shipments: DataFrame, suppliers: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """One review line per supplier, also for those without shipments.
 
     The value at risk, the exact median delay and the most common risk factor describe the late shipments only. The
@@ -45,19 +46,20 @@ def supplier_scorecard(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
         or_zero("total_shipments").alias("total_shipments"),
         or_zero("delayed").alias("delayed"),
         rate_pct.alias("delay_rate_pct"),
-        supplier_risk_flag(rate_pct).alias("risk_flag"),
+        supplier_risk_flag(rate_pct, *rules.flag_limits).alias("risk_flag"),
         F.col("value_at_risk").cast(MONEY_TOTAL),
         "median_delay_days",
         F.coalesce(*(F.when(F.col(factor) == most_cases, factor) for factor in RISK_FACTORS)).alias("top_factor"),
     )
 
 
-def supplier_monthly_watch(shipments: DataFrame) -> DataFrame:
+def supplier_monthly_watch(shipments: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Each supplier's delay rate pooled over three calendar months, and whether its flag has just got worse."""
     history = Window.partitionBy("supplier_id").orderBy("month_number")
     three_months = history.rangeBetween(-2, Window.currentRow)
     pooled = 100 * F.sum("delayed").over(three_months) / F.sum("total_shipments").over(three_months)
     rate_pct = F.col("pooled_3m_rate_pct")
+    band = rate_band(rate_pct, *rules.flag_limits)
     return (
         shipments.where(F.col("supplier_id").isNotNull() & F.col("order_date").isNotNull())
         .groupBy("supplier_id", month_start().alias("month"))
@@ -70,8 +72,8 @@ def supplier_monthly_watch(shipments: DataFrame) -> DataFrame:
             "total_shipments",
             "delayed",
             rate_pct,
-            supplier_risk_flag(rate_pct).alias("risk_flag"),
-            F.coalesce(rate_band(rate_pct) > F.lag(rate_band(rate_pct)).over(history), F.lit(False)).alias("worsened"),
+            supplier_risk_flag(rate_pct, *rules.flag_limits).alias("risk_flag"),
+            F.coalesce(band > F.lag(band).over(history), F.lit(False)).alias("worsened"),
         )
     )
 

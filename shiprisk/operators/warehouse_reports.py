@@ -13,6 +13,7 @@ from shiprisk.functions.dates import month_label, month_start
 from shiprisk.functions.outcomes import COST_PER_DAY, holding_cost, is_late, late_count, late_sum, or_zero
 from shiprisk.functions.rounding import mean_half_up, percent_half_up, ratio_half_up
 from shiprisk.operators.reshape import as_rows
+from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.schemas import RISK_FACTORS
 
 
@@ -47,22 +48,25 @@ def delay_by_mode(shipments: DataFrame) -> DataFrame:
     )
 
 
-def flagged_suppliers(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
+def flagged_suppliers(shipments: DataFrame, suppliers: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Every supplier that has shipments, with its delay rate and a risk flag taken from the unrounded rate."""
     totals = shipments.groupBy("supplier_id").agg(
         F.count("*").alias("total_shipments"),
         F.sum("is_delayed").alias("delayed"),
         _delay_rate_pct(),
         mean_half_up("delay_days").alias("avg_delay_days"),
-        supplier_risk_flag(100 * F.sum("is_delayed") / F.count("*")).alias("risk_flag"),
+        supplier_risk_flag(100 * F.sum("is_delayed") / F.count("*"), *rules.flag_limits).alias("risk_flag"),
     )
     profiles = suppliers.select("supplier_id", "supplier_name", "country", "tier", "reliability_score")
     return profiles.join(totals, "supplier_id")
 
 
-def worst_suppliers(shipments: DataFrame, suppliers: DataFrame, k: int = 15) -> DataFrame:
+def worst_suppliers(
+    shipments: DataFrame, suppliers: DataFrame, k: int = 15, rules: BusinessRules = DEFAULT_RULES
+) -> DataFrame:
     """The ``k`` suppliers with the highest rounded delay rate; ties go to the lowest id."""
-    return flagged_suppliers(shipments, suppliers).orderBy(F.desc_nulls_first("delay_rate_pct"), "supplier_id").limit(k)
+    flagged = flagged_suppliers(shipments, suppliers, rules)
+    return flagged.orderBy(F.desc_nulls_first("delay_rate_pct"), "supplier_id").limit(k)
 
 
 def root_causes(shipments: DataFrame) -> DataFrame:

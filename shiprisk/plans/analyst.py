@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiprisk.concurrency import map_concurrently, run_concurrently
 from shiprisk.operators import analyst_reports, enrichment
 from shiprisk.operators.analyst_reports import Rollups, Source
+from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.sources.csv_exports import MONTHLY_TREND, SUPPLIER_RISK, export_sorted_csv
 from shiprisk.sources.csv_feeds import load_feed
 from shiprisk.sources.scratch import checkpoint, output_folder
@@ -34,9 +35,9 @@ LOAD_SUMMARY_SQL = f"""
 _LABELLED_RATE_SQL = "sum(is_delayed) / count(is_delayed)"
 
 
-def mode_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def mode_delay_rates(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Each transport mode's delay rate among shipments with a known outcome, with its severity."""
-    return analyst_reports.mode_delay_rates(read_freight_tables(spark, data_dir))
+    return analyst_reports.mode_delay_rates(read_freight_tables(spark, data_dir), rules)
 
 
 MODE_DELAY_RATES_SQL = f"""
@@ -46,9 +47,9 @@ MODE_DELAY_RATES_SQL = f"""
     FROM ({ENRICHED}) WHERE transport_mode IS NOT NULL GROUP BY transport_mode ORDER BY transport_mode"""
 
 
-def mode_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+def mode_severity(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """The dashboard's transport mode panel: modes from the lowest delay rate up, with their colour band."""
-    return analyst_reports.mode_severity(read_freight_tables(spark, data_dir))
+    return analyst_reports.mode_severity(read_freight_tables(spark, data_dir), rules)
 
 
 MODE_SEVERITY_SQL = f"SELECT transport_mode, delay_rate_pct, severity FROM ({MODE_DELAY_RATES_SQL}) ORDER BY 2, 1"
@@ -130,12 +131,14 @@ def _export_monthly_trend(tables: Source, output_dir: str) -> DataFrame:
     return report
 
 
-def publish_descriptive_reports(rollups: Rollups, output_dir: str, single_file: bool) -> dict[str, DataFrame]:
+def publish_descriptive_reports(
+    rollups: Rollups, output_dir: str, single_file: bool, rules: BusinessRules = DEFAULT_RULES
+) -> dict[str, DataFrame]:
     """Export the supplier risk and monthly trend files; store the rest in ``output_dir/reports`` and return it."""
     spark = rollups.tables.spark
     reports = {
         "load_summary": analyst_reports.load_summary(rollups),
-        "mode_delay_rates": analyst_reports.mode_delay_rates(rollups),
+        "mode_delay_rates": analyst_reports.mode_delay_rates(rollups, rules),
         "factor_lift": analyst_reports.factor_lift(rollups),
         "top_delayed_suppliers": analyst_reports.top_delayed_suppliers(rollups),
         "delay_rate_overview": analyst_reports.delay_rate_overview(rollups),
@@ -150,7 +153,11 @@ def publish_descriptive_reports(rollups: Rollups, output_dir: str, single_file:
 
 
 def csv_report_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    single_file: bool = True,
+    rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Describe a CSV delivery as it came: report its delay rates and export the supplier and monthly files.
 
@@ -161,7 +168,7 @@ def csv_report_job(
     output_dir = output_folder(spark, output_dir, "csv_report_job")
     feeds = map_concurrently(spark, lambda table: load_feed(spark, data_dir, table, output_dir), FreightTables._fields)
     rollups = Rollups.of(FreightTables(**feeds))
-    return publish_descriptive_reports(rollups, output_dir, single_file)["delay_rate_overview"]
+    return publish_descriptive_reports(rollups, output_dir, single_file, rules)["delay_rate_overview"]
 
 
 DELIVERY_OVERVIEW_SQL = f"""

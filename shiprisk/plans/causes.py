@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiprisk.operators import causes, sketches
+from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.sources.tables import read_table, read_tables
 from shiprisk.sql_fragments import LATE_COUNT, MONTH, PER_FACTOR
 
 
-def factor_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_combinations(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Delay rate and holding cost for each combination of risk factors, showing which ones compound."""
-    return causes.factor_combinations(read_table(spark, data_dir, "shipments"))
+    return causes.factor_combinations(read_table(spark, data_dir, "shipments"), rules.cost_per_day)
 
 
 FACTOR_COMBINATIONS_SQL = f"""
@@ -49,9 +50,9 @@ PEAK_SEASON_EFFECT_SQL = """
     WHERE is_delayed IN (0, 1) AND order_date IS NOT NULL GROUP BY 1, 2"""
 
 
-def delay_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_cube(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Delay and cost totals for every combination of month, mode, supplier country and tier, for drill-down."""
-    return causes.delay_cube(*read_tables(spark, data_dir, "shipments", "suppliers"))
+    return causes.delay_cube(*read_tables(spark, data_dir, "shipments", "suppliers"), rules.cost_per_day)
 
 
 DELAY_CUBE_SQL = f"""

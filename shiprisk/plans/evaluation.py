@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiprisk.operators import decisions, ranking, risk
+from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.sources.csv_exports import RISK_SCORES, export_csv
 from shiprisk.sources.scratch import output_folder
 from shiprisk.sources.tables import read_table
@@ -136,14 +137,14 @@ CAUGHT_DELAYS_SQL = f"{_LATE_FORECASTS_SQL} AND score > 0.5"
 MISSED_DELAYS_SQL = f"{_LATE_FORECASTS_SQL} AND score <= 0.5"
 
 
-def estimated_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimated_savings(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """The holding cost that each model would save by catching delays early."""
-    return decisions.estimated_savings(_forecasts(spark, data_dir))
+    return decisions.estimated_savings(_forecasts(spark, data_dir), rules.cost_per_day)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Delays caught, false alarms and savings at every alert threshold, to help choose a cut-off."""
-    return decisions.threshold_sweep(_forecasts(spark, data_dir))
+    return decisions.threshold_sweep(_forecasts(spark, data_dir), rules.cost_per_day)
 
 
 THRESHOLD_SWEEP_SQL = f"""
@@ -158,9 +159,9 @@ ESTIMATED_SAVINGS_SQL = f"""
     SELECT model, caught_early, missed_delays, savings FROM ({THRESHOLD_SWEEP_SQL}) WHERE threshold_pct = 50"""
 
 
-def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_distribution(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """How many shipments fall into each risk level, and how often they really were late."""
-    return risk.risk_distribution(_forecasts(spark, data_dir))
+    return risk.risk_distribution(_forecasts(spark, data_dir), rules)
 
 
 RISK_DISTRIBUTION_SQL = f"""
@@ -189,9 +190,9 @@ PROBABILITY_HISTOGRAM_SQL = f"""
     FROM bins JOIN scores USING (model, actual) GROUP BY 1, 2, 3, 4, 5"""
 
 
-def risk_level_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_level_migration(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """How shipments would move between risk levels if one model replaced another."""
-    return risk.risk_level_migration(_forecasts(spark, data_dir))
+    return risk.risk_level_migration(_forecasts(spark, data_dir), rules)
 
 
 RISK_LEVEL_MIGRATION_SQL = f"""
@@ -201,23 +202,25 @@ RISK_LEVEL_MIGRATION_SQL = f"""
     FROM levels a JOIN levels b ON a.shipment_id = b.shipment_id AND a.model < b.model GROUP BY ALL"""
 
 
-def forecast_risk_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_risk_levels(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """The risk level that each model gave each shipment."""
-    return risk.forecast_risk_levels(_forecasts(spark, data_dir))
+    return risk.forecast_risk_levels(_forecasts(spark, data_dir), rules)
 
 
 FORECAST_RISK_LEVELS_SQL = f"""
     SELECT model, shipment_id, score AS delay_probability, {RISK_LEVEL} AS risk_level FROM past_forecasts"""
 
 
-def shipment_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_risk_scores(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Every shipment that the best model scored, with its delay probability and risk level."""
-    return risk.shipment_risk_scores(risk.best_model_forecasts(_forecasts(spark, data_dir)))
+    return risk.shipment_risk_scores(risk.best_model_forecasts(_forecasts(spark, data_dir)), rules)
 
 
-def write_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_risk_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: BusinessRules = DEFAULT_RULES
+) -> DataFrame:
     """Export the best model's risk list as CSV files, and return its rows."""
-    scores = shipment_risk_scores(spark, data_dir)
+    scores = shipment_risk_scores(spark, data_dir, rules)
     export_csv(scores, output_folder(spark, output_dir, "write_risk_scores"), RISK_SCORES)
     return scores
 

@@ -21,6 +21,7 @@ from shiprisk.operators import decisions, risk
 from shiprisk.operators.analyst_reports import Rollups, Source
 from shiprisk.operators.loading import first_row_per_key
 from shiprisk.plans.analyst import publish_descriptive_reports
+from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.schemas import PRIMARY_KEYS, SHIPMENT_DETAILS
 from shiprisk.sources.csv_exports import RISK_SCORES, export_csv
 from shiprisk.sources.csv_feeds import quarantine, read_feed
@@ -91,36 +92,44 @@ def out_of_time_scores(spark: SparkSession, data_dir: str, settings: ModelSettin
     return backtest.out_of_time_scores(read_freight_tables(spark, data_dir), settings=settings)
 
 
-def executive_summary(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def executive_summary(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS, rules: BusinessRules = DEFAULT_RULES
+) -> DataFrame:
     """One row for management: the best model, its top predictor, delays caught, savings and congestion's effect."""
     tables = read_freight_tables(spark, data_dir)
-    return reporting.executive_summary(tables, Experiment(tables, settings).compare())
+    return reporting.executive_summary(tables, Experiment(tables, settings).compare(), rules)
 
 
 def dashboard_datasets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Replace the six tables in ``output_dir/dashboard`` from one training run, and return all their points."""
     output_dir = output_folder(spark, output_dir, "dashboard_datasets")
     tables = read_freight_tables(spark, data_dir)
-    panels = _publish_dashboard(tables, Experiment(tables, settings).compare(), output_dir)
+    panels = _publish_dashboard(tables, Experiment(tables, settings).compare(), output_dir, rules)
     return reduce(DataFrame.union, panels.values())
 
 
-def _publish_dashboard(tables: Source, comparison: Comparison, output_dir: str) -> dict[str, DataFrame]:
-    panels = reporting.dashboard_panels(tables, comparison)
+def _publish_dashboard(
+    tables: Source, comparison: Comparison, output_dir: str, rules: BusinessRules
+) -> dict[str, DataFrame]:
+    panels = reporting.dashboard_panels(tables, comparison, rules)
     return write_tables(comparison.metrics.sparkSession, panels, f"{output_dir}/dashboard")
 
 
-def _publish_model_reports(tables: Source, comparison: Comparison, output_dir: str) -> None:
+def _publish_model_reports(tables: Source, comparison: Comparison, output_dir: str, rules: BusinessRules) -> None:
     spark, best = comparison.metrics.sparkSession, comparison.best
     reports = {
         "model_comparison": comparison.metrics,
         "classification_report": decisions.classification_report(comparison.forecasts),
         "top_predictors": explanation.top_predictors(explanation.feature_importances(spark, [best.model])),
-        "risk_distribution": risk.risk_distribution(best.forecasts),
-        "estimated_savings": decisions.estimated_savings(best.forecasts),
-        "executive_summary": reporting.executive_summary(tables, comparison),
+        "risk_distribution": risk.risk_distribution(best.forecasts, rules),
+        "estimated_savings": decisions.estimated_savings(best.forecasts, rules.cost_per_day),
+        "executive_summary": reporting.executive_summary(tables, comparison, rules),
     }
     write_tables(spark, reports, f"{output_dir}/reports")
 
@@ -142,6 +151,7 @@ def delay_prediction_job(
     output_dir: str | None = None,
     settings: ModelSettings = DEFAULT_SETTINGS,
     single_file: bool = True,
+    rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The whole modelling run, from three CSV feeds through reports and model comparison to exported risk scores.
 
@@ -155,13 +165,13 @@ def delay_prediction_job(
     comparison, _ = run_concurrently(
         spark,
         lambda: experiment.compare(cross_validate=True),
-        lambda: publish_descriptive_reports(rollups, output_dir, single_file),
+        lambda: publish_descriptive_reports(rollups, output_dir, single_file, rules),
     )
-    scores = risk.shipment_risk_scores(comparison.best.forecasts)
+    scores = risk.shipment_risk_scores(comparison.best.forecasts, rules)
     run_concurrently(
         spark,
-        lambda: _publish_model_reports(rollups, comparison, output_dir),
-        lambda: _publish_dashboard(rollups, comparison, output_dir),
+        lambda: _publish_model_reports(rollups, comparison, output_dir, rules),
+        lambda: _publish_dashboard(rollups, comparison, output_dir, rules),
         lambda: export_csv(scores, output_dir, RISK_SCORES),
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiprisk.ml.predictor import Predictor, reroute
 from shiprisk.ml.settings import DEFAULT_SETTINGS, ModelSettings
 from shiprisk.plans.features import enrich_bookings
+from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.schemas import SHIPMENT_DETAILS
 from shiprisk.sources.scratch import output_folder
 from shiprisk.sources.tables import read_freight_tables, read_table, write_table
@@ -23,6 +24,7 @@ def predict_delays(
     output_dir: str | None = None,
     model_dir: str | None = None,
     settings: ModelSettings = DEFAULT_SETTINGS,
+    rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Give each booking a delay probability and a risk level, store them in ``output_dir/predictions`` and return them.
 
@@ -30,7 +32,7 @@ def predict_delays(
     """
     output_dir = output_folder(spark, output_dir, "predict_delays")
     predictor = stored_predictor(spark, data_dir, model_dir or f"{output_dir}/model", settings)
-    scored = predictor.score(enrich_bookings(spark, data_dir).distinct())
+    scored = predictor.score(enrich_bookings(spark, data_dir).distinct(), rules)
     predictions = scored.select(*SHIPMENT_DETAILS, "delay_probability", "predicted_delay", "risk_level")
     return write_table(predictions, output_dir, "predictions")
 

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shiprisk.operators import effects
 from shiprisk.operators import suppliers as reviews
 from shiprisk.operators.enrichment import enrich_labelled
+from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.sources.tables import read_freight_tables, read_table, read_tables
 from shiprisk.sql_fragments import LATE_COUNT, PER_FACTOR, risk_flag
 
 
-def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_scorecard(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """One line per supplier: delay rate, risk flag, value at risk, typical delay and most common cause."""
-    return reviews.supplier_scorecard(*read_tables(spark, data_dir, "shipments", "suppliers"))
+    return reviews.supplier_scorecard(*read_tables(spark, data_dir, "shipments", "suppliers"), rules)
 
 
 SUPPLIER_SCORECARD_SQL = f"""
@@ -26,9 +27,9 @@ SUPPLIER_SCORECARD_SQL = f"""
     FROM suppliers LEFT JOIN shipments USING (supplier_id) LEFT JOIN causes USING (supplier_id) GROUP BY supplier_id"""
 
 
-def supplier_monthly_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_monthly_watch(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Each supplier's delay rate over three months, marking the months in which its risk flag worsens."""
-    return reviews.supplier_monthly_watch(read_table(spark, data_dir, "shipments"))
+    return reviews.supplier_monthly_watch(read_table(spark, data_dir, "shipments"), rules)
 
 
 SUPPLIER_MONTHLY_WATCH_SQL = f"""
@@ -78,9 +79,9 @@ SUPPLIER_TRACK_RECORD_SQL = f"""
     GROUP BY ALL"""
 
 
-def holding_cost_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+def holding_cost_pareto(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """All suppliers ranked by the holding cost of their delays, showing how few of them cause most of it."""
-    return reviews.holding_cost_pareto(read_table(spark, data_dir, "shipments"))
+    return reviews.holding_cost_pareto(read_table(spark, data_dir, "shipments"), rules.cost_per_day)
 
 
 HOLDING_COST_PARETO_SQL = """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiprisk.functions.outcomes import or_zero
 from shiprisk.operators import enrichment, warehouse_reports
+from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.sources.catalog import declare_tables
 from shiprisk.sources.scratch import output_folder
 from shiprisk.sources.tables import FreightTables, read_freight_tables, read_table, read_tables, write_tables
@@ -40,14 +41,14 @@ DELAY_BY_MODE_SQL = f"""
     FROM shipments GROUP BY transport_mode ORDER BY delay_rate_pct DESC NULLS FIRST, transport_mode"""
 
 
-def worst_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_suppliers(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """The fifteen suppliers with the highest delay rate, each with a risk flag."""
-    return warehouse_reports.worst_suppliers(*read_tables(spark, data_dir, "shipments", "suppliers"))
+    return warehouse_reports.worst_suppliers(*read_tables(spark, data_dir, "shipments", "suppliers"), rules=rules)
 
 
-def flagged_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_suppliers(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """The delay rate and risk flag of every supplier that has shipments."""
-    return warehouse_reports.flagged_suppliers(*read_tables(spark, data_dir, "shipments", "suppliers"))
+    return warehouse_reports.flagged_suppliers(*read_tables(spark, data_dir, "shipments", "suppliers"), rules=rules)
 
 
 FLAGGED_SUPPLIERS_SQL = f"""
@@ -108,9 +109,9 @@ MONTHLY_ROLLING_DELAY_SQL = f"""
     FROM summed ORDER BY month"""
 
 
-def category_financial_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_financial_impact(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """The delayed order value and the holding cost per product category."""
-    return warehouse_reports.category_financial_impact(read_table(spark, data_dir, "shipments"))
+    return warehouse_reports.category_financial_impact(read_table(spark, data_dir, "shipments"), rules.cost_per_day)
 
 
 CATEGORY_FINANCIAL_IMPACT_SQL = f"""
@@ -144,7 +145,11 @@ _SHIPMENT_COUNTS = {
 
 
 def sql_report_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Declare the three tables in the catalog and store all eight warehouse reports.
 
@@ -156,11 +161,11 @@ def sql_report_job(
     reports = {
         "delay_summary": warehouse_reports.delay_summary(shipments),
         "delay_by_mode": warehouse_reports.delay_by_mode(shipments),
-        "worst_suppliers": warehouse_reports.worst_suppliers(shipments, suppliers),
+        "worst_suppliers": warehouse_reports.worst_suppliers(shipments, suppliers, rules=rules),
         "root_causes": warehouse_reports.root_causes(shipments),
         "route_performance": warehouse_reports.route_performance(shipments, routes),
         "monthly_rolling_delay": warehouse_reports.monthly_rolling_delay(shipments),
-        "category_financial_impact": warehouse_reports.category_financial_impact(shipments),
+        "category_financial_impact": warehouse_reports.category_financial_impact(shipments, rules.cost_per_day),
         "prediction_input": enrichment.prediction_input(FreightTables(shipments, suppliers, routes)),
     }
     stored = write_tables(spark, reports, output_dir)

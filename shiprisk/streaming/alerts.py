@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructType
 
-from shiprisk.functions.bands import HIGH_RISK_PROBABILITY
 from shiprisk.ml.settings import DEFAULT_SETTINGS, ModelSettings
 from shiprisk.operators.enrichment import enrich_shipments
 from shiprisk.plans.scoring import stored_predictor
+from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.schemas import PLANNED_SHIPMENTS, struct
 from shiprisk.sources.scratch import output_folder
 from shiprisk.sources.tables import read_freight_tables
@@ -25,6 +25,7 @@ def stream_high_risk_alerts(
     model_dir: str | None = None,
     settings: ModelSettings = DEFAULT_SETTINGS,
     pacing: Pacing = DRAIN,
+    rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Score each new booking once, append the high-risk ones to ``output_dir/alerts``, and return all scores so far.
 
@@ -37,7 +38,7 @@ def stream_high_risk_alerts(
 
     def score(bookings: DataFrame, batch_id: int) -> None:
         scored = predictor.score(enrich_shipments(read_freight_tables(spark, data_dir, bookings)))
-        stored = scores.append(scored.withColumn("alert", F.col("delay_probability") > HIGH_RISK_PROBABILITY), batch_id)
+        stored = scores.append(scored.withColumn("alert", F.col("delay_probability") > rules.high_risk), batch_id)
         alerts.append(stored.where("alert"), batch_id)
 
     run_stream_without_repeats(stream_table(spark, data_dir, "planned_shipments", pacing), score, output_dir, pacing)

@@ -1,6 +1,7 @@
 """Follow the shipment change feed: totals that corrections restate, and delay reports per route as they come in."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 
 from shiprisk.functions.outcomes import is_labelled, late_count
 from shiprisk.operators.changes import CANCEL, exposure_by_mode, live_shipments, negated
+from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.schemas import MONEY_TOTAL, struct
 from shiprisk.sources.scratch import output_folder
 from shiprisk.sources.tables import read_table
@@ -48,25 +50,28 @@ def stream_value_at_risk(
     output_dir: str | None = None,
     pacing: Pacing = DRAIN,
     segment_rows: int = SEGMENT_ROWS,
+    rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep delay counts, value at risk and holding cost per transport mode current, and return them.
 
     The first run starts from the shipment export. A narrow store remembers what each shipment last contributed, so a
     correction or cancellation takes the old values out of the totals, and a change that was overtaken does nothing.
+    Stored costs are not restated when ``rules`` change, so start a new ``output_dir`` then.
     """
     output_dir = output_folder(spark, output_dir, "stream_value_at_risk")
     store = ShipmentStore(spark, f"{output_dir}/shipments", _EXPOSURE_COLUMNS, segment_rows)
     totals = value_at_risk_table(spark, output_dir)
+    exposure = partial(exposure_by_mode, cost_per_day=rules.cost_per_day)
     store.initialise(lambda: read_table(spark, data_dir, "shipments"))
-    add_to_totals(totals, exposure_by_mode(store.shipments()), version=0)
+    add_to_totals(totals, exposure(store.shipments()), version=0)
 
     def update(updates: DataFrame, batch_id: int) -> None:
         states = store.pending(updates)
         if states is None:
             return
-        retracted = negated(exposure_by_mode(store.replaced_by(states)), totals.keys)
+        retracted = negated(exposure(store.replaced_by(states)), totals.keys)
         # The totals go first: once the store has changed, a replay could no longer tell what to retract.
-        add_to_totals(totals, exposure_by_mode(live_shipments(states)).union(retracted), version=batch_id + 1)
+        add_to_totals(totals, exposure(live_shipments(states)).union(retracted), version=batch_id + 1)
         store.apply(states)
 
     feed = stream_table(spark, data_dir, "shipment_updates", pacing)

@@ -8,6 +8,7 @@ from shiprisk.functions.bands import supplier_risk_flag
 from shiprisk.functions.outcomes import late_count
 from shiprisk.functions.rounding import percent_half_up
 from shiprisk.operators.analyst_reports import monthly_label_totals, with_delay_rates
+from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.schemas import struct
 from shiprisk.sources.scratch import output_folder
 from shiprisk.sources.tables import read_freight_tables, read_table
@@ -66,15 +67,20 @@ def stream_supplier_flags(
     output_dir: str | None = None,
     pacing: Pacing = DRAIN,
     segment_rows: int = SEGMENT_ROWS,
+    rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Keep every known supplier's delay rate and risk flag current, and return them. A resent shipment counts once."""
+    """Keep every known supplier's delay rate and risk flag current, and return them. A resent shipment counts once.
+
+    Stored flags are not restated when ``rules`` change, so start a new ``output_dir`` then.
+    """
     output_dir = output_folder(spark, output_dir, "stream_supplier_flags")
     flags = supplier_flags_table(spark, output_dir, segment_rows)
 
     def describe(totals: DataFrame) -> DataFrame:
         delayed, total = F.col("delayed"), F.col("total_shipments")
+        flag = supplier_risk_flag(100 * delayed / total, *rules.flag_limits)
         return totals.join(read_table(spark, data_dir, "suppliers"), "supplier_id").withColumns(
-            {"delay_rate_pct": percent_half_up(delayed, total), "risk_flag": supplier_risk_flag(100 * delayed / total)}
+            {"delay_rate_pct": percent_half_up(delayed, total), "risk_flag": flag}
         )
 
     def update(shipments: DataFrame, batch_id: int) -> None:
