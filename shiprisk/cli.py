@@ -67,6 +67,10 @@ def _add_options(parser: argparse.ArgumentParser, accepted: set[str]) -> None:
     if "segment_rows" in accepted:
         rewritten = "the most stored rows that one change rewrites (default %(default)s)"
         parser.add_argument("--segment-rows", metavar="N", type=int, default=SEGMENT_ROWS, help=rewritten)
+    if "scenarios" in accepted:
+        scenario = "a scenario to run in place of the two standard ones, such as strict=80,0.2,0.5,20,35; may be repeated"
+        form = {"metavar": "NAME=COST,EDGE,EDGE,LIMIT,LIMIT", "default": argparse.SUPPRESS, "action": "append"}
+        parser.add_argument("--scenario", dest="scenarios", type=_scenario, help=scenario, **form)
     if "pacing" in accepted:
         parser.add_argument("--files-per-batch", type=int, default=Pacing.files_per_batch, help="micro-batch size")
         parser.add_argument("--interval", help="keep running and look for new files this often, such as '5 minutes'")
@@ -90,12 +94,20 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _scenario(text: str) -> tuple[str, BusinessRules]:
+    name, numbers = _setting(text)
+    cost, *bands = numbers.split(",")
+    return name, BusinessRules(int(cost), *map(float, bands))
+
+
 def _keyword_arguments(options: argparse.Namespace) -> dict:
     accepted = inspect.signature(options.command).parameters
     arguments = {name: value for name, value in vars(options).items() if name in accepted}
     for name, group in {"settings": ModelSettings, "pacing": Pacing, "rules": BusinessRules}.items():
         if name in accepted:
             arguments[name] = group(**{field.name: getattr(options, field.name) for field in dataclasses.fields(group)})
+    if "scenarios" in arguments:
+        arguments["scenarios"] = dict(arguments["scenarios"])
     return arguments
 
 

@@ -155,9 +155,9 @@ def delay_prediction_job(
 ) -> DataFrame:
     """The whole modelling run, from three CSV feeds through reports and model comparison to exported risk scores.
 
-    Every run replaces these folders in ``output_dir``: ``quarantine`` (malformed and keyless lines), ``reports``
-    (descriptive and model reports), ``dashboard`` (six panels), and the CSV exports ``risk_scores``, ``supplier_risk``
-    and ``monthly_trend``. Returns each labelled shipment with its split; the test rows carry the winner's score.
+    Every run replaces these in ``output_dir``: ``quarantine`` (malformed and keyless lines), ``reports`` (descriptive
+    and model reports), ``dashboard`` (six panels), and the three CSV exports. Returns each labelled shipment with its
+    split; the test rows carry the winner's score.
     """
     output_dir = output_folder(spark, output_dir, "delay_prediction_job")
     tables = _read_delivery(spark, data_dir, output_dir)

@@ -1,26 +1,53 @@
-"""The three CSV exports. Each is a subfolder of the output, replaced on every run, with a header in each file."""
+"""The three CSV exports, under names that never change, so that links from spreadsheets and dashboards survive a run.
 
+An export is written out of sight and then renamed, so its name never shows half of it, and a run that fails while
+writing leaves the earlier export readable.
+"""
+
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shiprisk.sources.csv_parsing import CSV_DIALECT
+from shiprisk.sources.filesystem import exists, glob, is_folder, make_folder, remove_own_folder, rename
 
-RISK_SCORES, SUPPLIER_RISK, MONTHLY_TREND = "risk_scores", "supplier_risk", "monthly_trend"
+RISK_SCORES = "shipment_risk_scores_output.csv"
+SUPPLIER_RISK = "supplier_risk_output.csv"
+MONTHLY_TREND = "monthly_delay_trend_output.csv"
 
 
 def export_csv(rows: DataFrame, output_dir: str, name: str) -> None:
-    """Write ``rows`` in parallel, one file per task. Text keeps its spaces, and empty text is quoted, unlike null."""
-    rows.write.options(header=True, **CSV_DIALECT).csv(f"{output_dir}/{name}", mode="overwrite")
+    """Write ``rows`` in parallel, as a folder of files with headers. Empty text is quoted, unlike null."""
+    _publish(rows, output_dir, name, single_file=False)
 
 
 def export_sorted_csv(
     report: DataFrame, order: Sequence[Column | str], output_dir: str, name: str, single_file: bool = True
 ) -> None:
-    """Write an aggregated report in ``order``, by default as one file for people to open.
+    """Write an aggregated report in ``order``, by default as one plain file for people to open.
 
     One file means one writing task, which suits a report but not shipment rows; whatever computes the report still
     runs in parallel. Without ``single_file`` the sort is distributed too, and the file names follow the order.
     """
     ordered = report.repartition(1).sortWithinPartitions(*order) if single_file else report.orderBy(*order)
-    export_csv(ordered, output_dir, name)
+    _publish(ordered, output_dir, name, single_file)
+
+
+def read_export(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """An export's records as text, under the names in its header."""
+    return spark.read.options(header=True, multiLine=True, **CSV_DIALECT).csv(f"{output_dir}/{name}")
+
+
+def _publish(rows: DataFrame, output_dir: str, name: str, single_file: bool) -> None:
+    """A file is renamed over its predecessor. A folder cannot be, so the earlier one is kept under ``_superseded``."""
+    spark, attempt = rows.sparkSession, uuid.uuid4().hex
+    draft, target = f"{output_dir}/_draft-{attempt}", f"{output_dir}/{name}"
+    try:
+        rows.write.options(header=True, **CSV_DIALECT).csv(draft)
+        if is_folder(spark, target) or (not single_file and exists(spark, target)):
+            make_folder(spark, f"{output_dir}/_superseded")
+            rename(spark, target, f"{output_dir}/_superseded/{name}-{attempt}")
+        rename(spark, glob(spark, f"{draft}/part-*")[0] if single_file else draft, target)
+    finally:
+        remove_own_folder(spark, draft)

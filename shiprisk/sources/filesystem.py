@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
 def glob(spark: SparkSession, pattern: str, files_only: bool = False) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     file_system, location = _resolve(spark, pattern)
@@ -42,6 +48,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new name, in one step where the file system can. A file takes the place of another."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(old, new, options)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder. Only for folders that the library itself created earlier in the same run."""
     file_system, location = _resolve(spark, path)

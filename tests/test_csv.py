@@ -5,12 +5,14 @@ import gzip
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shiprisk.plans import analyst, evaluation, ingestion
 from shiprisk.schemas import ROUTES, SHIPMENTS
-from shiprisk.sources.csv_exports import export_sorted_csv
+from shiprisk.sources.csv_exports import MONTHLY_TREND, RISK_SCORES, SUPPLIER_RISK, export_sorted_csv
 from shiprisk.sources.csv_feeds import read_feed
 from shiprisk.sources.csv_parsing import header_line, parse_lines
 from shiprisk.sources.tables import literal_table
@@ -131,9 +133,10 @@ def test_plain_files_bind_their_columns_by_name_and_leftovers_are_not_read(spark
     assert rows(spark.read.parquet(str(tmp_path / "out/quarantine/routes")), "line_no") == [(3,), (3,)]
 
 
-def exported_files(folder):
-    """The header and the records of each file, in order of file name."""
-    files = [list(csv.reader(path.read_text().splitlines())) for path in sorted(folder.glob("*.csv"))]
+def exported_files(export):
+    """The header and the records of an export's one file, or of each file in its folder by name."""
+    paths = sorted(export.glob("*.csv")) if export.is_dir() else [export]
+    files = [list(csv.reader(path.read_text().splitlines())) for path in paths]
     return [(records[0], records[1:]) for records in files]
 
 
@@ -142,16 +145,17 @@ def as_text(row):
 
 
 def test_report_exports_are_one_ordered_file_that_replaces_the_last(spark, small_data, awkward_data, tmp_path):
-    for job, name in [(analyst.write_supplier_risk, "supplier_risk"), (analyst.write_monthly_trend, "monthly_trend")]:
+    for job, name in [(analyst.write_supplier_risk, SUPPLIER_RISK), (analyst.write_monthly_trend, MONTHLY_TREND)]:
         job(spark, small_data, str(tmp_path))
         with session_settings(spark, AS_IF_HUGE):
             report = job(spark, awkward_data, str(tmp_path))
+        assert (tmp_path / name).is_file()
         assert exported_files(tmp_path / name) == [(report.columns, [as_text(row) for row in rows(report)])]
 
 
 def test_the_risk_export_holds_exactly_the_returned_rows(spark, awkward_data, tmp_path):
     scores = evaluation.write_risk_scores(spark, awkward_data, str(tmp_path))
-    files = exported_files(tmp_path / "risk_scores")
+    files = exported_files(tmp_path / RISK_SCORES)
     assert all(header == scores.columns for header, _ in files)
     assert sorted(record for _, records in files for record in records) == sorted(map(as_text, rows(scores)))
 
@@ -162,3 +166,20 @@ def test_a_large_export_can_be_sorted_across_files(spark, tmp_path):
     files = exported_files(tmp_path / "ids")
     assert len(files) > 1
     assert [int(record[0]) for _, records in files for record in records] == list(range(500))
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+def test_a_failed_export_leaves_the_earlier_one_and_a_rerun_replaces_it(spark, tmp_path, single_file):
+    def export(numbers):
+        export_sorted_csv(numbers, ["id"], str(tmp_path), "ids.csv", single_file)
+
+    def published():
+        return [record for _, records in exported_files(tmp_path / "ids.csv") for record in records]
+
+    export(spark.range(2))
+    with pytest.raises(Exception, match="stopped by the test"):
+        export(spark.range(9).withColumn("id", F.when(F.col("id") < 8, 0).otherwise(F.raise_error("stopped by the test"))))
+    assert published() == [["0"], ["1"]]
+    export(spark.range(5, 6))
+    assert published() == [["5"]]
+    assert not list(tmp_path.glob("_draft*"))

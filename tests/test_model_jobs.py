@@ -11,6 +11,7 @@ from shiprisk.ml.predictor import Predictor
 from shiprisk.ml.settings import LOGISTIC_REGRESSION, MODELS, TREE_MODELS
 from shiprisk.plans import modelling, scoring
 from shiprisk.plans.features import enrich_bookings
+from shiprisk.sources.csv_exports import MONTHLY_TREND, RISK_SCORES, SUPPLIER_RISK
 from shiprisk.sources.tables import literal_table, read_freight_tables, read_table
 from shiprisk.sql_fragments import ENRICHED, parsed_lines
 from tests.support import SMALL_ENSEMBLES, assert_matches_sql, assert_same_rows, auc_by_pairs, rows
@@ -107,10 +108,10 @@ def test_the_whole_run_publishes_everything_even_if_the_logistic_model_wins(spar
     }
 
     scores = result.where("split = 'test'").drop("split", "model")
-    exported = spark.read.csv(str(tmp_path / "risk_scores"), scores.schema, header=True, enforceSchema=False)
+    exported = spark.read.csv(str(tmp_path / RISK_SCORES), scores.schema, header=True, enforceSchema=False)
     assert_same_rows(rows(exported), rows(scores))
     assert auc_by_pairs(rows(scores, "delay_probability", "is_delayed")) >= 0.78
-    assert all(len(list((tmp_path / name).glob("*.csv"))) == 1 for name in ("supplier_risk", "monthly_trend"))
+    assert all((tmp_path / name).is_file() for name in (SUPPLIER_RISK, MONTHLY_TREND))
 
     stored = [*(tmp_path / "reports").iterdir(), *(tmp_path / "dashboard").iterdir()]
     assert len(stored) == 11 + 6

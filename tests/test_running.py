@@ -34,7 +34,7 @@ def test_model_settings_come_from_the_command_line(spark, small_data, tmp_path):
 def test_the_supplier_export_can_be_written_in_parts(spark, small_data, tmp_path):
     with session_settings(spark, AS_IF_HUGE):
         cli.main(["write_supplier_risk", small_data, "--output-dir", str(tmp_path), "--in-parts", "--show", "0"])
-    assert len(list((tmp_path / "supplier_risk").glob("*.csv"))) > 1
+    assert len(list((tmp_path / "supplier_risk_output.csv").glob("*.csv"))) > 1
 
 
 def test_missing_input_is_reported_in_one_line(spark, tmp_path):
