@@ -67,6 +67,14 @@ def _new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for intermediate data, which the enclosing :func:`scratch_scope` removes if there is one."""
+    folder = _new_folder(spark, purpose)
+    if scope := _scope.get(None):
+        scope.folders.append(folder)
+    return folder
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """Where a job stores its results: ``output_dir`` if the caller chose one, otherwise a new scratch folder."""
     folder = str(output_dir) if output_dir else _new_folder(spark, job)
@@ -86,9 +94,7 @@ def stage(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> D
     Unlike a checkpoint, later reads prune columns and push filters down, and the planner knows the true size.
     """
     spark = spark or rows.sparkSession
-    folder = _new_folder(spark, purpose)
-    if scope := _scope.get(None):
-        scope.folders.append(folder)
+    folder = working_folder(spark, purpose)
     rows.write.parquet(folder)
     staged = spark.read.schema(rows.schema).parquet(folder)
     _staged_folders[staged] = folder

@@ -24,14 +24,32 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data():
+    return data_folder("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data():
+    if not os.path.isdir(data_folder("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder 'odd', the sample with more nulls and repeats.")
+    return data_folder("odd")
 
 
 @pytest.fixture(scope="session")
