@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from shiprisk.llm.execution import broadcast_if_small, materialize
 from shiprisk.llm.expressions import collapse_space
 from shiprisk.operators.joins import lookup_join
-from shiprisk.sources.scratch import output_folder, stage
+from shiprisk.sources.scratch import stage, working_folder
 from shiprisk.stores.batches import BatchTable
 from shiprisk.streaming.runner import DRAIN, Pacing, paced_reader, run_stream
 
@@ -107,7 +107,7 @@ def drop_exact_duplicates(docs: DataFrame, pacing: Pacing = DRAIN) -> DataFrame:
 
 
 def _stream_once(spark: SparkSession, source: str, pacing: Pacing) -> DataFrame:
-    return duplicate_groups(run_dedup_stream(spark, source, output_folder(spark, None, "exact-dedup"), pacing))
+    return duplicate_groups(run_dedup_stream(spark, source, working_folder(spark, "exact-dedup"), pacing))
 
 
 def _as_files(docs: DataFrame, *columns: str) -> tuple[DataFrame, str]:
