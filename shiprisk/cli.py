@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.errors import AnalysisException
@@ -71,6 +72,8 @@ def _add_options(parser: argparse.ArgumentParser, accepted: set[str]) -> None:
         scenario = "a scenario to run in place of the two standard ones, such as strict=80,0.2,0.5,20,35; may be repeated"
         form = {"metavar": "NAME=COST,EDGE,EDGE,LIMIT,LIMIT", "default": argparse.SUPPRESS, "action": "append"}
         parser.add_argument("--scenario", dest="scenarios", type=_scenario, help=scenario, **form)
+    if "report_date" in accepted:
+        parser.add_argument("--report-date", required=True, type=date.fromisoformat, help="the day of the export")
     if "pacing" in accepted:
         parser.add_argument("--files-per-batch", type=int, default=Pacing.files_per_batch, help="micro-batch size")
         parser.add_argument("--interval", help="keep running and look for new files this often, such as '5 minutes'")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiprisk.ml import calibration
 from shiprisk.operators import decisions, ranking, risk
 from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.sources.csv_exports import RISK_SCORES, export_csv
@@ -86,6 +87,11 @@ SCORE_DECILES_SQL = f"""
     FROM placed GROUP BY model, decile"""
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each model's scores mean as real probabilities of delay, so that risk levels mean the same for all."""
+    return calibration.calibrate_scores(_forecasts(spark, data_dir))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's counts of right and wrong predictions."""
     return decisions.confusion_matrix(_forecasts(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiprisk.ml import encoding, features, scaling, splitting
+from shiprisk.ml import drift, encoding, features, scaling, splitting
 from shiprisk.operators import enrichment
 from shiprisk.operators.joins import lookup_join
 from shiprisk.plans.analyst import enrich_shipments
@@ -143,3 +143,28 @@ STANDARDIZED_FEATURES_SQL = f"""
     SELECT source, shipment_id, {_SCALED_SQL}
     FROM (SELECT 'train' AS source, * FROM past UNION ALL BY NAME SELECT 'planned' AS source, * FROM booked)
     WHERE EXISTS (FROM past)"""
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature of the bookings has moved from the training data, as a population stability index."""
+    return drift.feature_drift(read_freight_tables(spark, data_dir), enrich_bookings(spark, data_dir))
+
+
+FEATURE_DRIFT_SQL = f"""
+    WITH past AS ({FEATURE_MATRIX_SQL}),
+    booked AS ({_features_sql(f"SELECT DISTINCT * FROM ({ENRICHED_BOOKINGS_SQL})")}),
+    cells AS (
+        FROM (SELECT *, true AS is_past FROM past UNION ALL BY NAME SELECT *, false AS is_past FROM booked)
+        UNPIVOT (value FOR feature IN ({", ".join(features.FEATURES)}))),
+    sorted AS (SELECT feature, list(value ORDER BY value) AS known FROM cells WHERE is_past GROUP BY feature),
+    cut AS (SELECT feature, list_distinct([known[(j * len(known) + 9) // 10] FOR j IN range(1, 10)]) AS cuts FROM sorted),
+    binned AS (
+        SELECT feature, len(cuts) + 1 AS parts,
+            if(ends_with(feature, '_enc'), value, len([c FOR c IN cuts IF c < value])) AS bin,
+            count(*) FILTER (is_past) AS train, count(*) FILTER (NOT is_past) AS planned,
+            greatest(train / (SELECT count(*) FROM past), 0.0001) AS t,
+            greatest(planned / (SELECT count(*) FROM booked), 0.0001) AS p
+        FROM cells JOIN cut USING (feature) WHERE EXISTS (FROM booked) GROUP BY 1, 2, 3)
+    SELECT feature, sum(train)::BIGINT AS train_rows, sum(planned)::BIGINT AS planned_rows,
+        if(ends_with(feature, '_enc'), count(*), max(parts))::INT AS bins, sum((p - t) * ln(p / t)) AS psi
+    FROM binned GROUP BY feature"""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiprisk.concurrency import map_concurrently
 from shiprisk.operators import loading, quality
+from shiprisk.operators.joins import lookup_join
+from shiprisk.operators.network import LANE
 from shiprisk.schemas import PRIMARY_KEYS, TABLES, TEXT_LIMITS
 from shiprisk.sources.catalog import declare_tables
 from shiprisk.sources.csv_feeds import load_feed, quarantine, read_feed
@@ -37,6 +39,31 @@ DELIVERED_SUPPLIERS_SQL = good_rows("supplier_csv", "suppliers")
 DELIVERED_ROUTES_SQL = good_rows("route_csv", "routes")
 
 
+def load_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a CSV delivery as three typed tables, whatever the order of the columns in each of its files.
+
+    Unlike :func:`create_tables` this enforces no keys or lengths. Malformed lines, and files that lack a column, go to
+    ``output_dir/quarantine``. ``output_dir`` can then serve as a data folder. Returns every loaded shipment with the
+    main attributes of its supplier and route, which are null where those are unknown.
+    """
+    output_dir = output_folder(spark, output_dir, "load_delivery")
+
+    def load(table: str) -> DataFrame:
+        return write_table(load_feed(spark, data_dir, table, output_dir), output_dir, f"{table}.parquet")
+
+    shipments, suppliers, routes = map_concurrently(spark, load, FreightTables._fields).values()
+    of_supplier, of_route = ["country", "reliability_score", "tier"], [*LANE, "distance_km", "toll_cost"]
+    routed = lookup_join(shipments, routes.select("route_id", *of_route), "route_id", "left")
+    described = lookup_join(routed, suppliers.select("supplier_id", *of_supplier), "supplier_id", "left")
+    return described.select(*shipments.columns, *of_supplier, *of_route)
+
+
+DESCRIBED_DELIVERY_SQL = f"""
+    SELECT s.*, country, reliability_score, tier, origin_city, dest_city, distance_km, toll_cost
+    FROM ({DELIVERED_SHIPMENTS_SQL}) s LEFT JOIN ({DELIVERED_SUPPLIERS_SQL}) USING (supplier_id)
+    LEFT JOIN ({DELIVERED_ROUTES_SQL}) USING (route_id)"""
+
+
 def create_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:

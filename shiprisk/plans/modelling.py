@@ -27,7 +27,7 @@ from shiprisk.sources.csv_exports import RISK_SCORES, export_csv
 from shiprisk.sources.csv_feeds import quarantine, read_feed
 from shiprisk.sources.csv_parsing import require_key
 from shiprisk.sources.scratch import output_folder, stage
-from shiprisk.sources.tables import FreightTables, read_freight_tables, write_tables
+from shiprisk.sources.tables import FreightTables, read_freight_tables, read_table, write_tables
 
 
 def _experiment(spark: SparkSession, data_dir: str, settings: ModelSettings) -> Experiment:
@@ -92,6 +92,18 @@ def out_of_time_scores(spark: SparkSession, data_dir: str, settings: ModelSettin
     return backtest.out_of_time_scores(read_freight_tables(spark, data_dir), settings=settings)
 
 
+def walk_forward_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Replay quarterly retraining over all history, with only the outcomes and supplier ratings known at the time.
+
+    Replaces ``output_dir/scores``, which it returns, and the report by quarter in ``output_dir/quarters``.
+    """
+    output_dir = output_folder(spark, output_dir, "walk_forward_backtest")
+    tables, ratings = read_freight_tables(spark, data_dir), read_table(spark, data_dir, "supplier_ratings")
+    return write_tables(spark, backtest.walk_forward(tables, ratings, settings)._asdict(), output_dir)["scores"]
+
+
 def executive_summary(
     spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -1,14 +1,25 @@
 """Score booked shipments before they are dispatched."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shiprisk.ml.encoding import Codebook
+from shiprisk.ml.explanation import explain_bookings, factor_effects
+from shiprisk.ml.features import with_features
+from shiprisk.ml.lateness import LatenessModel, late_days
 from shiprisk.ml.predictor import Predictor, reroute
 from shiprisk.ml.settings import DEFAULT_SETTINGS, ModelSettings
+from shiprisk.ml.splitting import TEST, TRAIN, stratified_split
+from shiprisk.ml.training import prepare_examples
 from shiprisk.plans.features import enrich_bookings
 from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.schemas import SHIPMENT_DETAILS
-from shiprisk.sources.scratch import output_folder
-from shiprisk.sources.tables import read_freight_tables, read_table, write_table
+from shiprisk.sources.scratch import output_folder, stage
+from shiprisk.sources.tables import literal_table, read_freight_tables, read_table, write_table, write_tables
+
+_EXPECTED_COSTS = (
+    "source string, shipment_id bigint, split string, late_days int, predicted_days double, expected_cost double"
+)
 
 
 def stored_predictor(spark: SparkSession, data_dir: str, model_dir: str, settings: ModelSettings) -> Predictor:
@@ -49,3 +60,50 @@ def reroute_planned_shipments(
     else:
         predictor = Predictor.fit(read_freight_tables(spark, data_dir), settings)
     return reroute(predictor, enrich_bookings(spark, data_dir).distinct(), read_table(spark, data_dir, "routes"))
+
+
+def explain_booking_risk(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Why each booking is at risk: its delay probability, split into a base and the part that each risk factor adds.
+
+    With ``model_dir`` this explains the stored model of :func:`predict_delays`; without, it fits its own.
+    """
+    bookings = enrich_bookings(spark, data_dir).distinct()
+    if model_dir:
+        return factor_effects(stored_predictor(spark, data_dir, model_dir, settings), bookings)
+    return explain_bookings(read_freight_tables(spark, data_dir), bookings, settings)
+
+
+def forecast_holding_cost(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    rules: BusinessRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Learn how many days shipments run late, and give every past and booked shipment its expected holding cost.
+
+    Replaces ``model``, ``test_errors`` and ``booking_costs`` in ``output_dir``; the bookings are scored by the model as
+    stored. If no training row has known late days, nothing is stored and the result is empty.
+    """
+    output_dir = output_folder(spark, output_dir, "forecast_holding_cost")
+    tables = read_freight_tables(spark, data_dir)
+    codebook = Codebook.learn(tables)
+    examples = stratified_split(prepare_examples(tables, codebook), settings).withColumn("late_days", late_days())
+    training = examples.where((F.col("split") == TRAIN) & F.col("late_days").isNotNull())
+    no_costs = literal_table(spark, [], _EXPECTED_COSTS)
+    if training.isEmpty():
+        return no_costs
+    LatenessModel.fit(training, codebook, settings).save(f"{output_dir}/model")
+    model = LatenessModel.load(spark, f"{output_dir}/model")
+
+    def costs(source: str, rows: DataFrame) -> DataFrame:
+        priced = {"source": F.lit(source), "expected_cost": F.col("predicted_days") * rules.cost_per_day}
+        estimates = no_costs.unionByName(model.predict(rows).withColumns(priced), allowMissingColumns=True)
+        return estimates.select(*no_costs.columns)
+
+    history = stage(costs("history", examples), "expected-costs")
+    planned = costs("planned", with_features(enrich_bookings(spark, data_dir).distinct(), model.codebook))
+    reports = {"test_errors": model.errors(history.where(F.col("split") == TEST)), "booking_costs": planned}
+    return history.union(write_tables(spark, reports, output_dir)["booking_costs"])

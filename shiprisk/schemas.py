@@ -60,6 +60,13 @@ SUPPLIERS = struct(
     tier=StringType(),
 )
 
+SUPPLIER_RATINGS = struct(
+    rating_id=LongType(),
+    supplier_id=LongType(),
+    valid_from=DateType(),
+    reliability_score=DecimalType(4, 2),
+)
+
 ROUTES = struct(
     route_id=LongType(),
     origin_city=StringType(),
@@ -98,6 +105,7 @@ CSV_LINES = struct(line_id=LongType(), file_name=StringType(), line_no=IntegerTy
 TABLES = {
     "shipments": SHIPMENTS,
     "suppliers": SUPPLIERS,
+    "supplier_ratings": SUPPLIER_RATINGS,
     "routes": ROUTES,
     "planned_shipments": PLANNED_SHIPMENTS,
     "shipment_updates": SHIPMENT_UPDATES,

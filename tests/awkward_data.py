@@ -77,6 +77,15 @@ def _update(rng, update_id, shipment_id):
     return {**change, "change_type": change_type, **_shipment(rng, shipment_id, days=300)}
 
 
+def _rating(rng, rating_id):
+    return {
+        "rating_id": rating_id,
+        "supplier_id": rng.choice([1] * 10 + [*range(2, 9), 99, None]),
+        "valid_from": rng.choice([date(2024, 8, 10) + timedelta(4 * rng.randrange(70))] * 20 + [None]),
+        "reliability_score": rng.choice([Decimal("0.50"), Decimal("0.50"), Decimal("0.91"), None]),
+    }
+
+
 def _forecasts(rng):
     shipments = [_shipment(rng, shipment_id) for shipment_id in range(150)]
     forecasts = [
@@ -127,4 +136,5 @@ def awkward_tables(seed=7):
         "shipment_csv": _delivery(rng, "shipments", [_shipment(rng, rng.randrange(900)) for _ in range(300)]),
         "supplier_csv": _delivery(rng, "suppliers", [_supplier(rng.choice, rng.randrange(1, 20)) for _ in range(30)]),
         "route_csv": _delivery(rng, "routes", [_route(rng.choice, rng.randrange(1, 25)) for _ in range(40)]),
+        "supplier_ratings": _with_repeats(rng, [_rating(rng, rating_id) for rating_id in range(200)]),
     }

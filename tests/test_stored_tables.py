@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from shiprisk.plans import ingestion, maintenance, warehouse
+from shiprisk.plans import ingestion, maintenance, ratings, warehouse
 from shiprisk.schemas import SHIPMENTS, struct
 from shiprisk.sources.tables import literal_table, read_table
 from shiprisk.stores.shipments import ShipmentStore
@@ -108,6 +108,17 @@ def test_the_feed_may_be_merged_in_any_batches_and_again(spark, awkward_data, tm
     assert_matches_sql(store.shipments(), awkward_data, maintenance.UPDATED_SHIPMENTS_SQL)
 
 
+def test_late_ratings_split_and_join_stored_periods(spark, awkward_data, tmp_path):
+    log = awkward_tables()["supplier_ratings"]
+    for number, batch in enumerate([log[::2], log[1::2], log]):
+        data_dir = write_data_folder(tmp_path / f"in-{number}", supplier_ratings=batch)
+        periods = ratings.supplier_rating_history(spark, data_dir, str(tmp_path), segment_rows=30)
+    assert_matches_sql(periods, awkward_data, ratings.RATING_PERIODS_SQL)
+    assert folders(tmp_path / "rating_history", "version=*") == ["version=0", "version=1"]
+    set_aside = spark.read.parquet(str(tmp_path / "quarantine/supplier_ratings")).count()
+    assert set_aside == sum(None in (rating["supplier_id"], rating["valid_from"]) for rating in log) > 0
+
+
 def test_supplier_exports_build_on_each_other(spark, tmp_path):
     def merge(name, *lines):
         master = [{"supplier_id": 1, "tier": "Tier1"}, {"supplier_id": 2, "tier": "Tier2"}]
