@@ -61,7 +61,10 @@ class BacktrackingEncoder:
                 dead_ends.add(position)
                 position -= len(tokens[-1])
                 token = self._shorter(tokens.pop())
-            elif position + len(token) in dead_ends or (tokens and not self._compatible(tokens[-1], token)):
+                continue
+            # The first token has no neighbour to vouch for it, but the merges must at least be able to form it.
+            fits = self._compatible(tokens[-1], token) if tokens else self._edges(token)
+            if not fits or position + len(token) in dead_ends:
                 token = self._shorter(token)
             else:
                 tokens.append(token)
