@@ -1,8 +1,9 @@
 """A supervised text classifier on subword embeddings.
 
 Every word, word pair and character n-gram of a text is hashed to a learned vector. The text's vector is their mean,
-and a softmax over two classes reads the label from it. Training is stochastic gradient descent in NumPy: in each epoch,
-tasks descend on their own shards of the sample, and the results are averaged.
+in which each kind of feature has the same total weight, so that the many character n-grams do not drown the words. A
+softmax over two classes reads the label from it. Training is stochastic gradient descent in NumPy: in each epoch, tasks
+descend on their own shards of the sample, and the results are averaged.
 """
 
 import math
@@ -35,9 +36,9 @@ class ClassifierSettings:
     char_ngrams: tuple[int, ...] = (2, 3, 4)
     bucket_bits: int = 17
     dimensions: int = 8
-    epochs: int = 3
+    epochs: int = 2
     min_steps: int = 1500
-    learning_rate: float = 0.2
+    learning_rate: float = 1.0
     shard_bytes: int = 6 << 20
     seed: int = 42
 
@@ -95,15 +96,17 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
     base = float(bias[1] - bias[0])
 
     def score(texts: pa.Array) -> pa.Array:
-        features = subword_buckets(texts, settings)
-        means = [margins.value.take(buckets).sum(dtype=np.float64) / max(len(buckets), 1) for buckets in features]
+        means = [
+            sum(margins.value.take(buckets).mean(dtype=np.float64) / len(kinds) for buckets in kinds)
+            for kinds in subword_buckets(texts, settings)
+        ]
         return pa.array(sigmoid(base + np.array(means)))
 
     return docs.withColumn("score", text_function(spark, score, "double")("text"))
 
 
-def subword_buckets(texts: pa.Array, settings: ClassifierSettings) -> Iterator[np.ndarray]:
-    """For each text, the hash buckets of its words, word pairs and character n-grams.
+def subword_buckets(texts: pa.Array, settings: ClassifierSettings) -> Iterator[list[np.ndarray]]:
+    """For each text, the hash buckets of each kind that it has: words, word pairs, and character n-grams by length.
 
     All pairs of one word twice share a bucket, so that stuttering is recognized also on words that were never seen.
     """
@@ -121,7 +124,7 @@ def subword_buckets(texts: pa.Array, settings: ClassifierSettings) -> Iterator[n
             if length in settings.char_ngrams and end > first:
                 features.append(ngrams)
             ngrams = (ngrams[:-1] + characters[length:]) * np.uint32(0x9E3779B1)
-        yield np.concatenate(features) >> (32 - settings.bucket_bits)
+        yield [kind >> (32 - settings.bucket_bits) for kind in features if len(kind)]
 
 
 def _train_epoch(sample: DataFrame, model: SubwordModel, epoch: int, settings: ClassifierSettings) -> SubwordModel:
@@ -141,13 +144,17 @@ def _train_epoch(sample: DataFrame, model: SubwordModel, epoch: int, settings: C
     return SubwordModel(*(total.reshape(old.shape) / len(trained) for total, old in zip(sums, model, strict=True)))
 
 
+def _shares(kinds: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct buckets, and the weight of each in the text's mean."""
+    sizes = np.array([len(buckets) for buckets in kinds], int)
+    distinct, places = np.unique(np.concatenate([np.zeros(0, np.uint32), *kinds]), return_inverse=True)
+    return distinct, np.bincount(places, np.repeat(1 / (sizes * len(kinds)), sizes)).astype(np.float32)
+
+
 def _descend(model: SubwordModel, shard: pa.Table, epoch: int, settings: ClassifierSettings) -> None:
     """Update ``model`` one document at a time, at a rate that falls to zero over the epochs."""
-    examples = []
-    for (texts,) in in_chunks(shard["text"].combine_chunks()):
-        for buckets in subword_buckets(texts, settings):
-            distinct, counts = np.unique(buckets, return_counts=True)
-            examples.append((distinct, counts.astype(np.float32) / max(len(buckets), 1)))
+    chunks = in_chunks(shard["text"].combine_chunks())
+    examples = [_shares(kinds) for (texts,) in chunks for kinds in subword_buckets(texts, settings)]
     truths = np.eye(_CLASSES, dtype=np.float32)[shard["label"].to_numpy()]
 
     random = np.random.default_rng([settings.seed, epoch])
