@@ -52,6 +52,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """What ``np.unique`` gives, by sorting; its own hashing is many times slower on large arrays."""
+    values = np.sort(values)
+    return np.delete(values, np.flatnonzero(values[1:] == values[:-1]))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the constants of the SplitMix64 generator."""
     values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
@@ -92,15 +98,19 @@ class Words:
         self.bounds = first_gaps - np.arange(len(first_gaps))
         self.counts = np.diff(self.bounds)
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A quick 64-bit hash of each word, or of its first bytes: of the length and of eight bytes from either end."""
-        lengths = (self.ends - self.starts).clip(0, max_bytes)
+    def hashes(self) -> np.ndarray:
+        """A quick 64-bit hash of each word: of its length and of eight bytes from either end."""
+        tails = self._eight_bytes(np.maximum(self.ends - 8, self.starts))
+        return mix(mix(self.heads()) + tails * 0x9E3779B97F4A7C15 + (self.ends - self.starts).astype(np.uint64))
+
+    def heads(self) -> np.ndarray:
+        """Up to eight first bytes of each word as one number, with the first byte lowest."""
+        return self._eight_bytes(self.starts)
+
+    def _eight_bytes(self, starts: np.ndarray) -> np.ndarray:
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        own_bytes = _LOW_BYTES[np.minimum(lengths, 8)]
-        heads = eight_bytes_at[self.starts] & own_bytes
-        tails = eight_bytes_at[self.starts + np.maximum(lengths - 8, 0)] & own_bytes
-        return mix(mix(heads) + tails * 0x9E3779B97F4A7C15 + lengths.astype(np.uint64))
+        at_every_byte = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        return at_every_byte[starts] & _LOW_BYTES[np.minimum(self.ends - starts, 8)]
 
 
 def in_chunks(texts: pa.Array, *others: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, ...]]:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiprisk.llm.arrays import Words, offsets_of, sigmoid, text_function
+from shiprisk.llm.arrays import Words, mix, offsets_of, sigmoid, sorted_distinct, text_function
 from shiprisk.llm.execution import with_fields
 from shiprisk.llm.training_sample import SampleBound, labelled_sample
 from shiprisk.sources.scratch import scratch_scope
@@ -27,11 +27,14 @@ SEED_WORDS = {
     "degradation": ("scum", "trash", "filth", "vermin", "subhuman", "worthless", "disgusting"),
 }
 
-_STEM_BYTES = 4
+# Beginnings of these lengths stand in for stems, in any language.
+_STEM_BYTES = range(4, 8)
 _IS_ASCII_SEPARATOR = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)])
 _OTHER_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 # A term is a candidate if this many texts of the category hold it, and chance explains that with p < 0.001.
 _MIN_POSITIVES, _MIN_CHI_SQUARE = 3, 10.83
+# The penalty on the intercept and the earlier links, and the most that a weight moves at once.
+_INPUT_L2, _MAX_STEP = 0.1, 2.0
 
 
 @dataclass(frozen=True)
@@ -41,9 +44,9 @@ class ChainSettings:
     sample: SampleBound = SampleBound()
     folds: int = 5
     max_terms: int = 1000
-    l1: float = 0.5
-    l2: float = 0.01
-    sweeps: int = 40
+    l1: float = 2.0
+    l2: float = 0.2
+    sweeps: int = 20
 
 
 class _Occurrences(NamedTuple):
@@ -56,8 +59,8 @@ class _Occurrences(NamedTuple):
         """The distinct entries of the ``wanted`` terms, with each term replaced by its place there, in that order."""
         places = pc.index_in(self.terms, value_set=pa.array(wanted)).fill_null(-1).to_numpy()
         found = np.flatnonzero(places >= 0)
-        places, texts = np.divmod(np.unique(places[found].astype(np.int64) << 32 | self.texts[found]), 1 << 32)
-        return _Occurrences(texts, places)
+        entries = sorted_distinct(places[found].astype(np.int64) << 32 | self.texts[found])
+        return _Occurrences(entries & 0xFFFFFFFF, entries >> 32)
 
 
 @dataclass(frozen=True)
@@ -137,17 +140,21 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
 
 
 def _find_terms(texts: pa.Array) -> _Occurrences:
-    """32-bit hashes of each text's lower-cased words without punctuation, and of their beginnings as crude stems."""
+    """32-bit hashes of each text's lower-cased words without punctuation, and of their stems."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts.view(pa.large_string())), _OTHER_SEPARATOR, " ")
     words = Words(plain.view(pa.large_binary()), _IS_ASCII_SEPARATOR.take)
-    hashes = np.concatenate([words.hashes(), ~words.hashes(_STEM_BYTES)])
-    return _Occurrences(np.tile(np.repeat(np.arange(len(texts)), words.counts), 2), hashes.astype(np.int32))
+    owners, heads, lengths = np.repeat(np.arange(len(texts)), words.counts), words.heads(), words.ends - words.starts
+    found = [(owners, words.hashes())]
+    for size in _STEM_BYTES:
+        longer = np.flatnonzero(lengths > size)
+        found.append((owners[longer], mix(heads[longer] & ((1 << 8 * size) - 1))))
+    owners, hashes = map(np.concatenate, zip(*found, strict=True))
+    return _Occurrences(owners, hashes.astype(np.int32))
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
     found = _find_terms(texts)
-    entries = np.sort(found.texts << 32 | found.terms.view(np.uint32))
-    entries = entries[np.diff(entries, prepend=-1) != 0]
+    entries = sorted_distinct(found.texts << 32 | found.terms.view(np.uint32))
     counts = np.bincount(entries >> 32, minlength=len(texts))
     return pa.ListArray.from_arrays(offsets_of(counts), entries.astype(np.int32))
 
@@ -185,45 +192,51 @@ def _fit_link(
 ) -> Link:
     if not target[training].any():
         return Link(np.zeros(0, np.int32), np.zeros(0), np.array([-np.inf, *np.zeros(inputs.shape[1] - 1)]))
-    terms = _telling_terms(occurrences, target, training, settings.max_terms)
+    terms, strengths = _telling_terms(occurrences, target, training, settings.max_terms)
     texts, places = occurrences.among(terms)
-    texts, places = texts[training[texts]], places[training[texts]]
-    holders = np.split(texts, np.searchsorted(places, np.arange(len(terms))))[1:]
-
-    rows = np.flatnonzero(training)
-    columns = [(rows, values) for values in inputs[rows].T] + [(some, np.ones(len(some))) for some in holders]
-    input_weights, term_weights = np.split(_descend(columns, target, settings), [inputs.shape[1]])
+    examples = _Occurrences((np.cumsum(training) - 1)[texts[training[texts]]], places[training[texts]])
+    input_weights, term_weights = _descend(inputs[training], examples, strengths, target[training], settings)
     return Link(terms[term_weights != 0], term_weights[term_weights != 0], input_weights)
 
 
-def _telling_terms(occurrences: _Occurrences, target: np.ndarray, training: np.ndarray, limit: int) -> np.ndarray:
-    """The terms that go with the category most clearly in the training texts, the clearest first."""
+def _telling_terms(
+    occurrences: _Occurrences, target: np.ndarray, training: np.ndarray, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that go with the category most clearly in the training texts, and their smoothed log count ratios."""
     holders = np.bincount(occurrences.terms[training[occurrences.texts]])
     positives = np.bincount(occurrences.terms[(training & target)[occurrences.texts]], minlength=len(holders))
     rate = target[training].mean()
     surplus = np.maximum(positives - rate * holders, 0)
     chi_square = surplus**2 / np.maximum(holders * rate * (1 - rate) * (1 - holders / training.sum()), 1e-9)
     candidates = np.flatnonzero((positives >= _MIN_POSITIVES) & (chi_square >= _MIN_CHI_SQUARE))
-    return candidates[np.argsort(-chi_square[candidates], kind="stable")[:limit]].astype(np.int32)
+    terms = candidates[np.argsort(-chi_square[candidates], kind="stable")[:limit]].astype(np.int32)
+    return terms, np.log((positives[terms] / rate + 1) / ((holders - positives)[terms] / (1 - rate) + 1))
 
 
-def _descend(columns: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, settings: ChainSettings) -> np.ndarray:
-    """Logistic regression by coordinate descent over (rows, values) columns. The first, the intercept, has no L1 term.
+def _descend(
+    inputs: np.ndarray, examples: _Occurrences, strengths: np.ndarray, target: np.ndarray, settings: ChainSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """Logistic regression by coordinate descent: the weights of the ``inputs``, and those of the terms.
 
-    Most weights stay at zero, so those are looked at only in every fifth sweep.
+    A term's feature has the value of its log count ratio (Wang and Manning, 2012), so the penalty weighs least on the
+    terms that other texts lack. Term weights never turn negative, and a sweep skips those that would stay at zero.
     """
-    weights, margins = np.zeros(len(columns)), np.zeros(len(target))
-    for sweep in range(settings.sweeps):
-        for number, (rows, values) in enumerate(columns):
-            weight = weights[number]
-            if number and weight == 0 and sweep % 5:
-                continue
+    input_weights, weights, margins = np.zeros(inputs.shape[1]), np.zeros(len(strengths)), np.zeros(len(target))
+    holders = np.split(examples.texts, np.searchsorted(examples.terms, np.arange(len(strengths))))[1:]
+    for _ in range(settings.sweeps):
+        predicted = sigmoid(margins)
+        curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + _INPUT_L2 * np.eye(len(input_weights))
+        steps = np.linalg.solve(curvature, inputs.T @ (target - predicted) - _INPUT_L2 * input_weights)
+        steps /= max(1, np.abs(steps).max() / _MAX_STEP)
+        input_weights += steps
+        margins += inputs @ steps
+
+        pulls = np.bincount(examples.terms, (target - sigmoid(margins))[examples.texts], len(strengths))
+        for term in np.flatnonzero((weights > 0) | (pulls * strengths > settings.l1)):
+            rows, l1, l2 = holders[term], settings.l1 / strengths[term], settings.l2 / strengths[term] ** 2
             predicted = sigmoid(margins[rows])
-            slope = values @ (predicted - target[rows]) + settings.l2 * weight
-            curvature = values**2 @ (predicted * (1 - predicted)) + settings.l2
-            best = weight - slope / curvature
-            shrunk = np.sign(best) * max(abs(best) - (settings.l1 / curvature if number else 0), 0)
-            step = min(max(shrunk - weight, -1), 1)
-            weights[number] += step
-            margins[rows] += step * values
-    return weights
+            step = ((target[rows] - predicted).sum() - l1 - l2 * weights[term]) / (predicted @ (1 - predicted) + l2)
+            step = min(max(step, -weights[term], -_MAX_STEP), _MAX_STEP)
+            weights[term] += step
+            margins[rows] += step
+    return input_weights, weights
