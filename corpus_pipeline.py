@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier chain, fitted on the folder's labelled documents, rejects. Rows are judged one by one."""
     corpus, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     chain = fit_chain(corpus, labels, ["toxic"], SEED_WORDS)
-    return score_toxicity(_boxed(docs), chain).where("kept").select("original.*")
+    return _unboxed(score_toxicity(_boxed(docs), chain).where("kept"), docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,11 +48,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document goes only if all its words were cut. Repeated rows are cut alike, and rows without an id not at all.
     """
     cut = remove_repeats(_boxed(docs), min_words=13).where("n_removed = 0 OR n_removed < n_words")
-    document = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        document = document.withField("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(document["n_chars"]))
-    return cut.select(document.alias("document")).select("document.*")
+        length = F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
+        cut = cut.withColumn("others", F.col("others").withField("n_chars", length.otherwise(F.col("others.n_chars"))))
+    return _unboxed(cut, docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,8 +84,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """What an operator needs, beside the whole row in a struct, where no result column can replace one of its own."""
-    return docs.select("doc_id", "text", F.struct("*").alias("original"))
+    """What an operator needs, beside a struct of the other columns, where no result column can replace them."""
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
+
+
+def _unboxed(boxed: DataFrame, columns: list[str]) -> DataFrame:
+    return boxed.select(*("text" if name == "text" else F.col("others")[name].alias(name) for name in columns))
 
 
 def main() -> None:
