@@ -166,7 +166,7 @@ def _verified(arrivals: DataFrame, holders: DataFrame) -> DataFrame:
 def _collisions(wanted: DataFrame) -> DataFrame | None:
     """Fetch the ``wanted`` rows, and return ``file``, ``row`` and ``variant`` of any that differ from their holder.
 
-    Only files with such rows are read. Grouping by the full text compares the bytes, and shuffles each text once a task.
+    Only files with such rows are read. Grouping by the full text compares the bytes, mostly before the shuffle.
     """
     rows_by_file = dict(wanted.groupBy("file").count().collect())
     if not rows_by_file:

@@ -23,7 +23,12 @@ PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 BYTE_LEVEL_RANKS = "byte_bpe_multi_50k.tiktoken"
 QUALITY_THRESHOLD = 0.7
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 _WORDS_SQL = r"""
     SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words

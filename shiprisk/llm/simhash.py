@@ -124,11 +124,11 @@ def spanning_links(distinct: DataFrame, max_distance: int, part_size: int) -> Da
         .groupBy("key", (F.least(own_part, "other_part") * parts + F.greatest(own_part, "other_part")).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
-    return (
-        tiles.select("members")
-        .where(F.size("members") > 1)
-        .mapInArrow(lambda batches: (_verify(batch["members"], max_distance) for batch in batches), "a bigint, b bigint")
-    )
+
+    def verify_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_verify(batch["members"], max_distance) for batch in batches)
+
+    return tiles.select("members").where(F.size("members") > 1).mapInArrow(verify_all, "a bigint, b bigint")
 
 
 def _verify(tiles: pa.ListArray, max_distance: int) -> pa.RecordBatch:

@@ -19,7 +19,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan the documents for work that is heavy per byte. A few megabytes are one task's read, so they are dealt out."""
+    """Scan the documents for work that is heavy per byte. A table that one task would read alone is dealt out."""
     docs = read_corpus_table(spark, data_dir, "documents")
     shares = estimated_bytes(docs) // _BYTES_PER_CORE
     return docs.repartition(shares) if 1 < shares <= spark.sparkContext.defaultParallelism else docs
