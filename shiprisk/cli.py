@@ -69,7 +69,7 @@ def _add_options(parser: argparse.ArgumentParser, accepted: set[str]) -> None:
         rewritten = "the most stored rows that one change rewrites (default %(default)s)"
         parser.add_argument("--segment-rows", metavar="N", type=int, default=SEGMENT_ROWS, help=rewritten)
     if "scenarios" in accepted:
-        scenario = "a scenario to run in place of the two standard ones, such as strict=80,0.2,0.5,20,35; may be repeated"
+        scenario = "a scenario in place of the two standard ones, such as strict=80,0.2,0.5,20,35; may be repeated"
         form = {"metavar": "NAME=COST,EDGE,EDGE,LIMIT,LIMIT", "default": argparse.SUPPRESS, "action": "append"}
         parser.add_argument("--scenario", dest="scenarios", type=_scenario, help=scenario, **form)
     if "report_date" in accepted:

@@ -16,8 +16,8 @@ _MIN_SHARE = 0.0001
 def feature_drift(tables: FreightTables, enriched_bookings: DataFrame, quantiles: int = 10) -> DataFrame:
     """Each feature's population stability index, ``psi``. Above 0.25 is commonly read as a shift that needs attention.
 
-    Every category code is a bin. The other features are cut at the exact ``quantiles`` of the training rows, and a value
-    on a cut belongs to the lower bin. There are no rows unless there are both training rows and bookings.
+    Every category code is a bin. The other features are cut at the exact ``quantiles`` of the training rows, and a
+    value on a cut belongs to the lower bin. There are no rows unless there are both training rows and bookings.
     """
     codebook = Codebook.learn(tables)
     values = as_rows({"feature": name, "value": value} for name, value in feature_values().items())
@@ -31,7 +31,8 @@ def feature_drift(tables: FreightTables, enriched_bookings: DataFrame, quantiles
 
     below, up_to = quantiles_within(F.col("train_before")), quantiles_within(F.col("train_before") + F.col("train"))
     is_coded = F.col("feature").isin(*CODED_FEATURES)
-    train, planned = (F.greatest(F.col(side) / F.col(f"{side}_rows"), F.lit(_MIN_SHARE)) for side in ("train", "planned"))
+    shares = F.col("train") / F.col("train_rows"), F.col("planned") / F.col("planned_rows")
+    train, planned = (F.greatest(share, F.lit(_MIN_SHARE)) for share in shares)
     sizes = F.col("train_total").alias("train_rows"), F.col("planned_total").alias("planned_rows")
     return (
         running_totals(counts, ["value"], ["train", "planned"], by=["feature"])

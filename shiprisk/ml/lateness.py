@@ -31,7 +31,9 @@ class LatenessModel:
     mean_days: float
 
     @classmethod
-    def fit(cls, examples: DataFrame, codebook: Codebook, settings: ModelSettings = DEFAULT_SETTINGS) -> "LatenessModel":
+    def fit(
+        cls, examples: DataFrame, codebook: Codebook, settings: ModelSettings = DEFAULT_SETTINGS
+    ) -> "LatenessModel":
         """Learn from all ``examples``, of which there must be some, each with features and a known ``late_days``."""
         days = F.col("late_days")
         rows, mean_days, limit = examples.agg(F.count("*"), F.avg(days), F.percentile(days, _TAMED_QUANTILE)).first()

@@ -157,7 +157,8 @@ FEATURE_DRIFT_SQL = f"""
         FROM (SELECT *, true AS is_past FROM past UNION ALL BY NAME SELECT *, false AS is_past FROM booked)
         UNPIVOT (value FOR feature IN ({", ".join(features.FEATURES)}))),
     sorted AS (SELECT feature, list(value ORDER BY value) AS known FROM cells WHERE is_past GROUP BY feature),
-    cut AS (SELECT feature, list_distinct([known[(j * len(known) + 9) // 10] FOR j IN range(1, 10)]) AS cuts FROM sorted),
+    cut AS (SELECT feature, list_distinct([known[(j * len(known) + 9) // 10] FOR j IN range(1, 10)]) AS cuts
+            FROM sorted),
     binned AS (
         SELECT feature, len(cuts) + 1 AS parts,
             if(ends_with(feature, '_enc'), value, len([c FOR c IN cuts IF c < value])) AS bin,

@@ -15,7 +15,7 @@ from shiprisk.sources.csv_feeds import load_feed, quarantine, read_feed
 from shiprisk.sources.csv_parsing import good_lines, require_key
 from shiprisk.sources.filesystem import make_folder
 from shiprisk.sources.scratch import output_folder, stage
-from shiprisk.sources.tables import FreightTables, read_freight_tables, read_table, table_path
+from shiprisk.sources.tables import FreightTables, read_freight_tables, read_table, table_path, write_table
 from shiprisk.sql_fragments import good_rows, parsed_lines
 
 

@@ -20,8 +20,8 @@ def upsert_shipments(
 ) -> DataFrame:
     """Merge corrections, new shipments and cancellations into ``output_dir/shipments``, and return that table.
 
-    The first run fills the table from the shipment export. For each shipment the newest change decides, and it causes at
-    most ``segment_rows`` stored rows to be rewritten.
+    The first run fills the table from the shipment export. For each shipment the newest change decides, and it causes
+    at most ``segment_rows`` stored rows to be rewritten.
     """
     path = f"{output_folder(spark, output_dir, 'upsert_shipments')}/shipments"
     store = ShipmentStore(spark, path, segment_rows=segment_rows)

@@ -107,7 +107,8 @@ def _count_bands(report: DataFrame, column: str, bands: Sequence[str]) -> DataFr
 def _bands_sql(section: str, bands: Sequence[str], value: str, limits: Sequence[float], rows: str) -> str:
     band = " + ".join(f"coalesce({value} > {limit}, false)::INT" for limit in limits)
     return " UNION ALL ".join(
-        f"SELECT '{section}', '{item}', count(*) FILTER ({band} = {place}) FROM {rows}" for place, item in enumerate(bands)
+        f"SELECT '{section}', '{item}', count(*) FILTER ({band} = {place}) FROM {rows}"
+        for place, item in enumerate(bands)
     )
 
 

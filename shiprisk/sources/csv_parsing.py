@@ -1,7 +1,7 @@
 """Strict parsing of CSV lines against a declared schema, in batches and streams alike.
 
-Spark's CSV parser is too lenient: it accepts unclosed quotes, ``+5``, ``1e3`` and surplus decimals, and takes U+FFFF for
-the end of a line. So a line must match a pattern derived from the schema, and a second pattern splits its fields.
+Spark's CSV parser is too lenient: it accepts unclosed quotes, ``+5``, ``1e3`` and surplus decimals, and takes U+FFFF
+for the end of a line. So a line must match a pattern derived from the schema, and a second pattern splits its fields.
 """
 
 from functools import reduce

@@ -178,7 +178,7 @@ def test_a_failed_export_leaves_the_earlier_one_and_a_rerun_replaces_it(spark, t
 
     export(spark.range(2))
     with pytest.raises(Exception, match="stopped by the test"):
-        export(spark.range(9).withColumn("id", F.when(F.col("id") < 8, 0).otherwise(F.raise_error("stopped by the test"))))
+        export(spark.range(9).withColumn("id", F.expr("if(id < 8, id, raise_error('stopped by the test'))")))
     assert published() == [["0"], ["1"]]
     export(spark.range(5, 6))
     assert published() == [["5"]]

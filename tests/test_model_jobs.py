@@ -6,15 +6,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shiprisk.ml import reporting
 from shiprisk.ml.backtest import out_of_time_scores
+from shiprisk.ml.experiment import Experiment
+from shiprisk.ml.features import FEATURES
+from shiprisk.ml.models import LogisticModel
 from shiprisk.ml.predictor import Predictor
 from shiprisk.ml.settings import LOGISTIC_REGRESSION, MODELS, TREE_MODELS
-from shiprisk.plans import modelling, scoring
+from shiprisk.plans import analyst, modelling, scoring
 from shiprisk.plans.features import enrich_bookings
+from shiprisk.rules import BusinessRules
 from shiprisk.sources.csv_exports import MONTHLY_TREND, RISK_SCORES, SUPPLIER_RISK
 from shiprisk.sources.tables import literal_table, read_freight_tables, read_table
 from shiprisk.sql_fragments import ENRICHED, parsed_lines
-from tests.support import SMALL_ENSEMBLES, assert_matches_sql, assert_same_rows, auc_by_pairs, rows
+from tests.support import SMALL_ENSEMBLES, assert_matches_sql, assert_same_rows, auc_by_pairs, rows, run_sql
 
 
 def test_a_stored_predictor_scores_like_the_fitted_one(spark, sample_data, tmp_path):
@@ -76,6 +81,63 @@ def test_importance_reports_cover_the_tree_models_only(spark, awkward_data, quer
     assert {model for model, _ in report} <= set(TREE_MODELS)
 
 
+@pytest.fixture(scope="module")
+def experiment(spark, small_data):
+    return Experiment(read_freight_tables(spark, small_data), SMALL_ENSEMBLES)
+
+
+@pytest.fixture(scope="module")
+def comparison(experiment):
+    return experiment.compare()
+
+
+@pytest.mark.parametrize(
+    ("query", "name"),
+    zip([modelling.fit_random_forest, modelling.fit_gradient_boosting, modelling.fit_logistic_regression], MODELS),
+)
+def test_each_fit_uses_its_own_model_and_warns_above_one_half(spark, small_data, comparison, query, name):
+    scored = query(spark, small_data, SMALL_ENSEMBLES).collect()
+    held_out = [(row.shipment_id, round(row.delay_probability, 5)) for row in scored if row.split == "test"]
+    assert_same_rows(held_out, rows(comparison.trials[name].forecasts, "shipment_id", F.round("score", 5)))
+    assert {(row.predicted_delay, row.delay_probability > 0.5) for row in scored} == {(0, False), (1, True)}
+
+
+def test_a_probability_of_exactly_one_half_is_no_warning(experiment):
+    undecided = LogisticModel("undecided", experiment.training.scaler, dict.fromkeys(FEATURES, 0.0), 0.0)
+    assert set(rows(undecided.predict(experiment.examples), "delay_probability", "predicted_delay")) == {(0.5, 0)}
+
+
+def top_ten(model):
+    ten = sorted(model.importances().items(), key=lambda item: (-item[1], item[0]))[:10]
+    return [(model.name, feature, value, bool(value > np.mean([v for _, v in ten]))) for feature, value in ten]
+
+
+def test_predictor_reports_rank_the_better_tree_models_features(spark, small_data, comparison):
+    ten = top_ten(max((comparison.trials[name] for name in TREE_MODELS), key=lambda trial: trial.auc).model)
+    ranked = [(rank, *row) for rank, row in enumerate(ten, 1)]
+    assert_same_rows(rows(modelling.top_predictors(spark, small_data, SMALL_ENSEMBLES)), ranked, ordered=True)
+    assert_same_rows(rows(modelling.importance_highlights(spark, small_data, SMALL_ENSEMBLES)), ten[::-1], ordered=True)
+
+
+def test_the_dashboard_panels_hold_their_reports_values(spark, small_data, comparison):
+    forest = replace(comparison, winner=TREE_MODELS[0])
+    panels = reporting.dashboard_panels(read_freight_tables(spark, small_data), forest)
+    (_, modes), (_, lift) = run_sql(small_data, analyst.MODE_SEVERITY_SQL), run_sql(small_data, analyst.FACTOR_LIFT_SQL)
+    ten, emphasis = top_ten(forest.best.model), {True: "above_mean", False: "other"}
+    expected = {
+        "mode_severity": [(1, band, mode, None, pct) for mode, pct, band in modes],
+        "factor_lift": [(2, side, row[0], None, y) for row in lift for side, y in zip(["with", "without"], row[1:])],
+        "top_predictors": [(4, emphasis[is_high], feature, None, value) for _, feature, value, is_high in ten],
+        "probability_histogram": [],
+    }
+    scored = rows(forest.best.forecasts, "score", "is_delayed")
+    for label, actual in enumerate(["On-Time", "Delayed"]):
+        heights, edges = np.histogram([score for score, own in scored if own == label], 30, density=True)
+        expected["probability_histogram"] += [(6, actual, None, *bar) for bar in zip(edges.tolist(), heights.tolist())]
+    for name, points in expected.items():
+        assert_same_rows(rows(panels[name]), points)
+
+
 def test_the_dashboard_panels_come_from_one_training_run(spark, small_data, tmp_path):
     points = rows(modelling.dashboard_datasets(spark, small_data, str(tmp_path), SMALL_ENSEMBLES))
     metrics = modelling.compare_models(spark, small_data, SMALL_ENSEMBLES).collect()
@@ -95,7 +157,8 @@ def first_lines(archive, table, key):
 
 def test_the_whole_run_publishes_everything_even_if_the_logistic_model_wins(spark, sample_data, tmp_path):
     stumps = replace(SMALL_ENSEMBLES, forest_depth=1, boosting_depth=1)
-    result = modelling.delay_prediction_job(spark, sample_data, str(tmp_path), stumps)
+    rules = BusinessRules(cost_per_day=80, high_risk=0.5)
+    result = modelling.delay_prediction_job(spark, sample_data, str(tmp_path), stumps, rules=rules)
     delivered = f"""
         WITH shipments AS ({first_lines("shipment_csv", "shipments", "shipment_id")}),
         suppliers AS ({first_lines("supplier_csv", "suppliers", "supplier_id")}),
@@ -113,6 +176,13 @@ def test_the_whole_run_publishes_everything_even_if_the_logistic_model_wins(spar
     assert auc_by_pairs(rows(scores, "delay_probability", "is_delayed")) >= 0.78
     assert all((tmp_path / name).is_file() for name in (SUPPLIER_RISK, MONTHLY_TREND))
 
+    assert all((level == "High") == (p > 0.5) for p, level in rows(scores, "delay_probability", "risk_level"))
+    caught = {n for (n,) in rows(scores.where("is_delayed = 1 AND delay_probability > 0.5"), "shipment_id")}
+    _, delays = run_sql(sample_data, delivered.replace(", ".join(result.columns[:6]), "shipment_id, delay_days"))
+    for name in ("estimated_savings", "executive_summary"):
+        savings = spark.read.parquet(str(tmp_path / "reports" / name)).first().savings
+        assert savings == 80 * sum(days or 0 for shipment_id, days in delays if shipment_id in caught)
+
     stored = [*(tmp_path / "reports").iterdir(), *(tmp_path / "dashboard").iterdir()]
     assert len(stored) == 11 + 6
     assert {path.name for path in stored if spark.read.parquet(str(path)).isEmpty()} == {"top_predictors"}

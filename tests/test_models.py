@@ -152,6 +152,8 @@ def test_each_fold_is_scored_by_a_model_that_never_saw_it(spark, small_data):
     mean = fmean(row[-1] for row in expected)
     found = rows(experiment.cross_validate([LOGISTIC_REGRESSION]).drop("model"))
     assert found == [pytest.approx((*row, mean), abs=0.001) for row in expected]
+    compared = experiment.compare([LOGISTIC_REGRESSION], cross_validate=True)
+    assert compared.metrics.first().cv_auc == pytest.approx(mean, abs=0.001)
 
 
 def test_scores_ignore_outcome_days_and_file_layout(spark, small_data):

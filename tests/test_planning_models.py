@@ -84,7 +84,8 @@ def test_expected_costs_single_out_the_long_delays(spark, sample_data, tmp_path)
     assert sum(row.late_days for row in riskiest) >= 0.5 * sum(row.late_days for row in test)
 
     errors = spark.read.parquet(str(tmp_path / "test_errors")).first()
-    assert errors.baseline_mae > errors.model_mae == pytest.approx(fmean(abs(r.predicted_days - r.late_days) for r in test))
+    assert errors.model_mae == pytest.approx(fmean(abs(row.predicted_days - row.late_days) for row in test))
+    assert errors.model_mae < errors.baseline_mae
     planned = [tuple(row) for row in costs if row.source == "planned"]
     assert len(planned) == enrich_bookings(spark, sample_data).distinct().count()
     assert_same_rows(rows(spark.read.parquet(str(tmp_path / "booking_costs"))), planned)
@@ -95,7 +96,8 @@ def test_the_replay_trains_each_quarter_on_what_had_arrived(spark, small_data, t
     expected = f"""
         WITH used AS (SELECT DISTINCT *, date_trunc('quarter', order_date)::DATE AS quarter_start FROM ({ENRICHED})
                       WHERE is_delayed IN (0, 1) AND order_date IS NOT NULL),
-        known AS (SELECT q.quarter_start, count(*) AS train_rows FROM (SELECT DISTINCT quarter_start FROM used) q, used u
+        known AS (SELECT q.quarter_start, count(*) AS train_rows
+                  FROM (SELECT DISTINCT quarter_start FROM used) q, used u
                   WHERE actual_days BETWEEN 0 AND q.quarter_start - order_date - 1
                   GROUP BY 1 HAVING count(DISTINCT is_delayed) = 2)
         SELECT shipment_id, quarter_start, train_rows, rating_then, is_delayed
@@ -116,8 +118,8 @@ def test_the_replay_never_learns_from_later_outcomes_or_todays_ratings(spark, aw
         shipments=tables.shipments.withColumn("is_delayed", flipped),
         suppliers=tables.suppliers.withColumn("reliability_score", F.lit(0)),
     )
-    honest, other = (walk_forward(given, log, SMALL_ENSEMBLES).scores.drop("is_delayed") for given in (tables, tampered))
-    assert sorted(rows(honest)) == sorted(rows(other)) != []
+    honest, other = (walk_forward(given, log, SMALL_ENSEMBLES).scores for given in (tables, tampered))
+    assert sorted(rows(honest.drop("is_delayed"))) == sorted(rows(other.drop("is_delayed"))) != []
 
 
 @pytest.mark.parametrize(
