@@ -20,15 +20,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shiprisk.llm.arrays import SPACE, Words, in_chunks, is_white_space, mix, offsets_of, pack, ranges, text_function
+from shiprisk.llm.arrays import (
+    SPACE,
+    Words,
+    as_bytes,
+    in_chunks,
+    is_white_space,
+    mix,
+    offsets_of,
+    pack,
+    ranges,
+    text_function,
+    unpack,
+)
 from shiprisk.llm.execution import materialize, ship_package, unused_name
 from shiprisk.operators.joins import lookup_join
 from shiprisk.sources.scratch import release
 
-_FINDINGS = pa.schema(
-    {"doc_id": pa.int64(), "source_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "digest": pa.binary()}
-)
-
 
 def find_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 7) -> DataFrame:
     """The spans ``doc_id``, ``source_id``, ``start``, ``end`` that repeat words of the document ``source_id``.
@@ -181,37 +189,48 @@ def _extend_all(alignments: DataFrame, texts: DataFrame, min_words: int) -> Data
 
     def extend_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in in_chunks(*batch.select(["own", "theirs", "overhang", "doc_id", "source_id", "start"]).columns):
-                found = [
-                    (doc_id, source_id, offset + first, offset + last, digest)
-                    for *pair, doc_id, source_id, offset in zip(*(column.to_pylist() for column in chunk), strict=True)
-                    for first, last, digest in extend(*pair, min_words)
-                ]
-                yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_FINDINGS)))
+            for _, some in in_chunks(batch["own"], batch):
+                yield extend(some, min_words)
 
     schema = "doc_id bigint, source_id bigint, start int, end int, digest binary"
     return materialize(excerpts.mapInArrow(extend_batches, schema), "findings")
 
 
-def extend(own: bytes, theirs: bytes, overhang: int, min_words: int) -> Iterator[tuple[int, int, bytes | None]]:
-    """Compare an excerpt with its source's, which begins ``overhang`` bytes into it.
+def extend(excerpts: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """Compare each ``own`` excerpt with ``theirs``, which begins ``overhang`` bytes into it.
 
-    Yields the start and end of each match that reaches both ways as far as whole words agree and is long enough, with
-    None; then those of each window outside these matches, with a digest.
+    Returns every match that is long enough, extended both ways as far as whole words agree. Each window outside these
+    matches is returned too, with a digest of its words.
     """
-    data = np.frombuffer(own, np.uint8)
-    differs = np.ones(len(data), bool)
-    facing = data[overhang : overhang + len(theirs)]
-    differs[overhang : overhang + len(facing)] = facing != np.frombuffer(theirs, np.uint8, len(facing))
-    mismatches, gaps = np.flatnonzero(differs), np.flatnonzero(data == SPACE)
-    starts, ends = gaps[:-min_words], gaps[min_words:] + 1
+    (own, offsets), (theirs, their_offsets) = (unpack(as_bytes(excerpts[side])) for side in ("own", "theirs"))
+    overhangs = excerpts["overhang"].to_numpy()
+    compared = np.minimum(np.diff(their_offsets), np.diff(offsets) - overhangs).clip(0)
+    facing = ranges(offsets[:-1] + overhangs, compared)
+    differs = np.ones(len(own), bool)
+    differs[facing] = own[facing] != theirs[ranges(their_offsets[:-1], compared)]
+
+    mismatches, gaps = np.flatnonzero(differs), np.flatnonzero(own == SPACE)
+    first_gaps = np.searchsorted(gaps, offsets)
+    counts = (np.diff(first_gaps) - min_words).clip(0)
+    windows, excerpt = ranges(first_gaps[:-1], counts), np.repeat(np.arange(len(excerpts)), counts)
+    starts, ends = gaps[windows], gaps[windows + min_words] + 1
     agrees = np.searchsorted(mismatches, starts) == np.searchsorted(mismatches, ends)
 
-    turns = np.flatnonzero(np.diff(agrees, prepend=False, append=False))
-    for start, end in zip(starts[turns[::2]].tolist(), ends[turns[1::2] - 1].tolist(), strict=True):
-        yield start, end, None
-    for start, end in zip(starts[~agrees].tolist(), ends[~agrees].tolist(), strict=True):
-        yield start, end, xxh3_128_digest(own[start:end])
+    extends_previous = agrees & np.roll(agrees, 1) & (np.diff(excerpt, prepend=-1) == 0)
+    is_first, is_last = ~extends_previous, ~np.roll(extends_previous, -1)
+    excerpt, starts, ends, agrees = excerpt[is_first], starts[is_first], ends[is_last], agrees[is_first]
+    data, to_document = own.tobytes(), excerpts["start"].to_numpy()[excerpt] - offsets[excerpt]
+    found = zip(starts.tolist(), ends.tolist(), agrees.tolist(), strict=True)
+    digests = [None if is_match else xxh3_128_digest(data[start:end]) for start, end, is_match in found]
+    return pa.record_batch(
+        {
+            "doc_id": excerpts["doc_id"].take(excerpt),
+            "source_id": excerpts["source_id"].take(excerpt),
+            "start": (starts + to_document).astype(np.int32),
+            "end": (ends + to_document).astype(np.int32),
+            "digest": pa.array(digests, pa.binary()),
+        }
+    )
 
 
 def _cut_all(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
