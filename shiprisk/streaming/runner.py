@@ -15,13 +15,15 @@ from shiprisk.sources.tables import table_path
 BatchHandler = Callable[[DataFrame, int], None]
 
 # State lives on disk rather than on the executors' heaps. A micro-batch uploads only what it changed, and skips the
-# extra lookup per write that an exact count of the entries would take.
+# extra lookup per write that an exact count of the entries would take. No space is reserved ahead, which would cost
+# megabytes for every partition however little it holds.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
