@@ -93,7 +93,11 @@ def comparison(experiment):
 
 @pytest.mark.parametrize(
     ("query", "name"),
-    zip([modelling.fit_random_forest, modelling.fit_gradient_boosting, modelling.fit_logistic_regression], MODELS),
+    [
+        (modelling.fit_random_forest, "Random Forest"),
+        (modelling.fit_gradient_boosting, "Gradient Boosting"),
+        (modelling.fit_logistic_regression, "Logistic Regression"),
+    ],
 )
 def test_each_fit_uses_its_own_model_and_warns_above_one_half(spark, small_data, comparison, query, name):
     scored = query(spark, small_data, SMALL_ENSEMBLES).collect()
