@@ -5,7 +5,7 @@ verified, and what is connected by verified links is one component. No link is m
 """
 
 from collections.abc import Iterator
-from itertools import count, pairwise, repeat
+from itertools import combinations, count, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,12 @@ from shiprisk.sources.scratch import release
 _SEED = 42
 _VOTES_AT_ONCE = 65_535
 # Bucket sizes are estimated from a sample that has about this many fingerprints of a bucket at the limit.
-_SAMPLED_PER_PART = 16
+_SAMPLED_PER_BUCKET = 16
+_KEYED = "key bigint, fingerprint bigint"
 
 
 def near_duplicate_components(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, part_size: int = 1024
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, max_bucket: int = 2048
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` (a bigint) and ``component_id``, the smallest id that a document is connected to.
 
@@ -37,13 +38,13 @@ def near_duplicate_components(
     fewer. A fingerprint has the bits that are set in the XXH64 of over half of the shingles, so a tie gives 0, and a
     null, empty or blank text has fingerprint 0. Documents link if theirs differ in at most ``max_distance`` bits.
 
-    There is one row per input row, repeated ones too, and other columns are left out. A row without an id links like
-    any other, but cannot name a component.
+    There is one row per input row, repeated ones too, so none for none; other columns are left out. A long text is read
+    whole. A row without an id links like any other, but cannot name a component. ``max_bucket`` affects only the cost.
     """
     fingerprint = text_function(docs.sparkSession, lambda texts: fingerprints(texts, shingle_words), "bigint")
     members = materialize(docs.select("doc_id", fingerprint("text").alias("fingerprint")), "fingerprints")
     distinct = materialize(members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
-    roots = connected_components(spanning_links(distinct, max_distance, part_size))
+    roots = connected_components(spanning_links(distinct, max_distance, max_bucket))
 
     linked = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint")
     names = materialize(linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-names")
@@ -92,53 +93,58 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(np.packbits(2 * votes > counts[:, None]).view(np.int64))
 
 
-def spanning_links(distinct: DataFrame, max_distance: int, part_size: int) -> DataFrame:
+def spanning_links(distinct: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
     """Pairs ``a``, ``b`` that connect the distinct values of ``fingerprint`` just as all close pairs would.
 
-    A bucket of more than about ``part_size`` fingerprints is hashed into parts, and every two parts meet in a tile of
-    their own, so no group is unbounded and no pair goes unchecked. Tasks emit spanning forests, never all their pairs.
+    A large family of near copies crowds its buckets. The members of a bucket of more than about ``max_bucket`` meet on
+    :func:`_fine_keys` instead, which is just as exact. Tasks emit spanning forests, never all their pairs.
     """
-    ship_package(distinct.sparkSession)
-    layouts = covering_layouts(max_distance)
-
-    def with_keys(rows: DataFrame) -> DataFrame:
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keys, owners = fuzzy_keys(batch["fingerprint"].to_numpy(), layouts)
-                yield pa.record_batch({"key": keys, "fingerprint": owners})
-
-        return rows.select("fingerprint").mapInArrow(expand, "key bigint, fingerprint bigint")
-
-    stride = max(1, part_size // _SAMPLED_PER_PART)
-    sampled = with_keys(distinct.where(F.pmod(F.hash("fingerprint"), F.lit(stride)) == 0))
-    sizes = sampled.groupBy("key").agg(F.ceil(F.count("*") * stride / part_size).alias("parts"))
-    crowded = materialize(sizes.where("parts > 1"), "crowded-buckets")
-
-    # Each fingerprint turns into dozens of rows, so the narrow table is first dealt over all tasks.
-    keyed = with_keys(distinct.select("fingerprint").repartition(shuffle_partitions(distinct.sparkSession)))
-    parts = F.coalesce("parts", F.lit(1))
-    own_part = F.pmod(F.xxhash64("fingerprint"), parts)
-    tiles = (
-        lookup_join(keyed, crowded, "key", "left")
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .groupBy("key", (F.least(own_part, "other_part") * parts + F.greatest(own_part, "other_part")).alias("tile"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
+    spark, layouts = distinct.sparkSession, covering_layouts(max_distance)
+    ship_package(spark)
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, owners = fuzzy_keys(batch["fingerprint"].to_numpy(), layouts)
+            yield pa.record_batch({"key": keys, "fingerprint": owners})
 
     def verify_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_verify(batch["members"], max_distance) for batch in batches)
 
-    return tiles.select("members").where(F.size("members") > 1).mapInArrow(verify_all, "a bigint, b bigint")
+    distinct, stride = distinct.select("fingerprint"), max(1, max_bucket // _SAMPLED_PER_BUCKET)
+    sampled = distinct.where(F.pmod(F.hash("fingerprint"), F.lit(stride)) == 0).mapInArrow(expand, _KEYED)
+    sizes = sampled.groupBy("key").count()
+    crowded = materialize(sizes.where(F.col("count") * stride > max_bucket).select("key"), "crowded-buckets")
+
+    # Each fingerprint turns into many rows, so the narrow tables are first dealt over all tasks.
+    keyed = distinct.repartition(shuffle_partitions(spark), "fingerprint").mapInArrow(expand, _KEYED)
+    if not crowded.isEmpty():
+        crowd = lookup_join(keyed, crowded, "key", "left_semi").select("fingerprint")
+        crowd = crowd.repartition(shuffle_partitions(spark), "fingerprint").distinct()
+        keyed = lookup_join(keyed, crowded, "key", "left_anti").unionByName(_fine_keys(crowd, max_distance))
+    buckets = keyed.groupBy("key").agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
+    return buckets.select("members").mapInArrow(verify_all, "a bigint, b bigint")
+
+
+def _fine_keys(crowd: DataFrame, max_distance: int) -> DataFrame:
+    """A key for every way to blank out ``max_distance`` of a fingerprint's 16 hexadecimal digits.
+
+    For three bits that makes 560 keys, but none can have more than 4,096 fingerprints, so the work stays linear.
+    """
+    digits = [np.uint64(0xF << shift).astype(np.int64) for shift in range(0, 64, 4)]
+    masks = [int(sum(blanked)) for blanked in combinations(digits, max_distance)]
+    key = F.xxhash64("mask", F.col("fingerprint").bitwiseOR(F.col("mask")))
+    every_mask = F.explode(F.from_json(F.lit(str(masks)), "array<bigint>"))
+    return crowd.withColumn("mask", every_mask).select(key.alias("key"), "fingerprint")
 
 
-def _verify(tiles: pa.ListArray, max_distance: int) -> pa.RecordBatch:
-    """A forest that spans the close pairs within each tile. All tiles compare members one step apart, then two, …"""
-    values, sizes = tiles.flatten().to_numpy(), tiles.value_lengths().to_numpy()
+def _verify(buckets: pa.ListArray, max_distance: int) -> pa.RecordBatch:
+    """A forest that spans the close pairs within each bucket. It compares members one place apart, then two, etc."""
+    values, sizes = buckets.flatten().to_numpy(), buckets.value_lengths().to_numpy()
     forest, bits = Forest(values), values.view(np.uint64)
-    places, tile_ends = np.arange(len(values)), np.repeat(np.cumsum(sizes), sizes)
+    places, bucket_ends = np.arange(len(values)), np.repeat(np.cumsum(sizes), sizes)
     for step in count(1):
-        has_partner = places + step < tile_ends
-        places, tile_ends = places[has_partner], tile_ends[has_partner]
+        has_partner = places + step < bucket_ends
+        places, bucket_ends = places[has_partner], bucket_ends[has_partner]
         if not len(places):
             break
         close = places[np.bitwise_count(bits[places] ^ bits[places + step]) <= max_distance]

@@ -87,11 +87,12 @@ def test_odd_long_and_repeated_rows_get_the_components_of_all_pairs(spark, size,
     assert_same_rows(rows(near_duplicate_components(docs, size, distance)), expected)
 
 
-def test_crowded_buckets_are_tiled_without_losing_a_link(spark):
+def test_crowded_buckets_are_split_without_losing_a_link(spark):
     rng = random.Random(1)
     crowd = list({signed(0xF123_4567_89AB_CDEF ^ rng.getrandbits(21)) for _ in range(600)})
+    crowd += [signed(lonely ^ flips) for lonely in (rng.getrandbits(64) for _ in range(20)) for flips in (0, 0x10101)]
     with session_settings(spark, AS_IF_HUGE):
-        links = rows(spanning_links(literal_table(spark, zip(crowd), "fingerprint bigint"), 3, part_size=32))
+        links = rows(spanning_links(literal_table(spark, zip(crowd), "fingerprint bigint"), 3, max_bucket=32))
     assert groups(crowd, links) == close_groups(crowd)
     assert 100 < len(set(close_groups(crowd).values())) < 550
 
