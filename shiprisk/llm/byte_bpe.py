@@ -146,7 +146,8 @@ def encode_texts(docs: DataFrame, ranks_path: str | Path, pattern: str = SPLIT_P
     """Add ``token_ids``: the ranks of the tokens of each match of ``pattern``, as tiktoken encodes ordinary text.
 
     Nothing is shuffled. A null or empty text has no ids. A long text, and even a long match, is encoded whole in
-    linear time. Each row is encoded on its own, whatever its id.
+    linear time. Each row is encoded on its own, also if it is repeated or has no id, and no rows give none. Other
+    columns stay, unless they have the name of the result.
     """
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(RankVocabulary(ranks_path, pattern))

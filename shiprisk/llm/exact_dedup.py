@@ -92,7 +92,7 @@ def find_exact_duplicates(docs: DataFrame, pacing: Pacing = DRAIN) -> DataFrame:
 
     A null text equals an empty one, and a long one is compared whole. Every input row is listed and counted, and
     exactly one of each group is kept: a repeated row once, and a row without an id only if none with an id equals it.
-    Other columns are left out.
+    No rows give none, and other columns are left out, whatever their names.
     """
     return _stream_once(docs.sparkSession, _as_files(docs, "doc_id", "text")[1], pacing)
 

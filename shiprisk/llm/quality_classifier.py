@@ -88,7 +88,8 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
     """Add ``score``, the probability of label 1, without a shuffle.
 
     A null or empty text has no features and is scored by the bias alone. A long one is averaged whole. Each row is
-    scored on its own, whatever its id.
+    scored on its own, also if it is repeated or has no id, and no rows give none. Other columns stay, unless they have
+    the name of the result.
     """
     spark, settings, (embeddings, output, bias) = docs.sparkSession, classifier.settings, classifier.model
     # The layers are linear up to the softmax, so one number per bucket carries all that scoring needs.

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -70,7 +70,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 7) ->
     """Cut the words of :func:`find_repeats` out of ``text``, and add ``n_words`` (before the cut) and ``n_removed``.
 
     A word goes with the white space after it; the rest of the text stays as it is. Repeats are judged on the input, not
-    on what is left. Null, empty and short texts, and rows without an id, are unchanged. Repeated rows are cut alike.
+    on what is left. Null, empty and short texts, and rows without an id, are unchanged. Repeated rows are cut alike,
+    long texts are searched whole, and no rows give none. Other columns stay, unless they have the name of a result.
     """
     spans = unused_name(docs, "spans")
     repeats = find_repeats(docs, min_words, seed_words)
@@ -121,7 +122,7 @@ def winnow(texts: pa.Array, doc_ids: pa.Array, min_words: int, seed_words: int)
     )
 
 
-def _first_holders(occurrences: DataFrame, key: str, *details) -> DataFrame:
+def _first_holders(occurrences: DataFrame, key: str, *details: Column) -> DataFrame:
     """The smallest ``doc_id``, as ``source_id``, of each key that several documents have."""
     holders = occurrences.groupBy(key).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), *details)
     return materialize(holders.where("source_id < last").drop("last"), "first-holders")

@@ -30,7 +30,8 @@ def count_tokens(
 
     The broadcast table takes 64 bytes for each of the ``table_entries`` most frequent pre-tokens of about
     ``sample_docs`` documents. A null or empty text has no bytes and no tokens, and a long one is counted whole. Each
-    row is counted on its own, whatever its id.
+    row is counted on its own, also if it is repeated or has no id, and no rows give none. Other columns stay, unless
+    they have the name of a result.
     """
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(load_vocabulary(tokenizer_path))

@@ -120,7 +120,8 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
     """Add ``p_<category>`` for each link, the highest of them as ``score``, and ``kept``: it is below ``threshold``.
 
     Nothing is shuffled. Terms count once wherever they stand, so abuse is not diluted in a long text. A null or empty
-    text has no terms and gets the chain's base rates. Each row is scored on its own, whatever its id.
+    text has no terms and gets the chain's base rates. Each row is scored on its own, also if it is repeated or has no
+    id, and no rows give none. Other columns stay, unless they have the name of a result.
     """
     names = [f"p_{category}" for category in chain]
 
