@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# Java tests a class of single characters with one table lookup, but each range on its own.
+WHITE_SPACE = r" \t\n\x0B\f\r"
+WORD = f"[^{WHITE_SPACE}]+"
 
 # Every run of white space but a lone space, which needs no replacing and is by far the most common.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
@@ -18,7 +20,7 @@ def or_empty(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The array of a text's words, which are its longest runs without white space."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    return F.array_remove(F.split(F.regexp_replace(or_empty(text), f"[{WHITE_SPACE.strip()}]", " "), " "), "")
 
 
 def collapse_space(text: Column | str) -> Column:

@@ -3,9 +3,12 @@
 The ratio compares two multinomials over hash buckets of n-grams, one counted on trusted documents and one on the whole
 raw corpus. A document's score is the mean log ratio of its n-grams, so its length does not matter: about 0 or more for
 text like the trusted kind, and far below for text that the trusted documents lack.
+
+Spark interprets lambdas, so n-grams are unfolded into rows instead. Those are compiled, and summed before any shuffle.
 """
 
 import math
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.llm import expressions
-from shiprisk.llm.execution import with_fields
-from shiprisk.llm.expressions import WORD, let, or_empty
+from shiprisk.llm.expressions import WHITE_SPACE, WORD, let, or_empty
 
 _SYMBOL = "[#*$%&|<>]"
 _REPEAT_WINDOW = 3
+_UNITS = 10_000
 # For the n-grams, a run of punctuation is a token of its own. Glued to words it would scatter over all buckets.
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+_PUNCTUATION = "".join(f"\\{sign}" for sign in string.punctuation)
+_TOKEN = f"[^{WHITE_SPACE}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 
 
 @dataclass(frozen=True)
@@ -38,16 +42,18 @@ class RatioModel:
     log_ratios: tuple[float, ...]
     order: int
 
-    def score(self, text: Column) -> Column:
-        """The mean log ratio of the n-grams of ``text``; 0 if there are none."""
-        # One string crosses to the JVM at once, where the optimizer folds it into an array literal.
-        table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in self.log_ratios)), ",").cast("array<double>")
-
-        def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-            return total / F.greatest(F.size(buckets), F.lit(1))
-
-        return let(ngram_buckets(text, self.order, len(self.log_ratios)), mean)
+    def scores(self, docs: DataFrame) -> DataFrame:
+        """Per distinct document: its :func:`_identity`, and the mean log ratio of its n-grams, or 0 without any."""
+        # One string crosses to the JVM at once, where the optimizer folds it into an array. Whole numbers sum exactly.
+        units = ",".join(str(round(ratio * _UNITS)) for ratio in self.log_ratios)
+        table, buckets = F.split(F.lit(units), ",").cast("array<int>"), _ngram_buckets(self.order, len(self.log_ratios))
+        total = sum(F.zeroifnull(F.sum(table[bucket])) for bucket in buckets)
+        ngrams = sum(F.count(f"t{step}") for step in range(self.order))
+        return (
+            _token_runs(docs.select(*_identity(), "text"), self.order)
+            .groupBy("id_hash", "text_hash")
+            .agg((total / _UNITS / F.greatest(ngrams, F.lit(1))).alias("log_ratio"))
+        )
 
 
 def fit_ratio_model(
@@ -60,8 +66,9 @@ def fit_ratio_model(
     """
 
     def counts(docs: DataFrame) -> dict[int, int]:
-        ngrams = ngram_buckets(F.col("text"), order, buckets)
-        return dict(docs.select(F.explode(ngrams).alias("bucket")).groupBy("bucket").count().collect())
+        runs = _token_runs(docs.select("text"), order)
+        ngrams = runs.select(F.explode(F.array(*_ngram_buckets(order, buckets))).alias("bucket"))
+        return {bucket: count for bucket, count in ngrams.groupBy("bucket").count().collect() if bucket is not None}
 
     in_raw, in_trusted = counts(raw), counts(trusted)
     if not in_raw:
@@ -72,7 +79,7 @@ def fit_ratio_model(
 
 
 def judge_quality(docs: DataFrame, model: RatioModel, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """Add statistics, a score and a verdict to each document, in one pass without a shuffle.
+    """``doc_id``, statistics, a score and a verdict for each row. No text is shuffled; other columns are left out.
 
     - ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the characters among ``#*$%&|<>``.
     - ``n_dup_lines``: the lines with a word that equal an earlier line.
@@ -82,78 +89,85 @@ def judge_quality(docs: DataFrame, model: RatioModel, limits: QualityLimits = Qu
     - ``kept``: the base rules hold and the score is at least the limit; a tie with a limit passes.
 
     A null or empty text has only zeros and fails for lack of words. A long one is judged whole, in n log n time. Each
-    row is judged on its own, whatever its id.
+    row is judged on its own, also if it is repeated or has no id, and no rows give none.
     """
-    text = or_empty("text")
-
-    def measure(words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-        statistics = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            "n_repeat_words": _repeated_words(words),
-        }
-        counted = (value.cast("long").alias(name) for name, value in statistics.items())
-        return F.struct(*counted, model.score(text).alias("log_ratio"))
-
+    text, words = or_empty("text"), F.col("words")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    statistics = {
+        "n_words": F.size(words),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_repeat_words": _repeated_words(words, F.col("windows")),
+    }
+    counted = F.struct(*(value.cast("long").alias(name) for name, value in statistics.items()))
+    measured = (
+        docs.select("doc_id", "text", expressions.words("text").alias("words"))
+        .withColumns({"windows": _sorted_windows(words), "word_chars": F.length(F.concat_ws("", words))})
+        # A generator keeps later filters from being pushed into the lambdas, which would split a text once per word.
+        .select("doc_id", *_identity(), F.inline(F.array(counted)))
+        .join(model.scores(docs), ["id_hash", "text_hash"], "left")
+        .drop("id_hash", "text_hash")
+    )
     n_words = F.col("n_words")
     base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_pct * n_words)
-    return with_fields(docs, let(expressions.words("text"), measure)).withColumns(
+    return measured.withColumns(
         {"base_failed": base_failed, "kept": ~base_failed & (F.col("log_ratio") >= limits.min_log_ratio)}
     )
 
 
-def ngram_buckets(text: Column, order: int, buckets: int) -> Column:
-    """The hash bucket of each run of one to ``order`` tokens of a text."""
+def _identity() -> list[Column]:
+    """Keys that only repeated rows share, and that are never null."""
+    return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
 
-    def of_length(tokens: Column, length: int) -> Column:
-        return F.transform(
-            _window_heads(tokens, length), lambda head, at: F.pmod(F.hash(head, *_after(tokens, at, length)), buckets)
-        )
 
-    return let(
-        F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0),
-        lambda tokens: F.concat(*(of_length(tokens, length) for length in range(1, order + 1))),
-    )
+def _token_runs(docs: DataFrame, order: int) -> DataFrame:
+    """One row per token in place of ``text``, with the token as ``t0`` and its successors, or nulls, as ``t1`` …
 
+    A text without tokens keeps one row of nulls.
+    """
+    tokens = F.col("text")
+    shifted = (F.slice(tokens, step + 1, F.size(tokens)).alias(f"t{step}") for step in range(order))
+    split = docs.withColumn("text", F.regexp_extract_all(or_empty("text"), F.lit(_TOKEN), 0))
+    return split.select(*docs.drop("text").columns, F.inline_outer(F.arrays_zip(*shifted)))
 
-def _window_heads(words: Column, length: int) -> Column:
-    return F.slice(words, 1, F.greatest(F.size(words) - (length - 1), F.lit(0)))
 
+def _ngram_buckets(order: int, buckets: int) -> list[Column]:
+    """The hash bucket of each n-gram that a row of :func:`_token_runs` starts; null where the text ends too soon."""
+    tokens = [F.col(f"t{step}") for step in range(order)]
+    return [F.when(last.isNotNull(), F.pmod(F.hash(*tokens[: step + 1]), buckets)) for step, last in enumerate(tokens)]
 
-def _after(words: Column, at: Column, length: int) -> list[Column]:
-    return [words[at + step] for step in range(1, length)]
 
+def _window(words: Column, at: Column) -> list[Column]:
+    return [words[at + step if step else at] for step in range(_REPEAT_WINDOW)]
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in windows that occur twice.
 
-    Sorting numbers that hold a window's hash above its position leaves few candidates, which are then compared in full.
-    """
+def _sorted_windows(words: Column) -> Column:
+    """One number for each window, with its hash above its position, in ascending order."""
 
     def hash_and_position(head: Column, at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(head, *_after(words, at, _REPEAT_WINDOW)), 32).bitwiseOR(at)
+        return F.shiftleft(F.xxhash64(head, *_window(words, at)[1:]), 32).bitwiseOR(at)
+
+    heads = F.slice(words, 1, F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0)))
+    return F.sort_array(F.transform(heads, hash_and_position))
+
+
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """How many words lie in windows that occur twice. The few windows with equal hashes are compared in full."""
 
     def text_and_position(code: Column) -> Column:
         at = code.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", words[at], *_after(words, at, _REPEAT_WINDOW)).alias("text"), at.alias("at"))
+        return F.struct(F.concat_ws(" ", *_window(words, at)).cast("binary").alias("text"), at.alias("at"))
 
-    codes = F.transform(_window_heads(words, _REPEAT_WINDOW), hash_and_position)
-    candidates = _with_repeated_key(codes, lambda code: F.shiftright(code, 32))
-    repeats = _with_repeated_key(F.transform(candidates, text_and_position), lambda window: window["text"])
+    candidates = F.transform(_beside_an_equal(windows, lambda code: F.shiftright(code, 32)), text_and_position)
+    repeats = let(F.sort_array(candidates), lambda ordered: _beside_an_equal(ordered, lambda window: window["text"]))
     covered = F.transform(repeats["at"], lambda at: F.array(*(at + step for step in range(_REPEAT_WINDOW))))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _with_repeated_key(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items that share their key with another. Items must sort by their key first."""
-
-    def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1))),
-        )
-
-    return let(F.sort_array(items), beside_an_equal)
+def _beside_an_equal(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array that share their key with a neighbour."""
+    later_places = F.slice(F.sequence(F.lit(0), F.size(ordered)), 2, F.greatest(F.size(ordered) - 1, F.lit(0)))
+    followers = F.filter(later_places, lambda at: key(ordered[at]) == key(ordered[at - 1]))
+    places = F.array_distinct(F.flatten(F.transform(followers, lambda at: F.array(at - 1, at))))
+    return F.transform(places, lambda at: ordered[at])

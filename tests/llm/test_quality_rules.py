@@ -38,7 +38,7 @@ def test_statistics_of_odd_long_and_repeated_rows(spark):
     records = odd_records(LONG_TEXT, "a a a a", "a b c x a b c", "ab c d a bc d", "x y z " * 20_000)
     docs = with_clashing_columns(documents(spark, records), "N_WORDS", "kept", "words")
     judged = judge_quality(docs, NEUTRAL)
-    assert judged.columns == ["doc_id", "text", "kept", "words", *STATISTICS, "log_ratio", "base_failed"]
+    assert judged.columns == ["doc_id", *STATISTICS, "log_ratio", "base_failed", "kept"]
     assert_same_rows(rows(judged, "doc_id", *STATISTICS), [(n, *statistics(text or "")) for n, text in records])
 
 
@@ -46,7 +46,7 @@ def test_a_document_exactly_on_a_limit_passes(spark):
     distinct = [f"w{number}" for number in range(50)]
     texts = [distinct[:49], distinct, distinct + ["again"] * 50, distinct + ["again"] * 51]
     docs = documents(spark, enumerate(map(" ".join, texts)))
-    judged = judge_quality(docs, NEUTRAL, QualityLimits(min_log_ratio=0.0))
+    judged = judge_quality(docs, NEUTRAL, QualityLimits(min_log_ratio=0.0)).orderBy("doc_id")
     assert rows(judged, "base_failed", "kept") == [(True, False), (False, True), (False, True), (True, False)]
 
 
@@ -54,7 +54,7 @@ def test_the_score_is_the_mean_smoothed_log_ratio(spark):
     raw = documents(spark, [(1, "a a a"), (2, "b"), (3, None)])
     model = fit_ratio_model(raw, raw.where("doc_id = 1"), smoothing=1.0)
     a, a_a, b = math.log(4 / (3 * 5 / 6 + 1)), math.log(3 / (2 * 5 / 6 + 1)), math.log(1 / (5 / 6 + 1))
-    scores = [score for (score,) in rows(judge_quality(raw, model), "log_ratio")]
+    scores = [score for (score,) in rows(judge_quality(raw, model).orderBy("doc_id"), "log_ratio")]
     assert scores == pytest.approx([(3 * a + 2 * a_a) / 5, b, 0], abs=1e-4)
 
 
@@ -66,7 +66,7 @@ def test_without_trusted_or_raw_documents_the_model_is_neutral(spark):
 
 def test_the_sample_corpus_keeps_good_documents_only_and_stays_in_the_jvm(spark, sample_data):
     verdicts = queries.quality_verdicts(spark, sample_data)
-    assert not re.search("Python|Pandas|Arrow|Exchange|RDD", physical_plan(verdicts))
+    assert not re.search("Python|Pandas|Arrow|RDD", physical_plan(verdicts))
     assert_matches_corpus_sql(verdicts, sample_data, queries.TEXT_STATISTICS_SQL)
     labelled = verdicts.join(read_corpus_table(spark, sample_data, "labels"), "doc_id").where("NOT base_failed")
     assert set(rows(labelled, "quality", "kept")) == {(1, True), (0, False)}
