@@ -42,9 +42,9 @@ def _percent(rate: Column) -> Column:
     return round_half_even(rate * 100, 1)
 
 
-def _totals(tables: "Source", *by: str) -> DataFrame:
-    """Label totals and ``total_order_value`` by some of mode, ``month`` and the risk factors."""
-    totals = {**_label_totals(), "total_order_value": F.sum("order_value")}
+def _totals(tables: "Source", *by: str, with_value: bool = False) -> DataFrame:
+    """Label totals, and on request ``total_order_value``, by some of mode, ``month`` and the risk factors."""
+    totals = _label_totals() | ({"total_order_value": F.sum("order_value")} if with_value else {})
     if isinstance(tables, Rollups):
         sums = (or_zero(F.sum(name)).cast(tables.coarse.schema[name].dataType).alias(name) for name in totals)
         return tables.coarse.groupBy(*by).agg(*sums)
@@ -85,7 +85,7 @@ class Rollups:
         """Compute both aggregates."""
         coarse, by_supplier = run_concurrently(
             tables.spark,
-            lambda: stage(_totals(tables, *_COARSE_KEYS), "coarse-totals"),
+            lambda: stage(_totals(tables, *_COARSE_KEYS, with_value=True), "coarse-totals"),
             lambda: stage(_totals_by_supplier(tables), "supplier-totals"),
         )
         return cls(tables, coarse, by_supplier)
@@ -98,7 +98,8 @@ def load_summary(tables: Source) -> DataFrame:
     """One row to confirm a load: the three row counts before the join, the delay rate and order value after it."""
     loaded = tables.tables if isinstance(tables, Rollups) else tables
     row_counts = [table.agg(F.count("*")).scalar().alias(name) for name, table in loaded._asdict().items()]
-    return _totals(tables).select(_delay_rate().alias("delay_rate"), "total_order_value").select(*row_counts, "*")
+    totals = _totals(tables, with_value=True)
+    return totals.select(_delay_rate().alias("delay_rate"), "total_order_value").select(*row_counts, "*")
 
 
 def mode_delay_rates(tables: Source, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
