@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shiprisk.llm.execution import ship_package
+from shiprisk.llm.execution import prepare_workers
 
 # A worker's temporary arrays are a multiple of the text that it holds, so it takes this much at a time.
 CHUNK_BYTES = 1 << 20
@@ -128,7 +128,7 @@ def text_function(
     spark: SparkSession, compute: Callable[..., pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
     """A Spark function of a text column, and maybe more, that calls ``compute`` on each slice of :func:`in_chunks`."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def over_texts(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*chunk) for chunk in in_chunks(*columns, chunk_bytes=chunk_bytes)])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.llm.arrays import offsets_of, text_function
-from shiprisk.llm.execution import ship_package
+from shiprisk.llm.execution import prepare_workers
 from shiprisk.llm.vocabularies import Vocabulary
 
 # The usual pre-tokens of byte-level vocabularies: contractions, letters, digits, other signs, white space.
@@ -160,7 +160,7 @@ def decode_ids(rows: DataFrame, ranks_path: str | Path) -> DataFrame:
 
     No ids give no bytes. The result is null if the array is null, or holds a null or an id outside the vocabulary.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     vocabulary = rows.sparkSession.sparkContext.broadcast(RankVocabulary(ranks_path))
 
     @F.arrow_udf("binary")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.llm.arrays import mix
-from shiprisk.llm.execution import materialize, ship_package
+from shiprisk.llm.execution import materialize, prepare_workers
 from shiprisk.operators.joins import lookup_join
 from shiprisk.sources.scratch import release
 from shiprisk.sources.tables import literal_table
@@ -53,7 +53,7 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
     folder, and a task holds about ``links_per_task`` links at a time whatever the degrees of the nodes.
     """
     spark = links.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     passes = []
     links = materialize(links.select("a", "b").distinct(), "links")
     while count := links.count():

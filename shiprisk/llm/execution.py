@@ -16,10 +16,22 @@ BROADCAST_BYTES = 32 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-code.zip"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for operators that run Python in their tasks.
+
+    Unless the session has its own setting, Arrow batches are limited to a few megabytes from now on. Both the executor
+    and each worker hold several copies of a batch, outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make the library importable in the executors' Python workers, unless it was submitted as an archive already."""
     context = spark.sparkContext
     if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):

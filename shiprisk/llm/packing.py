@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.llm.arrays import in_chunks, offsets_of, pack, ranges
-from shiprisk.llm.execution import ship_package
+from shiprisk.llm.execution import prepare_workers
 from shiprisk.llm.expressions import or_empty
 from shiprisk.llm.vocabularies import TOKENIZER_CHUNK_BYTES, load_vocabulary
 
@@ -67,7 +67,7 @@ def best_fit(lengths: Iterable[int], window: int) -> Iterator[tuple[int, int]]:
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str | Path, end_id: int, window: int) -> DataFrame:
     """Tokenize each document, append ``end_id``, and cut the ids into full windows and what remains."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_path))
 
     def cut(texts: pa.Array, doc_ids: pa.Array) -> pa.RecordBatch:

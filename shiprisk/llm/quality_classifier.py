@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.llm.arrays import Words, in_chunks, mix, sigmoid, text_function
-from shiprisk.llm.execution import ship_package
+from shiprisk.llm.execution import prepare_workers
 from shiprisk.llm.training_sample import SampleBound, labelled_sample
 from shiprisk.sources.scratch import scratch_scope
 
@@ -68,7 +68,7 @@ def fit_classifier(
     learned from. Without any labelled document, the classifier scores every text 0.5.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     random = np.random.default_rng(settings.seed)
     model = SubwordModel(
         np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32),

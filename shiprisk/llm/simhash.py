@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from shiprisk.llm.arrays import Words, offsets_of, ranges, text_function
 from shiprisk.llm.components import Forest, connected_components
-from shiprisk.llm.execution import broadcast_if_small, materialize, ship_package
+from shiprisk.llm.execution import broadcast_if_small, materialize, prepare_workers
 from shiprisk.llm.golay import covering_layouts, fuzzy_keys
 from shiprisk.operators.joins import lookup_join
 from shiprisk.session import shuffle_partitions
@@ -100,7 +100,7 @@ def spanning_links(distinct: DataFrame, max_distance: int, max_bucket: int) -> D
     :func:`_fine_keys` instead, which is just as exact. Tasks emit spanning forests, never all their pairs.
     """
     spark, layouts = distinct.sparkSession, covering_layouts(max_distance)
-    ship_package(spark)
+    prepare_workers(spark)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

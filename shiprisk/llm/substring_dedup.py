@@ -33,7 +33,7 @@ from shiprisk.llm.arrays import (
     text_function,
     unpack,
 )
-from shiprisk.llm.execution import materialize, ship_package, unused_name
+from shiprisk.llm.execution import materialize, prepare_workers, unused_name
 from shiprisk.operators.joins import lookup_join
 from shiprisk.sources.scratch import release
 
@@ -47,7 +47,7 @@ def find_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 7) -> D
     """
     if not 1 <= seed_words <= min_words:
         raise ValueError("A seed needs at least one word, and no more than a repeat.")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull()).select("text", F.col("doc_id").cast("long"))
 
     def winnow_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.llm.arrays import as_bytes, in_chunks, offsets_of, text_function
-from shiprisk.llm.execution import ship_package
+from shiprisk.llm.execution import prepare_workers
 from shiprisk.llm.expressions import or_empty
 from shiprisk.llm.token_cache import ABSENT, MAX_KEY_BYTES, PreTokenTable, table_keys
 from shiprisk.llm.vocabularies import TOKENIZER_CHUNK_BYTES, load_vocabulary
@@ -51,7 +51,7 @@ def count_tokens(
 
 def frequent_lengths(docs: DataFrame, vocabulary: Broadcast, entries: int, sample_docs: int) -> PreTokenTable:
     """The number of tokens in each of the most frequent pre-tokens of a sample of the documents."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaders = pa.table({"values": pa.array([], pa.large_binary()), "counts": pa.array([], pa.int64())})

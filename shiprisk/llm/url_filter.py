@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiprisk.llm.execution import ship_package
+from shiprisk.llm.execution import prepare_workers
 from shiprisk.llm.expressions import or_empty
 from shiprisk.session import shuffle_partitions
 from shiprisk.sources.tables import literal_table
@@ -67,7 +67,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     host is split over several ranges; a task holds only the rules of one host and its parent domains at a time.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     urls = pages.select(
         F.col("page_id").cast("long"),
         _ascii_lower(F.regexp_extract(or_empty("url"), _HOST_AND_PATH, 1)).alias("host"),
