@@ -4,7 +4,7 @@ A link is trained on *out-of-fold* probabilities of the earlier links. On its ow
 far surer than it is on new text, and the later ones would learn to trust it too much.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -35,6 +35,7 @@ _OTHER_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 _MIN_POSITIVES, _MIN_CHI_SQUARE = 3, 10.83
 # The penalty on the intercept and the earlier links, and the most that a weight moves at once.
 _INPUT_L2, _MAX_STEP = 0.1, 2.0
+_ENTRIES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -55,11 +56,23 @@ class _Occurrences(NamedTuple):
     texts: np.ndarray
     terms: np.ndarray
 
+    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The entries in at least one part, each small enough for its temporary arrays not to matter."""
+        parts = len(self.terms) // _ENTRIES_AT_ONCE + 1
+        return zip(np.array_split(self.texts, parts), np.array_split(self.terms, parts), strict=True)
+
+    def holders(self, chosen: np.ndarray) -> np.ndarray:
+        """For terms numbered from 0, how many of the ``chosen`` texts hold each."""
+        size = self.terms.max(initial=-1) + 1
+        return sum(np.bincount(terms[chosen[texts]], minlength=size) for texts, terms in self.blocks())
+
     def among(self, wanted: np.ndarray) -> "_Occurrences":
         """The distinct entries of the ``wanted`` terms, with each term replaced by its place there, in that order."""
-        places = pc.index_in(self.terms, value_set=pa.array(wanted)).fill_null(-1).to_numpy()
-        found = np.flatnonzero(places >= 0)
-        entries = sorted_distinct(places[found].astype(np.int64) << 32 | self.texts[found])
+        found = []
+        for texts, terms in self.blocks():
+            places = pc.index_in(terms, value_set=pa.array(wanted)).fill_null(-1).to_numpy()
+            found.append(places[places >= 0].astype(np.int64) << 32 | texts[places >= 0])
+        entries = sorted_distinct(np.concatenate(found))
         return _Occurrences(entries & 0xFFFFFFFF, entries >> 32)
 
 
@@ -101,19 +114,16 @@ def fit_chain(
         for name, seeds in (seed_words or {}).items()
     } | {name: F.col(name) == 1 for name in categories}
     with scratch_scope(spark):
-        sample = (
-            labelled_sample(docs, labels, categories, settings.sample)
-            .select(
-                "doc_id",
-                # Copies of a text share a fold, or each would give the others away.
-                F.pmod(F.xxhash64("text"), F.lit(settings.folds)).alias("fold"),
-                text_function(spark, _distinct_terms, "array<int>")(F.make_valid_utf8("text")).alias("terms"),
-                F.struct(*(target.alias(name) for name, target in targets.items())).alias("targets"),
-            )
-            .toArrow()
-            .sort_by("doc_id")
+        sample = labelled_sample(docs, labels, categories, settings.sample).select(
+            "doc_id",
+            # Copies of a text share a fold, or each would give the others away.
+            F.pmod(F.xxhash64("text"), F.lit(settings.folds)).alias("fold"),
+            text_function(spark, _distinct_terms, "array<int>")(F.make_valid_utf8("text")).alias("terms"),
+            F.struct(*(target.alias(name) for name, target in targets.items())).alias("targets"),
         )
-    return _fit_links(sample, settings)
+        chain = _fit_links(sample.toArrow().sort_by("doc_id"), settings)
+    pa.default_memory_pool().release_unused()
+    return chain
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
@@ -163,6 +173,7 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
 def _fit_links(sample: pa.Table, settings: ChainSettings) -> Chain:
     term_lists, targets = (sample[name].combine_chunks() for name in ("terms", "targets"))
     coded = term_lists.flatten().dictionary_encode()
+    pa.default_memory_pool().release_unused()
     texts = np.repeat(np.arange(len(sample), dtype=np.int32), term_lists.value_lengths().to_numpy())
     occurrences, hashes = _Occurrences(texts, coded.indices.to_numpy()), coded.dictionary.to_numpy()
     folds = sample["fold"].to_numpy()
@@ -204,8 +215,7 @@ def _telling_terms(
     occurrences: _Occurrences, target: np.ndarray, training: np.ndarray, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The terms that go with the category most clearly in the training texts, and their smoothed log count ratios."""
-    holders = np.bincount(occurrences.terms[training[occurrences.texts]])
-    positives = np.bincount(occurrences.terms[(training & target)[occurrences.texts]], minlength=len(holders))
+    holders, positives = occurrences.holders(training), occurrences.holders(training & target)
     rate = target[training].mean()
     surplus = np.maximum(positives - rate * holders, 0)
     chi_square = surplus**2 / np.maximum(holders * rate * (1 - rate) * (1 - holders / training.sum()), 1e-9)
