@@ -13,10 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from shiprisk.llm.arrays import Words, mix, offsets_of, sigmoid, sorted_distinct, text_function
+from shiprisk.llm.arrays import Words, mix, offsets_of, pack, sigmoid, sorted_distinct, text_function
 from shiprisk.llm.execution import with_fields
-from shiprisk.llm.training_sample import SampleBound, labelled_sample
+from shiprisk.llm.training_sample import SampleBound, distinct_sample
 from shiprisk.sources.scratch import scratch_scope
 
 # Common English words of four kinds of abuse. They only sort texts that are labelled toxic into categories.
@@ -40,11 +41,10 @@ _ENTRIES_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class ChainSettings:
-    """How a chain is fitted. Each link is a logistic regression on at most ``max_terms`` terms, with an elastic net."""
+    """How a chain is fitted. Each link is a logistic regression on all significant terms, with an elastic net."""
 
     sample: SampleBound = SampleBound()
     folds: int = 5
-    max_terms: int = 1000
     l1: float = 2.0
     l2: float = 0.2
     sweeps: int = 20
@@ -105,6 +105,7 @@ def fit_chain(
     Where labels are coarse, ``seed_words`` put finer categories in front. A sampled text belongs to one of those if it
     has any label and one of the words. Their links learn other terms from there; the words are not used in scoring.
 
+    Texts that differ only in case, punctuation or white space count once, with every label that one of them has.
     Rows with a null label are not learned from. A category without a positive example gets probability 0 everywhere.
     """
     spark = docs.sparkSession
@@ -114,9 +115,9 @@ def fit_chain(
         for name, seeds in (seed_words or {}).items()
     } | {name: F.col(name) == 1 for name in categories}
     with scratch_scope(spark):
-        sample = labelled_sample(docs, labels, categories, settings.sample).select(
+        digest = text_function(spark, _word_digests, "binary")(F.make_valid_utf8("text"))
+        sample = distinct_sample(docs, labels, categories, settings.sample, digest).select(
             "doc_id",
-            # Copies of a text share a fold, or each would give the others away.
             F.pmod(F.xxhash64("text"), F.lit(settings.folds)).alias("fold"),
             text_function(spark, _distinct_terms, "array<int>")(F.make_valid_utf8("text")).alias("terms"),
             F.struct(*(target.alias(name) for name, target in targets.items())).alias("targets"),
@@ -150,10 +151,20 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
     )
 
 
+def _plain_words(texts: pa.Array) -> Words:
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts.view(pa.large_string())), _OTHER_SEPARATOR, " ")
+    return Words(plain.view(pa.large_binary()), _IS_ASCII_SEPARATOR.take)
+
+
+def _word_digests(texts: pa.Array) -> pa.Array:
+    """A 128-bit digest of each text's lower-cased words without punctuation."""
+    words = _plain_words(texts)
+    return pa.array([xxh3_128_digest(plain) for plain in pack(words.data, words.offsets).to_pylist()], pa.binary())
+
+
 def _find_terms(texts: pa.Array) -> _Occurrences:
     """32-bit hashes of each text's lower-cased words without punctuation, and of their stems."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts.view(pa.large_string())), _OTHER_SEPARATOR, " ")
-    words = Words(plain.view(pa.large_binary()), _IS_ASCII_SEPARATOR.take)
+    words = _plain_words(texts)
     owners, heads, lengths = np.repeat(np.arange(len(texts)), words.counts), words.heads(), words.ends - words.starts
     found = [(owners, words.hashes())]
     for size in _STEM_BYTES:
@@ -204,7 +215,7 @@ def _fit_link(
 ) -> Link:
     if not target[training].any():
         return Link(np.zeros(0, np.int32), np.zeros(0), np.array([-np.inf, *np.zeros(inputs.shape[1] - 1)]))
-    terms, strengths = _telling_terms(occurrences, target, training, settings.max_terms)
+    terms, strengths = _telling_terms(occurrences, target, training)
     texts, places = occurrences.among(terms)
     examples = _Occurrences((np.cumsum(training) - 1)[texts[training[texts]]], places[training[texts]])
     input_weights, term_weights = _descend(inputs[training], examples, strengths, target[training], settings)
@@ -212,15 +223,15 @@ def _fit_link(
 
 
 def _telling_terms(
-    occurrences: _Occurrences, target: np.ndarray, training: np.ndarray, limit: int
+    occurrences: _Occurrences, target: np.ndarray, training: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that go with the category most clearly in the training texts, and their smoothed log count ratios."""
+    """Every term that goes with the category in training, clearest first, and its smoothed log count ratio."""
     holders, positives = occurrences.holders(training), occurrences.holders(training & target)
     rate = target[training].mean()
     surplus = np.maximum(positives - rate * holders, 0)
     chi_square = surplus**2 / np.maximum(holders * rate * (1 - rate) * (1 - holders / training.sum()), 1e-9)
     candidates = np.flatnonzero((positives >= _MIN_POSITIVES) & (chi_square >= _MIN_CHI_SQUARE))
-    terms = candidates[np.argsort(-chi_square[candidates], kind="stable")[:limit]].astype(np.int32)
+    terms = candidates[np.argsort(-chi_square[candidates], kind="stable")].astype(np.int32)
     return terms, np.log((positives[terms] / rate + 1) / ((holders - positives)[terms] / (1 - rate) + 1))
 
 

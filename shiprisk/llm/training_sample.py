@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.llm.execution import materialize
@@ -26,7 +26,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], bo
     counts only if it has an id and all its labels are 0 or 1; of contradicting rows, 1 wins. Repeated rows count once.
     The corpus is scanned once and not shuffled.
     """
-    usable = labels.where(F.forall(F.array(*names), lambda label: label.isin(0, 1)) & F.col("doc_id").isNotNull())
+    usable = _usable(labels, names)
     chosen = (
         usable.groupBy("doc_id")
         .agg(*(F.max(name).cast("int").alias(name) for name in names))
@@ -43,3 +43,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], bo
             fitting.append([doc_id])
             room -= size
     return sample.join(F.broadcast(literal_table(docs.sparkSession, fitting, "doc_id bigint")), "doc_id")
+
+
+def distinct_sample(
+    docs: DataFrame, labels: DataFrame, names: Sequence[str], bound: SampleBound, digest: Column
+) -> DataFrame:
+    """A :func:`labelled_sample` with one row for all texts of the same ``digest``; ``doc_id`` is a hash of its text.
+
+    Copies are merged before ``bound`` applies, so they take no room from other texts. If their labels contradict each
+    other, 1 wins. The corpus is scanned once more for that, and only its ids and digests are shuffled.
+    """
+    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    text_id = F.xxhash64("text")
+    merged = (
+        texts.select("doc_id", F.struct(digest.alias("digest"), text_id.alias("id")).alias("text"))
+        .join(_usable(labels, names).select("doc_id", *names), "doc_id")
+        .groupBy(F.col("text.digest").alias("text"))
+        .agg(F.min("text.id").alias("doc_id"), *(F.max(name).alias(name) for name in names))
+    )
+    return labelled_sample(texts.withColumn("doc_id", text_id), merged, names, bound)
+
+
+def _usable(labels: DataFrame, names: Sequence[str]) -> DataFrame:
+    return labels.where(F.forall(F.array(*names), lambda label: label.isin(0, 1)) & F.col("doc_id").isNotNull())

@@ -89,6 +89,38 @@ def test_held_out_toxicity_in_the_large_sample_corpus(spark, large_data):
     assert kept_share[1] < 0.16
 
 
+def test_held_out_toxicity_when_a_third_of_the_labelled_rows_copy_one_long_text(spark, large_data):
+    docs, labels = (read_corpus_table(spark, large_data, name) for name in ("documents", "labels"))
+    labelled = docs.join(labels, "doc_id").select("doc_id", "text", "toxic")
+    known = labelled.where("doc_id % 4 > 0")
+    longest = known.where("toxic = 1").orderBy(F.length("text").desc(), "doc_id").first()
+    copies = spark.range(-(known.count() // 2), 0).select("id", F.lit(longest.text), F.lit(1))
+    flooded = known.union(copies)
+    fitted = fit_chain(flooded, flooded.drop("text"), seed_words=SEED_WORDS)
+    held_out = score_toxicity(labelled.where("doc_id % 4 = 0"), fitted)
+    kept_share = dict(rows(held_out.groupBy("toxic").agg(F.avg(F.col("kept").cast("int")))))
+    assert kept_share[0] > 0.99
+    assert kept_share[1] < 0.16
+
+
+def test_thousands_of_clearer_terms_do_not_push_out_a_rarer_one():
+    texts = np.concatenate([np.repeat(np.arange(40), 3000), np.arange(40, 60)])
+    terms = np.concatenate([np.tile(np.arange(3000), 40), np.full(20, 3000)]).astype(np.int32)
+    occurrences, target, inputs = toxicity._Occurrences(texts, terms), np.arange(400) < 60, np.ones((400, 1))
+    link = toxicity._fit_link(occurrences, inputs, target, np.ones(400, bool), ChainSettings())
+    assert np.array_equal(link.probabilities(occurrences, inputs) > 0.5, target)
+
+
+@pytest.mark.parametrize("bound", [SampleBound(), SampleBound(rows=101), SampleBound(text_bytes=40_000)])
+def test_copies_in_another_spelling_count_once_and_take_no_room_in_the_sample(spark, bound):
+    originals = [(n, abusive_text(n), int(n % 5 == 0)) for n in range(100)]
+    copies = [(n, f"{'Quiet' if n % 2 else 'QUIET'}{' ' * n}harbour{'!' * (n % 3)}", 1) for n in range(100, 1100)]
+    labelled = literal_table(spark, originals + copies, "doc_id bigint, text string, toxic int")
+    fitted = fit_chain(labelled, labelled, settings=ChainSettings(sample=bound))
+    scored = score_toxicity(documents(spark, [(1, "quiet harbour"), (2, "dimwit nitwit")]), fitted)
+    assert rows(scored, "doc_id", "kept") == [(1, True), (2, False)]
+
+
 def test_the_sample_keeps_its_bounds_and_skips_unusable_labels(spark):
     records = [(n, "x" * (1000 if n % 10 == 0 else 10)) for n in range(100)]
     marks = [*((n, n % 2) for n in range(50)), (1, 0), (None, 1), (60, None), (61, 2)]
