@@ -1,11 +1,10 @@
-"""Exact token counts without a shuffle, by looking up the length of each pre-token in two tiers.
+"""Exact token counts without shuffling texts, by looking up the length of each pre-token in two tiers.
 
 The first tier is a broadcast hash table of frequent pre-tokens, so that no worker has to encode those. The rest go
 through each worker's own cache to the tokenizer. Either way the length is the tokenizer's, so the contents of the
 table affect only the speed.
 """
 
-import math
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -17,25 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.llm.arrays import as_bytes, in_chunks, offsets_of, text_function
-from shiprisk.llm.execution import prepare_workers
+from shiprisk.llm.execution import materialize, prepare_workers
 from shiprisk.llm.expressions import or_empty
 from shiprisk.llm.token_cache import ABSENT, MAX_KEY_BYTES, PreTokenTable, table_keys
 from shiprisk.llm.vocabularies import TOKENIZER_CHUNK_BYTES, load_vocabulary
+from shiprisk.sources.scratch import scratch_scope
 
 
-def count_tokens(
-    docs: DataFrame, tokenizer_path: str | Path, table_entries: int = 1 << 17, sample_docs: int = 2000
-) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str | Path, table_entries: int = 1 << 17) -> DataFrame:
     """Add ``n_bytes`` (in UTF-8) and ``n_tokens``, as a ``.model`` or ``.json`` tokenizer counts without additions.
 
-    The broadcast table takes 64 bytes for each of the ``table_entries`` most frequent pre-tokens of about
-    ``sample_docs`` documents. A null or empty text has no bytes and no tokens, and a long one is counted whole. Each
-    row is counted on its own, also if it is repeated or has no id, and no rows give none. Other columns stay, unless
-    they have the name of a result.
+    The broadcast table takes 64 bytes for each of the ``table_entries`` most frequent pre-tokens of all documents.
+    A null or empty text has no bytes and no tokens, and a long one is counted whole. Each row is counted on its own,
+    also if it is repeated or has no id, and no rows give none. Other columns stay, unless they have the name of a
+    result.
     """
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(load_vocabulary(tokenizer_path))
-    frequent = spark.sparkContext.broadcast(frequent_lengths(docs, vocabulary, table_entries, sample_docs))
+    frequent = spark.sparkContext.broadcast(frequent_lengths(docs, vocabulary, table_entries))
 
     def count(texts: pa.Array) -> pa.Array:
         pre_tokens, bounds = vocabulary.value.split(texts)
@@ -49,28 +47,43 @@ def count_tokens(
     return docs.withColumns({"n_bytes": F.octet_length(or_empty("text")).cast("long"), "n_tokens": n_tokens("text")})
 
 
-def frequent_lengths(docs: DataFrame, vocabulary: Broadcast, entries: int, sample_docs: int) -> PreTokenTable:
-    """The number of tokens in each of the most frequent pre-tokens of a sample of the documents."""
+def frequent_lengths(docs: DataFrame, vocabulary: Broadcast, entries: int) -> PreTokenTable:
+    """The number of tokens in each of the most frequent pre-tokens of all documents. Ties go to the smaller bytes."""
+    spark = docs.sparkSession
+
+    def lengths(pre_tokens: pa.Array) -> pa.Array:
+        return vocabulary.value.encode_distinct(pre_tokens).value_lengths()
+
+    with scratch_scope(spark):
+        totals = materialize(_pre_token_totals(docs, vocabulary), "pre-token-totals")
+        length = text_function(spark, lengths, "int")("pre_token").alias("length")
+        found = _leaders(totals, entries).select("pre_token", length).toArrow()
+    table = PreTokenTable(2 * len(found) + 1)
+    if len(found):
+        table.put(table_keys(as_bytes(found["pre_token"].combine_chunks())), found["length"].to_numpy())
+    return table
+
+
+def _pre_token_totals(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """How often each pre-token that is short enough to be a key of the table occurs."""
     prepare_workers(docs.sparkSession)
 
-    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = pa.table({"values": pa.array([], pa.large_binary()), "counts": pa.array([], pa.int64())})
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for (texts,) in in_chunks(batch["text"], chunk_bytes=4 * TOKENIZER_CHUNK_BYTES):
                 pre_tokens, _ = vocabulary.value.split(texts)
                 short = pre_tokens.filter(pc.less_equal(pc.binary_length(pre_tokens), MAX_KEY_BYTES))
-                counted = pa.concat_tables([leaders, pa.Table.from_struct_array(short.value_counts())])
-                totals = counted.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-                leaders = totals.rename_columns({"counts_sum": "counts"}).sort_by([("counts", "descending")])[:entries]
-        pre_tokens = leaders["values"].to_pylist()
-        if pre_tokens:
-            lengths = [len(ids) for ids in vocabulary.value.encode_each(pre_tokens)]
-            yield pa.record_batch({"pre_token": pre_tokens, "length": lengths})
-
-    stride = max(1, math.ceil(docs.count() / sample_docs))
-    sample = docs.select("text").sample(1 / stride, seed=0).repartition(1)
-    found = sample.mapInArrow(most_frequent, "pre_token binary, length bigint").toArrow()
-    table = PreTokenTable(2 * len(found) + 1)
-    if len(found):
-        table.put(table_keys(as_bytes(found["pre_token"].combine_chunks())), found["length"].to_numpy())
-    return table
+                yield pa.record_batch(short.value_counts().flatten(), names=["pre_token", "total"])
+
+    tallies = docs.select("text").mapInArrow(tally, "pre_token binary, total bigint")
+    return tallies.groupBy("pre_token").agg(F.sum("total").alias("total"))
+
+
+def _leaders(totals: DataFrame, entries: int) -> DataFrame:
+    """The rows with the highest totals. A histogram gives the lowest of those, so that the rest need not be sorted."""
+    lowest, room = 0, entries
+    for total, pre_tokens in sorted(totals.groupBy("total").count().collect(), reverse=True):
+        lowest, room = total, room - pre_tokens
+        if room <= 0:
+            break
+    return totals.where(F.col("total") >= lowest).orderBy(F.desc("total"), "pre_token").limit(entries)

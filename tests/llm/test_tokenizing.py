@@ -99,11 +99,27 @@ def test_the_cache_asks_once_for_what_it_holds_and_stays_right_when_it_overflows
 
 def test_the_broadcast_table_holds_the_most_frequent_pre_tokens(spark):
     vocabulary = spark.sparkContext.broadcast(load_vocabulary(tokenizer_file(PIECES)))
-    table = frequent_lengths(documents(spark, [(1, "the kelimo the kelimo rare the")]), vocabulary, 2, 10)
+    table = frequent_lengths(documents(spark, [(1, "the kelimo the kelimo rare the")]), vocabulary, 2)
     expected = [1, len(library_encoder(PIECES)("kelimo")), ABSENT]
     assert table.get(table_keys(strings([" the", " kelimo", " rare"]))).tolist() == expected
 
 
+def test_the_broadcast_table_draws_on_every_document(spark):
+    vocabulary = spark.sparkContext.broadcast(load_vocabulary(tokenizer_file(PIECES)))
+    local_words = {n: f"kelimo{n}" for n in range(0, 20_000, 1000)}
+    records = [(n, " ".join([local_words[n]] * 5) if n in local_words else f"once{n}") for n in range(20_000)]
+    table, encode = frequent_lengths(documents(spark, records), vocabulary, 20), library_encoder(PIECES)
+    found = table.get(table_keys(strings([f" {word}" for word in local_words.values()])))
+    assert found.tolist() == [len(encode(word)) for word in local_words.values()]
+
+
+def test_a_pre_token_that_leads_in_no_partition_can_lead_overall(spark):
+    vocabulary = spark.sparkContext.broadcast(load_vocabulary(tokenizer_file(PIECES)))
+    docs = spark.range(4, numPartitions=4).selectExpr("repeat('kelimo' || id || ' ', 3) || 'the the' AS text")
+    table = frequent_lengths(docs, vocabulary, 1)
+    assert table.get(table_keys(strings([" the", " kelimo0"]))).tolist() == [1, ABSENT]
+
+
 @pytest.mark.parametrize(("name", "table_entries"), [(PIECES, 0), (PIECES, 500), ("word_bpe_49k.json", 500)])
 def test_counts_of_odd_long_and_repeated_rows_do_not_depend_on_the_table(spark, name, table_entries):
     records, encode = odd_records(LONG_TEXT), library_encoder(name)
