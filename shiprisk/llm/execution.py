@@ -1,21 +1,15 @@
 """How the text operators use a cluster: shipping code, staging results and choosing joins."""
 
-import io
-import zipfile
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk.session import default_settings
-from shiprisk.sources.filesystem import write_bytes
-from shiprisk.sources.scratch import scratch_root, stage
+from shiprisk.sources.scratch import stage
+from shiprisk.workers import ship_package
 
 # Larger than Spark's usual threshold, because the alternative is to shuffle the texts of a whole corpus.
 BROADCAST_BYTES = 32 << 20
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_ARCHIVE = f"{_PACKAGE.name}-code.zip"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -28,21 +22,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "4m")
-    _ship_package(spark)
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Make the library importable in the executors' Python workers, unless it was submitted as an archive already."""
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.write(source, source.relative_to(_PACKAGE.parent))
-    path = f"{scratch_root(spark)}/{_ARCHIVE}"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    ship_package(spark)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

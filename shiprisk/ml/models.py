@@ -5,12 +5,12 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.functions.outcomes import is_predicted_late
-from shiprisk.ml.features import FEATURES, feature_vector
+from shiprisk.ml.ensembles import sum_of_trees
+from shiprisk.ml.features import FEATURES
 from shiprisk.ml.scaling import Scaler
 
 
@@ -44,8 +44,8 @@ class TreeModel(DelayModel):
         return dict(zip(FEATURES, self.ensemble.featureImportances.toArray().tolist(), strict=True))
 
     def _with_probability(self, rows: DataFrame) -> DataFrame:
-        scored = self.ensemble.transform(rows.select("*", feature_vector()))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("delay_probability"))
+        votes = sum_of_trees(rows.sparkSession, self.ensemble)
+        return rows.withColumn("delay_probability", votes / self.ensemble.getNumTrees)
 
 
 @dataclass(frozen=True)
@@ -65,6 +65,10 @@ class BoostedModel(TreeModel):
         overall = sum(totals) or 1.0
         return {name: total / overall for name, total in zip(FEATURES, totals, strict=True)}
 
+    def _with_probability(self, rows: DataFrame) -> DataFrame:
+        log_odds = 2 * sum_of_trees(rows.sparkSession, self.ensemble)
+        return rows.withColumn("delay_probability", 1 / (1 + F.exp(-log_odds)))
+
 
 def _impurity_decreases(node) -> Iterator[tuple[int, float]]:
     """The feature index and the impurity decrease of each split below a node. PySpark has no wrapper for nodes."""

@@ -1,27 +1,24 @@
-"""Fit the three classifiers with MLlib."""
+"""Fit the three classifiers."""
 
-import math
 import threading
 from collections import Counter
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.ml.encoding import Codebook
 from shiprisk.ml.features import FEATURES, feature_vector, labelled_examples
+from shiprisk.ml.forest import classification_forest
+from shiprisk.ml.layout import training_layout
 from shiprisk.ml.models import BoostedModel, DelayModel, LogisticModel, TreeModel
 from shiprisk.ml.scaling import Scaler
 from shiprisk.ml.settings import DEFAULT_SETTINGS, GRADIENT_BOOSTING, LOGISTIC_REGRESSION, RANDOM_FOREST, ModelSettings
 from shiprisk.ml.splitting import balanced_weight
 from shiprisk.schemas import SHIPMENT_DETAILS
-from shiprisk.sources.scratch import checkpoint
+from shiprisk.sources.scratch import stage
 from shiprisk.sources.tables import FreightTables
 
-# Merging one task's histograms or gradients costs about as much as a pass over this many rows.
-_MERGE_COST_ROWS = 2_000
-_MAX_PARTITION_ROWS = 500_000
-
 # The forest's split histograms per task and pass. Larger ones save passes but no longer fit the processor's caches.
 HISTOGRAM_MEGABYTES = 32
 
@@ -29,22 +26,10 @@ HISTOGRAM_MEGABYTES = 32
 def prepare_examples(tables: FreightTables, codebook: Codebook) -> DataFrame:
     """Each labelled shipment once, with its features and the details that reports and backtests need.
 
-    They are checkpointed, so a lost executor costs the re-reading of a partition rather than the joins behind it.
+    They are staged, so a lost executor costs the re-reading of a partition rather than the joins behind it.
     """
     details = [*SHIPMENT_DETAILS, "order_date", "actual_days", "delay_days"]
-    return checkpoint(labelled_examples(tables, codebook, details))
-
-
-def training_layout(rows: DataFrame, count: int) -> DataFrame:
-    """The ``count`` rows of one fit, hashed and sorted by id into partitions whose number follows from ``count`` alone.
-
-    MLlib draws its samples per partition. This layout makes a seeded fit depend only on its own rows and settings: not
-    on files, repeats, held-out rows or the size of the cluster. More tasks shorten a pass but lengthen the merge after
-    it, so their number is the power of two nearest to the square root that balances both, or more if memory needs it.
-    """
-    balanced = 2 ** round(math.log2(max(count / _MERGE_COST_ROWS, 1)) / 2)
-    partitions = max(balanced, math.ceil(count / _MAX_PARTITION_ROWS))
-    return rows.repartition(partitions, "shipment_id").sortWithinPartitions("shipment_id")
+    return stage(labelled_examples(tables, codebook, details), "examples")
 
 
 class TrainingSet:
@@ -74,15 +59,23 @@ class TrainingSet:
         """Whether there is anything to tell apart."""
         return all(self.label_counts())
 
+    def fitted_rows(self, without_fold: int | None) -> tuple[DataFrame, int]:
+        """The rows of one fit, of which there must be some, and their number."""
+        count = sum(self.label_counts(without_fold))
+        if not count:
+            raise ValueError("There are no labelled shipments with a known supplier and route to train on.")
+        return self.rows if without_fold is None else self.rows.where(F.col("fold") != without_fold), count
+
+    def class_weights(self, without_fold: int | None) -> list[float]:
+        """The weights of an on-time and of a late row that give both labels the same total."""
+        counts = self.label_counts(without_fold)
+        return [balanced_weight(rows, sum(counts)) if rows else 0.0 for rows in counts]
+
     def instances(self, without_fold: int | None, scaled: bool = False) -> DataFrame:
         """MLlib's input: ``features``, ``label`` and a ``weight`` that gives both labels the same total."""
-        counts = self.label_counts(without_fold)
-        if not any(counts):
-            raise ValueError("There are no labelled shipments with a known supplier and route to train on.")
-        weights = F.lit([balanced_weight(rows, sum(counts)) if rows else 0.0 for rows in counts])
+        weights = F.lit(self.class_weights(without_fold))
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        rows = self.rows if without_fold is None else self.rows.where(F.col("fold") != without_fold)
-        return training_layout(rows, sum(counts)).select(
+        return training_layout(*self.fitted_rows(without_fold)).select(
             feature_vector(self.scaler.scaled_values() if scaled else None),
             F.col("is_delayed").cast("double").alias("label", metadata=two_classes),
             F.get(weights, "is_delayed").alias("weight"),
@@ -93,17 +86,8 @@ def fit_random_forest(
     training: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS, without_fold: int | None = None
 ) -> TreeModel:
     """Fit a class-balanced forest on bootstrap samples, trying the square root of the features at each split."""
-    forest = RandomForestClassifier(
-        numTrees=settings.forest_trees,
-        maxDepth=settings.forest_depth,
-        featureSubsetStrategy="sqrt",
-        weightCol="weight",
-        seed=settings.seed,
-        cacheNodeIds=True,
-        maxMemoryInMB=HISTOGRAM_MEGABYTES,
-    ).fit(training.instances(without_fold))
-    # The copy has no training summary, which would drag the whole session into every scoring task.
-    return TreeModel(RANDOM_FOREST, forest.copy())
+    rows, count = training.fitted_rows(without_fold)
+    return TreeModel(RANDOM_FOREST, classification_forest(rows, count, training.class_weights(without_fold), settings))
 
 
 def fit_gradient_boosting(

@@ -4,6 +4,7 @@ import pytest
 
 from shiprisk.session import build_session
 from tests.awkward_data import awkward_tables
+from tests.generated_data import generated_tables
 from tests.support import write_data_folder
 
 
@@ -60,3 +61,8 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def generated_data(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("generated"), **generated_tables())
