@@ -12,7 +12,8 @@ from functools import partial
 import numpy as np
 from pyspark import RDD
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.ml.binning import BINS, BinnedRows, Block, bin_rows, cached
@@ -42,6 +43,19 @@ def classification_forest(
     return as_mllib_model(RandomForestClassificationModel, binned, trees, params, class_weights=class_weights)
 
 
+def regression_forest(
+    rows: DataFrame, count: int, label: Column, largest_label: float, min_rows: int, settings: ModelSettings
+) -> RandomForestRegressionModel:
+    """Learn ``label`` from all ``count`` staged rows, trying a third of the features at each split.
+
+    No label may exceed ``largest_label`` in size. Each leaf holds at least ``min_rows`` of its tree's sample.
+    """
+    binned = bin_rows(rows, label, count, settings.seed, _MIN_TASK_ROWS)
+    trees = _grow(binned, settings, math.ceil(len(FEATURES) / 3), largest_label, min_rows=min_rows)
+    params = _params(settings) | {"featureSubsetStrategy": "onethird", "minInstancesPerNode": min_rows}
+    return as_mllib_model(RandomForestRegressionModel, binned, trees, params)
+
+
 def times_drawn(hashes: np.ndarray, seed: int, tree: int) -> np.ndarray:
     """How often a tree's bootstrap sample holds each row. That follows from the row's hash, wherever the row lies."""
     (multiplier,) = np.random.SeedSequence([seed % 2**64, tree]).generate_state(1, np.uint64) | 1

@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk.ml.encoding import CODES, Codebook
-from shiprisk.ml.features import feature_vector
+from shiprisk.ml.ensembles import sum_of_trees
+from shiprisk.ml.forest import regression_forest
 from shiprisk.ml.settings import DEFAULT_SETTINGS, ModelSettings
-from shiprisk.ml.training import HISTOGRAM_MEGABYTES, training_layout
 from shiprisk.sources.tables import literal_table
 
 # Delays beyond this quantile count as that long while the trees grow, or a few freak ones would decide every split.
@@ -34,19 +34,12 @@ class LatenessModel:
     def fit(
         cls, examples: DataFrame, codebook: Codebook, settings: ModelSettings = DEFAULT_SETTINGS
     ) -> "LatenessModel":
-        """Learn from all ``examples``, of which there must be some, each with features and a known ``late_days``."""
+        """Learn from all staged ``examples``: at least one, each with features and a known ``late_days``."""
         days = F.col("late_days")
         rows, mean_days, limit = examples.agg(F.count("*"), F.avg(days), F.percentile(days, _TAMED_QUANTILE)).first()
         tamed = F.least(days.cast("double"), F.lit(max(limit, 1.0)))
         (tamed_mean,) = examples.agg(F.avg(tamed)).first()
-        forest = RandomForestRegressor(
-            numTrees=settings.forest_trees,
-            maxDepth=settings.forest_depth,
-            minInstancesPerNode=5,
-            seed=settings.seed,
-            cacheNodeIds=True,
-            maxMemoryInMB=HISTOGRAM_MEGABYTES,
-        ).fit(training_layout(examples, rows).select(feature_vector(), tamed.alias("label")))
+        forest = regression_forest(examples, rows, tamed, max(limit, 1.0), min_rows=5, settings=settings)
         return cls(codebook, forest, mean_days / tamed_mean if tamed_mean else 1.0, mean_days)
 
     def save(self, path: str) -> None:
@@ -66,8 +59,8 @@ class LatenessModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_days``, which is never negative, to rows that have the feature columns."""
-        scored = self.forest.transform(rows.select("*", feature_vector()))
-        return scored.select(*rows.columns, (F.col("prediction") * self.scale).alias("predicted_days"))
+        tamed_days = sum_of_trees(rows.sparkSession, self.forest) / self.forest.getNumTrees
+        return rows.withColumn("predicted_days", tamed_days * self.scale)
 
     def errors(self, predicted: DataFrame) -> DataFrame:
         """One row: the model's errors in days, beside those of always predicting the training mean."""

@@ -19,9 +19,6 @@ from shiprisk.schemas import SHIPMENT_DETAILS
 from shiprisk.sources.scratch import stage
 from shiprisk.sources.tables import FreightTables
 
-# The forest's split histograms per task and pass. Larger ones save passes but no longer fit the processor's caches.
-HISTOGRAM_MEGABYTES = 32
-
 
 def prepare_examples(tables: FreightTables, codebook: Codebook) -> DataFrame:
     """Each labelled shipment once, with its features and the details that reports and backtests need.

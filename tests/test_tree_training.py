@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shiprisk.ml import forest
 from shiprisk.ml.binning import bin_rows
-from shiprisk.ml.ensembles import as_mllib_model
+from shiprisk.ml.ensembles import as_mllib_model, sum_of_trees
 from shiprisk.ml.experiment import Experiment
 from shiprisk.ml.features import FEATURES, feature_vector
 from shiprisk.ml.models import TreeModel
@@ -22,6 +22,7 @@ from shiprisk.ml.settings import RANDOM_FOREST
 from shiprisk.ml.training import fit_model
 from shiprisk.sources.scratch import scratch_root
 from shiprisk.sources.tables import read_freight_tables
+from tests.generated_data import SHIPMENTS
 from tests.support import SMALL_ENSEMBLES, rows, session_settings
 
 
@@ -58,6 +59,16 @@ def test_batch_scores_equal_mllibs_whoever_fitted_the_forest(experiment):
         assert largest_gap(model, model.ensemble, experiment.examples) < 1e-12
 
 
+def test_a_regression_forest_learns_fractional_labels(spark, experiment):
+    label = 0.1 + 2.3 * F.col("port_congestion")
+    model = forest.regression_forest(experiment.examples, SHIPMENTS, label, 2.4, 5, SMALL_ENSEMBLES)
+    own = (sum_of_trees(spark, model) / model.getNumTrees).alias("own")
+    scored = model.transform(experiment.examples.select(feature_vector(), own, label.alias("label")))
+    own, mllibs, labels = np.array(rows(scored, "own", "prediction", "label")).T
+    assert np.abs(own - mllibs).max() < 1e-12
+    assert np.mean((own - labels) ** 2) < 0.1 * labels.var()
+
+
 def test_bootstrap_samples_are_poisson_and_independent():
     hashes = np.random.default_rng(0).integers(2**64, size=200_000, dtype=np.uint64)
     times = np.array([forest.times_drawn(hashes, seed, tree) for seed in (42, -1) for tree in range(10)])
