@@ -8,18 +8,18 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 from pyspark import RDD
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from shiprisk.ml import forest
+from shiprisk.ml import boosting, forest
 from shiprisk.ml.binning import bin_rows
 from shiprisk.ml.ensembles import as_mllib_model, sum_of_trees
 from shiprisk.ml.experiment import Experiment
 from shiprisk.ml.features import FEATURES, feature_vector
 from shiprisk.ml.models import TreeModel
-from shiprisk.ml.settings import RANDOM_FOREST
-from shiprisk.ml.training import fit_model
+from shiprisk.ml.settings import RANDOM_FOREST, TREE_MODELS
+from shiprisk.ml.training import fit_gradient_boosting, fit_model
 from shiprisk.sources.scratch import scratch_root
 from shiprisk.sources.tables import read_freight_tables
 from tests.generated_data import SHIPMENTS
@@ -36,6 +36,12 @@ def largest_gap(model, mllib_model, examples):
     return both.agg(F.max(F.abs(F.col("delay_probability") - vector_to_array("probability")[1]))).first()[0]
 
 
+def test_boosting_gives_the_probabilities_of_mllibs(experiment):
+    model = fit_gradient_boosting(experiment.training, replace(SMALL_ENSEMBLES, boosting_stages=10))
+    mllibs = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.1, seed=42).fit(experiment.training.instances(None))
+    assert largest_gap(model, mllibs, experiment.training.rows) < 1e-9
+
+
 def test_without_sampling_a_tree_of_the_forest_is_mllibs_decision_tree(experiment):
     few = experiment.examples.where(F.col("shipment_id") < 5000).withColumn("value_per_kg", F.lit(0))
     binned = bin_rows(few, F.col("is_delayed"), few.count(), seed=42, min_task_rows=1000)
@@ -77,7 +83,7 @@ def test_bootstrap_samples_are_poisson_and_independent():
     assert np.abs(np.corrcoef(times) - np.eye(len(times))).max() < 0.015
 
 
-@pytest.mark.parametrize(("name", "module"), [(RANDOM_FOREST, forest)])
+@pytest.mark.parametrize(("name", "module"), list(zip(TREE_MODELS, [forest, boosting], strict=True)))
 def test_the_number_of_tasks_changes_no_score(spark, experiment, name, module):
     in_one_task = sorted(rows(experiment.fit_and_score(name)))
     small_batches = session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1500"})
@@ -85,7 +91,7 @@ def test_the_number_of_tasks_changes_no_score(spark, experiment, name, module):
         assert sorted(rows(experiment.fit_and_score(name))) == in_one_task
 
 
-@pytest.mark.parametrize("name", [RANDOM_FOREST])
+@pytest.mark.parametrize("name", TREE_MODELS)
 def test_a_fit_caches_a_few_bytes_per_row_and_frees_them(spark, experiment, name):
     def cached_bytes():
         return {info.id(): info.memSize() + info.diskSize() for info in spark._jsc.sc().getRDDStorageInfo()}
