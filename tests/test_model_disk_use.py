@@ -13,6 +13,7 @@ from tests.support import SMALL_ENSEMBLES
 
 QUERIES = [
     "explain_booking_risk",
+    "importance_highlights",
 ]
 
 
