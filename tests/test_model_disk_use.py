@@ -14,6 +14,7 @@ from tests.support import SMALL_ENSEMBLES
 QUERIES = [
     "explain_booking_risk",
     "importance_highlights",
+    "out_of_time_scores",
 ]
 
 
