@@ -15,6 +15,7 @@ QUERIES = [
     "explain_booking_risk",
     "importance_highlights",
     "out_of_time_scores",
+    "predict_delays",
 ]
 
 
