@@ -16,6 +16,7 @@ QUERIES = [
     "importance_highlights",
     "out_of_time_scores",
     "predict_delays",
+    "reroute_planned_shipments",
 ]
 
 
