@@ -17,6 +17,7 @@ QUERIES = [
     "out_of_time_scores",
     "predict_delays",
     "reroute_planned_shipments",
+    "stream_high_risk_alerts",
 ]
 
 
