@@ -18,6 +18,7 @@ QUERIES = [
     "predict_delays",
     "reroute_planned_shipments",
     "stream_high_risk_alerts",
+    "dashboard_datasets",
 ]
 
 
