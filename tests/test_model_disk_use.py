@@ -19,6 +19,7 @@ QUERIES = [
     "reroute_planned_shipments",
     "stream_high_risk_alerts",
     "dashboard_datasets",
+    "compare_models",
 ]
 
 
