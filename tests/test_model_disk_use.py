@@ -20,6 +20,7 @@ QUERIES = [
     "stream_high_risk_alerts",
     "dashboard_datasets",
     "compare_models",
+    "cross_validated_auc",
 ]
 
 
