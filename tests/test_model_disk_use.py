@@ -21,6 +21,7 @@ QUERIES = [
     "dashboard_datasets",
     "compare_models",
     "cross_validated_auc",
+    "executive_summary",
 ]
 
 
