@@ -22,6 +22,7 @@ QUERIES = [
     "compare_models",
     "cross_validated_auc",
     "executive_summary",
+    "feature_importances",
 ]
 
 
