@@ -23,6 +23,7 @@ QUERIES = [
     "cross_validated_auc",
     "executive_summary",
     "feature_importances",
+    "top_predictors",
 ]
 
 
