@@ -4,7 +4,8 @@ import random
 from datetime import date, timedelta
 from decimal import Decimal
 
-from shiprisk.schemas import RISK_FACTORS
+from shiprisk.schemas import RISK_FACTORS, TABLES
+from tests.support import archive
 
 SHIPMENTS = 15_000
 
@@ -33,9 +34,13 @@ def _shipment(rng, shipment_id):
 
 def generated_tables():
     rng = random.Random(7)
-    return {
+    tables = {
         "suppliers": [{"supplier_id": n, "reliability_score": Decimal(60 + n) / 100} for n in range(20)],
         "routes": [{"route_id": n, "origin_city": "Aby", "dest_city": "Bex", "avg_days": 4 + n} for n in range(4)],
         "shipments": [_shipment(rng, n) for n in range(SHIPMENTS)],
         "planned_shipments": [_shipment(rng, SHIPMENTS + n) for n in range(50)],
     }
+    for name in ("shipments", "suppliers", "routes"):
+        lines = [",".join(str(record.get(column, "")) for column in TABLES[name].names) for record in tables[name]]
+        tables[f"{name[:-1]}_csv"] = archive(name, lines)
+    return tables

@@ -24,6 +24,7 @@ QUERIES = [
     "executive_summary",
     "feature_importances",
     "top_predictors",
+    "delay_prediction_job",
 ]
 
 
