@@ -1,9 +1,11 @@
 """The queries that fit trees leave less on disk per shipment than its features would take as plain numbers."""
 
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import RDD
 
 from shiprisk import cli
 from shiprisk.ml.features import FEATURES
@@ -25,14 +27,24 @@ QUERIES = [
     "feature_importances",
     "top_predictors",
     "delay_prediction_job",
+    "walk_forward_backtest",
 ]
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_scratch_space_per_shipment_stays_small(spark, generated_data, name):
+    def measured(blocks, unpersist=RDD.unpersist):
+        spark._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+        stored = spark._jsc.sc().getRDDStorageInfo()
+        cached.extend(info.memSize() + info.diskSize() for info in stored if info.id() == blocks.id())
+        return unpersist(blocks)
+
+    cached = []
     root = Path(urlparse(scratch_root(spark)).path)
     before = set(root.rglob("*"))
-    result = cli.commands()[name](spark, generated_data, settings=SMALL_ENSEMBLES)
+    with patch.object(RDD, "unpersist", measured):
+        result = cli.commands()[name](spark, generated_data, settings=SMALL_ENSEMBLES)
     written = sum(path.stat().st_size for path in set(root.rglob("*")) - before if path.is_file())
     assert not result.isEmpty()
     assert written / SHIPMENTS < 8 * len(FEATURES)
+    assert 0 < max(cached, default=0) / SHIPMENTS < 50
