@@ -76,9 +76,18 @@ def labelled_examples(tables: FreightTables, codebook: Codebook, details: Sequen
 
     Text is replaced by its codes before repeats are removed, which keeps that shuffle narrow.
     """
+    return as_examples(coded_shipments(tables, codebook, details).distinct(), details)
+
+
+def coded_shipments(tables: FreightTables, codebook: Codebook, details: Sequence[str]) -> DataFrame:
+    """The labelled shipments, repeats included, with only the columns that the features and the ``details`` need."""
     unread = {"supplier_id", "route_id", "actual_days", "delay_days", "category", *CODED_FEATURES.values()}
-    coded = codebook.apply(enrich_labelled(tables))
-    examples = coded.drop(*unread.difference(details)).distinct().withColumns(_derived_columns())
+    return codebook.apply(enrich_labelled(tables)).drop(*unread.difference(details))
+
+
+def as_examples(coded: DataFrame, details: Sequence[str]) -> DataFrame:
+    """The id, the label, the features and the ``details`` of some :func:`coded_shipments`."""
+    examples = coded.withColumns(_derived_columns())
     return examples.select(*dict.fromkeys(["shipment_id", "is_delayed", *FEATURES, *details]))
 
 

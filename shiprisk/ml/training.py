@@ -9,17 +9,26 @@ from pyspark.sql import functions as F
 
 from shiprisk.ml.boosting import boosted_trees
 from shiprisk.ml.encoding import Codebook
-from shiprisk.ml.features import FEATURES, feature_vector, labelled_examples
+from shiprisk.ml.features import FEATURES, as_examples, coded_shipments, feature_vector
 from shiprisk.ml.forest import classification_forest
 from shiprisk.ml.layout import training_layout
 from shiprisk.ml.models import BoostedModel, DelayModel, LogisticModel, TreeModel
 from shiprisk.ml.scaling import Scaler
 from shiprisk.ml.settings import DEFAULT_SETTINGS, GRADIENT_BOOSTING, LOGISTIC_REGRESSION, RANDOM_FOREST, ModelSettings
 from shiprisk.ml.splitting import balanced_weight
+from shiprisk.operators.repeats import without_repeats
 from shiprisk.schemas import SHIPMENT_DETAILS
-from shiprisk.sources.scratch import stage
+from shiprisk.session import default_settings
+from shiprisk.sources.scratch import scratch_scope, stage
 from shiprisk.sources.tables import FreightTables
 
+# Shuffle files go as soon as the examples are written, instead of waiting for a garbage collection. Short files let
+# later passes use every core, however the input was divided.
+_STAGING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.files.maxRecordsPerFile": "125000",
+}
+
 
 def prepare_examples(tables: FreightTables, codebook: Codebook) -> DataFrame:
     """Each labelled shipment once, with its features and the details that reports and backtests need.
@@ -27,7 +36,9 @@ def prepare_examples(tables: FreightTables, codebook: Codebook) -> DataFrame:
     They are staged, so a lost executor costs the re-reading of a partition rather than the joins behind it.
     """
     details = [*SHIPMENT_DETAILS, "order_date", "actual_days", "delay_days"]
-    return stage(labelled_examples(tables, codebook, details), "examples")
+    with scratch_scope(tables.spark) as scope, default_settings(tables.spark, _STAGING_SETTINGS):
+        coded = without_repeats(tables, lambda some: coded_shipments(some, codebook, details))
+        return scope.keep(stage(as_examples(coded, details), "examples"))
 
 
 class TrainingSet:

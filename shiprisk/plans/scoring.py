@@ -11,6 +11,8 @@ from shiprisk.ml.predictor import Predictor, reroute
 from shiprisk.ml.settings import DEFAULT_SETTINGS, ModelSettings
 from shiprisk.ml.splitting import TEST, TRAIN, stratified_split
 from shiprisk.ml.training import prepare_examples
+from shiprisk.operators.enrichment import enrich_shipments
+from shiprisk.operators.repeats import without_repeats
 from shiprisk.plans.features import enrich_bookings
 from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.schemas import SHIPMENT_DETAILS
@@ -22,6 +24,12 @@ _EXPECTED_COSTS = (
 )
 
 
+def _distinct_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of :func:`enrich_bookings`, each once."""
+    bookings = read_table(spark, data_dir, "planned_shipments")
+    return without_repeats(read_freight_tables(spark, data_dir, bookings), enrich_shipments)
+
+
 def stored_predictor(spark: SparkSession, data_dir: str, model_dir: str, settings: ModelSettings) -> Predictor:
     """Load the predictor in ``model_dir``, first fitting one if there is none. To retrain, name a new folder."""
     if not Predictor.is_stored(spark, model_dir):
@@ -69,7 +77,7 @@ def explain_booking_risk(
 
     With ``model_dir`` this explains the stored model of :func:`predict_delays`; without, it fits its own.
     """
-    bookings = enrich_bookings(spark, data_dir).distinct()
+    bookings = _distinct_bookings(spark, data_dir)
     if model_dir:
         return factor_effects(stored_predictor(spark, data_dir, model_dir, settings), bookings)
     return explain_bookings(read_freight_tables(spark, data_dir), bookings, settings)

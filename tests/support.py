@@ -18,6 +18,7 @@ from shiprisk.sources.tables import literal_table
 
 # For tests of how a job runs rather than of how well it predicts.
 SMALL_ENSEMBLES = ModelSettings(forest_trees=12, forest_depth=5, boosting_stages=3, folds=2)
+TINY_ENSEMBLES = ModelSettings(forest_trees=2, forest_depth=2, boosting_stages=2, logistic_iterations=3, folds=2)
 
 # These settings make small inputs take the paths of huge ones: nothing is broadcast and shuffles keep many partitions.
 AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
