@@ -51,7 +51,7 @@ def predict_delays(
     """
     output_dir = output_folder(spark, output_dir, "predict_delays")
     predictor = stored_predictor(spark, data_dir, model_dir or f"{output_dir}/model", settings)
-    scored = predictor.score(enrich_bookings(spark, data_dir).distinct(), rules)
+    scored = predictor.score(_distinct_bookings(spark, data_dir), rules)
     predictions = scored.select(*SHIPMENT_DETAILS, "delay_probability", "predicted_delay", "risk_level")
     return write_table(predictions, output_dir, "predictions")
 

@@ -29,6 +29,7 @@ def test_repeats_are_removed_as_by_distinct(spark, generated_data, doubled, limi
 
 QUERIES = [
     "explain_booking_risk",
+    "predict_delays",
 ]
 
 
