@@ -67,7 +67,7 @@ def reroute_planned_shipments(
         predictor = stored_predictor(spark, data_dir, model_dir, settings)
     else:
         predictor = Predictor.fit(read_freight_tables(spark, data_dir), settings)
-    return reroute(predictor, enrich_bookings(spark, data_dir).distinct(), read_table(spark, data_dir, "routes"))
+    return reroute(predictor, _distinct_bookings(spark, data_dir), read_table(spark, data_dir, "routes"))
 
 
 def explain_booking_risk(
