@@ -80,11 +80,15 @@ class TrainingSet:
         counts = self.label_counts(without_fold)
         return [balanced_weight(rows, sum(counts)) if rows else 0.0 for rows in counts]
 
-    def instances(self, without_fold: int | None, scaled: bool = False) -> DataFrame:
-        """MLlib's input: ``features``, ``label`` and a ``weight`` that gives both labels the same total."""
+    def instances(self, without_fold: int | None, scaled: bool = False, ordered: bool = True) -> DataFrame:
+        """MLlib's input: ``features``, ``label`` and a ``weight`` that gives both labels the same total.
+
+        Having them ``ordered`` costs a shuffle of all rows, which only a fit that draws samples needs.
+        """
+        rows, count = self.fitted_rows(without_fold)
         weights = F.lit(self.class_weights(without_fold))
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        return training_layout(*self.fitted_rows(without_fold)).select(
+        return (training_layout(rows, count) if ordered else rows).select(
             feature_vector(self.scaler.scaled_values() if scaled else None),
             F.col("is_delayed").cast("double").alias("label", metadata=two_classes),
             F.get(weights, "is_delayed").alias("weight"),
@@ -110,7 +114,7 @@ def fit_logistic_regression(
     training: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS, without_fold: int | None = None
 ) -> LogisticModel:
     """Minimize the class-balanced sum of log losses plus half the squared coefficients of the standardized features."""
-    instances = training.instances(without_fold, scaled=True)
+    instances = training.instances(without_fold, scaled=True, ordered=False)
     # MLlib divides the loss by the total weight, which equals the number of rows, so the penalty is divided likewise.
     fitted = LogisticRegression(
         regParam=1 / sum(training.label_counts(without_fold)),

@@ -4,6 +4,7 @@ from collections import Counter
 from unittest.mock import patch
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from shiprisk import cli
@@ -48,3 +49,20 @@ def test_shipments_that_come_once_are_not_shuffled_to_find_repeats(spark, genera
     with patch.object(frame, "distinct", counted):
         assert not cli.commands()[name](spark, generated_data, settings=TINY_ENSEMBLES).isEmpty()
     assert set(compared) == {0}
+
+
+LOGISTIC_QUERIES = [
+    "executive_summary",
+]
+
+
+@pytest.mark.parametrize("name", LOGISTIC_QUERIES)
+def test_the_logistic_fit_reads_the_examples_without_a_shuffle(spark, generated_data, name):
+    def planned(estimator, instances, fit=LogisticRegression.fit):
+        plans.append(instances._jdf.queryExecution().executedPlan().toString())
+        return fit(estimator, instances)
+
+    plans = []
+    with patch.object(LogisticRegression, "fit", planned):
+        assert not cli.commands()[name](spark, generated_data, settings=TINY_ENSEMBLES).isEmpty()
+    assert ["Exchange" in plan for plan in plans] == [False]
