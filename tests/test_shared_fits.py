@@ -11,6 +11,7 @@ from tests.support import TINY_ENSEMBLES
 TREE_QUERIES = [
     "feature_importances",
     "importance_highlights",
+    "top_predictors",
 ]
 
 
