@@ -1,12 +1,17 @@
 """Fits on the same examples share their passes, and come out as if each had run alone."""
 
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
+from pyspark import RDD
 
 from shiprisk import cli
-from shiprisk.ml import binning
-from tests.support import TINY_ENSEMBLES
+from shiprisk.ml import binning, boosting
+from shiprisk.ml.experiment import Experiment
+from shiprisk.ml.training import fit_boosted_folds, fit_gradient_boosting
+from shiprisk.sources.tables import read_freight_tables
+from tests.support import TINY_ENSEMBLES, rows
 
 TREE_QUERIES = [
     "feature_importances",
@@ -20,3 +25,28 @@ def test_the_ids_are_shuffled_once_for_both_tree_models(spark, generated_data, n
     with patch.object(binning, "training_layout", wraps=binning.training_layout) as shuffle:
         assert not cli.commands()[name](spark, generated_data, settings=TINY_ENSEMBLES).isEmpty()
     assert shuffle.call_count == 1
+
+
+def test_folds_boosted_together_equal_those_boosted_alone(spark, generated_data):
+    def scores(model):
+        return sorted(rows(model.predict(experiment.examples), "shipment_id", "delay_probability"))
+
+    settings = replace(TINY_ENSEMBLES, boosting_stages=10)
+    experiment = Experiment(read_freight_tables(spark, generated_data), settings)
+    with patch.object(boosting, "_MIN_TASK_ROWS", 8000):
+        together = fit_boosted_folds(experiment.training, settings, [None, 0, 1])
+    assert scores(together[0]) != scores(together[1])
+    for fold, model in together.items():
+        assert scores(model) == scores(fit_gradient_boosting(experiment.training, settings, fold))
+
+
+VALIDATING_QUERIES = [
+    "compare_models",
+]
+
+
+@pytest.mark.parametrize("name", VALIDATING_QUERIES)
+def test_boosting_all_folds_takes_the_passes_of_one_fit(spark, generated_data, name):
+    with patch.object(RDD, "reduce", autospec=True, side_effect=RDD.reduce) as passes:
+        assert not cli.commands()[name](spark, generated_data, settings=TINY_ENSEMBLES).isEmpty()
+    assert passes.call_count == TINY_ENSEMBLES.boosting_stages * TINY_ENSEMBLES.boosting_depth
