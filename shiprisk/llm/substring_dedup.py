@@ -169,7 +169,9 @@ def _extend_all(alignments: DataFrame, texts: DataFrame, min_words: int) -> Data
         return pack(words.data, words.offsets).cast(pa.binary())
 
     spaced = texts.select("doc_id", text_function(texts.sparkSession, spaced_form, "binary")("text"))
-    spaced = spaced.toDF("text_id", "spaced")
+    # Broadcasting few alignments would put both Python steps into one task, which then takes two workers. Executors
+    # never end idle workers and use them in turn, so each later operator would keep its tables and caches twice.
+    spaced = spaced.toDF("text_id", "spaced").hint("merge")
     start, end, shift = F.col("start"), F.col("end"), F.col("shift")
     # The part of an alignment that would lie before the beginning of its source.
     overhang = F.greatest(-(start + shift), F.lit(0))

@@ -1,10 +1,11 @@
 """Seed and extend against looking up every window."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
-from shiprisk.llm import queries
+from shiprisk.llm import queries, substring_dedup
 from shiprisk.llm.substring_dedup import find_repeats, remove_repeats
 from tests.llm.corpus import LONG_TEXT, assert_matches_corpus_sql, documents, odd_records, prose, with_clashing_columns
 from tests.support import AS_IF_HUGE, assert_same_rows, rows, session_settings
@@ -58,6 +59,22 @@ def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
     ]
 
 
+def python_steps_per_task(plan, above=0):
+    """The longest chain of Python steps in a physical plan that no exchange divides."""
+    own = 0 if "Exchange" in plan.nodeName() else above + ("Arrow" in plan.nodeName())
+    children = plan.children()
+    return max([own, *(python_steps_per_task(children.apply(n), own) for n in range(children.size()))])
+
+
+def test_a_task_takes_one_python_worker_even_if_the_alignments_are_few(spark):
+    docs = documents(spark, [(n, prose(n % 199, 30)) for n in range(200)])
+    generous = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"})
+    with generous, patch.object(substring_dedup, "materialize", wraps=substring_dedup.materialize) as staged:
+        assert rows(find_repeats(docs), "doc_id", "source_id") == [(199, 0)]
+        plans = [call.args[0]._jdf.queryExecution().executedPlan().initialPlan() for call in staged.call_args_list]
+    assert max(map(python_steps_per_task, plans)) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows(remove_repeats(documents(spark, []))) == []
 
