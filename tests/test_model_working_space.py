@@ -2,7 +2,9 @@
 
 from collections import Counter
 from unittest.mock import patch
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from shiprisk.ml import training
@@ -28,3 +30,11 @@ def test_shipments_meet_a_large_supplier_table_a_slice_at_a_time(spark, tables,
     assert max(call.args[0].count() for call in writes.call_args_list) < SHIPMENTS / 3
     expected = labelled_examples(tables, codebook)
     assert Counter(rows(examples, *expected.columns)) == Counter(rows(expected))
+
+
+def test_examples_are_stored_compactly_and_without_derived_features(tables):
+    examples = training.prepare_examples(tables, Codebook.learn(tables))
+    derived = {"value_per_kg", "days_buffer", "month", "quarter", "day_of_week", "is_peak_season"}
+    stored = max((pq.read_metadata(urlparse(path).path) for path in examples.inputFiles()), key=lambda f: f.num_rows)
+    assert set(examples.columns) - set(stored.schema.names) == derived
+    assert stored.row_group(0).column(0).compression == "ZSTD"
