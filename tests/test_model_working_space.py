@@ -1,19 +1,24 @@
 """What the model queries keep on disk while they run is compact, and goes when nothing will read it again."""
 
+import pickle
 from collections import Counter
+from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import RDD
 
 from shiprisk.ml import training
 from shiprisk.ml.encoding import Codebook
 from shiprisk.ml.features import labelled_examples
 from shiprisk.operators import enrichment
+from shiprisk.plans import modelling
+from shiprisk.sources.scratch import scratch_root
 from shiprisk.sources.tables import read_freight_tables
 from tests.generated_data import SHIPMENTS
-from tests.support import AS_IF_HUGE, rows, session_settings
+from tests.support import AS_IF_HUGE, TINY_ENSEMBLES, rows, session_settings
 
 
 @pytest.fixture
@@ -21,6 +26,14 @@ def tables(spark, generated_data):
     return read_freight_tables(spark, generated_data)
 
 
+@pytest.fixture
+def new_folders(spark):
+    """A function that lists the purposes of the scratch folders that were made during the test and still exist."""
+    root = Path(urlparse(scratch_root(spark)).path)
+    before = set(root.iterdir())
+    return lambda: {path.name.rsplit("-", 1)[0] for path in set(root.iterdir()) - before if path.is_dir()}
+
+
 def test_shipments_meet_a_large_supplier_table_a_slice_at_a_time(spark, tables, monkeypatch):
     tables = tables._replace(shipments=tables.shipments.union(tables.shipments.where("shipment_id < 100")))
     codebook = Codebook.learn(tables)
@@ -38,3 +51,18 @@ def test_examples_are_stored_compactly_and_without_derived_features(tables):
     stored = max((pq.read_metadata(urlparse(path).path) for path in examples.inputFiles()), key=lambda f: f.num_rows)
     assert set(examples.columns) - set(stored.schema.names) == derived
     assert stored.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_top_predictors_deal_few_bytes_per_row_and_leave_nothing(spark, generated_data, new_folders):
+    def measured(batches, tasks, *rest, deal=RDD.partitionBy):
+        if not rest:
+            dealt.append(len(pickle.dumps(batches.collect())) / (0.8 * SHIPMENTS))
+        return deal(batches, tasks, *rest)
+
+    dealt = []
+    with patch.object(RDD, "partitionBy", measured):
+        assert modelling.top_predictors(spark, generated_data, TINY_ENSEMBLES).count() == 10
+    boosted, forest = sorted(dealt)
+    assert boosted < 10
+    assert forest < 18
+    assert new_folders() == set()
