@@ -17,6 +17,7 @@ from shiprisk.operators.network import LANE
 from shiprisk.rules import DEFAULT_RULES, BusinessRules
 from shiprisk.session import shuffle_partitions
 from shiprisk.sources.filesystem import exists
+from shiprisk.sources.scratch import scratch_scope
 from shiprisk.sources.tables import WITH_SUCCESS_MARKER, FreightTables
 
 
@@ -29,9 +30,10 @@ class Predictor:
 
     @classmethod
     def fit(cls, tables: FreightTables, settings: ModelSettings = DEFAULT_SETTINGS) -> "Predictor":
-        """Learn the codes and fit the forest on every labelled shipment."""
+        """Learn the codes and fit the forest on every labelled shipment. The staged examples go afterwards."""
         codebook = Codebook.learn(tables)
-        return cls(codebook, fit_random_forest(TrainingSet(prepare_examples(tables, codebook)), settings))
+        with scratch_scope(tables.spark):
+            return cls(codebook, fit_random_forest(TrainingSet(prepare_examples(tables, codebook)), settings))
 
     def save(self, path: str) -> None:
         """Store the predictor. The codes come last, so their success marker vouches for the whole folder.

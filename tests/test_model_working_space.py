@@ -17,6 +17,7 @@ from shiprisk.operators import enrichment
 from shiprisk.plans import modelling
 from shiprisk.sources.scratch import scratch_root
 from shiprisk.sources.tables import read_freight_tables
+from shiprisk.streaming import alerts
 from tests.generated_data import SHIPMENTS
 from tests.support import AS_IF_HUGE, TINY_ENSEMBLES, rows, session_settings
 
@@ -66,3 +67,8 @@ def test_top_predictors_deal_few_bytes_per_row_and_leave_nothing(spark, generate
     assert boosted < 10
     assert forest < 18
     assert new_folders() == set()
+
+
+def test_the_alert_stream_does_not_keep_the_training_examples(spark, generated_data, new_folders):
+    assert alerts.stream_high_risk_alerts(spark, generated_data, settings=TINY_ENSEMBLES).count() == 50
+    assert new_folders() == {"stream_high_risk_alerts"}
