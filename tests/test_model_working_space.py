@@ -72,3 +72,16 @@ def test_top_predictors_deal_few_bytes_per_row_and_leave_nothing(spark, generate
 def test_the_alert_stream_does_not_keep_the_training_examples(spark, generated_data, new_folders):
     assert alerts.stream_high_risk_alerts(spark, generated_data, settings=TINY_ENSEMBLES).count() == 50
     assert new_folders() == {"stream_high_risk_alerts"}
+
+
+def test_the_dashboard_is_written_without_examples_or_row_checkpoints_on_disk(spark, generated_data, new_folders):
+    def listed(*arguments, write=modelling.write_tables):
+        while_writing.update(new_folders())
+        return write(*arguments)
+
+    while_writing = set()
+    with patch.object(modelling, "write_tables", listed):
+        points = modelling.dashboard_datasets(spark, generated_data, settings=TINY_ENSEMBLES)
+    assert while_writing == {"forecasts", "unordered"}
+    assert new_folders() == {"dashboard_datasets"}
+    assert sum(y for (y,) in rows(points.where("panel = 5"), "y")) == SHIPMENTS / 5
