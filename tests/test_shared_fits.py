@@ -7,8 +7,9 @@ import pytest
 from pyspark import RDD
 
 from shiprisk import cli
-from shiprisk.ml import binning, boosting
+from shiprisk.ml import binning, boosting, forest, models
 from shiprisk.ml.experiment import Experiment
+from shiprisk.ml.settings import GRADIENT_BOOSTING, RANDOM_FOREST
 from shiprisk.ml.training import fit_boosted_folds, fit_gradient_boosting
 from shiprisk.sources.tables import read_freight_tables
 from tests.support import TINY_ENSEMBLES, rows
@@ -52,3 +53,20 @@ def test_boosting_all_folds_takes_the_passes_of_one_fit(spark, generated_data, n
     with patch.object(RDD, "reduce", autospec=True, side_effect=RDD.reduce) as passes:
         assert not cli.commands()[name](spark, generated_data, settings=TINY_ENSEMBLES).isEmpty()
     assert passes.call_count == TINY_ENSEMBLES.boosting_stages * TINY_ENSEMBLES.boosting_depth
+
+
+def test_forests_grown_side_by_side_take_fewer_tasks_and_score_the_same(spark, generated_data):
+    experiment = Experiment(read_freight_tables(spark, generated_data), TINY_ENSEMBLES)
+    with patch.object(forest, "_MIN_TASK_ROWS", 2000):
+        alone = experiment.compare([RANDOM_FOREST])
+        with patch.object(forest, "cached", wraps=forest.cached) as caches:
+            together = experiment.compare([RANDOM_FOREST], cross_validate=True)
+    assert max(call.args[0].getNumPartitions() for call in caches.call_args_list) <= 2
+    assert sorted(rows(together.best.forecasts)) == sorted(rows(alone.best.forecasts))
+
+
+def test_boosted_importances_are_read_once(spark, generated_data):
+    model = Experiment(read_freight_tables(spark, generated_data), TINY_ENSEMBLES).fit(GRADIENT_BOOSTING)
+    first = model.importances()
+    with patch.object(models, "_impurity_decreases", side_effect=AssertionError):
+        assert model.importances() == first
