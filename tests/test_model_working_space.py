@@ -36,12 +36,18 @@ def new_folders(spark):
 
 
 def test_shipments_meet_a_large_supplier_table_a_slice_at_a_time(spark, tables, monkeypatch):
+    def counted(*arguments, write=training.stage, **options):
+        staged = write(*arguments, **options)
+        sizes.append(staged.count())
+        return staged
+
+    sizes = []
     tables = tables._replace(shipments=tables.shipments.union(tables.shipments.where("shipment_id < 100")))
     codebook = Codebook.learn(tables)
     monkeypatch.setattr(enrichment, "_SLICE_BYTES", 1, raising=False)
-    with session_settings(spark, AS_IF_HUGE), patch.object(training, "stage", wraps=training.stage) as writes:
+    with session_settings(spark, AS_IF_HUGE), patch.object(training, "stage", counted):
         examples = training.prepare_examples(tables, codebook)
-    assert max(call.args[0].count() for call in writes.call_args_list) < SHIPMENTS / 3
+    assert max(sizes) < SHIPMENTS / 3
     expected = labelled_examples(tables, codebook)
     assert Counter(rows(examples, *expected.columns)) == Counter(rows(expected))
 
@@ -82,6 +88,6 @@ def test_the_dashboard_is_written_without_examples_or_row_checkpoints_on_disk(sp
     while_writing = set()
     with patch.object(modelling, "write_tables", listed):
         points = modelling.dashboard_datasets(spark, generated_data, settings=TINY_ENSEMBLES)
-    assert while_writing == {"forecasts", "unordered"}
+    assert while_writing == {"forecasts", "score-ranges", "unordered"}
     assert new_folders() == {"dashboard_datasets"}
     assert sum(y for (y,) in rows(points.where("panel = 5"), "y")) == SHIPMENTS / 5
