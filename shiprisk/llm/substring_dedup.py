@@ -33,7 +33,7 @@ from shiprisk.llm.arrays import (
     text_function,
     unpack,
 )
-from shiprisk.llm.execution import materialize, prepare_workers, unused_name
+from shiprisk.llm.execution import materialize, prepare_workers, unused_name, with_fields
 from shiprisk.operators.joins import lookup_join
 from shiprisk.sources.scratch import release
 
@@ -77,7 +77,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 7) ->
     repeats = find_repeats(docs, min_words, seed_words)
     by_document = repeats.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias(spans))
     cut = text_function(docs.sparkSession, _cut_all, "rest binary, n_words bigint, n_removed bigint")
-    joined = docs.join(by_document, "doc_id", "left").withColumn(spans, cut("text", spans))
+    # As a plain column, the cut would run again for a filter on its counts, in a second Python worker per task.
+    joined = with_fields(docs.join(by_document, "doc_id", "left"), F.struct(cut("text", spans).alias(spans)))
     outcome = F.col(spans)
     return joined.withColumns(
         {

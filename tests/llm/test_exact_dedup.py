@@ -3,18 +3,20 @@
 import hashlib
 import re
 from collections import defaultdict
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shiprisk.llm import queries
 from shiprisk.llm.exact_dedup import drop_exact_duplicates, duplicate_groups, find_exact_duplicates, run_dedup_stream
 from shiprisk.stores.batches import BatchTable
-from shiprisk.streaming.runner import Pacing
+from shiprisk.streaming.runner import DRAIN, Pacing
 from tests.llm.corpus import LONG_TEXT, assert_matches_corpus_sql, documents, odd_records, with_clashing_columns
 from tests.support import AS_IF_HUGE, assert_same_rows, rows, session_settings
 
@@ -77,6 +79,27 @@ def test_the_state_outlives_runs_and_crashes_and_collisions_are_caught(spark, tm
     assert "RocksDB" in (tmp_path / "state/checkpoint/offsets/0").read_text()
 
 
+def open_state_stores():
+    """The local working folders of RocksDB, each of which lasts until its store is closed."""
+    return set(Path(SparkFiles.getRootDirectory()).parent.glob("StateStoreId*"))
+
+
+@pytest.mark.parametrize(("pacing", "open_after_batch"), [(DRAIN, [False]), (FILE_BY_FILE, [True, True])])
+def test_the_state_stays_open_only_if_there_are_several_micro_batches(spark, tmp_path, pacing, open_after_batch):
+    deliver(tmp_path / "in", "first", [(1, "apple"), (2, "berry")])
+    deliver(tmp_path / "in", "second", [(3, "apple")])
+    earlier, seen, append = open_state_stores(), [], BatchTable.append
+
+    def look_and_append(*arguments):
+        seen.append(bool(open_state_stores() - earlier))
+        append(*arguments)
+
+    with patch.object(BatchTable, "append", look_and_append):
+        kept = drop_exact_duplicates(spark.read.parquet(str(tmp_path / "in")), pacing)
+    assert sorted(rows(kept)) == [(1, "apple"), (2, "berry")]
+    assert seen == open_after_batch
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows(drop_exact_duplicates(documents(spark, []))) == []
 

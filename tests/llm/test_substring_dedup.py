@@ -75,6 +75,13 @@ def test_a_task_takes_one_python_worker_even_if_the_alignments_are_few(spark):
     assert max(map(python_steps_per_task, plans)) == 1
 
 
+def test_a_task_takes_one_python_worker_even_if_the_cut_is_filtered(spark):
+    docs = documents(spark, [(1, "a b c"), (2, "a b c"), (3, "a b c d")])
+    left = remove_repeats(docs, 3, 2).where("n_removed < n_words")
+    assert python_steps_per_task(left._jdf.queryExecution().executedPlan().initialPlan()) == 1
+    assert sorted(rows(left)) == [(1, "a b c", 3, 0), (3, "d", 4, 3)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows(remove_repeats(documents(spark, []))) == []
 
